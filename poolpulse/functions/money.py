@@ -13,6 +13,11 @@ def total(amount: str) -> str:
     return as_total(f"sum({amount})")
 
 
+def sum_of(*amounts: str) -> str:
+    """The exact sum of the non-null amounts in one row, 0 if there are none."""
+    return as_total(" + ".join(f"coalesce({amount}, 0)" for amount in amounts))
+
+
 def spend_statistics(spent: str, n_amounts: str) -> dict[str, str]:
     """Total, mean and number of transactions, from a total and its count of non-null amounts.
 

@@ -104,11 +104,25 @@ def in_known_pools(rows: DataFrame, pools: DataFrame) -> DataFrame:
     return skew_join(rows, pools.selectExpr("id AS pool_id"), "pool_id", "semi")
 
 
-def memberships(users: DataFrame, payments: DataFrame, invitations: DataFrame) -> DataFrame:
-    """The distinct users and pools in activity: a member was invited and has paid."""
-    paid = pool_payments(payments).select(*MEMBERSHIP).distinct()
-    invited = addressed_invitations(invitations).select(*MEMBERSHIP).distinct()
-    return skew_join(paid.join(invited, list(MEMBERSHIP)), user_ids(users), "user_id", "semi")
+def memberships(
+    users: DataFrame, payments: DataFrame, invitations: DataFrame, *details: str
+) -> DataFrame:
+    """The distinct users and pools in activity: a member was invited and has paid.
+
+    `details` may name `n_rows`, the member's activity rows in the pool, `joined_at`, their first
+    dated payment, and `lb_updated_at`, the latest change to their invitations.
+    """
+    paid = pool_payments(payments).groupBy(*MEMBERSHIP)
+    invited = addressed_invitations(invitations).groupBy(*MEMBERSHIP)
+    matched = paid.agg(*named(n_paid="count(*)", joined_at="min(pay_created_at)")).join(
+        invited.agg(*named(n_invited="count(*)", lb_updated_at="max(lb_updated_at)")),
+        list(MEMBERSHIP),
+    )
+    return (
+        skew_join(matched, user_ids(users), "user_id", "semi")
+        .select("*", *named(n_rows="n_paid * n_invited"))
+        .select(*MEMBERSHIP, *details)
+    )
 
 
 def paid_invitations(users: DataFrame, payments: DataFrame, invitations: DataFrame) -> DataFrame:
@@ -120,58 +134,11 @@ def paid_invitations(users: DataFrame, payments: DataFrame, invitations: DataFra
     return skew_join(paid, user_ids(users), "user_id", "semi")
 
 
-def weighted_invitations(
-    users: DataFrame, invitations: DataFrame, pools: DataFrame | None = None
-) -> DataFrame:
-    """Reduce a known user's invitations to one pool to the two earliest distinct times.
-
-    The rows' `weight` adds up to the number of invitations, and `lb_updated_at` is the latest of
-    them all. No feature looks at more. With `pools`, `known_pool` and `pool_category` are added.
-    """
-    invited = addressed_invitations(invitations)
-    summary = invited.groupBy(*MEMBERSHIP).agg(
-        *named(
-            n="count(*)",
-            first_at="min(lb_created_at)",
-            is_repeated="min(lb_created_at) < max(lb_created_at)",
-            lb_updated_at="max(lb_updated_at)",
-        )
-    )
-    first = summary.select(
-        *MEMBERSHIP,
-        "lb_updated_at",
-        *named(lb_created_at="first_at", weight="IF(is_repeated, 1, n)"),
-    )
-    times = invited.select(*MEMBERSHIP, "lb_created_at")
-    second = (
-        skew_join(times, summary.where("is_repeated"), MEMBERSHIP)
-        .where("lb_created_at > first_at")
-        .groupBy(*MEMBERSHIP, "lb_updated_at")
-        .agg(*named(lb_created_at="min(lb_created_at)", weight="max(n) - 1"))
-    )
-    weighted = skew_join(first.unionByName(second), user_ids(users), "user_id", "semi")
-    if pools is None:
-        return weighted
-    known = pools.select(
-        *named(pool_id="id", known_pool="true", pool_category="nullif(category, '')")
-    )
-    return skew_join(weighted, known, "pool_id", "left").fillna(False, "known_pool")
-
-
-def weighted_activity(payments: DataFrame, invited: DataFrame) -> DataFrame:
-    """Activity in at most two rows per payment, each standing for `weight` activity rows.
-
-    `invited` comes from `weighted_invitations`.
-    """
-    paid = pool_payments(payments).select(*MEMBERSHIP, "pay_id", "pay_amount", "pay_created_at")
-    return skew_join(paid, invited, MEMBERSHIP)
-
-
-def extent(activity: DataFrame) -> DataFrame:
-    """One row with the size of weighted activity and its observation horizon."""
-    return activity.agg(
+def extent(users: DataFrame, payments: DataFrame, invitations: DataFrame) -> DataFrame:
+    """One row with the size of activity and its observation horizon."""
+    return memberships(users, payments, invitations, "n_rows", "lb_updated_at").agg(
         *named(
-            n_rows="coalesce(sum(weight), 0)",
+            n_rows="coalesce(sum(n_rows), 0)",
             n_users="count(DISTINCT user_id)",
             n_pools="count(DISTINCT pool_id)",
             horizon="max(lb_updated_at)",
@@ -180,7 +147,7 @@ def extent(activity: DataFrame) -> DataFrame:
 
 
 def horizon(activity: DataFrame) -> Column:
-    """The end of observation, as a scalar: the latest change to an invitation in activity."""
+    """The end of observation, as a scalar: the latest `lb_updated_at` in activity or a summary."""
     return activity.agg(F.max("lb_updated_at")).scalar()
 
 

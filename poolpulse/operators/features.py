@@ -1,8 +1,4 @@
-"""Per-user timing and spend, computed from weighted activity.
-
-Every function reduces a user's rows before they are shuffled, by a partial aggregate or by
-`first_rows`, so a user with a third of all payments slows no task down.
-"""
+"""Timing and spend features, read off each user's summary."""
 
 from __future__ import annotations
 
@@ -13,145 +9,39 @@ from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named, quoted
 from poolpulse.functions.durations import in_months, micros_between
-from poolpulse.functions.money import as_total, spend_statistics, total
+from poolpulse.functions.money import spend_statistics, sum_of
 from poolpulse.operators.activity import prefixed
 from poolpulse.operators.skew import first_rows, skew_join
 
-# The activity rows that count towards early spend and the active span.
-FEATURED = "known_pool AND pay_created_at IS NOT NULL"
-
 LIFETIME_SPEND = spend_statistics("lifetime_spent", "lifetime_amounts")
 EARLY_SPEND = spend_statistics("early_spent", "early_amounts")
-SUM_OF_TWO = as_total("coalesce(first_amount, 0) + coalesce(second_amount, 0)")
-
-_INVITED_BETWEEN = {"invited_from": "min(lb_created_at)", "invited_until": "max(lb_created_at)"}
-
-
-def first_two(
-    rows: DataFrame, order: Sequence[str], weight: str = "1", **columns: str
-) -> DataFrame:
-    """One row per user with `first_<name>` and `second_<name>` from their two earliest rows.
-
-    A first row that stands for several, by its `weight`, fills both places.
-    """
-    is_repeated = f"max(IF(place = 1, {weight}, 0)) > 1"
-    picks = {}
-    for name, column in columns.items():
-        first, second = (f"max(IF(place = {place}, {column}, NULL))" for place in (1, 2))
-        picks[f"first_{name}"] = first
-        picks[f"second_{name}"] = f"IF({is_repeated}, {first}, {second})"
-    return first_rows(rows, ["user_id"], order, 2).groupBy("user_id").agg(*named(**picks))
-
-
-def distinct_invitations(activity: DataFrame, *columns: str) -> DataFrame:
-    """One row per user and invitation time, with `columns` from the row that was paid first.
-
-    Rows of the same payment are decided by the least `columns`.
-    """
-    order = ("pay_created_at IS NULL", "pay_created_at", "pay_id", *columns)
-    return (
-        activity.groupBy("user_id", "lb_created_at")
-        .agg(*named(earliest=f"min(struct({', '.join(order)}))"))
-        .select("user_id", "lb_created_at", *(f"earliest.{column}" for column in columns))
-    )
-
-
-def early_invitations(activity: DataFrame) -> DataFrame:
-    """Time and pool of each user's first two distinct invitations."""
-    distinct = distinct_invitations(activity, "pool_id")
-    return first_two(distinct, ["lb_created_at"], invited_at="lb_created_at", pool="pool_id")
-
-
-def invitation_times(activity: DataFrame) -> DataFrame:
-    """Each user's distinct invitation times, with the latest change to any invitation of each."""
-    latest = named(lb_updated_at="max(lb_updated_at)")
-    return activity.groupBy("user_id", "lb_created_at").agg(*latest)
-
-
-def with_invitation_gap(users: DataFrame, horizon: Column) -> DataFrame:
-    """Add `dtime_lb`: months to the second invitation, or to the horizon while there is none."""
-    gap = micros_between("first_invited_at", "coalesce(second_invited_at, horizon)")
-    return (
-        users.withColumn("horizon", horizon)
-        .select("*", *named(invitation_gap_micros=gap))
-        .select("*", *named(dtime_lb=in_months("invitation_gap_micros")))
-    )
-
-
-def early_payment_times(activity: DataFrame) -> DataFrame:
-    """The times of each user's first two dated activity rows."""
-    dated = activity.where("pay_created_at IS NOT NULL")
-    return first_two(dated, ["pay_created_at"], "weight", paid_at="pay_created_at")
-
-
-def with_payment_gap(users: DataFrame) -> DataFrame:
-    """Add `dtime_pay`: months between the first two payments, but 0 with one invitation time."""
-    gap = micros_between("first_paid_at", "second_paid_at")
-    return users.select(
-        "*", *named(payment_gap_micros=f"IF(invited_from < invited_until, {gap}, 0)")
-    ).select("*", *named(dtime_pay=in_months("payment_gap_micros")))
-
-
-def payment_gaps(activity: DataFrame) -> DataFrame:
-    """One row per user with their first two payment times and `dtime_pay`."""
-    invited = activity.groupBy("user_id").agg(*named(**_INVITED_BETWEEN))
-    return with_payment_gap(side_by_side(invited, early_payment_times(activity)))
-
-
-def lifetime_totals(activity: DataFrame) -> DataFrame:
-    """Sums and extremes over each user's whole history.
 
-    Spend covers known pools, dated or not. `n_rows` and `last_paid_at` cover featured rows.
-    """
-    return activity.groupBy("user_id").agg(
-        *named(
-            lifetime_spent=total("IF(known_pool, pay_amount * weight, NULL)"),
-            lifetime_amounts="sum(IF(known_pool AND pay_amount IS NOT NULL, weight, 0))",
-            n_rows=f"sum(IF({FEATURED}, weight, 0))",
-            last_paid_at="max(IF(known_pool, pay_created_at, NULL))",
-            **_INVITED_BETWEEN,
-        )
+_AMOUNTS = ("get(transactions, 0).pay_amount", "get(transactions, 1).pay_amount")
+_FIRST_INTERACTIONS = {
+    "first_invited_at": "invited_from",
+    "second_invited_at": "get(invitations, 1).lb_created_at",
+    "first_pool": "get(invitations, 0).pool_id",
+    "second_pool": "get(invitations, 1).pool_id",
+    "first_pay_id": "get(transactions, 0).pay_id",
+    "second_pay_id": "get(transactions, 1).pay_id",
+    "date_tr": "get(transactions, 0).pay_created_at",
+    "pool_id": "get(transactions, 0).pool_id",
+    "pool_category": "get(transactions, 0).pool_category",
+    "early_spent": sum_of(*_AMOUNTS),
+    "early_amounts": " + ".join(f"INT({amount} IS NOT NULL)" for amount in _AMOUNTS),
+}
+
+
+def user_histories(summaries: DataFrame, users: DataFrame) -> DataFrame:
+    """One row per known user with activity, holding everything that their own rows decide."""
+    histories = with_active_span(with_payment_gap(with_accounts(summaries, users)))
+    return histories.select("*", *named(**_FIRST_INTERACTIONS)).drop(
+        "payment_times", "transactions", "invitations"
     )
 
 
-def early_transactions(activity: DataFrame) -> DataFrame:
-    """Each user's first featured row, and the spend over their first two."""
-    earliest = first_two(
-        activity.where(FEATURED),
-        ["pay_created_at", "pay_id"],
-        "weight",
-        pay_id="pay_id",
-        amount="pay_amount",
-        at="pay_created_at",
-        pool_id="pool_id",
-        category="pool_category",
-    )
-    return earliest.select(
-        "user_id",
-        "first_pay_id",
-        "second_pay_id",
-        *named(
-            date_tr="first_at",
-            pool_id="first_pool_id",
-            pool_category="first_category",
-            early_spent=SUM_OF_TWO,
-            early_amounts="INT(first_amount IS NOT NULL) + INT(second_amount IS NOT NULL)",
-        ),
-    )
-
-
-def side_by_side(users: DataFrame, *others: DataFrame) -> DataFrame:
-    """Left-join per-user aggregates. They are partitioned alike, so merging moves no rows.
-
-    Spark drops a side that supplies no column to the final result.
-    """
-    for other in others:
-        users = users.join(other.hint("merge"), "user_id", "left")
-    return users
-
-
-def with_accounts(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Add sign-up time, last sign-in, referrals and wallet to one row per user."""
+def with_accounts(summaries: DataFrame, users: DataFrame) -> DataFrame:
+    """Keep known users, and add their sign-up time, last sign-in, referrals and wallet."""
     accounts = users.select(
         *named(
             user_id="id",
@@ -161,29 +51,35 @@ def with_accounts(rows: DataFrame, users: DataFrame) -> DataFrame:
             user_wallet="wallet",
         )
     )
-    return rows.join(accounts, "user_id")
+    return summaries.join(accounts, "user_id")
+
+
+def with_payment_gap(users: DataFrame) -> DataFrame:
+    """Add `dtime_pay`: months between the first two payments, but 0 with one invitation time."""
+    first, second = "get(payment_times, 0)", "get(payment_times, 1)"
+    gap = f"IF(invited_from < invited_until, {micros_between(first, second)}, 0)"
+    return users.select(
+        "*", *named(first_paid_at=first, second_paid_at=second, payment_gap_micros=gap)
+    ).select("*", *named(dtime_pay=in_months("payment_gap_micros")))
 
 
 def with_active_span(users: DataFrame) -> DataFrame:
     """Add `max_age`, from sign-up to the last payment, and `max_tseries`, that less `dtime_pay`."""
     age = micros_between("date_in", "last_paid_at")
-    return users.select(
-        "*",
-        *named(
-            max_age=in_months(age), span_micros=f"IF(n_rows > 1, {age} - payment_gap_micros, 0)"
-        ),
-    ).select("*", *named(max_tseries=in_months("span_micros")))
+    span = f"IF(n_rows > 1, {age} - payment_gap_micros, 0)"
+    return users.select("*", *named(max_age=in_months(age), span_micros=span)).select(
+        "*", *named(max_tseries=in_months("span_micros"))
+    )
 
 
-def user_histories(activity: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per user with activity, holding everything that their own rows decide."""
-    histories = side_by_side(
-        lifetime_totals(activity),
-        early_payment_times(activity),
-        early_transactions(activity),
-        early_invitations(activity),
+def with_invitation_gap(users: DataFrame, horizon: Column) -> DataFrame:
+    """Add `dtime_lb`: months to the second invitation, or to the horizon while there is none."""
+    gap = micros_between("first_invited_at", "coalesce(second_invited_at, horizon)")
+    return (
+        users.withColumn("horizon", horizon)
+        .select("*", *named(invitation_gap_micros=gap))
+        .select("*", *named(dtime_lb=in_months("invitation_gap_micros")))
     )
-    return with_active_span(with_payment_gap(with_accounts(histories, users)))
 
 
 def featured_rows(activity: DataFrame, pools: DataFrame) -> DataFrame:
@@ -203,3 +99,28 @@ def featured_rows(activity: DataFrame, pools: DataFrame) -> DataFrame:
             delta_tr_in=micros_between("user_created_at", "pay_created_at"),
         ),
     )
+
+
+def distinct_invitations(activity: DataFrame) -> DataFrame:
+    """One row per user and invitation time, with the pool and invitation that was paid first.
+
+    `lb_updated_at` is the latest change to any invitation of that time.
+    """
+    order = "struct(pay_created_at IS NULL, pay_created_at, pay_id, lb_id)"
+    return activity.groupBy("user_id", "lb_created_at").agg(
+        *named(
+            pool_id=f"min_by(pool_id, {order})",
+            lb_id=f"min_by(lb_id, {order})",
+            lb_updated_at="max(lb_updated_at)",
+        )
+    )
+
+
+def first_two(rows: DataFrame, order: Sequence[str], **columns: str) -> DataFrame:
+    """One row per user with `first_<name>` and `second_<name>` from their two earliest rows."""
+    picks = {
+        f"{ordinal}_{name}": f"max(IF(place = {place}, {column}, NULL))"
+        for place, ordinal in enumerate(("first", "second"), start=1)
+        for name, column in columns.items()
+    }
+    return first_rows(rows, ["user_id"], order, 2).groupBy("user_id").agg(*named(**picks))

@@ -85,7 +85,6 @@ def with_overlap(users: DataFrame, members: DataFrame) -> DataFrame:
 
 def with_network(users: DataFrame, members: DataFrame, *columns: str) -> DataFrame:
     """Return `columns` of `users` with `pool_users`, `com_pool_users` and `overlap_ratio`."""
-    members = materialize(members)
     early = users.select(*columns, "first_pool", "second_pool")
     reach = materialize(with_reach(early, pool_sizes(members)))
     return with_overlap(reach, members).select(
@@ -125,13 +124,8 @@ def _head_counts(label: str) -> list[Column]:
     return named(pool_size="count(*)", judged=f"count({label})", engaged=f"count_if({label} = 1)")
 
 
-def join_times(activity: DataFrame) -> DataFrame:
-    """Memberships with `joined_at`, the member's first dated payment into the pool."""
-    return activity.groupBy(*MEMBERSHIP).agg(*named(joined_at="min(pay_created_at)"))
-
-
 def reach_as_of(users: DataFrame, members: DataFrame) -> DataFrame:
-    """The network features as they stood at each user's `as_of`. `members` is `join_times`.
+    """The network features as they stood at each user's `as_of`. `members` has `joined_at`.
 
     A pool, or a pair of pools, has a timeline of arrivals; one pool is written as a pair of itself.
     Users' questions are placed on the same timelines and answered by a running count.

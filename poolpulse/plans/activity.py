@@ -60,15 +60,13 @@ def pool_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def observation_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size of activity, and the horizon at which open invitation gaps are cut off."""
-    users, payments, invitations = read_tables(spark, data_dir, ACTIVITY_TABLES)
-    invited = activity.weighted_invitations(users, invitations)
-    return activity.extent(activity.weighted_activity(payments, invited))
+    return activity.extent(*read_tables(spark, data_dir, ACTIVITY_TABLES))
 
 
 def distinct_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each user's paid invitations in time order, counting simultaneous ones once."""
     paid = activity.paid_invitations(*read_tables(spark, data_dir, ACTIVITY_TABLES))
-    distinct = features.distinct_invitations(paid, "lb_id", "pool_id")
+    distinct = features.distinct_invitations(paid).drop("lb_updated_at")
     return number_rows(distinct, "user_id", {"invitation_no": ["lb_created_at"]}).select(
         "user_id", "invitation_no", "lb_created_at", "pool_id", "lb_id"
     )

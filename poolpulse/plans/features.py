@@ -18,7 +18,7 @@ def build_features(spark: SparkSession, data_dir: str, *, strict: bool = False)
     folder = scratch_folder(spark, "features")
     export_tables(spark, data_dir, ["pools"], folder)
     pools = read_export(spark, folder, "pools")
-    stages = Stages(*read_tables(spark, data_dir, ACTIVITY_TABLES), pools, reuse=True)
+    stages = Stages(*read_tables(spark, data_dir, ACTIVITY_TABLES), pools)
     return jobs.add_features(stages, folder, strict=strict).select(
         *("user_id", "pool_id", "pay_id", "lb_id", "pay_amount", "pool_category", "pool_title"),
         *("dtime_lb", "dtime_pay", "pool_users", "com_pool_users", *features.LIFETIME_SPEND),
@@ -29,10 +29,10 @@ def build_features(spark: SparkSession, data_dir: str, *, strict: bool = False)
 def invitation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the months between each user's first two invitations, or up to the horizon."""
     paid = activity.paid_invitations(*read_tables(spark, data_dir, ACTIVITY_TABLES))
-    times = materialize(features.invitation_times(paid))
+    times = materialize(features.distinct_invitations(paid).drop("pool_id", "lb_id"))
     counts = times.groupBy("user_id").agg(*named(n_invitations="count(*)"))
     earliest = features.first_two(times, ["lb_created_at"], invited_at="lb_created_at")
-    users = features.side_by_side(counts, earliest)
+    users = counts.join(earliest, "user_id")
     return features.with_invitation_gap(users, activity.horizon(times)).select(
         "user_id",
         "n_invitations",
@@ -43,39 +43,39 @@ def invitation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the months between each user's first two payments; 0 with a single invitation."""
-    gaps = features.payment_gaps(Stages.read(spark, data_dir, ACTIVITY_TABLES).activity)
+    histories = Stages.read(spark, data_dir, ACTIVITY_TABLES, single_read=True).histories
     times = named(first_at="first_paid_at", second_at="second_paid_at")
-    return gaps.select("user_id", *times, "dtime_pay")
+    return histories.select("user_id", *times, "dtime_pay")
 
 
 def pool_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people each user met in their first two pools; someone in both counts twice."""
     stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
-    early = features.early_invitations(stages.activity)
-    reach = network.with_reach(early, network.pool_sizes(stages.members))
+    reach = network.with_reach(stages.histories, network.pool_sizes(stages.members))
     return reach.select("user_id", "first_pool", "second_pool", "pool_users")
 
 
 def common_pool_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people in both of a user's first two pools, and their share of the user's reach."""
     stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
-    early = features.early_invitations(stages.activity)
-    return network.with_network(early, stages.members, "user_id").drop("pool_users")
+    return network.with_network(stages.histories, stages.members, "user_id").drop("pool_users")
 
 
 def lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, average and count each user's payments into known pools over their whole history."""
-    totals = features.lifetime_totals(Stages.read(spark, data_dir).activity.where("known_pool"))
-    return totals.select("user_id", *named(**features.LIFETIME_SPEND))
+    histories = Stages.read(spark, data_dir, single_read=True).histories
+    return histories.where("has_known_pool").select("user_id", *named(**features.LIFETIME_SPEND))
 
 
 def early_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each user's first two transactions: the spend that the model sees."""
-    early = features.early_transactions(Stages.read(spark, data_dir).activity)
-    return early.select("user_id", "first_pay_id", "second_pay_id", *named(**features.EARLY_SPEND))
+    histories = Stages.read(spark, data_dir, single_read=True).histories
+    return histories.where("n_rows > 0").select(
+        "user_id", "first_pay_id", "second_pay_id", *named(**features.EARLY_SPEND)
+    )
 
 
 def active_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the months from sign-up to each user's last payment, less their first payment gap."""
-    histories = Stages.read(spark, data_dir).histories
+    histories = Stages.read(spark, data_dir, single_read=True).histories
     return histories.where("n_rows > 0").select("user_id", "n_rows", "max_age", "max_tseries")

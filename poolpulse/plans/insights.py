@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolpulse.operators import activity, features, insights
+from poolpulse.operators import activity, insights
 from poolpulse.plans.stages import Stages
 from poolpulse.sources.tables import ACTIVITY_TABLES, EXPORTED_TABLES, read_tables
 
@@ -16,18 +16,21 @@ def engagement_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test temporal clustering: do users with shorter early gaps stay more often?"""
-    kept = Stages.read(spark, data_dir).kept
-    return insights.engagement_by_decile(kept, ["dtime_lb", "dtime_pay"])
+    stages = Stages.read(spark, data_dir)
+    labelled = stages.with_invitation_gap(stages.kept)
+    return insights.engagement_by_decile(labelled, ["dtime_lb", "dtime_pay"])
 
 
 def engagement_by_signup_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report engagement and early spend by sign-up month and first pool category."""
-    return insights.engagement_by_signup_and_category(Stages.read(spark, data_dir).kept)
+    labelled = Stages.read(spark, data_dir, single_read=True).kept
+    return insights.engagement_by_signup_and_category(labelled)
 
 
 def label_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the number of engaged users moves with the label's two thresholds."""
-    return insights.threshold_sensitivity(Stages.read(spark, data_dir).kept)
+    labelled = Stages.read(spark, data_dir, single_read=True).kept
+    return insights.threshold_sensitivity(labelled)
 
 
 def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +42,8 @@ def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def second_invitation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long users wait for a second paid invitation, counting those still waiting."""
-    rows = Stages.read(spark, data_dir, ACTIVITY_TABLES).activity
-    gaps = features.with_invitation_gap(features.early_invitations(rows), activity.horizon(rows))
-    return insights.invitation_survival(gaps)
+    stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
+    return insights.invitation_survival(stages.with_invitation_gap(stages.histories))
 
 
 def invitation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,9 +87,7 @@ def run_engagement(
     """
     exports = [read_export(spark, input_dir, table) for table in EXPORTED_TABLES]
     users, *others = concurrently(spark, lambda export: ScratchTable(export).rows, exports)
-    stages = Stages(
-        activity.cohort(users, cohort_bound), *others, one_per_sign_in=one_per_sign_in, reuse=True
-    )
+    stages = Stages(activity.cohort(users, cohort_bound), *others, one_per_sign_in=one_per_sign_in)
     if strict:
         labels.require_no_violations(stages.violations)
 
@@ -114,7 +112,7 @@ def score_new_users(stages: Stages, model_path: str, output_dir: str, days: int
     replaced and returned; `risk_rank` 1 is the user least likely to stay.
     """
     spark = stages.users.sparkSession
-    dated = stages.model_rows.withColumn("horizon", activity.horizon(stages.activity))
+    dated = stages.model_rows.withColumn("horizon", activity.horizon(stages.histories))
     rows = matrix.pin_layout(
         dated.select("*", *named(is_new=f"date_in > horizon - INTERVAL {days:d} DAYS")),
         stages.model_rows.count(),

@@ -15,7 +15,7 @@ _BELOW_EVERY_ID = -(2**63)
 
 def build_labels(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Build and write the labelled table: each user's early features and whether they stayed."""
-    stages = Stages.read(spark, data_dir, reuse=True)
+    stages = Stages.read(spark, data_dir)
     return jobs.write_labels(stages, scratch_folder(spark, "labels"), strict=strict)
 
 
@@ -29,7 +29,7 @@ def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None)
         earlier = users.where("created_at < TIMESTAMP_NTZ '2023-01-01 00:00:00'")
         (last_id,) = earlier.selectExpr("max(id)").first()
         bound = _BELOW_EVERY_ID if last_id is None else last_id + 1
-    stages = Stages(activity.cohort(users, bound), *others, reuse=True)
+    stages = Stages(activity.cohort(users, bound), *others)
     return jobs.write_labels(stages, scratch_folder(spark, "cohort")).select(
         *("user_id", "pool_category", "dtime_lb", "dtime_pay", "pool_users", "com_pool_users"),
         *("tot_spent", "max_tseries", "freq_churn", "churn"),
@@ -38,7 +38,7 @@ def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None)
 
 def gap_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Find the users whose payment gap or active span is not positive; `strict` fails on them."""
-    violations = Stages.read(spark, data_dir).violations
+    violations = Stages.read(spark, data_dir, single_read=not strict).violations
     if strict:
         labels.require_no_violations(violations)
     return violations
@@ -46,11 +46,11 @@ def gap_violations(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 def engagement_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every valid user from how often and how long they kept paying."""
-    judged = Stages.read(spark, data_dir).judged
+    judged = Stages.read(spark, data_dir, single_read=True).judged
     return judged.select("user_id", "max_tseries", "freq_churn", "churn")
 
 
 def dedup_last_sign_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which users the labelled table loses by keeping one user per last sign-in time."""
-    judged = Stages.read(spark, data_dir).judged
+    judged = Stages.read(spark, data_dir, single_read=True).judged
     return labels.sign_in_groups(materialize(judged.select("user_id", "date_out")))

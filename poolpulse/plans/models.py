@@ -30,7 +30,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each labelled user's first pool category over whatever categories the data holds."""
-    return matrix.one_hot(Stages.read(spark, data_dir).kept)
+    return matrix.one_hot(Stages.read(spark, data_dir, single_read=True).kept)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def grid_search(
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and fit the forest, write its report, and return its metrics on held-out users."""
-    stages = Stages.read(spark, data_dir, reuse=True)
+    stages = Stages.read(spark, data_dir)
     return jobs.write_evaluation(stages, scratch_folder(spark, "evaluation")).metrics
 
 

@@ -11,7 +11,7 @@ from poolpulse.graph.core import core
 from poolpulse.graph.distances import hops_to_nearest
 from poolpulse.graph.influence import influence
 from poolpulse.graph.overlap import overlapping_pools
-from poolpulse.operators import activity, features, network
+from poolpulse.operators import activity, labels, network
 from poolpulse.plans.stages import Stages
 from poolpulse.scratch import ScratchTable, materialize
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
@@ -24,24 +24,19 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_pool_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people in each user's first two pools, and how many of them are engaged."""
     stages = Stages.read(spark, data_dir)
-    users = features.side_by_side(
-        features.early_invitations(stages.activity), stages.judged.select("user_id", "churn")
+    users = labels.with_label(stages.histories).select(
+        "user_id", "first_pool", "second_pool", *named(churn=f"IF({labels.IS_VALID}, churn, NULL)")
     )
-    users = materialize(users.select("user_id", "first_pool", "second_pool", "churn"))
     return network.companions(users, stages.members)
 
 
 def point_in_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the network features as of each user's second payment, free of later joiners."""
-    rows = Stages.read(spark, data_dir, ACTIVITY_TABLES).activity
-    users = features.side_by_side(
-        features.early_payment_times(rows), features.early_invitations(rows)
-    )
+    tables = read_tables(spark, data_dir, ACTIVITY_TABLES)
+    dated = Stages(*tables, single_read=True).histories.where("first_paid_at IS NOT NULL")
     as_of = named(as_of="coalesce(second_paid_at, first_paid_at)")
-    return network.reach_as_of(
-        users.select("user_id", "first_pool", "second_pool", *as_of),
-        materialize(network.join_times(rows)),
-    )
+    members = materialize(activity.memberships(*tables, "joined_at"))
+    return network.reach_as_of(dated.select("user_id", "first_pool", "second_pool", *as_of), members)
 
 
 def pool_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,42 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from poolpulse.functions.columns import named
 from poolpulse.functions.durations import in_nanoseconds, micros_between
 from poolpulse.ml import matrix
-from poolpulse.operators import activity, features, labels, network
+from poolpulse.operators import activity, features, labels, network, summary
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import materialize
 from poolpulse.sources.tables import EXPORTED_TABLES, read_tables
 
 LABELLED_COLUMNS = (
-    "user_id",
-    "pay_id",
-    "pool_id",
-    "pool_category",
-    "date_in",
-    "date_out",
-    "time_ns",
-    "user_referrals_count",
-    "user_wallet",
-    "dtime_lb",
-    "dtime_pay",
-    "pool_users",
-    "com_pool_users",
-    "tot_spent",
-    "mean_spent",
-    "num_trans",
-    "max_tseries",
-    "freq_churn",
-    "churn",
+    *("user_id", "pay_id", "pool_id", "pool_category", "date_in", "date_out", "time_ns"),
+    *("user_referrals_count", "user_wallet", "dtime_lb", "dtime_pay"),
+    *("pool_users", "com_pool_users", "tot_spent", "mean_spent", "num_trans"),
+    *("max_tseries", "freq_churn", "churn"),
 )
-_NETWORK_COLUMNS = ("pool_users", "com_pool_users")
 
 
 @dataclass(frozen=True, eq=False)
 class Stages:
     """One run over the platform's tables. A stage is computed when it is first asked for.
 
-    Only stages with several readers are checkpointed. The others stay lazy, so that Spark skips the
-    features that a query does not use. Turn `one_per_sign_in` off to keep users who happen to share
-    their last sign-in time, and `reuse` on to read `histories` or `labelled` more than once.
+    Attributes:
+        pools: May be left out if only the gaps and the network features are wanted.
+        thresholds: What it takes to count as engaged.
+        one_per_sign_in: Whether the labelled table keeps one user per last sign-in time.
+        single_read: Skips the checkpoint of `histories`, so that Spark can drop the features that
+            go unused. Right for one result that needs neither the horizon nor the network.
+        slice_rows: The most rows of one user that meet in one aggregate.
     """
 
     users: DataFrame
@@ -55,41 +43,49 @@ class Stages:
     pools: DataFrame | None = None
     thresholds: labels.Thresholds = labels.Thresholds()
     one_per_sign_in: bool = True
-    reuse: bool = False
+    single_read: bool = False
+    slice_rows: int = summary.SLICE_ROWS
 
     @classmethod
     def read(
         cls, spark: SparkSession, data_dir: str, tables: Sequence[str] = EXPORTED_TABLES, **options
     ) -> Stages:
-        """Start from Parquet tables. `activity` and `members` can do without the pools."""
+        """Start from the Parquet tables in `data_dir`."""
         return cls(*read_tables(spark, data_dir, tables), **options)
 
     @cached_property
-    def activity(self) -> DataFrame:
-        """Weighted activity, which every feature reads."""
-        invited = activity.weighted_invitations(self.users, self.invitations, self.pools)
-        return materialize(activity.weighted_activity(self.payments, invited))
+    def _summarised(self) -> tuple[DataFrame, DataFrame | None]:
+        return summary.summarise(self.payments, self.invitations, self.pools, self.slice_rows)
+
+    @cached_property
+    def histories(self) -> DataFrame:
+        """One row per user with activity: timing, spend and span."""
+        summaries, _ = self._summarised
+        histories = features.user_histories(summaries, self.users)
+        return histories if self.single_read else materialize(histories)
 
     @cached_property
     def members(self) -> DataFrame:
         """Who belongs to which pool."""
-        return self.activity.select(*activity.MEMBERSHIP).distinct()
+        _, of_busy_users = self._summarised
+        members = self.histories.selectExpr("user_id", "explode(pool_ids) AS pool_id")
+        if of_busy_users is None:
+            return members
+        known = skew_join(of_busy_users, activity.user_ids(self.users), "user_id", "semi")
+        return members.unionByName(materialize(known))
 
-    @cached_property
-    def histories(self) -> DataFrame:
-        """One row per user with activity: timing, spend and span."""
-        histories = features.user_histories(self.activity, self.users)
-        histories = features.with_invitation_gap(histories, activity.horizon(self.activity))
-        return materialize(histories) if self.reuse else histories
+    def with_invitation_gap(self, users: DataFrame) -> DataFrame:
+        """Add `dtime_lb` to some of the histories, against the horizon of them all."""
+        return features.with_invitation_gap(users, activity.horizon(self.histories))
 
     @cached_property
     def featured(self) -> DataFrame:
         """Dated activity rows in known pools, with their pool's columns and user's features."""
         spend = features.LIFETIME_SPEND
-        own = self.histories.select("*", *named(**spend))
-        per_user = network.with_network(own, self.members, "user_id", "dtime_lb", "dtime_pay", *spend)
+        users = self.with_invitation_gap(self.histories).select("*", *named(**spend))
+        users = network.with_network(users, self.members, "user_id", "dtime_lb", "dtime_pay", *spend)
         rows = activity.merge_activity(self.users, self.payments, self.invitations)
-        return skew_join(features.featured_rows(rows, self.pools), per_user, "user_id")
+        return skew_join(features.featured_rows(rows, self.pools), users, "user_id")
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -103,7 +99,7 @@ class Stages:
 
     @cached_property
     def kept(self) -> DataFrame:
-        """The labelled users, still without their network features."""
+        """The labelled users, still without the features that depend on other users."""
         kept = labels.one_per_sign_in(self.judged) if self.one_per_sign_in else self.judged
         age = in_nanoseconds(micros_between("date_in", "date_tr"))
         return kept.select("*", *named(pay_id="first_pay_id", time_ns=age, **features.EARLY_SPEND))
@@ -116,14 +112,14 @@ class Stages:
     @cached_property
     def labelled(self) -> DataFrame:
         """The labelled table: `LABELLED_COLUMNS` and `overlap_ratio`."""
-        own = [column for column in LABELLED_COLUMNS if column not in _NETWORK_COLUMNS]
-        labelled = network.with_network(self.kept, self.members, *own)
-        return materialize(labelled) if self.reuse else labelled
+        own = [column for column in LABELLED_COLUMNS if not column.endswith("pool_users")]
+        users = self.with_invitation_gap(self.kept)
+        return materialize(network.with_network(users, self.members, *own))
 
     @cached_property
     def model_rows(self) -> DataFrame:
         """The model matrix, with each user's sign-up time and side of the train-test split."""
-        return materialize(matrix.with_split(matrix.model_matrix(self.labelled, "date_in")))
+        return matrix.with_split(matrix.model_matrix(self.labelled, "date_in"))
 
     def rows_for_fitting(self, *, folds: bool = False) -> DataFrame:
         """`model_rows` in the layout that makes fits repeatable."""

@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.durations import in_months, micros_between
+from poolpulse.functions.money import sum_of
 from poolpulse.operators.activity import dated_pool_payments
-from poolpulse.operators.features import SUM_OF_TWO, first_two
+from poolpulse.operators.features import first_two
 from poolpulse.sources.stored_table import StoredTable
 from poolpulse.streaming.job import StreamJob
 
@@ -52,6 +53,6 @@ class EarlyPaymentsStream(StreamJob):
         gap = in_months(micros_between("first_at", "second_at"))
         return (
             self._table.read()
-            .select("*", *named(gap_months=gap, early_spent=SUM_OF_TWO))
+            .select("*", *named(gap_months=gap, early_spent=sum_of("first_amount", "second_amount")))
             .drop("first_amount", "second_amount")
         )
