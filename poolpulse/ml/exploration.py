@@ -1,4 +1,4 @@
-"""The shape of the feature space: correlations, principal components and segments."""
+"""The shape of the feature space: correlations, principal components, drift and segments."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from poolpulse.functions.columns import named
 from poolpulse.ml.forest import SEED, fit_model
 from poolpulse.ml.scaling import Scaling
+from poolpulse.operators.ordered import running_totals
 from poolpulse.scratch import materialize
 from poolpulse.sources.tables import small_table
 
@@ -66,6 +67,32 @@ def principal_components(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def drift(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Compare each feature between established users and those marked `is_new`.
+
+    `ks_distance` is the exact Kolmogorov-Smirnov distance: the widest gap between the two groups'
+    cumulative shares, 0 for equal distributions and 1 for disjoint ones.
+    """
+    values = (
+        rows.unpivot(["is_new"], list(features), "feature", "value")
+        .groupBy("feature", "value")
+        .agg(*named(n_old="count_if(NOT is_new)", n_new="count_if(is_new)"))
+    )
+    return (
+        running_totals(values, ["feature"], ["value"], old="n_old", new="n_new")
+        .groupBy("feature")
+        .agg(
+            *named(
+                n_established="sum(n_old)",
+                n_new="sum(n_new)",
+                mean_established="try_divide(sum(value * n_old), sum(n_old))",
+                mean_new="try_divide(sum(value * n_new), sum(n_new))",
+                ks_distance="max(abs(try_divide(old, old_total) - try_divide(new, new_total)))",
+            )
+        )
+    )
+
+
 def segments(rows: DataFrame, features: Sequence[str], k: int = 5) -> DataFrame:
     """Cluster users by k-means on z-scores, with their distance to the centre and its engagement.
 

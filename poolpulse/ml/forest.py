@@ -39,14 +39,15 @@ class ForestSettings:
             impurity=self.criterion,
             featureSubsetStrategy=str(self.max_features),
             seed=SEED,
+            cacheNodeIds=True,
         )
 
 
-def training_examples(rows: DataFrame, prepare: PipelineModel) -> DataFrame:
+def training_examples(rows: DataFrame, prepare: PipelineModel, *extra: str) -> DataFrame:
     """`features` and `label`, the label declared binary even if only one class occurs."""
     binary = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=binary)
-    return prepare.transform(rows).select("features", label)
+    return prepare.transform(rows).select("features", label, *extra)
 
 
 def fit_model(estimator: Estimator, examples: DataFrame) -> Model:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
@@ -80,6 +80,11 @@ def with_split(rows: DataFrame, test_share: float = 0.3, seed: int = 0) -> DataF
     return rows.select("*", *named(is_test=f"{draw} < {test_share}D"))
 
 
+def with_recency(rows: DataFrame, horizon: Column, days: int = 90) -> DataFrame:
+    """Add `is_new`, for users who signed up less than `days` before the horizon."""
+    return rows.withColumn("is_new", F.col("date_in") > horizon - F.expr(f"INTERVAL {days:d} DAYS"))
+
+
 def with_folds(rows: DataFrame, n_folds: int = 5, seed: int = 0) -> DataFrame:
     """Add `fold`: each label's training rows are shuffled by hash and dealt out in turn."""
     shuffled = [F.expr(f"xxhash64('fold', {seed}, user_id)"), "user_id"]
@@ -94,5 +99,5 @@ def pin_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     MLlib seeds its sampling per partition and draws in row order, so only this makes reruns agree
     across clusters and input files. Small tables get a few partitions, large ones 250,000 rows each.
     """
-    partitions = max(min(n_rows // 5_000 + 1, 8), n_rows // 250_000)
+    partitions = max(min(n_rows // 8_000 + 1, 8), n_rows // 250_000)
     return materialize(rows.repartition(partitions, "user_id").sortWithinPartitions("user_id"))

@@ -14,12 +14,15 @@ from pyspark.ml.classification import (
     NaiveBayes,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
 from poolpulse.ml.forest import SEED, Forest, ForestSettings, fit_model, training_examples
 from poolpulse.ml.matrix import FEATURES
 from poolpulse.ml.scaling import Scaling
 from poolpulse.operators.metrics import CELLS, accuracy_and_auc, cell_counts, with_quality
+from poolpulse.operators.ordered import running_totals
+from poolpulse.operators.skew import spread
 from poolpulse.scratch import materialize
 from poolpulse.session import concurrently
 from poolpulse.sources.tables import small_table
@@ -72,11 +75,36 @@ def feature_group_ablation(
         return scored.select(*tags, "score")
 
     cases = _run_trials(rows, trial, list(variants))
-    quality = materialize(accuracy_and_auc(cases, ["variant", "n_features"]))
-    baseline = quality.where(quality.variant == next(iter(variants))).select("auc").scalar()
-    return quality.select(
-        "variant", "n_features", "accuracy", "auc", (baseline - quality.auc).alias("auc_loss")
+    quality = _with_auc_loss(cases, ["variant", "n_features"], baseline=next(iter(variants)))
+    return quality.select("variant", "n_features", "accuracy", "auc", "auc_loss")
+
+
+def permutation_importance(forest: Forest, rows: DataFrame) -> DataFrame:
+    """The test AUC that is lost when one feature at a time is swapped with another user's.
+
+    Impurity importance favours features with many values, even noise; this does not. Test rows are
+    shuffled by hash into a ring, and each borrows from the next.
+    """
+    features = forest.features
+    shuffled = [F.expr("xxhash64('ring', user_id)"), "user_id"]
+    ring = materialize(running_totals(rows.where("is_test"), [], shuffled, place="1L"))
+    lenders = ring.select(*named(place="place % place_total + 1", lent="struct(*)"))
+    swaps = {name: f"IF(feature = '{name}', lent.{name}, {name})" for name in features}
+    variants = (
+        ring.join(lenders, "place")
+        .select("*", *named(feature=f"explode(array{('none', *features)})"))
+        .select("feature", *named(outcome="label", **swaps))
     )
+    cases = materialize(forest.score(spread(materialize(variants))).select("feature", "outcome", "score"))
+    quality = _with_auc_loss(cases, ["feature"], baseline="none")
+    return quality.where("feature != 'none'").select("feature", "accuracy", "auc", "auc_loss")
+
+
+def _with_auc_loss(cases: DataFrame, keys: Sequence[str], baseline: str) -> DataFrame:
+    """Each group's quality, and its AUC's shortfall from the group whose first key is `baseline`."""
+    quality = materialize(accuracy_and_auc(cases, keys))
+    best = quality.where(F.col(keys[0]) == baseline).select("auc").scalar()
+    return quality.withColumn("auc_loss", best - F.col("auc"))
 
 
 def classifier_comparison(rows: DataFrame) -> DataFrame:

@@ -38,13 +38,16 @@ def prefixed(table: DataFrame, prefix: str, **exceptions: str) -> DataFrame:
     return table.toDF(*(exceptions.get(column, prefix + column) for column in table.columns))
 
 
-def cohort(users: DataFrame, bound: int | None) -> DataFrame:
-    """Keep the users whose id is strictly below `bound`, or everyone when it is unset."""
+def cohort(
+    users: DataFrame, payments: DataFrame, invitations: DataFrame, bound: int | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Keep the users whose id is strictly below `bound`, and their rows; everyone if it is unset."""
     if bound is None:
-        return users
+        return users, payments, invitations
     if isinstance(bound, bool) or not isinstance(bound, Integral):
         raise TypeError(f"The cohort bound must be an integer, not {bound!r}.")
-    return users.where(f"id < {int(bound)}")
+    theirs = f"user_id < {bound}"
+    return users.where(f"id < {bound}"), payments.where(theirs), invitations.where(theirs)
 
 
 def user_ids(users: DataFrame) -> DataFrame:

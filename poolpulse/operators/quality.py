@@ -13,6 +13,7 @@ from poolpulse.operators.activity import (
     MEMBERSHIP,
     TO_POOL,
     addressed_invitations,
+    dated_pool_payments,
     pool_payments,
     user_ids,
 )
@@ -163,3 +164,14 @@ def spend_inflation(paid: DataFrame) -> DataFrame:
         .where("n_rows > n_payments")
         .select("*", *named(excess_spent=as_total("counted_spent - true_spent")))
     )
+
+
+def double_clicks(payments: DataFrame) -> DataFrame:
+    """Pool payments that were booked more than once: equal but for their ids, to the microsecond."""
+    return (
+        dated_pool_payments(payments)
+        .groupBy(*MEMBERSHIP, "pay_created_at", "pay_amount")
+        .agg(*named(first_pay_id="min(pay_id)", n_payments="count(DISTINCT pay_id)"))
+        .where("n_payments > 1")
+        .select("*", *named(excess_amount=as_total("pay_amount * (n_payments - 1)")))
+    )

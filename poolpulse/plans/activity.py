@@ -16,8 +16,8 @@ def build_activity(spark: SparkSession, data_dir: str, cohort_bound: int | None
     """Merge users, payments and invitations, by way of CSV exports, into the activity table."""
     folder = scratch_folder(spark, "exports")
     export_tables(spark, data_dir, ACTIVITY_TABLES, folder)
-    users, payments, invitations = (read_export(spark, folder, table) for table in ACTIVITY_TABLES)
-    return activity.merge_activity(activity.cohort(users, cohort_bound), payments, invitations)
+    exports = [read_export(spark, folder, table) for table in ACTIVITY_TABLES]
+    return activity.merge_activity(*activity.cohort(*exports, cohort_bound))
 
 
 def load_payment_export(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

@@ -8,7 +8,7 @@ from poolpulse.functions.columns import named
 from poolpulse.ml.matrix import IN_MODEL
 from poolpulse.operators import activity, quality
 from poolpulse.plans.stages import Stages
-from poolpulse.sources.tables import EXPORTED_TABLES, read_tables
+from poolpulse.sources.tables import EXPORTED_TABLES, read_table, read_tables
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,8 @@ def repeat_invitation_inflation(spark: SparkSession, data_dir: str) -> DataFrame
     users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
     paid = activity.invited_payments(users, payments, invitations)
     return quality.spend_inflation(activity.in_known_pools(paid, pools))
+
+
+def double_click_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find payments booked twice under different ids, which overstate spend and cause zero gaps."""
+    return quality.double_clicks(read_table(spark, data_dir, "payments"))

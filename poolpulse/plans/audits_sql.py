@@ -1,6 +1,6 @@
 """The queries of `audits` in plain DuckDB SQL."""
 
-from poolpulse.plans.activity_sql import ACTIVITY, POOL_PAYMENTS
+from poolpulse.plans.activity_sql import ACTIVITY, DATED_POOL_PAYMENTS, POOL_PAYMENTS
 from poolpulse.plans.features_sql import DATED_ACTIVITY, KNOWN_POOL_ACTIVITY
 from poolpulse.plans.labels_sql import GAP_VIOLATIONS, LABELLED_USERS
 from poolpulse.plans.models_sql import IN_MODEL
@@ -81,3 +81,9 @@ SELECT user_id, count(*) AS n_rows, count(DISTINCT pay_id) AS n_payments,
 FROM (SELECT *, row_number() OVER (PARTITION BY pay_id) AS copy_no FROM ({KNOWN_POOL_ACTIVITY}))
 GROUP BY user_id HAVING n_rows > n_payments
 """
+
+DOUBLE_CLICK_PAYMENTS = f"""
+SELECT user_id, pool_id, created_at AS pay_created_at, amount AS pay_amount, min(id) AS first_pay_id,
+       count(*) AS n_payments, coalesce(sum(amount) - amount, 0)::DECIMAL(28, 2) AS excess_amount
+FROM ({DATED_POOL_PAYMENTS}) GROUP BY user_id, pool_id, created_at, amount HAVING count(*) > 1
+"""

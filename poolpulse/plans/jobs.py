@@ -86,8 +86,8 @@ def run_engagement(
     with their scores, which are null outside the model.
     """
     exports = [read_export(spark, input_dir, table) for table in EXPORTED_TABLES]
-    users, *others = concurrently(spark, lambda export: ScratchTable(export).rows, exports)
-    stages = Stages(activity.cohort(users, cohort_bound), *others, one_per_sign_in=one_per_sign_in)
+    *tables, pools = concurrently(spark, lambda export: ScratchTable(export).rows, exports)
+    stages = Stages(*activity.cohort(*tables, cohort_bound), pools, one_per_sign_in=one_per_sign_in)
     if strict:
         labels.require_no_violations(stages.violations)
 
@@ -112,11 +112,8 @@ def score_new_users(stages: Stages, model_path: str, output_dir: str, days: int
     replaced and returned; `risk_rank` 1 is the user least likely to stay.
     """
     spark = stages.users.sparkSession
-    dated = stages.model_rows.withColumn("horizon", activity.horizon(stages.histories))
-    rows = matrix.pin_layout(
-        dated.select("*", *named(is_new=f"date_in > horizon - INTERVAL {days:d} DAYS")),
-        stages.model_rows.count(),
-    )
+    rows = matrix.with_recency(stages.model_rows, activity.horizon(stages.histories), days)
+    rows = matrix.pin_layout(rows, stages.model_rows.count())
     established = rows.where("NOT is_new")
     Forest.fit(established, Scaling.fit(established, matrix.FEATURES)).save(model_path)
 

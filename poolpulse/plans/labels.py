@@ -24,12 +24,12 @@ def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None)
 
     The default bound just includes the last user who signed up before 2023.
     """
-    users, *others = read_tables(spark, data_dir, EXPORTED_TABLES)
+    users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
     if bound is None:
         earlier = users.where("created_at < TIMESTAMP_NTZ '2023-01-01 00:00:00'")
         (last_id,) = earlier.selectExpr("max(id)").first()
         bound = _BELOW_EVERY_ID if last_id is None else last_id + 1
-    stages = Stages(activity.cohort(users, bound), *others)
+    stages = Stages(*activity.cohort(users, payments, invitations, bound), pools)
     return jobs.write_labels(stages, scratch_folder(spark, "cohort")).select(
         *("user_id", "pool_category", "dtime_lb", "dtime_pay", "pool_users", "com_pool_users"),
         *("tot_spent", "max_tseries", "freq_churn", "churn"),

@@ -11,6 +11,7 @@ from poolpulse.ml.explain import explain
 from poolpulse.ml.forest import Forest, ForestSettings
 from poolpulse.ml.matrix import FEATURES, NUMERIC_FEATURES
 from poolpulse.ml.scaling import Scaling
+from poolpulse.operators.activity import horizon
 from poolpulse.plans import jobs
 from poolpulse.plans.stages import Stages
 from poolpulse.scratch import materialize, scratch_folder
@@ -67,6 +68,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.importances(spark)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure on held-out users what the forest loses when each feature is scrambled."""
+    return studies.permutation_importance(*_default_forest(spark, data_dir))
+
+
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each user's forest score into contributions of the 14 features."""
     return explain(*_default_forest(spark, data_dir))
@@ -104,6 +110,13 @@ def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.score_new_users(Stages.read(spark, data_dir), f"{folder}/model", folder)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far recent sign-ups' features are from those that the saved forest learns from."""
+    stages = Stages.read(spark, data_dir)
+    rows = matrix.with_recency(stages.model_rows, horizon(stages.histories))
+    return exploration.drift(rows, FEATURES)
+
+
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether a forest fitted on earlier sign-up years still predicts later ones."""
     return studies.out_of_time_validation(Stages.read(spark, data_dir).rows_for_fitting())

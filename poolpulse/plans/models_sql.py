@@ -1,5 +1,6 @@
 """The exact queries of `models` in plain DuckDB SQL."""
 
+from poolpulse.plans.activity_sql import OBSERVATION_HORIZON
 from poolpulse.plans.labels_sql import LABELLED_USERS
 from poolpulse.sources.tables import CATEGORIES
 
@@ -56,3 +57,19 @@ SELECT a.feature AS variable_a, b.feature AS variable_b,
             THEN corr(a.raw_value, b.raw_value) END AS correlation
 FROM cells a JOIN cells b USING (user_id) GROUP BY ALL
 """
+
+FEATURE_DRIFT = f"""
+WITH cells AS (
+    SELECT feature, raw_value,
+           created_at > (SELECT horizon FROM ({OBSERVATION_HORIZON})) - INTERVAL 90 DAYS AS is_new
+    FROM ({MODEL_CELLS}) JOIN platform_users ON id = user_id WHERE feature != 'label'
+), gaps AS (
+    SELECT *, sum(is_new::INT) OVER up_to / nullif(sum(is_new::INT) OVER one, 0)
+              - sum(1 - is_new::INT) OVER up_to / nullif(sum(1 - is_new::INT) OVER one, 0) AS gap
+    FROM cells WINDOW one AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY raw_value)
+)
+SELECT feature, count(*) FILTER (NOT is_new) AS n_established, count(*) FILTER (is_new) AS n_new,
+       avg(raw_value) FILTER (NOT is_new) AS mean_established,
+       avg(raw_value) FILTER (is_new) AS mean_new, max(abs(gap)) AS ks_distance
+FROM gaps GROUP BY feature
+"""

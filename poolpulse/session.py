@@ -35,7 +35,7 @@ def start_session(
 
 
 def concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 5
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
     """Run one Spark job per item side by side, so that none idles the cluster between stages.
 
