@@ -38,11 +38,7 @@ def _roots(ties: DataFrame) -> DataFrame | None:
     merges = []
     links = _distinct_links(ties)
     while links.measures["n"]:
-        choices = links.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (child, option)")
-        parent = f"min_by(option, xxhash64({len(merges)}, option))"
-        chosen = materialize(choices.groupBy("child").agg(*named(parent=parent)))
-        # Going on to the parent's choice, twice, merges much more for two joins on small tables.
-        merge = ScratchTable(_follow(_follow(chosen, "parent", chosen), "parent", chosen)).rows
+        merge = _choose_parents(links.rows, seed=len(merges))
         merges.append(merge)
         spent, links = links, _distinct_links(_follow(_follow(links.rows, "a", merge), "b", merge))
         spent.discard()
@@ -53,6 +49,21 @@ def _roots(ties: DataFrame) -> DataFrame | None:
     return roots
 
 
+def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
+    """Choose for every linked node the nearby node that it merges into.
+
+    Each node points to its neighbour with the least hash. Walks along these pointers soon end in
+    two nodes that point at each other, so the lesser of a walk's third and fourth stop is shared by
+    many. Any other outcome is still a node of the same component.
+    """
+    arcs = links.selectExpr("stack(2, a, b, b, a) AS (child, neighbour)")
+    nearest = named(parent=f"min_by(neighbour, xxhash64({seed}, neighbour))")
+    pointers = ScratchTable(arcs.groupBy("child").agg(*nearest)).rows
+    third = _follow(_follow(pointers, "parent", pointers), "parent", pointers)
+    fourth = _follow(third.withColumn("further", F.col("parent")), "further", pointers)
+    return ScratchTable(fourth.select("child", *named(parent="least(parent, further)"))).rows
+
+
 def _distinct_links(ties: DataFrame) -> ScratchTable:
     links = ties.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return ScratchTable(links.distinct(), n="count(*)")

@@ -71,9 +71,14 @@ def _proposed_pairs(proposers: DataFrame, lane_size: int) -> DataFrame:
     n_lanes = f"(n_pools DIV {lane_size} + 1)"
     one = named(pool_a="pool_id", lane=f"pmod(xxhash64(pool_id), {n_lanes})")
     other = named(pool_b="pool_id", lane=f"explode(sequence(0, {n_lanes} - 1))")
+    # A fixed number of partitions, since Spark would merge them by the size of the input alone.
+    n_tasks = int(proposers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (
+        proposers.select("user_id", *side).repartition(n_tasks, "user_id", "lane")
+        for side in (one, other)
+    )
     return (
-        proposers.select("user_id", *one)
-        .join(proposers.select("user_id", *other).hint("merge"), ["user_id", "lane"])
+        left.join(right.hint("merge"), ["user_id", "lane"])
         .where("pool_a < pool_b")
         .groupBy(*_PAIR)
         .agg(*named(n_counted="count(*)"))

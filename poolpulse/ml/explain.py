@@ -86,10 +86,9 @@ def _leaf_table(spark: SparkSession, forest: Forest) -> DataFrame:
             for number, tree in trees.items()
             for leaf, (rate, credits) in enumerate(_leaves(tree, tree[0], np.zeros(n_features)))
         ]
-    credit_columns = ", ".join(f"credit_{name} double" for name in forest.features)
-    return small_table(
-        spark, records, f"tree int, leaf double, root_rate double, leaf_rate double, {credit_columns}"
-    )
+    credits = ", ".join(f"credit_{name} double" for name in forest.features)
+    schema = f"tree int, leaf double, root_rate double, leaf_rate double, {credits}"
+    return small_table(spark, records, schema)
 
 
 def _leaves(tree: dict[int, Row], node: Row, credits: np.ndarray) -> Iterator[tuple]:

@@ -113,8 +113,8 @@ def segments(rows: DataFrame, features: Sequence[str], k: int = 5) -> DataFrame:
         outliers = described.where("is_mixed").orderBy(F.desc("distance"), "user_id").take(1)
         if not outliers:
             break
-        founds = F.col("z") == F.lit(outliers[0].z)
-        clustered = clustered.withColumn("cluster", F.when(founds, spare).otherwise(F.col("cluster")))
+        moved = F.when(F.col("z") == F.lit(outliers[0].z), spare).otherwise(F.col("cluster"))
+        clustered = clustered.withColumn("cluster", moved)
     return described.select("user_id", "label", "segment", "distance", "segment_engaged_rate")
 
 

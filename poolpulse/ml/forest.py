@@ -107,7 +107,7 @@ class Forest:
         return scored.select("*", *named(prediction=PREDICTION))
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Rank the features by their mean share of impurity decrease, with its spread over trees."""
+        """Rank the features by mean share of impurity decrease, with its spread over trees."""
         features = self.features
         shares = np.zeros((1, len(features)))
         if self.trees is not None:

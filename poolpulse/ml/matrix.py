@@ -97,7 +97,8 @@ def pin_layout(rows: DataFrame, n_rows: int) -> DataFrame:
     """Store model rows in partitions and an order that depend on nothing but the rows.
 
     MLlib seeds its sampling per partition and draws in row order, so only this makes reruns agree
-    across clusters and input files. Small tables get a few partitions, large ones 250,000 rows each.
+    across clusters and input files. Small tables get up to eight partitions, and large ones get
+    one per 250,000 rows.
     """
     partitions = max(min(n_rows // 8_000 + 1, 8), n_rows // 250_000)
     return materialize(rows.repartition(partitions, "user_id").sortWithinPartitions("user_id"))

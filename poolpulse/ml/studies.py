@@ -57,9 +57,8 @@ def out_of_time_validation(rows: DataFrame) -> DataFrame:
 
     # No row has year 0, so with nothing to test its trial gives the empty result.
     quality = accuracy_and_auc(_run_trials(rows, trial, years or [0]), ["test_year"])
-    return trained_on.join(quality, "test_year").select(
-        "test_year", "n_train", *named(n_test="n_cases", n_test_engaged="n_positive"), "accuracy", "auc"
-    )
+    tested = named(n_test="n_cases", n_test_engaged="n_positive")
+    return trained_on.join(quality.select("test_year", *tested, "accuracy", "auc"), "test_year")
 
 
 def feature_group_ablation(
@@ -71,12 +70,13 @@ def feature_group_ablation(
     def trial(variant: str) -> DataFrame:
         kept = scaling.without(variants[variant])
         scored = Forest.fit(rows.where("NOT is_test"), kept).score(rows.where("is_test"))
-        tags = named(variant=f"'{variant}'", n_features=str(len(kept.features)), outcome="label")
-        return scored.select(*tags, "score")
+        return scored.select(F.lit(variant).alias("variant"), *named(outcome="label"), "score")
 
     cases = _run_trials(rows, trial, list(variants))
-    quality = _with_auc_loss(cases, ["variant", "n_features"], baseline=next(iter(variants)))
-    return quality.select("variant", "n_features", "accuracy", "auc", "auc_loss")
+    widths = [(name, len(scaling.without(dropped).features)) for name, dropped in variants.items()]
+    return small_table(rows.sparkSession, widths, "variant string, n_features int").join(
+        _with_auc_loss(cases, "variant", baseline=next(iter(variants))), "variant", "left"
+    )
 
 
 def permutation_importance(forest: Forest, rows: DataFrame) -> DataFrame:
@@ -91,19 +91,18 @@ def permutation_importance(forest: Forest, rows: DataFrame) -> DataFrame:
     lenders = ring.select(*named(place="place % place_total + 1", lent="struct(*)"))
     swaps = {name: f"IF(feature = '{name}', lent.{name}, {name})" for name in features}
     variants = (
-        ring.join(lenders, "place")
+        spread(materialize(ring.join(lenders, "place")))
         .select("*", *named(feature=f"explode(array{('none', *features)})"))
         .select("feature", *named(outcome="label", **swaps))
     )
-    cases = materialize(forest.score(spread(materialize(variants))).select("feature", "outcome", "score"))
-    quality = _with_auc_loss(cases, ["feature"], baseline="none")
-    return quality.where("feature != 'none'").select("feature", "accuracy", "auc", "auc_loss")
+    cases = materialize(forest.score(variants).select("feature", "outcome", "score"))
+    return _with_auc_loss(cases, "feature", baseline="none").where("feature != 'none'")
 
 
-def _with_auc_loss(cases: DataFrame, keys: Sequence[str], baseline: str) -> DataFrame:
-    """Each group's quality, and its AUC's shortfall from the group whose first key is `baseline`."""
-    quality = materialize(accuracy_and_auc(cases, keys))
-    best = quality.where(F.col(keys[0]) == baseline).select("auc").scalar()
+def _with_auc_loss(cases: DataFrame, key: str, baseline: str) -> DataFrame:
+    """Each group's accuracy and AUC, and how far that falls short of the `baseline` group's."""
+    quality = materialize(accuracy_and_auc(cases, [key]).select(key, "accuracy", "auc"))
+    best = quality.where(F.col(key) == baseline).select("auc").scalar()
     return quality.withColumn("auc_loss", best - F.col("auc"))
 
 
@@ -145,7 +144,7 @@ def logistic_baseline(rows: DataFrame) -> DataFrame:
     records = [(term, None, None) for term in terms]
     if len(class_sizes) == 2:
         estimator = LogisticRegression(
-            regParam=1 / sum(class_sizes.values()), standardization=False, tol=1e-9, maxIter=500
+            regParam=1 / sum(class_sizes.values()), standardization=False, tol=1e-7, maxIter=500
         )
         model = estimator.fit(training_examples(rows, Scaling.fit(rows, FEATURES).transformer()))
         values = [*model.coefficients.toArray().tolist(), model.intercept]

@@ -41,7 +41,7 @@ def prefixed(table: DataFrame, prefix: str, **exceptions: str) -> DataFrame:
 def cohort(
     users: DataFrame, payments: DataFrame, invitations: DataFrame, bound: int | None
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Keep the users whose id is strictly below `bound`, and their rows; everyone if it is unset."""
+    """Keep the users whose id is strictly below `bound`, and their rows; all if it is unset."""
     if bound is None:
         return users, payments, invitations
     if isinstance(bound, bool) or not isinstance(bound, Integral):

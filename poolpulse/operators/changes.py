@@ -53,6 +53,12 @@ def upsert_payments(store: StoredTable, updates: DataFrame) -> DataFrame:
     return store.read()
 
 
+def affected_users(store: StoredTable, updates: DataFrame) -> DataFrame:
+    """The users whose payments the updates may change: a version can name another payer."""
+    earlier = store.lookup(updates.select("id"))
+    return updates.select("user_id").unionByName(earlier.select("user_id"))
+
+
 def refresh_labels(store: StoredTable, rebuilt: DataFrame) -> DataFrame:
     """Write only the rows in which `rebuilt` differs from the stored labelled table.
 

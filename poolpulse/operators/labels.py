@@ -40,7 +40,7 @@ class Thresholds:
     min_span: float = 1.0
 
     def exceeded(self) -> str:
-        """SQL for the test, cross-multiplied in integers so that a value on the line never passes."""
+        """SQL for the test, in integers, so that a value exactly on the line never passes."""
         frequency, span = Fraction(str(self.min_frequency)), Fraction(str(self.min_span))
         often = (
             f"{_REPEAT_PAYMENTS} * {MONTH * frequency.denominator}BD"
@@ -117,7 +117,7 @@ def with_source_columns(
     invitations: DataFrame,
     pools: DataFrame,
 ) -> DataFrame:
-    """Add the other user, payment, invitation and pool columns of each user's first featured row."""
+    """Add the remaining source columns of each user's first featured row."""
     firsts = labelled.select("pay_id", *MEMBERSHIP)
     paid = skew_join(pool_payments(payments), firsts.select("pay_id"), "pay_id", "semi")
     invited = skew_join(addressed_invitations(invitations), firsts, MEMBERSHIP, "semi")

@@ -134,7 +134,7 @@ def best_threshold(cut_offs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def gains(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Split each group's ranking into tenths, with the positives that each captures and its lift."""
+    """Split each group's ranking into tenths, with the positives and the lift of each."""
     ranked = running_totals(cases, keys, [F.desc("score"), "case_id"], rank="1L")
     deciles = (
         ranked.select("*", *named(decile="INT(1 + 10 * (rank - 1) DIV rank_total)"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
-from poolpulse.operators.skew import skew_join
+from poolpulse.operators.skew import busy_keys, skew_join
 from poolpulse.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -87,16 +87,16 @@ def number_rows(
     `window_rows` go through `row_numbers`. Identical rows keep one order in all numberings.
     """
     rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    busy = rows.groupBy(key).count().where(f"count > {window_rows}").select(key)
+    busy = busy_keys(rows, key, window_rows)
     windows = {
         name: F.row_number().over(Window.partitionBy(key).orderBy(*order, "_copy")).cast("bigint")
         for name, order in orders.items()
     }
-    if busy.isEmpty():
+    if busy is None:
         return rows.withColumns(windows).drop("_copy")
 
-    large = skew_join(rows, busy, key, "semi")
+    large = skew_join(rows, busy.rows, key, "semi")
     for name, order in orders.items():
-        large = row_numbers(large, [key], [*order, "_copy"], name)
-    small = skew_join(rows, busy, key, "anti").withColumns(windows)
+        large = row_numbers(materialize(large), [key], [*order, "_copy"], name)
+    small = skew_join(rows, busy.rows, key, "anti").withColumns(windows)
     return small.unionByName(large).drop("_copy")

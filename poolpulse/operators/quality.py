@@ -167,7 +167,7 @@ def spend_inflation(paid: DataFrame) -> DataFrame:
 
 
 def double_clicks(payments: DataFrame) -> DataFrame:
-    """Pool payments that were booked more than once: equal but for their ids, to the microsecond."""
+    """Pool payments that were booked more than once: equal in payer, pool, time and amount."""
     return (
         dated_pool_payments(payments)
         .groupBy(*MEMBERSHIP, "pay_created_at", "pay_amount")

@@ -18,9 +18,10 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 def network_reach(members: DataFrame, precision: int = 13) -> DataFrame:
     """Estimate how many other people each user shares a pool with, from one HyperLogLog per pool.
 
-    The estimate is scaled by the known error of the user's largest pool, which all its members
-    would otherwise inherit, and kept within what the exact pool sizes allow. Users with one pool
-    need no sketch. The standard error is below 1.04 / sqrt(2 ** precision), or 1.15%.
+    Reach lies between the largest pool's size and the sum of all sizes. Where those are within 4%,
+    as for most members of a huge pool, their midpoint will do and no sketch is shipped. Otherwise
+    the pools' sketches are united, and scaled by the known error of the largest, which all its
+    members would inherit. The standard error is below 1.04 / sqrt(2 ** precision), or 1.15%.
     """
     pools = materialize(
         members.groupBy("pool_id")
@@ -35,18 +36,19 @@ def network_reach(members: DataFrame, precision: int = 13) -> DataFrame:
                 n_pools="count(*)",
                 at_least="max(size) - 1",
                 at_most="sum(size - 1)",
-                correction="max(struct(size, correction)).correction",
+                correction="max_by(correction, size + correction / 2)",
             )
         )
     )
     users = materialize(users)
-    undecided = users.where("at_least < at_most").select("user_id")
+    undecided = users.where("at_most > 1.04D * at_least").select("user_id")
     unions = (
         skew_join(skew_join(members, undecided, "user_id", "semi"), pools, "pool_id")
         .groupBy("user_id")
         .agg(*named(estimate="hll_sketch_estimate(hll_union_agg(sketch))"))
     )
-    reach = "least(at_most, greatest(at_least, BIGINT(round(estimate * correction)) - 1))"
+    guess = "coalesce(estimate * correction - 1, (at_least + at_most) / 2)"
+    reach = f"least(at_most, greatest(at_least, BIGINT(rint({guess}))))"
     return users.join(unions, "user_id", "left").select("user_id", "n_pools", *named(reach=reach))
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolpulse.scratch import ScratchTable, materialize
+
 
 def skew_join(
     rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -26,6 +28,15 @@ def skew_join(
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def busy_keys(rows: DataFrame, key: str, limit: int) -> ScratchTable | None:
+    """The keys that have more than `limit` rows, measured by the `largest` count; None if none do.
+
+    The other keys are thereby proven small enough for one task.
+    """
+    busy = materialize(rows.groupBy(key).count().where(f"count > {limit}"))
+    return None if busy.isEmpty() else ScratchTable(busy, largest="max(count)")
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:

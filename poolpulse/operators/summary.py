@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.money import as_total, total
 from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments
-from poolpulse.operators.skew import skew_join
-from poolpulse.scratch import ScratchTable, materialize
+from poolpulse.operators.skew import busy_keys, skew_join
+from poolpulse.scratch import materialize
 
 # The most payments and invitations of an ordinary user, and the size of a busy user's slices.
 SLICE_ROWS = 2_000
@@ -62,15 +62,15 @@ _COMBINED = {
     "payment_times": "slice(sort_array(flatten(collect_list(payment_times))), 1, 2)",
     "transactions": "slice(sort_array(flatten(collect_list(transactions))), 1, 2)",
     "invitations": """slice(filter(sort_array(flatten(collect_list(invitations))),
-                                   (one, place) -> place = 0 OR one.lb_created_at > min(invited_from)),
+                                   (one, n) -> n = 0 OR one.lb_created_at > min(invited_from)),
                             1, 2)""",
 }
 
 
-def combine(summaries: DataFrame, *keys: str, also: tuple[Column, ...] = ()) -> DataFrame:
+def combine(summaries: DataFrame, *keys: str, **also: str) -> DataFrame:
     """Merge the summary fields that are present. The caller must bound the rows per key."""
     fields = {name: sql for name, sql in _COMBINED.items() if name in summaries.columns}
-    return summaries.groupBy(*keys).agg(*named(**fields), *also)
+    return summaries.groupBy(*keys).agg(*named(**fields, **also))
 
 
 def summarise(
@@ -89,27 +89,27 @@ def summarise(
         *MEMBERSHIP, "lb_created_at", "lb_updated_at", *named(weight="1L")
     )
     events = paid.select("user_id").unionByName(invited.select("user_id"))
-    busy = materialize(events.groupBy("user_id").count().where(f"count > {slice_rows}"))
-    also = tuple(named(pool_ids="collect_set(pool_id)"))
-    if busy.isEmpty():
-        rows = _as_summaries(skew_join(paid, _with_pools(invited, pools), MEMBERSHIP))
-        return combine(rows.repartition("user_id"), "user_id", also=also), None
-
-    busy = ScratchTable(busy, largest="max(count)")
-
-    def of_users(table: DataFrame, how: str) -> DataFrame:
-        return skew_join(table, busy.rows, "user_id", how)
-
-    ordinary = skew_join(
-        of_users(paid, "anti"), _with_pools(of_users(invited, "anti"), pools), MEMBERSHIP
+    busy = busy_keys(events, "user_id", slice_rows)
+    if busy is None:
+        return _summarise_ordinary(paid, invited, pools), None
+
+    few = [skew_join(table, busy.rows, "user_id", "anti") for table in (paid, invited)]
+    many = [skew_join(table, busy.rows, "user_id", "semi") for table in (paid, invited)]
+    heavy = materialize(_weighted_activity(*many, pools))
+    summaries = _summarise_ordinary(*few, pools).unionByName(
+        _summarise_in_slices(heavy, busy.measures["largest"], slice_rows), allowMissingColumns=True
     )
-    heavy = materialize(_weighted_activity(of_users(paid, "semi"), of_users(invited, "semi"), pools))
-    slices = _summarise_slices(heavy, busy.measures["largest"], slice_rows)
-    rows = _as_summaries(ordinary).unionByName(slices, allowMissingColumns=True)
-    summaries = combine(rows.repartition("user_id"), "user_id", also=also)
     return summaries, heavy.select(*MEMBERSHIP).distinct()
 
 
+def _summarise_ordinary(paid: DataFrame, invited: DataFrame, pools: DataFrame | None) -> DataFrame:
+    # Pools are compared by XOR, which Spark does not take for a join key. Both tables are then
+    # shuffled by user alone, which is safe for these users, and the aggregate needs no shuffle.
+    invited = _with_pools(invited, pools).withColumnRenamed("pool_id", "invited_to")
+    activity = paid.join(invited.hint("merge"), "user_id").where("pool_id ^ invited_to = 0")
+    return combine(_as_summaries(activity), "user_id", pool_ids="collect_set(pool_id)")
+
+
 def _as_summaries(activity: DataFrame) -> DataFrame:
     return activity.select(*MEMBERSHIP, "pay_id", *named(**_OF_ONE_ROW))
 
@@ -156,12 +156,10 @@ def _two_earliest(invited: DataFrame) -> DataFrame:
     return first.unionByName(second)
 
 
-def _summarise_slices(activity: DataFrame, largest: int, slice_rows: int) -> DataFrame:
-    """Merge rows into slices, and slices into fewer, until no user has over `slice_rows` left."""
-    n_slices = math.ceil(largest / slice_rows)
-    rows = _as_summaries(activity).select("*", *named(part=f"pmod(xxhash64(pay_id), {n_slices})"))
-    rows = combine(rows, "user_id", "part")
+def _summarise_in_slices(activity: DataFrame, largest: int, slice_rows: int) -> DataFrame:
+    """Merge rows into slices by hash, and slices into ever fewer, until each user has one."""
+    rows, n_slices = _as_summaries(activity).withColumn("part", F.xxhash64("pay_id")), largest
     while n_slices > slice_rows:
         n_slices = math.ceil(n_slices / slice_rows)
-        rows = combine(rows.withColumn("part", F.col("part") % n_slices), "user_id", "part")
-    return rows.drop("part")
+        rows = combine(rows.withColumn("part", F.pmod("part", F.lit(n_slices))), "user_id", "part")
+    return combine(rows, "user_id")

@@ -12,7 +12,9 @@ from poolpulse.sources.csv_exports import export_tables, read_export
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_table, read_tables
 
 
-def build_activity(spark: SparkSession, data_dir: str, cohort_bound: int | None = None) -> DataFrame:
+def build_activity(
+    spark: SparkSession, data_dir: str, cohort_bound: int | None = None
+) -> DataFrame:
     """Merge users, payments and invitations, by way of CSV exports, into the activity table."""
     folder = scratch_folder(spark, "exports")
     export_tables(spark, data_dir, ACTIVITY_TABLES, folder)
@@ -49,7 +51,8 @@ def user_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each user's activity in order, both by payment time and by invitation time."""
-    return activity.timeline(activity.merge_activity(*read_tables(spark, data_dir, ACTIVITY_TABLES)))
+    tables = read_tables(spark, data_dir, ACTIVITY_TABLES)
+    return activity.timeline(activity.merge_activity(*tables))
 
 
 def pool_membership(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ GROUP BY user_id HAVING n_rows > n_payments
 """
 
 DOUBLE_CLICK_PAYMENTS = f"""
-SELECT user_id, pool_id, created_at AS pay_created_at, amount AS pay_amount, min(id) AS first_pay_id,
-       count(*) AS n_payments, coalesce(sum(amount) - amount, 0)::DECIMAL(28, 2) AS excess_amount
+SELECT user_id, pool_id, created_at AS pay_created_at, amount AS pay_amount,
+       min(id) AS first_pay_id, count(*) AS n_payments,
+       coalesce(sum(amount) - amount, 0)::DECIMAL(28, 2) AS excess_amount
 FROM ({DATED_POOL_PAYMENTS}) GROUP BY user_id, pool_id, created_at, amount HAVING count(*) > 1
 """

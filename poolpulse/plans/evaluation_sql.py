@@ -22,7 +22,8 @@ WITH per_class AS (
            count(*) FILTER (outcome = k AND prediction = k) AS hits
     FROM ({USABLE_CASES}), (VALUES (0), (1)) classes(k) GROUP BY run_name, k
 ), ratios AS (
-    SELECT *, coalesce(hits / nullif(predicted, 0), 0) AS p, coalesce(hits / nullif(actual, 0), 0) AS r
+    SELECT *, coalesce(hits / nullif(predicted, 0), 0) AS p,
+           coalesce(hits / nullif(actual, 0), 0) AS r
     FROM per_class
 )
 SELECT run_name, sum(actual)::BIGINT AS n_cases, sum(hits) / sum(actual) AS accuracy,

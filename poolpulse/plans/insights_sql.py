@@ -37,7 +37,8 @@ SELECT eighths / 8 AS min_frequency, halves / 2 AS min_span, count(churn) AS n_u
        count(*) FILTER (passes) AS n_engaged, count(*) FILTER (passes AND churn = 0) AS n_gained,
        count(*) FILTER (passes IS NOT TRUE AND churn = 1) AS n_lost
 FROM (
-    SELECT *, 8 * repeats::HUGEINT * {MONTH} > eighths * span AND 2 * span > halves * {MONTH} AS passes
+    SELECT *, 8 * repeats::HUGEINT * {MONTH} > eighths * span
+              AND 2 * span > halves * {MONTH} AS passes
     FROM (VALUES (1), (2), (4), (8)) f(eighths) CROSS JOIN (VALUES (1), (2), (6), (12)) s(halves)
     LEFT JOIN (FROM ({LABELLED_USERS}) JOIN ({VALID_HISTORIES}) USING (user_id)) ON true
 ) GROUP BY ALL
@@ -81,8 +82,9 @@ FROM invitees JOIN pools ON id = pool_id LEFT JOIN payers USING (user_id, pool_i
 """
 
 POOL_SUMMARY = f"""
-WITH paid AS (SELECT DISTINCT pool_id, user_id, pay_id, pay_amount, pay_created_at FROM ({ACTIVITY})),
-top AS (
+WITH paid AS (
+    SELECT DISTINCT pool_id, user_id, pay_id, pay_amount, pay_created_at FROM ({ACTIVITY})
+), top AS (
     SELECT pool_id, user_id AS top_user_id FROM paid GROUP BY pool_id, user_id
     QUALIFY row_number() OVER (PARTITION BY pool_id
                                ORDER BY coalesce(sum(pay_amount), 0) DESC, user_id) = 1

@@ -17,7 +17,7 @@ from poolpulse.operators.ordered import row_numbers
 from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
 from poolpulse.scratch import ScratchTable, materialize
 from poolpulse.session import concurrently
-from poolpulse.sources.csv_exports import read_export, write_csv
+from poolpulse.sources.csv_exports import read_csv, read_export, write_csv
 from poolpulse.sources.files import glob, touch
 from poolpulse.sources.tables import EXPORTED_TABLES
 
@@ -45,7 +45,7 @@ def add_features(stages: Stages, output_dir: str, *, strict: bool = False) -> Da
 
 
 def write_labels(stages: Stages, output_dir: str, *, strict: bool = False) -> DataFrame:
-    """Write `violations` and `labelled.csv`, and return the labelled table.
+    """Write `violations` and `labelled.csv`, and return the labelled table as stored.
 
     The CSV also carries the source columns of each user's first featured row.
     """
@@ -55,7 +55,12 @@ def write_labels(stages: Stages, output_dir: str, *, strict: bool = False) -> Da
         labelled, stages.users, stages.payments, stages.invitations, stages.pools
     )
     write_csv(wide, f"{output_dir}/labelled.csv")
-    return labelled
+    return read_labels(stages.users.sparkSession, output_dir)
+
+
+def read_labels(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the labelled table that `write_labels` wrote, without the source columns."""
+    return read_csv(spark, f"{output_dir}/labelled.csv", LABELLED_COLUMNS).select(*LABELLED_COLUMNS)
 
 
 def write_evaluation(
@@ -93,10 +98,11 @@ def run_engagement(
 
     run = f"{output_dir}/_runs/{len(glob(spark, f'{output_dir}/_runs/*.started')):06d}"
     touch(spark, f"{run}.started")
-    labelled = write_labels(stages, output_dir)
+    write_labels(stages, output_dir)
     scores = write_evaluation(stages, output_dir, candidates).scores.drop("label")
     touch(spark, f"{run}.succeeded")
-    return labelled.join(scores, "user_id", "left").select("*", *named(in_model="score IS NOT NULL"))
+    scored = stages.labelled.join(scores, "user_id", "left")
+    return scored.select("*", *named(in_model="score IS NOT NULL"))
 
 
 def is_complete(spark: SparkSession, output_dir: str) -> bool:
@@ -118,7 +124,7 @@ def score_new_users(stages: Stages, model_path: str, output_dir: str, days: int
     Forest.fit(established, Scaling.fit(established, matrix.FEATURES)).save(model_path)
 
     scored = Forest.load(model_path).score(rows.where("is_new"))
-    scores = materialize(scored.selectExpr("user_id", "date_in AS signed_up_at", "score", "prediction"))
-    ranked = row_numbers(scores, [], ["score", "user_id"], "risk_rank")
+    scores = scored.selectExpr("user_id", "date_in AS signed_up_at", "score", "prediction")
+    ranked = row_numbers(materialize(scores), [], ["score", "user_id"], "risk_rank")
     write_tables(spark, {"new_user_scores": ranked}, output_dir)
     return spark.read.schema(ranked.schema).parquet(f"{output_dir}/new_user_scores")

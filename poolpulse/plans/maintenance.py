@@ -27,20 +27,19 @@ def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored labels after payment changes; list who was added, removed or relabelled.
 
-    One payment can move the horizon or a huge pool's size, and with them most users' features, so
-    the table is rebuilt whole. Only the rows that differ are written.
+    Only users with a changed payment are summarised again. One payment can still move the horizon
+    or a huge pool's size, so those features are redone for all. Rows that differ are written.
     """
     users, invitations, pools, updates = read_tables(
         spark, data_dir, ["platform_users", "invitations", "pools", "payment_updates"]
     )
-
-    def labelled(payments: DataFrame) -> DataFrame:
-        return Stages(users, payments, invitations, pools).labelled.select(*LABELLED_COLUMNS)
-
     payments = _stored_payments(spark, data_dir)
-    before, after = concurrently(
-        spark, labelled, [payments.read(), changes.upsert_payments(payments, updates)]
-    )
-    store = StoredTable(spark, scratch_folder(spark, "labelled"), before.schema, ["user_id"])
-    store.commit(0, before)
-    return changes.refresh_labels(store, after)
+    before = Stages(users, payments.read(), invitations, pools)
+    changed_users = changes.affected_users(payments, updates)
+    after = before.updated(changes.upsert_payments(payments, updates), changed_users)
+
+    old, new = concurrently(spark, lambda stages: stages.labelled, [before, after])
+    schema = old.select(*LABELLED_COLUMNS).schema
+    stored = StoredTable(spark, scratch_folder(spark, "labelled"), schema, ["user_id"])
+    stored.commit(0, old)
+    return changes.refresh_labels(stored, new)

@@ -39,7 +39,8 @@ found AS (SELECT DISTINCT pool_category AS category FROM labelled WHERE pool_cat
 SELECT user_id, category_index, category,
        (pool_category IS NOT DISTINCT FROM category)::INT AS indicator
 FROM labelled,
-     (SELECT category, (row_number() OVER (ORDER BY category) - 1)::INT AS category_index FROM found)
+     (SELECT category, (row_number() OVER (ORDER BY category) - 1)::INT AS category_index
+      FROM found)
 """
 
 Z_SCORES = f"""
@@ -66,7 +67,8 @@ WITH cells AS (
 ), gaps AS (
     SELECT *, sum(is_new::INT) OVER up_to / nullif(sum(is_new::INT) OVER one, 0)
               - sum(1 - is_new::INT) OVER up_to / nullif(sum(1 - is_new::INT) OVER one, 0) AS gap
-    FROM cells WINDOW one AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY raw_value)
+    FROM cells
+    WINDOW one AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY raw_value)
 )
 SELECT feature, count(*) FILTER (NOT is_new) AS n_established, count(*) FILTER (is_new) AS n_new,
        avg(raw_value) FILTER (NOT is_new) AS mean_established,

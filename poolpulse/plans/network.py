@@ -35,8 +35,8 @@ def point_in_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, ACTIVITY_TABLES)
     dated = Stages(*tables, single_read=True).histories.where("first_paid_at IS NOT NULL")
     as_of = named(as_of="coalesce(second_paid_at, first_paid_at)")
-    members = materialize(activity.memberships(*tables, "joined_at"))
-    return network.reach_as_of(dated.select("user_id", "first_pool", "second_pool", *as_of), members)
+    users = dated.select("user_id", "first_pool", "second_pool", *as_of)
+    return network.reach_as_of(users, materialize(activity.memberships(*tables, "joined_at")))
 
 
 def pool_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

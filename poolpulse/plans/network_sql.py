@@ -17,14 +17,16 @@ FROM met LEFT JOIN ({ENGAGEMENT_LABEL}) l ON l.user_id = companion GROUP BY ALL
 
 POINT_IN_TIME_REACH = f"""
 WITH joined AS (
-    SELECT pool_id, user_id AS other, min(pay_created_at) AS joined_at FROM ({ACTIVITY}) GROUP BY ALL
+    SELECT pool_id, user_id AS other, min(pay_created_at) AS joined_at
+    FROM ({ACTIVITY}) GROUP BY ALL
 ), asked AS (
     SELECT user_id, coalesce(second_at, first_at) AS as_of,
            unnest([first_pool, second_pool]) AS pool_id
     FROM ({PAYMENT_GAP}) JOIN ({POOL_REACH}) USING (user_id) WHERE first_at IS NOT NULL
 ), met AS (
     SELECT user_id, as_of, other, count(other) AS n_pools
-    FROM asked a LEFT JOIN joined j ON j.pool_id = a.pool_id AND other != user_id AND joined_at <= as_of
+    FROM asked a
+    LEFT JOIN joined j ON j.pool_id = a.pool_id AND other != user_id AND joined_at <= as_of
     GROUP BY ALL
 )
 SELECT user_id, as_of, sum(n_pools)::BIGINT AS pool_users_then,

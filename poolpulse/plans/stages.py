@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,34 @@ from poolpulse.functions.durations import in_nanoseconds, micros_between
 from poolpulse.ml import matrix
 from poolpulse.operators import activity, features, labels, network, summary
 from poolpulse.operators.skew import skew_join
-from poolpulse.scratch import materialize
+from poolpulse.scratch import ScratchTable, materialize
 from poolpulse.sources.tables import EXPORTED_TABLES, read_tables
 
-LABELLED_COLUMNS = (
-    *("user_id", "pay_id", "pool_id", "pool_category", "date_in", "date_out", "time_ns"),
-    *("user_referrals_count", "user_wallet", "dtime_lb", "dtime_pay"),
-    *("pool_users", "com_pool_users", "tot_spent", "mean_spent", "num_trans"),
-    *("max_tseries", "freq_churn", "churn"),
-)
-
-
-@dataclass(frozen=True, eq=False)
+# The labelled table's columns and their types.
+LABELLED_COLUMNS = {
+    "user_id": "bigint",
+    "pay_id": "bigint",
+    "pool_id": "bigint",
+    "pool_category": "string",
+    "date_in": "timestamp_ntz",
+    "date_out": "timestamp_ntz",
+    "time_ns": "double",
+    "user_referrals_count": "bigint",
+    "user_wallet": "double",
+    "dtime_lb": "double",
+    "dtime_pay": "double",
+    "pool_users": "bigint",
+    "com_pool_users": "bigint",
+    "tot_spent": "decimal(28,2)",
+    "mean_spent": "double",
+    "num_trans": "bigint",
+    "max_tseries": "double",
+    "freq_churn": "double",
+    "churn": "int",
+}
+
+
+@dataclass(eq=False)
 class Stages:
     """One run over the platform's tables. A stage is computed when it is first asked for.
 
@@ -53,6 +69,27 @@ class Stages:
         """Start from the Parquet tables in `data_dir`."""
         return cls(*read_tables(spark, data_dir, tables), **options)
 
+    def updated(self, payments: DataFrame, changed_users: DataFrame) -> Stages:
+        """The run over new `payments` that differ only for the `user_id`s in `changed_users`.
+
+        Only those users are summarised again; the others' histories and memberships are reused.
+        """
+        changed = ScratchTable(changed_users.select("user_id").distinct()).rows
+
+        def changed_only(rows: DataFrame) -> DataFrame:
+            return skew_join(rows, changed, "user_id", "semi")
+
+        def patched(old: DataFrame, new: DataFrame) -> DataFrame:
+            return materialize(skew_join(old, changed, "user_id", "anti").unionByName(new))
+
+        redone = replace(
+            self, payments=changed_only(payments), invitations=changed_only(self.invitations)
+        )
+        stages = replace(self, payments=payments)
+        stages.histories = patched(self.histories, redone.histories)
+        stages.members = patched(self.members, redone.members)
+        return stages
+
     @cached_property
     def _summarised(self) -> tuple[DataFrame, DataFrame | None]:
         return summary.summarise(self.payments, self.invitations, self.pools, self.slice_rows)
@@ -81,9 +118,9 @@ class Stages:
     @cached_property
     def featured(self) -> DataFrame:
         """Dated activity rows in known pools, with their pool's columns and user's features."""
-        spend = features.LIFETIME_SPEND
-        users = self.with_invitation_gap(self.histories).select("*", *named(**spend))
-        users = network.with_network(users, self.members, "user_id", "dtime_lb", "dtime_pay", *spend)
+        own = ("user_id", "dtime_lb", "dtime_pay", *features.LIFETIME_SPEND)
+        users = self.histories.select("*", *named(**features.LIFETIME_SPEND))
+        users = network.with_network(self.with_invitation_gap(users), self.members, *own)
         rows = activity.merge_activity(self.users, self.payments, self.invitations)
         return skew_join(features.featured_rows(rows, self.pools), users, "user_id")
 

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments, user_ids
-from poolpulse.sources.stored_table import StoredTable
-from poolpulse.streaming.job import StreamJob
+from poolpulse.streaming.job import StreamJob, drop_copies
 
 
 def lanes_for(history: DataFrame, lane_size: int = 20_000) -> DataFrame:
@@ -34,25 +33,19 @@ class ActivityStream(StreamJob):
         lanes: DataFrame | None = None,
     ):
         super().__init__(users.sparkSession, folder)
-        schema = "user_id bigint, pool_id bigint, n_lanes bigint"
-        stored = StoredTable(self.spark, f"{folder}/lanes", schema, MEMBERSHIP)
+        stored = self.table("lanes", "user_id bigint, pool_id bigint, n_lanes bigint", *MEMBERSHIP)
         if stored.next_version() == 0:
             stored.commit(0, stored.read() if lanes is None else lanes)
 
-        def with_lanes(rows: DataFrame) -> DataFrame:
-            return rows.join(stored.read(), list(MEMBERSHIP), "left").fillna(1, "n_lanes")
+        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+            counted = rows.join(stored.read(), list(MEMBERSHIP), "left").fillna(1, "n_lanes")
+            return counted.select(*rows.columns, *named(lane=lane))
 
-        paid = (
-            with_lanes(pool_payments(payments).join(user_ids(users), "user_id", "semi"))
-            .select("*", *named(lane="pmod(xxhash64(pay_id), n_lanes)"))
-            .select(*MEMBERSHIP, "lane", "pay_id", "pay_amount", "pay_created_at")
-            .dropDuplicates(["pay_id"])
-        )
-        invited = with_lanes(
-            addressed_invitations(invitations)
-            .select(*MEMBERSHIP, "lb_id", "lb_created_at")
-            .dropDuplicates(["lb_id"])
-        ).select("*", *named(lane="explode(sequence(0, n_lanes - 1))"))
+        paid = pool_payments(payments).select(*MEMBERSHIP, "pay_id", "pay_amount", "pay_created_at")
+        paid = in_lanes(drop_copies(paid, "pay_id"), "pmod(xxhash64(pay_id), n_lanes)")
+        invited = addressed_invitations(invitations).select(*MEMBERSHIP, "lb_id", "lb_created_at")
+        invited = drop_copies(invited, "lb_id").join(user_ids(users), "user_id", "semi")
+        invited = in_lanes(invited, "explode(sequence(0, n_lanes - 1))")
         self._matches = paid.join(invited, [*MEMBERSHIP, "lane"]).select(
             "pay_id", "lb_id", *MEMBERSHIP, "pay_amount", "pay_created_at", "lb_created_at"
         )

@@ -10,7 +10,6 @@ from poolpulse.functions.money import total
 from poolpulse.operators.activity import pool_payments
 from poolpulse.operators.changes import payment_store, seed_payments, winning_updates
 from poolpulse.scratch import materialize
-from poolpulse.sources.stored_table import StoredTable
 from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = "pool_id bigint, n_payments bigint, balance decimal(28,2)"
@@ -27,7 +26,7 @@ class PoolBalanceStream(StreamJob):
         super().__init__(payments.sparkSession, folder)
         self._updates = updates
         self.payments = payment_store(self.spark, f"{folder}/payments")
-        self._balances = StoredTable(self.spark, f"{folder}/balances", _SCHEMA, ["pool_id"])
+        self._balances = self.table("balances", _SCHEMA, "pool_id")
         seed_payments(self.payments, payments)
         if self._balances.next_version() == 0:
             self._balances.commit(0, _summed(_entries(self.payments.read(before=1), sign=1)))

@@ -10,7 +10,6 @@ from poolpulse.operators.activity import dated_pool_payments
 from poolpulse.operators.bursts import GAP, bursts
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import materialize
-from poolpulse.sources.stored_table import StoredTable
 from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = """user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
@@ -27,10 +26,8 @@ class PaymentBurstStream(StreamJob):
     def __init__(self, payments: DataFrame, folder: str):
         super().__init__(payments.sparkSession, folder)
         self._payments = dated_pool_payments(payments)
-        self._history = StoredTable(
-            self.spark, f"{folder}/payments", self._payments.schema, ["user_id", "pay_id"]
-        )
-        self._bursts = StoredTable(self.spark, f"{folder}/bursts", _SCHEMA, ["user_id", "started_at"])
+        self._history = self.table("payments", self._payments.schema, "user_id", "pay_id")
+        self._bursts = self.table("bursts", _SCHEMA, "user_id", "started_at")
 
     def writer(self) -> DataStreamWriter:
         return self._payments.writeStream.foreachBatch(self.apply)

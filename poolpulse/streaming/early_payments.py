@@ -10,7 +10,6 @@ from poolpulse.functions.durations import in_months, micros_between
 from poolpulse.functions.money import sum_of
 from poolpulse.operators.activity import dated_pool_payments
 from poolpulse.operators.features import first_two
-from poolpulse.sources.stored_table import StoredTable
 from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = """user_id bigint,
@@ -28,7 +27,7 @@ class EarlyPaymentsStream(StreamJob):
     def __init__(self, payments: DataFrame, folder: str):
         super().__init__(payments.sparkSession, folder)
         self._payments = dated_pool_payments(payments).drop("pool_id")
-        self._table = StoredTable(self.spark, f"{folder}/early_payments", _SCHEMA, ["user_id"])
+        self._table = self.table("early_payments", _SCHEMA, "user_id")
 
     def writer(self) -> DataStreamWriter:
         return self._payments.writeStream.foreachBatch(self.apply)
@@ -36,7 +35,8 @@ class EarlyPaymentsStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         holders = self._table.lookup(batch.select("user_id"), before=batch_id).selectExpr(
             "user_id",
-            """stack(2, first_pay_id, first_at, first_amount, second_pay_id, second_at, second_amount)
+            """stack(2, first_pay_id, first_at, first_amount,
+                        second_pay_id, second_at, second_amount)
                AS (pay_id, pay_created_at, pay_amount)""",
         )
         candidates = batch.unionByName(holders.where("pay_id IS NOT NULL")).distinct()
@@ -51,8 +51,9 @@ class EarlyPaymentsStream(StreamJob):
 
     def result(self) -> DataFrame:
         gap = in_months(micros_between("first_at", "second_at"))
+        spent = sum_of("first_amount", "second_amount")
         return (
             self._table.read()
-            .select("*", *named(gap_months=gap, early_spent=sum_of("first_amount", "second_amount")))
+            .select("*", *named(gap_months=gap, early_spent=spent))
             .drop("first_amount", "second_amount")
         )

@@ -1,7 +1,7 @@
 """What all streaming jobs share.
 
 Rows arrive months late and none may be dropped, so no job has a watermark and state is kept for
-good: in RocksDB rather than on the heap, or in stored tables. Each micro-batch commits to the stored
+good: in RocksDB rather than on the heap, or in stored tables. Each micro-batch commits to those
 tables under its own number and reads them as they were before that number. A batch that is replayed
 after a stop therefore writes the same version again, and nothing is lost or doubled.
 """
@@ -13,10 +13,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from poolpulse.scratch import scratch_folder
+from poolpulse.sources.stored_table import StoredTable
 
 # Used for a job's query unless the session sets its own values.
 _STATE_SETTINGS = {
@@ -24,6 +27,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,6 +38,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str, schema: StructType | str, *keys: str) -> StoredTable:
+        """One of the job's stored tables."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
     @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The stream and its sink."""
@@ -61,9 +69,12 @@ class StreamJob(ABC):
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are lent only that long."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
@@ -71,6 +82,21 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def drop_copies(stream: DataFrame, *keys: str) -> DataFrame:
+    """Pass each row on once, however often it is delivered. Rows with equal `keys` are identical.
+
+    Streaming de-duplication has no partial step, so a flood of one row would all go to one task.
+    Each Arrow batch is therefore thinned before the shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """Read Parquet files as they appear in `folder`, with a declared schema."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

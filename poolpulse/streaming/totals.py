@@ -12,8 +12,7 @@ from poolpulse.functions.durations import calendar_week
 from poolpulse.functions.money import total
 from poolpulse.operators.activity import dated_pool_payments
 from poolpulse.operators.metrics import HAS_OUTCOME, HAS_SCORE, PREDICTION
-from poolpulse.sources.stored_table import StoredTable
-from poolpulse.streaming.job import StreamJob
+from poolpulse.streaming.job import StreamJob, drop_copies
 
 
 class AggregateStream(StreamJob):
@@ -22,7 +21,7 @@ class AggregateStream(StreamJob):
     def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
         super().__init__(aggregate.sparkSession, folder)
         self._aggregate = aggregate
-        self._table = StoredTable(self.spark, f"{folder}/totals", aggregate.schema, keys)
+        self._table = self.table("totals", aggregate.schema, *keys)
 
     def writer(self) -> DataStreamWriter:
         return self._aggregate.writeStream.outputMode("update").foreachBatch(self.apply)
@@ -41,11 +40,13 @@ def daily_pool_totals(payments: DataFrame, folder: str) -> AggregateStream:
     its user paid this pool on this day, and one de-duplication makes both countable.
     """
     keys = ["pool_id", "pay_date"]
-    facts = "stack(2, true, pay_id, pay_amount, false, user_id, NULL) AS (is_payment, id, amount)"
+    facts = dated_pool_payments(payments).selectExpr(
+        "pool_id",
+        "CAST(pay_created_at AS DATE) AS pay_date",
+        "stack(2, true, pay_id, pay_amount, false, user_id, NULL) AS (is_payment, id, amount)",
+    )
     totals = (
-        dated_pool_payments(payments)
-        .selectExpr("pool_id", "CAST(pay_created_at AS DATE) AS pay_date", facts)
-        .dropDuplicates([*keys, "is_payment", "id"])
+        drop_copies(facts, *keys, "is_payment", "id")
         .groupBy(*keys)
         .agg(
             *named(
@@ -61,8 +62,7 @@ def daily_pool_totals(payments: DataFrame, folder: str) -> AggregateStream:
 def model_monitor(scored_cases: DataFrame, folder: str) -> AggregateStream:
     """Score level, accuracy and Brier score per model run and week."""
     weeks = (
-        scored_cases.where(f"scored_at IS NOT NULL AND {HAS_SCORE}")
-        .dropDuplicates(["case_id"])
+        drop_copies(scored_cases.where(f"scored_at IS NOT NULL AND {HAS_SCORE}"), "case_id")
         .select("*", *named(known=f"IF({HAS_OUTCOME}, outcome, NULL)"))
         .groupBy("run_name", *named(week_start=calendar_week("scored_at")))
         .agg(

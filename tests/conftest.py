@@ -60,5 +60,8 @@ def configure(spark):
 def many_blocks(configure):
     """Keep small tables in many partitions, so that groups straddle blocks as they do at scale."""
     configure(
-        {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        {
+            "spark.sql.shuffle.partitions": "9",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
     )

@@ -75,8 +75,8 @@ def messy(seed=1, n_users=150):
 
     def time(first=0, last=70):
         # The grid starts in an hour that New York's clocks skip, and hits the label's thresholds.
-        step = timedelta(days=15 * draw.randint(first, last), microseconds=draw.choice([0] * 5 + [1]))
-        return datetime(2021, 3, 14, 2, 30) + step
+        days, microseconds = 15 * draw.randint(first, last), draw.choice([0] * 5 + [1])
+        return datetime(2021, 3, 14, 2, 30) + timedelta(days=days, microseconds=microseconds)
 
     def maybe(value, share=0.08):
         return None if draw.random() < share else value
@@ -98,13 +98,15 @@ def messy(seed=1, n_users=150):
             sign_in = maybe(time(0, 900), 0.04)
             users.append((user, time(joined, joined + 1), sign_in, user % 4, draw.choice(_WALLETS)))
         nearby = [pool for pool in pools if abs(pool - user // 3) <= 2] + [0]
-        for pool in pools if user == 7 else draw.sample(nearby, draw.randint(0, min(4, len(nearby)))):
+        own = pools if user == 7 else draw.sample(nearby, draw.randint(0, min(4, len(nearby))))
+        for pool in own:
             for _ in range(draw.choice([0, 1, 1, 1, 1, 1, 1, 1, 1, 1, 2, 4])):
                 sent = (time(joined, joined + 4), time(joined - 2, joined + 2))
                 invitations.append((next(ids), maybe(user, 0.03), maybe(pool, 0.03), *sent))
             payments += [payment(next(ids), user, pool, joined) for _ in range(draw.randint(0, 4))]
 
-    changed = draw.choices(payments[::3], k=n_users) + [(next(ids), *p[1:]) for p in payments[::9]] * 2
+    changed = draw.choices(payments[::3], k=n_users)
+    changed += [(next(ids), *row[1:]) for row in payments[::9]] * 2
     scores = [None, -1.0, float("nan"), 0.0, 0.5, 1.0, 1.5, 0.25]
     cases = [
         (next(ids), run, outcome, draw.choice([*scores, *[draw.random()] * 8]), maybe(time(0, 5)))

@@ -43,7 +43,8 @@ def test_area_when_scores_crowd_into_a_sliver(spark):
     draw = random.Random(0)
     cases = [(k, 0.5 + 1e-12 * draw.gauss(k, 1)) for k in draw.choices([0, 1], k=6000)]
     cases += [(0, 0.0), (1, 1.0)] + [(draw.randint(0, 1), 0.5) for _ in range(2000)]
-    (found,) = sketches.sketched_auc(small_table(spark, cases, "outcome int, score double"), []).collect()
+    table = small_table(spark, cases, "outcome int, score double")
+    (found,) = sketches.sketched_auc(table, []).collect()
     assert found.auc == pytest.approx(pairwise_auc(cases), abs=0.004)
 
 

@@ -83,7 +83,7 @@ def test_influence_solves_its_equations(spark, messy_dir, edges):
 def test_hops_to_engaged(spark, messy_dir, edges, labels):
     expected = []
     for user in dict(edges):
-        reached = [(hops, far) for far, hops in distances_from(user, edges).items() if labels.get(far)]
+        reached = [(n, far) for far, n in distances_from(user, edges).items() if labels.get(far)]
         expected.append((user, *min(reached, default=(None, None))))
     assert_same_rows(network.hops_to_engaged(spark, messy_dir).collect(), expected)
 

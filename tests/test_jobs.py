@@ -58,7 +58,7 @@ def test_a_rerun_after_a_stop_leaves_one_complete_result(spark, exports, tmp_pat
     labelled = sorted(read_csv(spark, f"{output}/labelled.csv", types).select(*types).collect())
     first_days = {1: 3, 2: 6, 3: 33, 4: 63, 7: 120, 8: 33}
     assert labelled == [(user, START + timedelta(day)) for user, day in first_days.items()]
-    sizes = {"scores": 5, "metrics": 1, "class_balance": 4, "confusion_matrix": 4, "importances": 14}
+    sizes = dict(scores=5, metrics=1, class_balance=4, confusion_matrix=4, importances=14)
     assert {name: spark.read.parquet(f"{output}/{name}").count() for name in sizes} == sizes
 
 

@@ -32,8 +32,8 @@ def test_worked_example(spark):
     curve = sorted(metrics.roc_curve(cut_offs, []).collect())
     assert len(curve) == 10 and curve[4] == (4, 0.6, 3, 2, 0.75, 1 / 3)
     assert metrics.roc_auc(cut_offs, []).first() == (4, 6, 0.8125)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="outcome", numBins=0)
-    assert evaluator.evaluate(cases) == pytest.approx(0.8125)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="outcome")
+    assert evaluator.setNumBins(0).evaluate(cases) == pytest.approx(0.8125)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

@@ -132,7 +132,8 @@ def test_contributions_add_up_to_the_score(run, predictions, matrix):
     assert np.allclose(users.contribution.sum() + users.base_score.first(), predictions.score)
     assert np.allclose(users.score.first(), predictions.score)
     strongest = parts[parts.contribution_rank == 1].set_index("user_id").sort_index()
-    assert np.array_equal(strongest.contribution.abs(), parts.contribution.abs().groupby(parts.user_id).max())
+    largest = parts.contribution.abs().groupby(parts.user_id).max()
+    assert np.array_equal(strongest.contribution.abs(), largest)
     values = parts.pivot(index="user_id", columns="feature", values="feature_value")
     assert np.array_equal(values[list(FEATURES)], matrix[list(FEATURES)])
 
@@ -172,7 +173,7 @@ def test_earlier_years_predict_later_ones(run, matrix):
 def test_ablation(run, predictions):
     table = run(models.feature_group_ablation).set_index("variant")
     test = predictions[predictions.is_test]
-    assert table.n_features.to_dict() == {"all": 14, "no_timing": 12, "no_network": 12, "neither": 10}
+    assert table.n_features.to_dict() == dict(all=14, no_timing=12, no_network=12, neither=10)
     assert table.auc["all"] == pytest.approx(pairwise_auc(list(zip(test.label, test.score))))
     assert table.auc_loss["all"] == 0 < table.auc_loss["neither"]
 

@@ -52,9 +52,9 @@ def test_the_cohort_bound_and_column_choice_reach_every_scan(spark, small_dir, f
     assert len(scans) == 3 and all("id,9999)" in scan and "note" not in scan for scan in scans)
 
 
-def test_a_single_feature_costs_one_shuffle_and_no_lists(spark, small_dir, final_plan):
+def test_lifetime_spend_shuffles_each_table_once_and_builds_no_lists(spark, small_dir, final_plan):
     plan = final_plan(features.lifetime_spend(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1 and "collect_" not in plan
+    assert plan.count("Exchange hashpartitioning") == 2 and "collect_" not in plan
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -63,7 +63,11 @@ def test_a_refresh_writes_only_what_differs(spark, tmp_path):
     store.commit(0, small_table(spark, before, schema))
 
     reported = changes.refresh_labels(store, small_table(spark, after, schema)).collect()
-    assert sorted(reported) == [(3, "relabelled", 1, 0), (4, "removed", 1, None), (5, "added", None, 1)]
+    assert sorted(reported) == [
+        (3, "relabelled", 1, 0),
+        (4, "removed", 1, None),
+        (5, "added", None, 1),
+    ]
     assert spark.read.parquet(f"{tmp_path}/0000000001-*").count() == 4
     assert changes.refresh_labels(store, small_table(spark, after, schema)).isEmpty()
     assert_same_rows(store.read().collect(), after)

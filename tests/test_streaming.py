@@ -86,10 +86,11 @@ def test_a_late_payment_unites_two_bursts(spark, tmp_path):
 
 def test_late_payments_cause_and_cure_a_violation(spark, tmp_path):
     example = platforms.worked_example()
-    users, _, invitations, pools = (frame(spark, table, example[table]) for table in EXPORTED_TABLES)
+    users, _, invitations, pools = (frame(spark, name, example[name]) for name in EXPORTED_TABLES)
     payments = inbox(spark, tmp_path, "payments")
     job = EngagementLabelStream(users, payments, invitations, pools, str(tmp_path / "job"))
-    for batch_id, (payment, labels) in enumerate([((1, 10, 90), [0]), ((2, 20, 90), []), ((3, 10, 60), [1])]):
+    steps = [((1, 10, 90), [0]), ((2, 20, 90), []), ((3, 10, 60), [1])]
+    for batch_id, (payment, labels) in enumerate(steps):
         job.apply(paid(spark, payment), batch_id)
         assert [row.churn for row in job.result().collect()] == labels
 
