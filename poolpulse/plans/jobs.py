@@ -54,7 +54,7 @@ def write_labels(stages: Stages, output_dir: str, *, strict: bool = False) -> Da
     wide = labels.with_source_columns(
         labelled, stages.users, stages.payments, stages.invitations, stages.pools
     )
-    write_csv(wide, f"{output_dir}/labelled.csv")
+    write_csv(wide, f"{output_dir}/labelled.csv", mode="overwrite")
     return read_labels(stages.users.sparkSession, output_dir)
 
 
@@ -64,10 +64,15 @@ def read_labels(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def write_evaluation(
-    stages: Stages, output_dir: str, candidates: Sequence[ForestSettings] = QUICK_GRID
+    stages: Stages,
+    output_dir: str,
+    candidates: Sequence[ForestSettings] = QUICK_GRID,
+    model_path: str | None = None,
 ) -> Report:
     """Tune and test the forest, and write the report's tables along with `class_balance`."""
-    _, report = tune_and_evaluate(stages.rows_for_fitting(folds=True), candidates)
+    forest, report = tune_and_evaluate(stages.rows_for_fitting(folds=True), candidates)
+    if model_path:
+        forest.save(model_path)
     tables = {"class_balance": matrix.class_balance(stages.labelled), **report._asdict()}
     write_tables(stages.users.sparkSession, tables, output_dir)
     return report
@@ -96,12 +101,12 @@ def run_engagement(
     if strict:
         labels.require_no_violations(stages.violations)
 
-    run = f"{output_dir}/_runs/{len(glob(spark, f'{output_dir}/_runs/*.started')):06d}"
-    touch(spark, f"{run}.started")
+    run = str(len(glob(spark, f"{output_dir}/_runs/*.started"))).zfill(6)
+    touch(spark, f"{output_dir}/_runs/{run}.started")
     write_labels(stages, output_dir)
-    scores = write_evaluation(stages, output_dir, candidates).scores.drop("label")
-    touch(spark, f"{run}.succeeded")
-    scored = stages.labelled.join(scores, "user_id", "left")
+    report = write_evaluation(stages, output_dir, candidates, f"{output_dir}/models/{run}")
+    touch(spark, f"{output_dir}/_runs/{run}.succeeded")
+    scored = stages.labelled.join(report.scores.drop("label"), "user_id", "left")
     return scored.select("*", *named(in_model="score IS NOT NULL"))
 
 
@@ -111,19 +116,20 @@ def is_complete(spark: SparkSession, output_dir: str) -> bool:
     return bool(marks) and marks[-1].endswith(".succeeded")
 
 
-def score_new_users(stages: Stages, model_path: str, output_dir: str, days: int = 90) -> DataFrame:
-    """Fit and save a forest on established users, load it, and score the recent sign-ups.
+def fit_on_established(stages: Stages, model_path: str) -> None:
+    """Fit a forest and its scaling on all but the recent sign-ups, and save it to a new path."""
+    established = stages.rows_by_recency.where("NOT is_new")
+    rows = matrix.pin_layout(established, established.count())
+    Forest.fit(rows, Scaling.fit(rows, matrix.FEATURES)).save(model_path)
+
 
-    A user is new when they signed up less than `days` before the horizon. `new_user_scores` is
-    replaced and returned; `risk_rank` 1 is the user least likely to stay.
+def score_new_users(stages: Stages, model_path: str, output_dir: str) -> DataFrame:
+    """Score the recent sign-ups with a saved forest, replace `new_user_scores` and return it.
+
+    `risk_rank` 1 is the user least likely to stay.
     """
     spark = stages.users.sparkSession
-    rows = matrix.with_recency(stages.model_rows, activity.horizon(stages.histories), days)
-    rows = matrix.pin_layout(rows, stages.model_rows.count())
-    established = rows.where("NOT is_new")
-    Forest.fit(established, Scaling.fit(established, matrix.FEATURES)).save(model_path)
-
-    scored = Forest.load(model_path).score(rows.where("is_new"))
+    scored = Forest.load(model_path).score(stages.rows_by_recency.where("is_new"))
     scores = scored.selectExpr("user_id", "date_in AS signed_up_at", "score", "prediction")
     ranked = row_numbers(materialize(scores), [], ["score", "user_id"], "risk_rank")
     write_tables(spark, {"new_user_scores": ranked}, output_dir)

@@ -11,7 +11,6 @@ from poolpulse.ml.explain import explain
 from poolpulse.ml.forest import Forest, ForestSettings
 from poolpulse.ml.matrix import FEATURES, NUMERIC_FEATURES
 from poolpulse.ml.scaling import Scaling
-from poolpulse.operators.activity import horizon
 from poolpulse.plans import jobs
 from poolpulse.plans.stages import Stages
 from poolpulse.scratch import materialize, scratch_folder
@@ -106,15 +105,14 @@ def engagement_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and rank recent sign-ups with a saved forest that was fitted on established users."""
-    folder = scratch_folder(spark, "new-users")
-    return jobs.score_new_users(Stages.read(spark, data_dir), f"{folder}/model", folder)
+    stages, folder = Stages.read(spark, data_dir), scratch_folder(spark, "new-users")
+    jobs.fit_on_established(stages, f"{folder}/model")
+    return jobs.score_new_users(stages, f"{folder}/model", folder)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far recent sign-ups' features are from those that the saved forest learns from."""
-    stages = Stages.read(spark, data_dir)
-    rows = matrix.with_recency(stages.model_rows, horizon(stages.histories))
-    return exploration.drift(rows, FEATURES)
+    return exploration.drift(Stages.read(spark, data_dir).rows_by_recency, FEATURES)
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -158,6 +158,11 @@ class Stages:
         """The model matrix, with each user's sign-up time and side of the train-test split."""
         return matrix.with_split(matrix.model_matrix(self.labelled, "date_in"))
 
+    @cached_property
+    def rows_by_recency(self) -> DataFrame:
+        """`model_rows` with `is_new` for those who signed up shortly before the horizon."""
+        return matrix.with_recency(self.model_rows, activity.horizon(self.histories))
+
     def rows_for_fitting(self, *, folds: bool = False) -> DataFrame:
         """`model_rows` in the layout that makes fits repeatable."""
         rows = matrix.with_folds(self.model_rows) if folds else self.model_rows

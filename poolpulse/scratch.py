@@ -62,3 +62,4 @@ class ScratchTable:
         """Remove the folder that this table made for itself, once nothing reads it any more."""
         file_system, path = locate(self.rows.sparkSession, self.folder)
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)

@@ -37,14 +37,16 @@ class MissingColumnError(ValueError):
     """An export's header lacks a required column."""
 
 
-def write_csv(rows: DataFrame, path: str, *, row_numbers: bool = False) -> None:
-    """Write a folder of CSV files, replacing earlier output.
+def write_csv(
+    rows: DataFrame, path: str, *, mode: str = "error", row_numbers: bool = False
+) -> None:
+    """Write a folder of CSV files, in one of Spark's save modes.
 
     `row_numbers` adds an unnamed first column that is unique and counts up within each file.
     """
     if row_numbers:
         rows = rows.select(F.monotonically_increasing_id().alias(""), "*")
-    rows.write.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
+    rows.write.options(**_DIALECT, **_WRITING).csv(path, mode=mode)
 
 
 def read_csv(

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments, user_ids
+from poolpulse.operators.skew import skew_join
 from poolpulse.streaming.job import StreamJob, drop_copies
 
+_SCHEMA = """pay_id bigint, lb_id bigint, user_id bigint, pool_id bigint,
+    pay_amount decimal(18,2), pay_created_at timestamp_ntz, lb_created_at timestamp_ntz"""
+_LANE_SCHEMA = "user_id bigint, pool_id bigint, n_lanes bigint"
+
 
 def lanes_for(history: DataFrame, lane_size: int = 20_000) -> DataFrame:
     """From past payments, the users and pools whose payments need `n_lanes` join keys."""
@@ -33,25 +37,28 @@ class ActivityStream(StreamJob):
         lanes: DataFrame | None = None,
     ):
         super().__init__(users.sparkSession, folder)
-        stored = self.table("lanes", "user_id bigint, pool_id bigint, n_lanes bigint", *MEMBERSHIP)
-        if stored.next_version() == 0:
-            stored.commit(0, stored.read() if lanes is None else lanes)
-
-        def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
-            counted = rows.join(stored.read(), list(MEMBERSHIP), "left").fillna(1, "n_lanes")
-            return counted.select(*rows.columns, *named(lane=lane))
-
-        paid = pool_payments(payments).select(*MEMBERSHIP, "pay_id", "pay_amount", "pay_created_at")
-        paid = in_lanes(drop_copies(paid, "pay_id"), "pmod(xxhash64(pay_id), n_lanes)")
-        invited = addressed_invitations(invitations).select(*MEMBERSHIP, "lb_id", "lb_created_at")
-        invited = drop_copies(invited, "lb_id").join(user_ids(users), "user_id", "semi")
-        invited = in_lanes(invited, "explode(sequence(0, n_lanes - 1))")
-        self._matches = paid.join(invited, [*MEMBERSHIP, "lane"]).select(
-            "pay_id", "lb_id", *MEMBERSHIP, "pay_amount", "pay_created_at", "lb_created_at"
-        )
-
-    def writer(self) -> DataStreamWriter:
-        return self._matches.writeStream.format("parquet").option("path", f"{self.folder}/activity")
+        self._users = user_ids(users)
+        self._payments = pool_payments(payments)
+        self._invitations = addressed_invitations(invitations)
+        self._activity = self.table("activity", _SCHEMA, "pay_id", "lb_id")
+        self._lanes = self.table("lanes", _LANE_SCHEMA, *MEMBERSHIP)
+        if self._lanes.next_version() == 0:
+            self._lanes.commit(0, self._lanes.read() if lanes is None else lanes)
+
+    def stream(self) -> DataFrame:
+        paid = self._payments.select(*MEMBERSHIP, "pay_id", "pay_amount", "pay_created_at")
+        paid = self._in_lanes(drop_copies(paid, "pay_id"), "pmod(xxhash64(pay_id), n_lanes)")
+        invited = self._invitations.select(*MEMBERSHIP, "lb_id", "lb_created_at")
+        invited = self._in_lanes(drop_copies(invited, "lb_id"), "explode(sequence(0, n_lanes - 1))")
+        return paid.join(invited, [*MEMBERSHIP, "lane"])
+
+    def _in_lanes(self, rows: DataFrame, lane: str) -> DataFrame:
+        counted = rows.join(self._lanes.read(), list(MEMBERSHIP), "left").fillna(1, "n_lanes")
+        return counted.select(*rows.columns, *named(lane=lane))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        with self.landed(batch) as matches:
+            self._activity.commit(batch_id, skew_join(matches, self._users, "user_id"))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._matches.schema).parquet(f"{self.folder}/activity")
+        return self._activity.read()

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.money import total
 from poolpulse.operators.activity import pool_payments
 from poolpulse.operators.changes import payment_store, seed_payments, winning_updates
-from poolpulse.scratch import materialize
 from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = "pool_id bigint, n_payments bigint, balance decimal(28,2)"
@@ -31,20 +29,18 @@ class PoolBalanceStream(StreamJob):
         if self._balances.next_version() == 0:
             self._balances.commit(0, _summed(_entries(self.payments.read(before=1), sign=1)))
 
-    def writer(self) -> DataStreamWriter:
-        return self._updates.writeStream.foreachBatch(self.apply)
+    def stream(self) -> DataFrame:
+        return self._updates
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        winners = materialize(winning_updates(self.payments, batch, version))
-        entries = _entries(winners, sign=1).unionByName(
-            _entries(winners.select("replaced.*"), sign=-1)
-        )
-        opening = self._balances.lookup(entries.select("pool_id"), before=version)
-        self.payments.commit(version, winners)
-        self._balances.commit(
-            version, _summed(entries.unionByName(opening)), delete_where="n_payments = 0"
-        )
+        with self.landed(winning_updates(self.payments, batch, version)) as winners:
+            debits = _entries(winners.select("replaced.*"), sign=-1)
+            entries = _entries(winners, sign=1).unionByName(debits)
+            opening = self._balances.lookup(entries.select("pool_id"), before=version)
+            closing = _summed(entries.unionByName(opening))
+            self.payments.commit(version, winners)
+            self._balances.commit(version, closing, delete_where="n_payments = 0")
 
     def result(self) -> DataFrame:
         return self._balances.read()

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import dated_pool_payments
 from poolpulse.operators.bursts import GAP, bursts
 from poolpulse.operators.skew import skew_join
-from poolpulse.scratch import materialize
 from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = """user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz,
@@ -29,22 +27,20 @@ class PaymentBurstStream(StreamJob):
         self._history = self.table("payments", self._payments.schema, "user_id", "pay_id")
         self._bursts = self.table("bursts", _SCHEMA, "user_id", "started_at")
 
-    def writer(self) -> DataStreamWriter:
-        return self._payments.writeStream.foreachBatch(self.apply)
+    def stream(self) -> DataFrame:
+        return self._payments
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earliest = batch.groupBy("user_id").agg(*named(new_at="min(pay_created_at)"))
         stored = self._bursts.lookup(batch.select("user_id"), before=batch_id)
-        reopened = materialize(
-            skew_join(stored, earliest, "user_id").where(f"ended_at + {GAP} >= new_at")
-        )
-        since = reopened.groupBy("user_id").agg(*named(since="min(started_at)"))
-        past = self._history.lookup(since.select("user_id"), before=batch_id)
-        past = skew_join(past, since, "user_id").where("pay_created_at >= since").drop("since")
-        affected = materialize(past.unionByName(batch).distinct())
-
-        self._history.commit(batch_id, batch.distinct())
-        self._bursts.sync(batch_id, bursts(affected), replaced=reopened)
+        in_reach = skew_join(stored, earliest, "user_id").where(f"ended_at + {GAP} >= new_at")
+        with self.landed(in_reach) as reopened:
+            since = reopened.groupBy("user_id").agg(*named(since="min(started_at)"))
+            past = self._history.lookup(reopened.select("user_id"), before=batch_id)
+            past = skew_join(past, since, "user_id").where("pay_created_at >= since").drop("since")
+            with self.landed(past.unionByName(batch).distinct()) as affected:
+                self._history.commit(batch_id, batch.distinct())
+                self._bursts.sync(batch_id, bursts(affected), replaced=reopened)
 
     def result(self) -> DataFrame:
         return self._bursts.read()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.durations import in_months, micros_between
@@ -29,8 +28,8 @@ class EarlyPaymentsStream(StreamJob):
         self._payments = dated_pool_payments(payments).drop("pool_id")
         self._table = self.table("early_payments", _SCHEMA, "user_id")
 
-    def writer(self) -> DataStreamWriter:
-        return self._payments.writeStream.foreachBatch(self.apply)
+    def stream(self) -> DataFrame:
+        return self._payments
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         holders = self._table.lookup(batch.select("user_id"), before=batch_id).selectExpr(

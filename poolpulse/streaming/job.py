@@ -15,10 +15,10 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from poolpulse.scratch import scratch_folder
+from poolpulse.scratch import ScratchTable, scratch_folder
 from poolpulse.sources.stored_table import StoredTable
 
 # Used for a job's query unless the session sets its own values.
@@ -34,25 +34,49 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A query that keeps its checkpoint and tables under `folder`, and resumes from them."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: StructType | str, *keys: str) -> StoredTable:
-        """One of the job's stored tables."""
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    @abstractmethod
+    def stream(self) -> DataFrame:
+        """The streaming rows that `apply` receives."""
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The stream and its sink."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with one batch of `stream`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What is stored so far."""
 
+    def table(self, name: str, schema: StructType | str, *keys: str) -> StoredTable:
+        """One of the job's stored tables."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, keys)
+
+    @contextmanager
+    def landed(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute part of a batch once, into files that last until the batch is done.
+
+        Spark then knows its size, and can broadcast it instead of shuffling a stored table. It is
+        read through the job's session, because a stateful query's own has no adaptive execution.
+        """
+        table = ScratchTable(rows)
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(table.folder)
+        finally:
+            table.discard()
+
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as `processingTime="5 minutes"`."""
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = (
+            self.stream()
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self.apply)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+        )
         with _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.durations import calendar_week
@@ -18,16 +17,18 @@ from poolpulse.streaming.job import StreamJob, drop_copies
 class AggregateStream(StreamJob):
     """Keeps one stored row per key of a streaming aggregate, rewriting those that a batch moves."""
 
+    output_mode = "update"
+
     def __init__(self, aggregate: DataFrame, keys: Sequence[str], folder: str):
         super().__init__(aggregate.sparkSession, folder)
         self._aggregate = aggregate
         self._table = self.table("totals", aggregate.schema, *keys)
 
-    def writer(self) -> DataStreamWriter:
-        return self._aggregate.writeStream.outputMode("update").foreachBatch(self.apply)
+    def stream(self) -> DataFrame:
+        return self._aggregate
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        self._table.commit(batch_id, changed)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.commit(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self._table.read()

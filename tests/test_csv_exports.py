@@ -23,8 +23,8 @@ def test_any_text_and_time_survives(spark, tmp_path):
     ]
     types = {"n": "bigint", "x": "double", "at": "timestamp_ntz", "text": "string"}
     rows = small_table(spark, records, ", ".join(map(" ".join, types.items())))
-    write_csv(rows.limit(1), str(tmp_path))
-    write_csv(rows, str(tmp_path), row_numbers=True)
+    write_csv(rows.limit(1), str(tmp_path), mode="append")
+    write_csv(rows, str(tmp_path), mode="overwrite", row_numbers=True)
 
     expected = [(*record[:3], record[3] or None) for record in records]
     assert_same_rows(read_csv(spark, str(tmp_path), types).collect(), expected)

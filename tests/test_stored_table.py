@@ -15,13 +15,13 @@ SCHEMA = "k bigint, v double"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), SCHEMA, ["k"], max_parts=3)
+    return StoredTable(spark, str(tmp_path), SCHEMA, ["k"], fan_in=2)
 
 
 def test_commits_behave_like_a_dictionary_across_compactions(spark, table):
     draw, states = random.Random(0), [{}]
     assert table.read().collect() == []
-    for version in range(6):
+    for version in range(7):
         batch = {k: draw.choice([-1.0, draw.random(), None]) for k in draw.sample(range(12), 5)}
         table.commit(version, small_table(spark, batch.items(), SCHEMA), delete_where="v < 0")
         states.append({k: v for k, v in (states[-1] | batch).items() if v != -1})
@@ -30,6 +30,8 @@ def test_commits_behave_like_a_dictionary_across_compactions(spark, table):
     assert_same_rows(table.read(before=3).collect(), states[3].items())
     found = table.lookup(spark.range(6).toDF("k"), before=5).collect()
     assert_same_rows(found, [(k, v) for k, v in states[5].items() if k < 6])
+    unused = [int(folder.rsplit("/", 1)[1].split("-")[0]) for folder in table.unused_folders()]
+    assert unused == [0, 1, 2, 4]
 
 
 def test_a_failed_commit_is_invisible_and_a_repeated_one_harmless(spark, table):
