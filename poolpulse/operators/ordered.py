@@ -18,7 +18,7 @@ from poolpulse.scratch import materialize
 Order = Sequence[Column | str]
 
 # The most rows of one key that `number_rows` leaves to a single window.
-WINDOW_ROWS = 50_000
+WINDOW_ROWS = 10_000
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

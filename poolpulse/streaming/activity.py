@@ -14,7 +14,7 @@ _SCHEMA = """pay_id bigint, lb_id bigint, user_id bigint, pool_id bigint,
 _LANE_SCHEMA = "user_id bigint, pool_id bigint, n_lanes bigint"
 
 
-def lanes_for(history: DataFrame, lane_size: int = 20_000) -> DataFrame:
+def lanes_for(history: DataFrame, lane_size: int = 5_000) -> DataFrame:
     """From past payments, the users and pools whose payments need `n_lanes` join keys."""
     counts = pool_payments(history).groupBy(*MEMBERSHIP).count().where(f"count > {lane_size}")
     return counts.select(*MEMBERSHIP, *named(n_lanes=f"least(count DIV {lane_size} + 1, 1024)"))
