@@ -8,7 +8,8 @@ to the users, and no Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -16,39 +17,42 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
-from poolpulse.ml.forest import Forest
+from poolpulse.ml.forest import UNINFORMED_SCORE, Forest
 from poolpulse.scratch import scratch_folder
 from poolpulse.sources.tables import small_table
 
+# A tree's nodes by id, the root being 0. Each has a `rate`, a `feature` and `children`.
+Tree = dict[int, Row]
+
 
 def explain(forest: Forest, rows: DataFrame) -> DataFrame:
     """One row per user and feature: `base_score` plus a user's `contribution`s is their `score`.
 
     `contribution_rank` is 1 for the feature that moves the user's score most, in either direction.
     """
-    features = forest.features
-    users = rows.select("user_id", *features)
+    spark, features = rows.sparkSession, forest.features
     if forest.trees is None:
-        users = users.select("*", *named(leaves="array(0D)"))
+        trees = {0: {0: Row(rate=UNINFORMED_SCORE, children=[])}}
+        visits = rows.selectExpr("user_id", "0 AS tree", "0 AS leaf")
     else:
-        placed = forest.trees.transform(
-            forest.prepare.transform(users), {forest.trees.leafCol: "leaves"}
-        )
-        users = placed.withColumn("leaves", vector_to_array("leaves"))
+        trees = _read_trees(spark, forest)
+        prepared = forest.prepare.transform(rows)
+        placed = forest.trees.transform(prepared, {forest.trees.leafCol: "leaves"})
+        leaves = vector_to_array("leaves").cast("array<int>")
+        visits = placed.select("user_id", F.posexplode(leaves).alias("tree", "leaf"))
 
     # The leaf table has at most trees * 2 ** depth rows, whatever the number of users.
-    leaves = F.broadcast(_leaf_table(rows.sparkSession, forest))
+    credits = _leaf_table(spark, trees, features)
+    sums = named(**{name: f"sum({name})" for name in credits.drop("tree", "leaf").columns})
+    users = visits.join(F.broadcast(credits), ["tree", "leaf"]).groupBy("user_id").agg(*sums)
     parts = ", ".join(
-        f"""struct(-abs(avg(credit_{name})) AS weakness, '{name}' AS feature,
-                   DOUBLE(max({name})) AS feature_value, avg(credit_{name}) AS contribution)"""
+        f"""struct(-abs(credit_{name}) AS weakness, '{name}' AS feature,
+                   DOUBLE({name}) AS feature_value, credit_{name} AS contribution)"""
         for name in features
     )
     return (
-        users.selectExpr("user_id", *features, "posexplode(leaves) AS (tree, leaf)")
-        .join(leaves, ["tree", "leaf"])
-        .groupBy("user_id")
-        .agg(*named(base_score="avg(root_rate)", score="avg(leaf_rate)", parts=f"array({parts})"))
-        .selectExpr("*", "posexplode(sort_array(parts)) AS (place, part)")
+        users.join(rows.select("user_id", *features), "user_id")
+        .selectExpr("*", f"posexplode(sort_array(array({parts}))) AS (place, part)")
         .select(
             "user_id",
             "part.feature",
@@ -61,37 +65,38 @@ def explain(forest: Forest, rows: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_table(spark: SparkSession, forest: Forest) -> DataFrame:
-    """Every leaf's credits. Node counts are only exposed in a saved model, so it is read back."""
-    n_features = len(forest.features)
-    records = [(0, 0.0, 0.5, 0.5, *[0.0] * n_features)]
-    if forest.trees is not None:
-        folder = f"{scratch_folder(spark, 'forest')}/trees"
-        forest.trees.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-        nodes = saved.select(
-            "treeID",
-            "id",
-            *named(
-                rate="impurityStats[1] / (impurityStats[0] + impurityStats[1])",
-                feature="split.featureIndex",
-                children="IF(leftChild < 0, array(), array(leftChild, rightChild))",
-            ),
-        )
-        trees: dict[int, dict[int, Row]] = {}
-        for node in nodes.collect():
-            trees.setdefault(node.treeID, {})[node.id] = node
-        records = [
-            (number, float(leaf), tree[0].rate, rate, *credits.tolist())
-            for number, tree in trees.items()
-            for leaf, (rate, credits) in enumerate(_leaves(tree, tree[0], np.zeros(n_features)))
-        ]
-    credits = ", ".join(f"credit_{name} double" for name in forest.features)
-    schema = f"tree int, leaf double, root_rate double, leaf_rate double, {credits}"
+def _read_trees(spark: SparkSession, forest: Forest) -> dict[int, Tree]:
+    """The trees that vote, by number; one whose bootstrap sample came out empty does not.
+
+    MLlib shows the class counts of inner nodes only in a saved model, so one is read back.
+    """
+    folder = f"{scratch_folder(spark, 'forest')}/trees"
+    forest.trees.save(folder)
+    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    details = named(
+        rate="try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])",
+        feature="split.featureIndex",
+        children="IF(leftChild < 0, array(), array(leftChild, rightChild))",
+    )
+    trees = defaultdict(dict)
+    for node in saved.select("treeID", "id", *details).where("rate IS NOT NULL").collect():
+        trees[node.treeID][node.id] = node
+    return trees
+
+
+def _leaf_table(spark: SparkSession, trees: dict[int, Tree], features: Sequence[str]) -> DataFrame:
+    """What reaching each leaf adds to a user's base score, score and credit per feature."""
+    records = [
+        (number, leaf, *(np.append([tree[0].rate, rate], credits) / len(trees)).tolist())
+        for number, tree in trees.items()
+        for leaf, (rate, credits) in enumerate(_leaves(tree, tree[0], np.zeros(len(features))))
+    ]
+    amounts = ["base_score", "score", *(f"credit_{name}" for name in features)]
+    schema = "tree int, leaf int, " + ", ".join(f"{name} double" for name in amounts)
     return small_table(spark, records, schema)
 
 
-def _leaves(tree: dict[int, Row], node: Row, credits: np.ndarray) -> Iterator[tuple]:
+def _leaves(tree: Tree, node: Row, credits: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """Each leaf's rate and credits, from left to right, which is how MLlib numbers leaves."""
     if not node.children:
         yield node.rate, credits

@@ -19,6 +19,7 @@ from poolpulse.operators.metrics import PREDICTION
 from poolpulse.sources.tables import small_table
 
 SEED = 0
+UNINFORMED_SCORE = 0.5
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def fit_model(estimator: Estimator, examples: DataFrame) -> Model:
 class Forest:
     """Fitted trees, with the scaling and feature order that they expect.
 
-    Without training rows there are no trees, and every score is an uninformed 0.5.
+    Without training rows there are no trees, and every score is `UNINFORMED_SCORE`.
     """
 
     prepare: PipelineModel
@@ -99,7 +100,7 @@ class Forest:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of staying engaged, and `prediction`."""
         if self.trees is None:
-            scored = rows.withColumn("score", F.lit(0.5))
+            scored = rows.withColumn("score", F.lit(UNINFORMED_SCORE))
         else:
             scored = self.trees.transform(self.prepare.transform(rows)).select(
                 *rows.columns, vector_to_array("probability")[1].alias("score")

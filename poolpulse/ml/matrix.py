@@ -86,11 +86,14 @@ def with_recency(rows: DataFrame, horizon: Column, days: int = 90) -> DataFrame:
 
 
 def with_folds(rows: DataFrame, n_folds: int = 5, seed: int = 0) -> DataFrame:
-    """Add `fold`: each label's training rows are shuffled by hash and dealt out in turn."""
+    """Add `fold`: each label's training rows are shuffled by hash and dealt out in turn.
+
+    The labels are dealt from opposite ends, so that their odd rows fall into different folds.
+    """
     shuffled = [F.expr(f"xxhash64('fold', {seed}, user_id)"), "user_id"]
-    return row_numbers(rows, ["is_test", "label"], shuffled, "turn").select(
-        *rows.columns, *named(fold=f"IF(is_test, NULL, INT((turn - 1) % {n_folds}))")
-    )
+    dealt = row_numbers(rows, ["is_test", "label"], shuffled, "turn")
+    fold = f"INT(pmod(IF(label = 0, turn - 1, -turn), {n_folds}))"
+    return dealt.select(*rows.columns, *named(fold=f"IF(is_test, NULL, {fold})"))
 
 
 def pin_layout(rows: DataFrame, n_rows: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
 from poolpulse.ml.forest import SEED, Forest, ForestSettings, fit_model, training_examples
-from poolpulse.ml.matrix import FEATURES
+from poolpulse.ml.matrix import FEATURES, pin_layout
 from poolpulse.ml.scaling import Scaling
 from poolpulse.operators.metrics import CELLS, accuracy_and_auc, cell_counts, with_quality
 from poolpulse.operators.ordered import running_totals
@@ -79,6 +79,28 @@ def feature_group_ablation(
     )
 
 
+def point_in_time_validation(rows: DataFrame, reach_then: DataFrame) -> DataFrame:
+    """Refit the forest on the network features that were known at each user's second payment.
+
+    Whole-history pool sizes count people who joined later, which no live prediction can see.
+    `auc_loss` is the part of the reported AUC that comes from them.
+    """
+    known_then = {
+        "pool_users": F.expr("DOUBLE(pool_users_then)"),
+        "overlap_ratio": F.expr("coalesce(try_divide(com_pool_users_then, pool_users_then), 0D)"),
+    }
+    rewound = rows.join(reach_then, "user_id").withColumns(known_then).select(*rows.columns)
+    variants = {"whole_history": rows, "point_in_time": pin_layout(rewound, rows.count())}
+
+    def trial(variant: str) -> DataFrame:
+        own = variants[variant]
+        forest = Forest.fit(own.where("NOT is_test"), Scaling.fit(own, FEATURES))
+        scored = forest.score(own.where("is_test"))
+        return scored.select(F.lit(variant).alias("variant"), *named(outcome="label"), "score")
+
+    return _with_auc_loss(_run_trials(rows, trial, list(variants)), "variant", "whole_history")
+
+
 def permutation_importance(forest: Forest, rows: DataFrame) -> DataFrame:
     """The test AUC that is lost when one feature at a time is swapped with another user's.
 

@@ -39,7 +39,8 @@ def with_reach(users: DataFrame, pools: DataFrame) -> DataFrame:
     """Add `pool_users`: the other members of the first pool plus those of the second.
 
     `pools` holds `pool_size` and any other figures per pool, which are added under `first_` and
-    `last_`. The two pools are also named by size, in `small_pool` and `large_pool`.
+    `last_`, the last pool being the second or else the only one. The two pools are also named by
+    size, in `small_pool` and `large_pool`.
     """
     sized = users.select("*", *named(last_pool="coalesce(second_pool, first_pool)"))
     for place in ("first", "last"):
@@ -134,9 +135,8 @@ def reach_as_of(users: DataFrame, members: DataFrame) -> DataFrame:
     alone = members.select(
         "user_id", *named(small_pool="pool_id", large_pool="pool_id", at="joined_at")
     )
-    together = (
-        shared_members(users, members.where("joined_at IS NOT NULL"))
-        .select("user_id", *_PAIR, *named(at="greatest(small_joined_at, large_joined_at)"))
+    together = shared_members(users, members.where("joined_at IS NOT NULL")).select(
+        "user_id", *_PAIR, *named(at="greatest(small_joined_at, large_joined_at)")
     )
     arrivals = materialize(alone.where("at IS NOT NULL").unionByName(together))
     questions = users.selectExpr(

@@ -120,6 +120,12 @@ def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.out_of_time_validation(Stages.read(spark, data_dir).rows_for_fitting())
 
 
+def point_in_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of the forest's AUC comes from people who joined a user's pools later."""
+    stages = Stages.read(spark, data_dir)
+    return studies.point_in_time_validation(stages.rows_for_fitting(), stages.reach_then)
+
+
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what the timing and network features add, by refitting the forest without them."""
     return studies.feature_group_ablation(Stages.read(spark, data_dir).rows_for_fitting())

@@ -13,7 +13,7 @@ from poolpulse.graph.influence import influence
 from poolpulse.graph.overlap import overlapping_pools
 from poolpulse.operators import activity, labels, network
 from poolpulse.plans.stages import Stages
-from poolpulse.scratch import ScratchTable, materialize
+from poolpulse.scratch import ScratchTable
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
 
 
@@ -32,11 +32,7 @@ def early_pool_companions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the network features as of each user's second payment, free of later joiners."""
-    tables = read_tables(spark, data_dir, ACTIVITY_TABLES)
-    dated = Stages(*tables, single_read=True).histories.where("first_paid_at IS NOT NULL")
-    as_of = named(as_of="coalesce(second_paid_at, first_paid_at)")
-    users = dated.select("user_id", "first_pool", "second_pool", *as_of)
-    return network.reach_as_of(users, materialize(activity.memberships(*tables, "joined_at")))
+    return Stages.read(spark, data_dir, ACTIVITY_TABLES, single_read=True).reach_then
 
 
 def pool_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

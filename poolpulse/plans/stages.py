@@ -77,7 +77,7 @@ class Stages:
         changed = ScratchTable(changed_users.select("user_id").distinct()).rows
 
         def changed_only(rows: DataFrame) -> DataFrame:
-            return skew_join(rows, changed, "user_id", "semi")
+            return materialize(skew_join(rows, changed, "user_id", "semi"))
 
         def patched(old: DataFrame, new: DataFrame) -> DataFrame:
             return materialize(skew_join(old, changed, "user_id", "anti").unionByName(new))
@@ -146,6 +146,14 @@ class Stages:
         """The labelled users with `pool_users`, which is far cheaper than the overlap."""
         return network.with_reach(self.kept, network.pool_sizes(self.members))
 
+    @cached_property
+    def reach_then(self) -> DataFrame:
+        """The network features as of each user's second payment, or their only one."""
+        as_of = named(as_of="coalesce(second_paid_at, first_paid_at)")
+        users = self.histories.select("user_id", "first_pool", "second_pool", *as_of)
+        members = activity.memberships(self.users, self.payments, self.invitations, "joined_at")
+        return network.reach_as_of(users.where("as_of IS NOT NULL"), materialize(members))
+
     @cached_property
     def labelled(self) -> DataFrame:
         """The labelled table: `LABELLED_COLUMNS` and `overlap_ratio`."""

@@ -178,6 +178,26 @@ def test_ablation(run, predictions):
     assert table.auc_loss["all"] == 0 < table.auc_loss["neither"]
 
 
+def point_in_time_areas(rows, reach_then):
+    table = studies.point_in_time_validation(rows, reach_then)
+    return dict(table.select("variant", "auc").collect())
+
+
+def test_a_label_that_only_later_joiners_reveal_is_exposed(stages):
+    coin = F.expr("INT(xxhash64('coin', user_id) > 0)")
+    rows = stages.rows_for_fitting().withColumn("label", coin)
+    rows = rows.withColumn("pool_users", F.expr("pool_users + 10000 * label"))
+    areas = point_in_time_areas(rows, stages.reach_then)
+    assert areas["whole_history"] > 0.99 and areas["point_in_time"] == pytest.approx(0.5, abs=0.07)
+
+
+def test_a_label_that_was_known_at_the_time_is_learnt(stages):
+    known = stages.reach_then.selectExpr("user_id", "INT(pool_users_then > 4) AS label")
+    rows = stages.model_rows.drop("label").join(known, "user_id").checkpoint()
+    areas = point_in_time_areas(rows, stages.reach_then)
+    assert areas["point_in_time"] > max(0.99, areas["whole_history"])
+
+
 def test_classifier_comparison(run, predictions):
     table = run(models.classifier_comparison).set_index("model_name")
     test = predictions[predictions.is_test]
