@@ -15,7 +15,11 @@ from poolpulse.sources.tables import ACTIVITY_TABLES, read_table, read_tables
 def build_activity(
     spark: SparkSession, data_dir: str, cohort_bound: int | None = None
 ) -> DataFrame:
-    """Merge users, payments and invitations, by way of CSV exports, into the activity table."""
+    """The activity table, read from CSV exports: the common input of all features.
+
+    The three tables are exported and read back by column name. Each row is a usable pool payment,
+    its payer and one matching invitation, so repeats multiply.
+    """
     folder = scratch_folder(spark, "exports")
     export_tables(spark, data_dir, ACTIVITY_TABLES, folder)
     exports = [read_export(spark, folder, table) for table in ACTIVITY_TABLES]
@@ -23,19 +27,31 @@ def build_activity(
 
 
 def load_payment_export(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Store raw payment lines as typed rows with UTC times, and quarantine the malformed ones."""
+    """Typed payments from raw export lines, so that a few bad lines cannot block a load.
+
+    One row per accepted line, with times in UTC. Rejected lines go to a quarantine table, or stop a
+    `strict` load.
+    """
     lines = read_table(spark, data_dir, "payment_lines")
     return payment_lines.load_lines(lines, scratch_folder(spark, "payment-load"), strict=strict)
 
 
 def payment_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the payment lines that cannot be loaded and why, so that the export can be repaired."""
+    """The lines that a load turns away, for whoever maintains the export.
+
+    One row per line with its untouched text and first fault: `quoting`, `field_count` or a field's
+    name.
+    """
     _, rejected = payment_lines.sort_out(read_table(spark, data_dir, "payment_lines"))
     return rejected
 
 
 def user_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List known users' pool payments, invited or not, with the invitations that each matches."""
+    """Usable pool payments before they meet the invitations.
+
+    One row per payments row of a known user. `n_invitations` is how often it will appear in
+    activity, so 0 means that it is lost there.
+    """
     tables = read_tables(spark, data_dir, ACTIVITY_TABLES)
     return activity.payments_with_invitation_counts(*tables).select(
         "pay_id",
@@ -50,24 +66,39 @@ def user_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each user's activity in order, both by payment time and by invitation time."""
+    """Every activity row's place in its user's history, for following one customer.
+
+    `payment_rank` goes by payment time and `invitation_rank` by invitation time. Both count from 1
+    without ties, and undated payments come last.
+    """
     tables = read_tables(spark, data_dir, ACTIVITY_TABLES)
     return activity.timeline(activity.merge_activity(*tables))
 
 
 def pool_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List who belongs to which pool, with its size: the graph behind the network features."""
+    """The edges of the user-pool graph.
+
+    One row per pool and user who was both invited to it and paid into it, with the pool's number of
+    such members.
+    """
     members = materialize(activity.memberships(*read_tables(spark, data_dir, ACTIVITY_TABLES)))
     return network.with_pool_size(members).select("pool_id", "user_id", "pool_size")
 
 
 def observation_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size of activity, and the horizon at which open invitation gaps are cut off."""
+    """How much activity there is, and when observation ends.
+
+    A single row. Only invitations that were paid can move the horizon.
+    """
     return activity.extent(*read_tables(spark, data_dir, ACTIVITY_TABLES))
 
 
 def distinct_invitations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each user's paid invitations in time order, counting simultaneous ones once."""
+    """The moments at which each user got an invitation that they went on to pay.
+
+    One row per user and moment, numbered from 1. Where several invitations share a moment, the one
+    whose pool was paid first stands for it.
+    """
     paid = activity.paid_invitations(*read_tables(spark, data_dir, ACTIVITY_TABLES))
     distinct = features.distinct_invitations(paid).drop("lb_updated_at")
     return number_rows(distinct, "user_id", {"invitation_no": ["lb_created_at"]}).select(

@@ -12,29 +12,44 @@ from poolpulse.sources.tables import EXPORTED_TABLES, read_table, read_tables
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the four exports for repeats, missing values and broken links before a run."""
+    """A health check of the four input tables, to read before trusting a run.
+
+    One row for each of 13 independent checks, with the table's rows and those that fail.
+    """
     return quality.source_quality(*read_tables(spark, data_dir, EXPORTED_TABLES))
 
 
 def payment_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile all payments and their money with the featured table, filter by filter."""
+    """Where payments and their money are lost on the way to the featured rows.
+
+    One row per fate. Each payments row has exactly one, so the totals match the table's.
+    """
     return quality.payment_attrition(*read_tables(spark, data_dir, EXPORTED_TABLES))
 
 
 def user_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every account whether it reaches the model, and if not, where it drops out."""
+    """Why an account has no score.
+
+    One row per account, with the first stage that loses it, or `modelled`.
+    """
     stages = Stages.read(spark, data_dir)
     labelled = stages.reach.select("*", *named(in_model=IN_MODEL))
     return quality.user_attrition(stages.users, stages.payments, stages.histories, labelled)
 
 
 def repeat_invitation_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the users whose spend is overstated by repeat invitations or repeated rows."""
+    """How far multiplied payments distort lifetime spend.
+
+    One row per affected user, with spend as counted and with each payment taken once.
+    """
     users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
     paid = activity.invited_payments(users, payments, invitations)
     return quality.spend_inflation(activity.in_known_pools(paid, pools))
 
 
 def double_click_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find payments booked twice under different ids, which overstate spend and cause zero gaps."""
+    """Payments that were booked twice under different ids, and may need refunding.
+
+    One row per payer, pool, instant and amount with several ids. They also cause payment gaps of 0.
+    """
     return quality.double_clicks(read_table(spark, data_dir, "payments"))

@@ -14,24 +14,37 @@ from poolpulse.sources.tables import ACTIVITY_TABLES, read_table, read_tables
 
 
 def approx_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different people each user has ever shared a pool with."""
+    """About how many people each user knows through any of their pools.
+
+    One row per user with activity. `n_pools` is exact, and `reach` within a few percent.
+    """
     members = activity.memberships(*read_tables(spark, data_dir, ACTIVITY_TABLES))
     return sketches.network_reach(materialize(members))
 
 
 def approx_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate for every day how many different users paid into a pool in the last 30 days."""
+    """Rolling 30-day active payers.
+
+    One row per day with a pool payment. The payment count is exact; payers have a standard error
+    below 1%.
+    """
     return sketches.active_payers(read_table(spark, data_dir, "payments"))
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the numeric features' percentiles between engaged and unengaged users."""
+    """Where engaged and unengaged users differ, percentile by percentile.
+
+    One row per label, numeric feature and percentile from 1 to 99.
+    """
     rows = matrix.model_matrix(Stages.read(spark, data_dir).labelled)
     return sketches.feature_quantiles(rows, matrix.NUMERIC_FEATURES)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each model run's area under the ROC curve per month, to follow its decay."""
+    """Each run's ranking quality month by month, to notice when it wears off.
+
+    Class counts are exact, and the area is within 0.004.
+    """
     scored = read_table(spark, data_dir, "scored_cases").where("scored_at IS NOT NULL")
     monthly = scored.select("*", *named(score_month=calendar_month("scored_at")))
     cases = metrics.usable_cases(monthly, "score_month")
@@ -39,5 +52,8 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pools that draw 0.1% or more of all payments and dominate the network features."""
+    """The giant pools, whose members are strangers yet inflate each other's reach.
+
+    One row per pool with at least 0.1% of all usable payments rows.
+    """
     return sketches.heavy_pools(read_table(spark, data_dir, "payments"))

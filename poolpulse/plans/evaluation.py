@@ -16,37 +16,59 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each run's cases by true and predicted class, with rates per true class."""
+    """Which kind of mistake each run makes at a cut-off of 0.5.
+
+    Four rows per run, empty cells included. `rate` is the cell's share of its true class.
+    """
     return metrics.confusion_matrix(_cases(spark, data_dir), _RUN)
 
 
 def weighted_prf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each run's accuracy and its class-weighted precision, recall and F1."""
+    """One line of summary figures per run, at a cut-off of 0.5.
+
+    Precision, recall and F1 are averaged over both classes by their true sizes.
+    """
     return metrics.with_quality(metrics.cell_counts(_cases(spark, data_dir), _RUN)).select(
         *_RUN, "n_cases", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1"
     )
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each run's full ROC curve, one point per distinct score."""
+    """What each possible cut-off would catch and wrongly flag, per run.
+
+    Point 0 is the origin; after it comes every distinct score, highest first, without binning.
+    """
     return metrics.roc_curve(metrics.thresholds(_cases(spark, data_dir), _RUN), _RUN)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's exact area under the ROC curve."""
+    """How well each run ranks engaged users above the others, exactly.
+
+    One row per run. Ties count half, and the area is null when a class is missing.
+    """
     return metrics.roc_auc(metrics.thresholds(_cases(spark, data_dir), _RUN), _RUN)
 
 
 def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cut-off at which each run best identifies engaged users, by F1."""
+    """Where to cut each run's scores for the greatest F1.
+
+    One row per run. Cases at or above `threshold` count as engaged; the highest of equal cut-offs
+    wins.
+    """
     return metrics.best_threshold(metrics.thresholds(_cases(spark, data_dir), _RUN), _RUN)
 
 
 def score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many engaged users each tenth of a run's ranking captures, to size a campaign."""
+    """What a campaign reaches if it goes down a run's ranking one tenth at a time.
+
+    One row per run and decile, with the share of all positives found so far and the decile's lift.
+    """
     return metrics.gains(_cases(spark, data_dir), _RUN)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn for each run a monotone map from raw scores to observed engagement rates."""
+    """What each run's scores mean as real probabilities.
+
+    One row per run and distinct score, with the isotonic fit of the outcome at that score.
+    """
     return calibrate(_cases(spark, data_dir), _RUN)

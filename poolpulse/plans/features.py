@@ -14,7 +14,11 @@ from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
 
 
 def build_features(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Add each user's features, the pool's attributes and the account's age to activity rows."""
+    """Activity rows with all that is known about their user and pool, for row-level analysis.
+
+    Keeps dated payments into known pools; spend covers the whole history. Users with a payment gap
+    of 0 are reported but stay, unless `strict` stops the run.
+    """
     folder = scratch_folder(spark, "features")
     export_tables(spark, data_dir, ["pools"], folder)
     pools = read_export(spark, folder, "pools")
@@ -27,7 +31,11 @@ def build_features(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def invitation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the months between each user's first two invitations, or up to the horizon."""
+    """How soon a second invitation followed the first: an early sign of an active circle.
+
+    One row per user with activity. Someone still waiting is measured up to the horizon, which can
+    give a negative gap.
+    """
     paid = activity.paid_invitations(*read_tables(spark, data_dir, ACTIVITY_TABLES))
     times = materialize(features.distinct_invitations(paid).drop("pool_id", "lb_id"))
     counts = times.groupBy("user_id").agg(*named(n_invitations="count(*)"))
@@ -42,33 +50,51 @@ def invitation_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the months between each user's first two payments; 0 with a single invitation."""
+    """How soon a second payment followed the first: the strongest early signal.
+
+    One row per user with activity. The gap is 0 for a user with one invitation time, and otherwise
+    null unless two rows are dated.
+    """
     histories = Stages.read(spark, data_dir, ACTIVITY_TABLES, single_read=True).histories
     times = named(first_at="first_paid_at", second_at="second_paid_at")
     return histories.select("user_id", *times, "dtime_pay")
 
 
 def pool_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people each user met in their first two pools; someone in both counts twice."""
+    """How much company a user had in their first two pools.
+
+    One row per user with activity. The pools' other members are added up, so a person in both is in
+    the sum twice.
+    """
     stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
     reach = network.with_reach(stages.histories, network.pool_sizes(stages.members))
     return reach.select("user_id", "first_pool", "second_pool", "pool_users")
 
 
 def common_pool_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people in both of a user's first two pools, and their share of the user's reach."""
+    """Whether a user's first two pools hold the same crowd.
+
+    One row per user with activity. `overlap_ratio` reaches 0.5 for identical pools, and is null for
+    a user who met nobody.
+    """
     stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
     return network.with_network(stages.histories, stages.members, "user_id").drop("pool_users")
 
 
 def lifetime_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, average and count each user's payments into known pools over their whole history."""
+    """What each user has ever paid into known pools, dated or not.
+
+    Multiplied payments count every time, and `num_trans` is null when the total is 0.
+    """
     histories = Stages.read(spark, data_dir, single_read=True).histories
     return histories.where("has_known_pool").select("user_id", *named(**features.LIFETIME_SPEND))
 
 
 def early_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each user's first two transactions: the spend that the model sees."""
+    """What each user paid in their first two dated activity rows in known pools.
+
+    This is the only spend that the model may see. A multiplied payment can be both rows.
+    """
     histories = Stages.read(spark, data_dir, single_read=True).histories
     return histories.where("n_rows > 0").select(
         "user_id", "first_pay_id", "second_pay_id", *named(**features.EARLY_SPEND)
@@ -76,6 +102,10 @@ def early_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the months from sign-up to each user's last payment, less their first payment gap."""
+    """The stretch of time over which a user's repeat payments are judged.
+
+    `max_age` runs from sign-up to the last payment. `max_tseries` takes the first payment gap off
+    that, and is 0 for a user with a single row.
+    """
     histories = Stages.read(spark, data_dir, single_read=True).histories
     return histories.where("n_rows > 0").select("user_id", "n_rows", "max_age", "max_tseries")

@@ -10,49 +10,78 @@ from poolpulse.sources.tables import ACTIVITY_TABLES, EXPORTED_TABLES, read_tabl
 
 
 def engagement_by_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the network effect: do users whose first pools hold more people stay more often?"""
+    """Whether company in the first pools goes with staying.
+
+    Labelled users are banded by powers of two of `pool_users`, and by whether anyone is in both
+    pools.
+    """
     return insights.engagement_by_reach(Stages.read(spark, data_dir).labelled)
 
 
 def engagement_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test temporal clustering: do users with shorter early gaps stay more often?"""
+    """Whether a quick second invitation or payment goes with staying.
+
+    One row per gap and exact decile of labelled users. Equal gaps share a decile, so some can be
+    absent.
+    """
     stages = Stages.read(spark, data_dir)
     labelled = stages.with_invitation_gap(stages.kept)
     return insights.engagement_by_decile(labelled, ["dtime_lb", "dtime_pay"])
 
 
 def engagement_by_signup_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report engagement and early spend by sign-up month and first pool category."""
+    """Which sign-up months and first pool categories bring users who stay, and spend.
+
+    `grain` tells the cells from the subtotals and the total, since a null category is a group of
+    its own.
+    """
     labelled = Stages.read(spark, data_dir, single_read=True).kept
     return insights.engagement_by_signup_and_category(labelled)
 
 
 def label_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the number of engaged users moves with the label's two thresholds."""
+    """How much the label hinges on where its two lines are drawn.
+
+    One row for each of 16 pairs of thresholds, with the users who would gain or lose the label.
+    """
     labelled = Stages.read(spark, data_dir, single_read=True).kept
     return insights.threshold_sensitivity(labelled)
 
 
 def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each sign-up cohort, and report the share that pays at every month of account age."""
+    """The retention triangle: sign-up month against account age.
+
+    Ages are whole 30-day periods. The base is every account of that month, also those that never
+    paid.
+    """
     users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
     paid = activity.invited_payments(users, payments, invitations)
     return insights.monthly_retention(activity.in_known_pools(paid, pools), users)
 
 
 def second_invitation_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long users wait for a second paid invitation, counting those still waiting."""
+    """The share of users who are still without a second invitation after so many days.
+
+    A Kaplan-Meier curve, so that recent users count only for as long as they were observed.
+    """
     stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
     return insights.invitation_survival(stages.with_invitation_gap(stages.histories))
 
 
 def invitation_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many invitations lead to a payment, and how fast, by category and month."""
+    """How well invitations work, per pool category and month of first invitation.
+
+    A user invited to a pool repeatedly is one invitee. `median_hours` covers those with a dated
+    payment.
+    """
     return insights.invitation_conversion(*read_tables(spark, data_dir, EXPORTED_TABLES))
 
 
 def pool_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every pool: people invited, people who paid, money and the largest contributor."""
+    """A ledger line for every pool, also those that nobody paid into.
+
+    Each payment in activity counts once here, however often it is repeated or invited.
+    """
     users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
     paid = activity.invited_payments(users, payments, invitations)
     return insights.pool_summary(paid, invitations, pools)

@@ -14,15 +14,20 @@ _BELOW_EVERY_ID = -(2**63)
 
 
 def build_labels(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Build and write the labelled table: each user's early features and whether they stayed."""
+    """The labelled table: early features and outcome, one row per user.
+
+    Offenders are written aside, or stop a `strict` run. The table is stored as CSV and returned as
+    it reads back.
+    """
     stages = Stages.read(spark, data_dir)
     return jobs.write_labels(stages, scratch_folder(spark, "labels"), strict=strict)
 
 
 def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None) -> DataFrame:
-    """Label the users below an id bound as if nobody else existed.
+    """The labelled table of the users below an id bound, as if nobody else existed.
 
-    The default bound just includes the last user who signed up before 2023.
+    Pool sizes, the horizon and shared sign-ins are all judged inside the cohort. The default bound
+    just includes the last user who signed up before 2023.
     """
     users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
     if bound is None:
@@ -37,7 +42,11 @@ def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None)
 
 
 def gap_violations(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Find the users whose payment gap or active span is not positive; `strict` fails on them."""
+    """The users who cannot be labelled because a duration is zero or negative.
+
+    One row per user and rule, `payment_gap` or `span`. With `strict`, the first of them raises an
+    error.
+    """
     violations = Stages.read(spark, data_dir, single_read=not strict).violations
     if strict:
         labels.require_no_violations(violations)
@@ -45,12 +54,20 @@ def gap_violations(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def engagement_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every valid user from how often and how long they kept paying."""
+    """The outcome alone, for every user who breaks no rule.
+
+    Engaged means more than 0.25 repeat payments a month over more than one month. Shared sign-ins
+    remove nobody here.
+    """
     judged = Stages.read(spark, data_dir, single_read=True).judged
     return judged.select("user_id", "max_tseries", "freq_churn", "churn")
 
 
 def dedup_last_sign_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which users the labelled table loses by keeping one user per last sign-in time."""
+    """Who displaces whom when the labelled table allows one user per last sign-in.
+
+    One row per valid user, with the size of their group and the least id in it. Missing sign-ins
+    are one group.
+    """
     judged = Stages.read(spark, data_dir, single_read=True).judged
     return labels.sign_in_groups(materialize(judged.select("user_id", "date_out")))

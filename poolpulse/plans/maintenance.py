@@ -19,16 +19,21 @@ def _stored_payments(spark: SparkSession, data_dir: str) -> StoredTable:
 
 
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change log into the stored payments, keeping the newest version of each."""
+    """The payments table after the change log is applied to its stored copy.
+
+    One row per id: the version with the latest `updated_at`, then the greatest `change_id`.
+    `merge_action` says whether it was kept, updated or inserted.
+    """
     updates = read_table(spark, data_dir, "payment_updates")
     return changes.upsert_payments(_stored_payments(spark, data_dir), updates)
 
 
 def label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored labels after payment changes; list who was added, removed or relabelled.
+    """The users whose label appears, vanishes or flips when the change log is applied.
 
     Only users with a changed payment are summarised again. One payment can still move the horizon
-    or a huge pool's size, so those features are redone for all. Rows that differ are written.
+    or a huge pool's size, so those features are redone for all. The stored labelled table takes
+    just the rows that differ.
     """
     users, invitations, pools, updates = read_tables(
         spark, data_dir, ["platform_users", "invitations", "pools", "payment_updates"]

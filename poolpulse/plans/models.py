@@ -19,34 +19,52 @@ from poolpulse.sources.tables import EXPORTED_TABLES
 
 
 def build_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the 14 model features and the label of users who share an early pool with someone."""
+    """The unscaled input of all models: a label, seven numbers and seven category flags.
+
+    One row per labelled user who met someone and lacks no feature.
+    """
     return matrix.model_matrix(Stages.read(spark, data_dir).labelled)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count engaged and unengaged users before and after the model's filter."""
+    """How lopsided the classes are, and whether the model's filter tilts them.
+
+    Four rows: both classes among all labelled users, and both among model rows.
+    """
     return matrix.class_balance(Stages.read(spark, data_dir).reach)
 
 
 def one_hot_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each labelled user's first pool category over whatever categories the data holds."""
+    """Category flags for the categories that really occur, misspelt ones included.
+
+    One row per labelled user and category. A user without a category has only zeros.
+    """
     return matrix.one_hot(Stages.read(spark, data_dir, single_read=True).kept)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every model feature to zero mean and unit deviation."""
+    """The z-scores that the models see, next to the raw values.
+
+    One row per model row and feature. Mean and population deviation cover all model rows.
+    """
     rows = Stages.read(spark, data_dir).model_rows
     return Scaling.fit(rows, FEATURES).long_table(rows)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out 30% of the model rows for testing, at random but repeatably."""
+    """Which model rows are kept back for testing: about 30%, chosen by a hash of the id.
+
+    Every job uses this same split.
+    """
     modelled = Stages.read(spark, data_dir).reach.where(matrix.IN_MODEL)
     return matrix.with_split(modelled.selectExpr("user_id", "churn AS label"))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the training rows into five folds that each keep the class balance."""
+    """Each training row's cross-validation fold, 0 to 4; null for test rows.
+
+    Within a label, fold sizes differ by one row at the most.
+    """
     return matrix.with_folds(materialize(train_test_split(spark, data_dir))).drop("is_test")
 
 
@@ -56,31 +74,49 @@ def _default_forest(spark: SparkSession, data_dir: str) -> tuple[Forest, DataFra
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one forest on the training users, and score every model user with it."""
+    """Every model user's chance of staying, from a forest with the default settings.
+
+    The forest has 100 trees of depth 9 and learns from the training rows alone.
+    """
     forest, rows = _default_forest(spark, data_dir)
     return forest.score(rows).select("user_id", "label", "is_test", "score", "prediction")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by how much the forest relies on them, with the spread across trees."""
+    """Which features the default forest splits on to most effect.
+
+    One row per feature with its share of impurity decrease, that share's deviation between trees,
+    and its rank.
+    """
     forest, _ = _default_forest(spark, data_dir)
     return forest.importances(spark)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure on held-out users what the forest loses when each feature is scrambled."""
+    """Which features the default forest needs on users it has not seen.
+
+    One row per feature with the test accuracy and AUC that remain when it is scrambled.
+    """
     return studies.permutation_importance(*_default_forest(spark, data_dir))
 
 
 def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each user's forest score into contributions of the 14 features."""
+    """The reasons behind each score of the default forest.
+
+    One row per model user and feature. A positive `contribution` speaks for staying, and a user's
+    contributions lead from `base_score` to their `score`.
+    """
     return explain(*_default_forest(spark, data_dir))
 
 
 def grid_search(
     spark: SparkSession, data_dir: str, candidates: Sequence[ForestSettings] = tuning.QUICK_GRID
 ) -> DataFrame:
-    """Compare forest settings by five-fold accuracy, then refit and save the winner."""
+    """Which forest settings generalise best, judged without touching the test rows.
+
+    One row per candidate with its five fold accuracies. The winner is refitted on all training rows
+    and saved. `tuning.FULL_GRID` holds 576 candidates.
+    """
     rows = Stages.read(spark, data_dir).rows_for_fitting(folds=True)
     search, winner = tuning.tune(rows, Scaling.fit(rows, FEATURES), candidates)
     winner.save(f"{scratch_folder(spark, 'search')}/model")
@@ -88,13 +124,19 @@ def grid_search(
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune and fit the forest, write its report, and return its metrics on held-out users."""
+    """The headline figures of the tuned forest on the test rows, as a single row.
+
+    Class counts, confusion matrix, ROC curve and importances are written as tables.
+    """
     stages = Stages.read(spark, data_dir)
     return jobs.write_evaluation(stages, scratch_folder(spark, "evaluation")).metrics
 
 
 def engagement_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job from CSV exports, and return each labelled user's features and score."""
+    """The complete job, `jobs.run_engagement`, on CSV exports of the tables.
+
+    One row per labelled user. Split, score and prediction are null for those outside the model.
+    """
     exports = scratch_folder(spark, "exports")
     export_tables(spark, data_dir, EXPORTED_TABLES, exports)
     return jobs.run_engagement(spark, exports, scratch_folder(spark, "engagement")).select(
@@ -104,54 +146,84 @@ def engagement_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rank recent sign-ups with a saved forest that was fitted on established users."""
+    """The last 90 days' sign-ups, ordered from most to least likely to leave.
+
+    A forest is fitted on everyone older, saved, and loaded again to do the scoring.
+    """
     stages, folder = Stages.read(spark, data_dir), scratch_folder(spark, "new-users")
     jobs.fit_on_established(stages, f"{folder}/model")
     return jobs.score_new_users(stages, f"{folder}/model", folder)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far recent sign-ups' features are from those that the saved forest learns from."""
+    """Whether recent sign-ups still look like the users that the saved forest learns from.
+
+    One row per feature with both groups' means and their Kolmogorov-Smirnov distance.
+    """
     return exploration.drift(Stages.read(spark, data_dir).rows_by_recency, FEATURES)
 
 
 def out_of_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether a forest fitted on earlier sign-up years still predicts later ones."""
+    """Whether the model ages: each sign-up year is predicted from the years before it.
+
+    One row per year but the first.
+    """
     return studies.out_of_time_validation(Stages.read(spark, data_dir).rows_for_fitting())
 
 
 def point_in_time_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of the forest's AUC comes from people who joined a user's pools later."""
+    """How much of the forest's AUC is owed to people who joined a user's pools later.
+
+    Two rows: network features from the whole history, and as of the user's second payment.
+    """
     stages = Stages.read(spark, data_dir)
     return studies.point_in_time_validation(stages.rows_for_fitting(), stages.reach_then)
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what the timing and network features add, by refitting the forest without them."""
+    """Whether the timing and network features earn their cost.
+
+    Four forests on one split: with all features, without either group, and without both.
+    """
     return studies.feature_group_ablation(Stages.read(spark, data_dir).rows_for_fitting())
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a linear model whose coefficients show each early signal's direction and strength."""
+    """A readable model: how the odds of staying change per deviation of each feature.
+
+    One row per feature and one for the intercept, fitted on all model rows.
+    """
     return studies.logistic_baseline(Stages.read(spark, data_dir).rows_for_fitting())
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the forest with simpler classifiers on the same held-out users."""
+    """Whether the forest beats a single tree, two linear models and naive Bayes.
+
+    One row per model with its test confusion counts, accuracy and Matthews correlation.
+    """
     return studies.classifier_comparison(Stages.read(spark, data_dir).rows_for_fitting())
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users by their early behaviour, and show how engaged each group becomes."""
+    """Five kinds of newcomer, found by k-means without looking at the label.
+
+    One row per model user with their segment, distance from its centre and its engagement rate.
+    """
     return exploration.segments(Stages.read(spark, data_dir).rows_for_fitting(), NUMERIC_FEATURES)
 
 
 def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the correlation matrix of the model features and the label."""
+    """Which features move together, and which move with the label.
+
+    One row per ordered pair of the 15 variables; null where one never varies.
+    """
     return exploration.correlations(Stages.read(spark, data_dir).model_rows, [*FEATURES, "label"])
 
 
 def feature_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the main directions in which users' early behaviour varies."""
+    """Principal components of the seven numeric features, to see how much they overlap.
+
+    One row per component and feature, the component with most variance first.
+    """
     rows = Stages.read(spark, data_dir).model_rows
     return exploration.principal_components(rows, NUMERIC_FEATURES)

@@ -22,7 +22,11 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def early_pool_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the people in each user's first two pools, and how many of them are engaged."""
+    """Whether a user started out among people who stay.
+
+    One row per user with activity. A companion is in either early pool and counts once;
+    `engaged_share` is over those who have a label.
+    """
     stages = Stages.read(spark, data_dir)
     users = labels.with_label(stages.histories).select(
         "user_id", "first_pool", "second_pool", *named(churn=f"IF({labels.IS_VALID}, churn, NULL)")
@@ -31,37 +35,61 @@ def early_pool_companions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the network features as of each user's second payment, free of later joiners."""
+    """The network features that a live prediction could have known.
+
+    One row per user with a dated payment. Others count only if they had paid into the pool by the
+    user's second payment, or their only one.
+    """
     return Stages.read(spark, data_dir, ACTIVITY_TABLES, single_read=True).reach_then
 
 
 def pool_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of pools with three or more members in common: groups that come back."""
+    """Pools that the same group of people set up again.
+
+    One row per pair with three or more shared members, with their Jaccard index.
+    """
     return overlapping_pools(_members(spark, data_dir))
 
 
 def member_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the paying users into groups that are connected through shared pools."""
+    """The islands of the network, between which no word of mouth can travel.
+
+    One row per user with activity, with their component's least user id, users and pools.
+    """
     return components(_members(spark, data_dir))
 
 
 def member_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how central each user is in the network; the scores average 1."""
+    """PageRank of users, for finding those who hold the network together.
+
+    One row per user with activity. Scores average 1 and are within 0.1% of exact.
+    """
     return influence(_members(spark, data_dir))
 
 
 def membership_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the tight core: users in three or more pools that hold three or more such users."""
+    """The regulars: memberships that survive when each side needs three of the other.
+
+    One row per surviving membership, with both counts taken inside the core.
+    """
     return core(_members(spark, data_dir))
 
 
 def hops_to_engaged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many shared-pool steps separate each user from the nearest engaged user."""
+    """Each user's closest engaged contact, however many pools away.
+
+    One row per user with activity. Engaged users are 0 hops from themselves; both columns are null
+    when nobody can be reached.
+    """
     stages = Stages.read(spark, data_dir)
     return hops_to_nearest(stages.members, stages.judged.where("churn = 1"))
 
 
 def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place each user in a circle of friends, and report the circle's size and engagement."""
+    """Groups of friends who keep paying together, and how many of each stay engaged.
+
+    One row per user with activity. `community_id` is the circle's least user id, and the other
+    columns describe the whole circle.
+    """
     stages = Stages.read(spark, data_dir)
     return circle_engagement(circles(ScratchTable(stages.members).rows), stages.judged)

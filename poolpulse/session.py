@@ -43,4 +43,7 @@ def concurrently(
     """
     with ThreadPoolExecutor(at_once) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+        try:
+            return [future.result() for future in running]
+        finally:
+            threads.shutdown(cancel_futures=True)

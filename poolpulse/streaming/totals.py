@@ -62,8 +62,9 @@ def daily_pool_totals(payments: DataFrame, folder: str) -> AggregateStream:
 
 def model_monitor(scored_cases: DataFrame, folder: str) -> AggregateStream:
     """Score level, accuracy and Brier score per model run and week."""
+    cases = scored_cases.select("case_id", "run_name", "outcome", "score", "scored_at")
     weeks = (
-        drop_copies(scored_cases.where(f"scored_at IS NOT NULL AND {HAS_SCORE}"), "case_id")
+        drop_copies(cases.where(f"scored_at IS NOT NULL AND {HAS_SCORE}"), "case_id")
         .select("*", *named(known=f"IF({HAS_OUTCOME}, outcome, NULL)"))
         .groupBy("run_name", *named(week_start=calendar_week("scored_at")))
         .agg(

@@ -86,6 +86,6 @@ def test_end_to_end_scores_agree_with_the_reported_metrics(spark, messy_dir):
 
 def test_queries_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     main(["list"])
-    assert "roc_auc: Give each run's exact area" in capsys.readouterr().out
+    assert "roc_auc: How well each run ranks" in capsys.readouterr().out
     main(["query", "observation_horizon", small_dir, "--output", f"{tmp_path}/extent"])
     assert spark.read.parquet(f"{tmp_path}/extent").count() == 1
