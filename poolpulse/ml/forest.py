@@ -63,6 +63,12 @@ def fit_model(estimator: Estimator, examples: DataFrame) -> Model:
     return model
 
 
+def fits_at_once(rows: DataFrame) -> int:
+    """How many fits on stored rows to overlap. Each caches its rows, so large ones go in pairs."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(2, min(8, 4 * cores // max(rows.rdd.getNumPartitions(), 1)))
+
+
 @dataclass(frozen=True)
 class Forest:
     """Fitted trees, with the scaling and feature order that they expect.

@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
-from poolpulse.ml.forest import SEED, Forest, ForestSettings, fit_model, training_examples
+from poolpulse.ml.forest import (
+    SEED,
+    Forest,
+    ForestSettings,
+    fit_model,
+    fits_at_once,
+    training_examples,
+)
 from poolpulse.ml.matrix import FEATURES, pin_layout
 from poolpulse.ml.scaling import Scaling
 from poolpulse.operators.metrics import CELLS, accuracy_and_auc, cell_counts, with_quality
@@ -34,7 +41,9 @@ ABLATIONS = {"all": (), "no_timing": _TIMING, "no_network": _NETWORK, "neither":
 
 def _run_trials(rows: DataFrame, trial: Callable[..., DataFrame], names: Sequence) -> DataFrame:
     """Run the trials at the same time, keep each one's result, and stack the results."""
-    results = concurrently(rows.sparkSession, lambda name: materialize(trial(name)), names)
+    results = concurrently(
+        rows.sparkSession, lambda name: materialize(trial(name)), names, fits_at_once(rows)
+    )
     return reduce(DataFrame.unionByName, results)
 
 

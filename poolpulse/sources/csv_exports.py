@@ -1,13 +1,14 @@
 """CSV exports with a header, in the dialect of RFC 4180.
 
 Quotes, line breaks, outer spaces, any Unicode and microseconds survive writing and reading. Empty
-text reads back as null. A field may span lines, so a file cannot be split between tasks: deliver a
-large export as a folder of many files, as `write_csv` does.
+text reads back as null. Text may span lines, so a file with a text column cannot be split between
+tasks: deliver such an export as a folder of many files, as `write_csv` does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,9 @@ def read_csv(
         raise MissingColumnError(f"{path} lacks the required column(s) {', '.join(missing)}.")
 
     as_text = StructType([StructField(name, StringType()) for name in header])
-    text = reader.schema(as_text).csv(path, enforceSchema=False)
-    return text.selectExpr(*(_typed(name, types.get(name, "string")) for name in header if name))
+    kinds = {name: types.get(name, "string") for name in header if name}
+    reader = reader.schema(as_text).option("multiLine", "string" in kinds.values())
+    return reader.csv(path, enforceSchema=False).selectExpr(*starmap(_typed, kinds.items()))
 
 
 def _typed(name: str, kind: str) -> str:

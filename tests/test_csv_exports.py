@@ -53,6 +53,16 @@ def test_columns_are_found_by_name_and_extras_pass_through(spark, tmp_path):
     }
 
 
+def test_one_large_file_without_text_is_split_between_tasks(spark, tmp_path, configure):
+    lines = [f"{n},{n},1,,2021-01-01,2021-01-02 03:04:05" for n in range(5000)]
+    header = ",id,user_id,pool_id,created_at,updated_at"
+    (tmp_path / "invitations.csv").write_text("\n".join([header, *lines]))
+    configure({"spark.sql.files.maxPartitionBytes": "32k"})
+    invitations = read_export(spark, str(tmp_path), "invitations")
+    assert invitations.rdd.getNumPartitions() > 4
+    assert sorted(row.id for row in invitations.collect()) == list(range(5000))
+
+
 def test_a_missing_column_is_named(spark, tmp_path):
     (tmp_path / "pools.csv").write_text("id,title\n1,Trip\n")
     with pytest.raises(MissingColumnError, match=r"column\(s\) category\."):
