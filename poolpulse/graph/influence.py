@@ -11,6 +11,9 @@ from poolpulse.operators.network import pool_counts
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import ScratchTable
 
+# How far an equation is off, less the floating-point noise of a very large value.
+_LARGEST_ERROR = "max(abs(influence - previous) - 1e-12 * influence)"
+
 
 def influence(members: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Solve influence = 1 - damping + damping * received, every value within `tolerance` of itself.
@@ -22,9 +25,8 @@ def influence(members: DataFrame, damping: float = 0.85, tolerance: float = 0.00
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping must be at least 0 and below 1, and the tolerance positive.")
-    table = ScratchTable(pool_counts(members), mean="coalesce(avg(n_pools), 1D)")
-    guess = f"{1 - damping}D + {damping}D * n_pools / {table.measures['mean']}D"
-    users = table.rows.select("*", *named(value=guess, previous=guess))
+    table = ScratchTable(pool_counts(members))
+    users = table.rows.select("*", *named(value="1D", previous="1D"))
 
     weights = _chebyshev_weights(damping / (2 - damping))
     while True:
@@ -35,7 +37,7 @@ def influence(members: DataFrame, damping: float = 0.85, tolerance: float = 0.00
             "influence",
             *named(value=f"previous + {next(weights)}D * ({ahead} - previous)", previous="value"),
         )
-        spent, table = table, ScratchTable(moved, error="max(abs(influence - previous))")
+        spent, table = table, ScratchTable(moved, error=_LARGEST_ERROR)
         spent.discard()
         users = table.rows
         if (table.measures["error"] or 0) <= (1 - damping) * tolerance:

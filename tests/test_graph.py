@@ -11,6 +11,7 @@ from poolpulse.graph.communities import circles
 from poolpulse.graph.components import components
 from poolpulse.graph.core import core
 from poolpulse.graph.distances import hops_to_nearest
+from poolpulse.graph.influence import influence
 from poolpulse.graph.overlap import overlapping_pools
 from poolpulse.plans import network
 from poolpulse.plans.activity_sql import POOL_MEMBERSHIP
@@ -80,6 +81,11 @@ def test_influence_solves_its_equations(spark, messy_dir, edges):
     assert np.mean([row.influence for row in found]) == pytest.approx(1)
 
 
+def test_users_who_share_no_pool_have_an_influence_of_one(spark):
+    found = influence(small_table(spark, [(1, 1), (1, 2), (2, 3)], MEMBERS))
+    assert sorted(found.collect()) == [(1, 2, 1.0), (2, 1, 1.0)]
+
+
 def test_hops_to_engaged(spark, messy_dir, edges, labels):
     expected = []
     for user in dict(edges):
