@@ -1,6 +1,6 @@
 """Whole jobs. The topic modules hold the named queries: functions of `(spark, data_dir)`.
 
 `data_dir` holds the platform's tables as `<table>.parquet`. A query that stores something does so
-in a new folder on shared scratch storage; `jobs` and `poolpulse.streaming` take your own folders.
+on shared scratch storage unless it is given a folder; `jobs` and `poolpulse.streaming` always are.
 Beside each topic, a `*_sql` module restates its exact queries in plain DuckDB SQL for the tests.
 """

@@ -26,14 +26,17 @@ def build_activity(
     return activity.merge_activity(*activity.cohort(*exports, cohort_bound))
 
 
-def load_payment_export(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def load_payment_export(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Typed payments from raw export lines, so that a few bad lines cannot block a load.
 
     One row per accepted line, with times in UTC. Rejected lines go to a quarantine table, or stop a
     `strict` load.
     """
     lines = read_table(spark, data_dir, "payment_lines")
-    return payment_lines.load_lines(lines, scratch_folder(spark, "payment-load"), strict=strict)
+    output_dir = output_dir or scratch_folder(spark, "payment-load")
+    return payment_lines.load_lines(lines, output_dir, strict=strict)
 
 
 def payment_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

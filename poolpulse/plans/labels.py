@@ -13,17 +13,21 @@ from poolpulse.sources.tables import EXPORTED_TABLES, read_tables
 _BELOW_EVERY_ID = -(2**63)
 
 
-def build_labels(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def build_labels(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """The labelled table: early features and outcome, one row per user.
 
     Offenders are written aside, or stop a `strict` run. The table is stored as CSV and returned as
     it reads back.
     """
     stages = Stages.read(spark, data_dir)
-    return jobs.write_labels(stages, scratch_folder(spark, "labels"), strict=strict)
+    return jobs.write_labels(stages, output_dir or scratch_folder(spark, "labels"), strict=strict)
 
 
-def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None) -> DataFrame:
+def cohort_labels(
+    spark: SparkSession, data_dir: str, bound: int | None = None, *, output_dir: str | None = None
+) -> DataFrame:
     """The labelled table of the users below an id bound, as if nobody else existed.
 
     Pool sizes, the horizon and shared sign-ins are all judged inside the cohort. The default bound
@@ -35,7 +39,7 @@ def cohort_labels(spark: SparkSession, data_dir: str, bound: int | None = None)
         (last_id,) = earlier.selectExpr("max(id)").first()
         bound = _BELOW_EVERY_ID if last_id is None else last_id + 1
     stages = Stages(*activity.cohort(users, payments, invitations, bound), pools)
-    return jobs.write_labels(stages, scratch_folder(spark, "cohort")).select(
+    return jobs.write_labels(stages, output_dir or scratch_folder(spark, "cohort")).select(
         *("user_id", "pool_category", "dtime_lb", "dtime_pay", "pool_users", "com_pool_users"),
         *("tot_spent", "max_tseries", "freq_churn", "churn"),
     )

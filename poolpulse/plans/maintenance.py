@@ -1,50 +1,56 @@
-"""Bringing stored tables up to date with the payment change log."""
+"""Bringing stored tables up to date with the payment change log.
+
+Give `store_dir` to keep the tables between runs. The first run fills them, and a later one with the
+same log changes nothing, or completes what a stopped run began.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.operators import changes
 from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
 from poolpulse.scratch import scratch_folder
-from poolpulse.session import concurrently
 from poolpulse.sources.stored_table import StoredTable
-from poolpulse.sources.tables import read_table, read_tables
+from poolpulse.sources.tables import as_ddl, read_table, read_tables
 
 
-def _stored_payments(spark: SparkSession, data_dir: str) -> StoredTable:
-    store = changes.payment_store(spark, scratch_folder(spark, "payments"))
+def _stored_payments(spark: SparkSession, data_dir: str, store_dir: str) -> StoredTable:
+    store = changes.payment_store(spark, f"{store_dir}/payments")
     changes.seed_payments(store, read_table(spark, data_dir, "payments"))
     return store
 
 
-def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The payments table after the change log is applied to its stored copy.
 
     One row per id: the version with the latest `updated_at`, then the greatest `change_id`.
     `merge_action` says whether it was kept, updated or inserted.
     """
-    updates = read_table(spark, data_dir, "payment_updates")
-    return changes.upsert_payments(_stored_payments(spark, data_dir), updates)
+    payments = _stored_payments(spark, data_dir, store_dir or scratch_folder(spark, "store"))
+    return changes.upsert_payments(payments, read_table(spark, data_dir, "payment_updates"))
 
 
-def label_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The users whose label appears, vanishes or flips when the change log is applied.
 
-    Only users with a changed payment are summarised again. One payment can still move the horizon
-    or a huge pool's size, so those features are redone for all. The stored labelled table takes
-    just the rows that differ.
+    The stored labelled table takes just the rows that differ from a rebuild. A run that first had
+    to fill that table reuses the work, and summarises only the users with a changed payment again.
     """
+    store_dir = store_dir or scratch_folder(spark, "store")
     users, invitations, pools, updates = read_tables(
         spark, data_dir, ["platform_users", "invitations", "pools", "payment_updates"]
     )
-    payments = _stored_payments(spark, data_dir)
+    payments = _stored_payments(spark, data_dir, store_dir)
+    labelled = StoredTable(spark, f"{store_dir}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
+
     before = Stages(users, payments.read(), invitations, pools)
-    changed_users = changes.affected_users(payments, updates)
-    after = before.updated(changes.upsert_payments(payments, updates), changed_users)
-
-    old, new = concurrently(spark, lambda stages: stages.labelled, [before, after])
-    schema = old.select(*LABELLED_COLUMNS).schema
-    stored = StoredTable(spark, scratch_folder(spark, "labelled"), schema, ["user_id"])
-    stored.commit(0, old)
-    return changes.refresh_labels(stored, new)
+    if labelled.next_version() == 0:
+        labelled.commit(0, before.labelled)
+        changed_users = changes.affected_users(payments, updates)
+        after = before.updated(changes.upsert_payments(payments, updates), changed_users)
+    else:
+        after = replace(before, payments=changes.upsert_payments(payments, updates))
+    return changes.refresh_labels(labelled, after.labelled)

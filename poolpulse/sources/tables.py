@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,9 +61,14 @@ ACTIVITY_TABLES = ("platform_users", "payments", "invitations")
 EXPORTED_TABLES = (*ACTIVITY_TABLES, "pools")
 
 
+def as_ddl(types: Mapping[str, str]) -> str:
+    """Write column names and types as a schema."""
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+
+
 def schema_of(table: str) -> str:
-    """Return a table's declared schema as DDL."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES[table].items())
+    """Return a table's declared schema."""
+    return as_ddl(COLUMN_TYPES[table])
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

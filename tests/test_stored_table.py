@@ -5,10 +5,14 @@ import random
 import pytest
 
 from poolpulse.operators import changes
+from poolpulse.plans.labels_sql import LABELLED_USERS
+from poolpulse.plans.maintenance import label_refresh
 from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS
+from poolpulse.plans.stages import LABELLED_COLUMNS
 from poolpulse.sources.stored_table import StoredTable
-from poolpulse.sources.tables import read_tables, small_table
-from tests.helpers import assert_matches_sql, assert_same_rows
+from poolpulse.sources.tables import as_ddl, read_tables, small_table
+from tests import platforms
+from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
 
 SCHEMA = "k bigint, v double"
 
@@ -73,3 +77,18 @@ def test_a_refresh_writes_only_what_differs(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/0000000001-*").count() == 4
     assert changes.refresh_labels(store, small_table(spark, after, schema)).isEmpty()
     assert_same_rows(store.read().collect(), after)
+
+
+def test_refreshed_labels_equal_a_rebuild_when_payments_change_hands(spark, tmp_path):
+    tables = platforms.messy(seed=3)
+    tables["payment_updates"] += [
+        (n, pay_id, 7, 0, "Pool", "paid", 5, 900 + n, 2000)
+        for n, (pay_id, *_) in enumerate(tables["payments"][:60])
+    ]
+    data_dir, store_dir = write_tables(tmp_path / "tables", tables), str(tmp_path / "store")
+    stored = StoredTable(spark, f"{store_dir}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
+    rebuilt = f"""WITH merged AS ({CURRENT_PAYMENTS})
+                  FROM (WITH payments AS (FROM merged) {LABELLED_USERS})"""
+    for is_rerun in (False, True):
+        assert label_refresh(spark, data_dir, store_dir).isEmpty() == is_rerun
+        assert_matches_sql(stored.read(), data_dir, rebuilt)
