@@ -36,6 +36,7 @@ def network_reach(members: DataFrame, precision: int = 13) -> DataFrame:
                 n_pools="count(*)",
                 at_least="max(size) - 1",
                 at_most="sum(size - 1)",
+                # The fraction only settles ties between equally large pools.
                 correction="max_by(correction, size + correction / 2)",
             )
         )

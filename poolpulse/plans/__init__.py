@@ -1,6 +1,7 @@
 """Whole jobs. The topic modules hold the named queries: functions of `(spark, data_dir)`.
 
 `data_dir` holds the platform's tables as `<table>.parquet`. A query that stores something does so
-on shared scratch storage unless it is given a folder; `jobs` and `poolpulse.streaming` always are.
+on shared scratch storage by default; `jobs` and `poolpulse.streaming` write to a folder you name.
+
 Beside each topic, a `*_sql` module restates its exact queries in plain DuckDB SQL for the tests.
 """
