@@ -21,8 +21,7 @@ def components(members: DataFrame) -> DataFrame:
     ties = skew_join(members, anchors, "user_id").selectExpr("node AS a", "pool_id AS b")
     pools = members.selectExpr("pool_id AS node").distinct()
     nodes = anchors.unionByName(pools, allowMissingColumns=True)
-    roots = _roots(ties)
-    nodes = materialize(nodes if roots is None else _follow(nodes, "node", roots))
+    nodes = materialize(_follow(nodes, "node", _roots(ties)))
     summaries = nodes.groupBy("node").agg(
         *named(
             component_id="min(user_id)",
@@ -33,8 +32,15 @@ def components(members: DataFrame) -> DataFrame:
     return skew_join(nodes.where("user_id IS NOT NULL"), summaries, "node").drop("node")
 
 
-def _roots(ties: DataFrame) -> DataFrame | None:
-    """Map every linked pool (`child`) to one pool of its component (`parent`)."""
+def least_reachable(ties: DataFrame) -> DataFrame:
+    """Map every `node` that a tie `(a, b)` links with another to the `least` of its component."""
+    roots = ScratchTable(_roots(ties)).rows
+    least = roots.groupBy("parent").agg(*named(least="min(child)"))
+    return skew_join(roots, least, "parent").selectExpr("child AS node", "least")
+
+
+def _roots(ties: DataFrame) -> DataFrame:
+    """Map every linked node (`child`) to one node of its component (`parent`)."""
     merges = []
     links = _distinct_links(ties)
     while links.measures["n"]:
@@ -43,9 +49,9 @@ def _roots(ties: DataFrame) -> DataFrame | None:
         spent, links = links, _distinct_links(_follow(_follow(links.rows, "a", merge), "b", merge))
         spent.discard()
 
-    roots = None
+    roots = merges.pop() if merges else links.rows.toDF("child", "parent")
     for merge in reversed(merges):
-        roots = merge if roots is None else _follow(merge, "parent", roots)
+        roots = _follow(merge, "parent", roots)
     return roots
 
 
@@ -58,10 +64,13 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     """
     arcs = links.selectExpr("stack(2, a, b, b, a) AS (child, neighbour)")
     nearest = named(parent=f"min_by(neighbour, xxhash64({seed}, neighbour))")
-    pointers = ScratchTable(arcs.groupBy("child").agg(*nearest)).rows
+    stored = ScratchTable(arcs.groupBy("child").agg(*nearest))
+    pointers = stored.rows
     third = _follow(_follow(pointers, "parent", pointers), "parent", pointers)
     fourth = _follow(third.withColumn("further", F.col("parent")), "further", pointers)
-    return ScratchTable(fourth.select("child", *named(parent="least(parent, further)"))).rows
+    parents = ScratchTable(fourth.select("child", *named(parent="least(parent, further)")))
+    stored.discard()
+    return parents.rows
 
 
 def _distinct_links(ties: DataFrame) -> ScratchTable:

@@ -18,7 +18,7 @@ from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
 from poolpulse.scratch import ScratchTable, materialize
 from poolpulse.session import concurrently
 from poolpulse.sources.csv_exports import read_csv, read_export, write_csv
-from poolpulse.sources.files import glob, touch
+from poolpulse.sources.files import create_file, glob
 from poolpulse.sources.tables import EXPORTED_TABLES
 
 
@@ -102,10 +102,10 @@ def run_engagement(
         labels.require_no_violations(stages.violations)
 
     run = str(len(glob(spark, f"{output_dir}/_runs/*.started"))).zfill(6)
-    touch(spark, f"{output_dir}/_runs/{run}.started")
+    create_file(spark, f"{output_dir}/_runs/{run}.started")
     write_labels(stages, output_dir)
     report = write_evaluation(stages, output_dir, candidates, f"{output_dir}/models/{run}")
-    touch(spark, f"{output_dir}/_runs/{run}.succeeded")
+    create_file(spark, f"{output_dir}/_runs/{run}.succeeded")
     scored = stages.labelled.join(report.scores.drop("label"), "user_id", "left")
     return scored.select("*", *named(in_model="score IS NOT NULL"))
 

@@ -5,25 +5,33 @@ Everything lives under the folder that the session names in `spark.checkpoint.di
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.functions.columns import named
+from poolpulse.session import overridden
 from poolpulse.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder. Only a local session that names none gets a temporary one."""
+    """Return the shared folder.
+
+    Only a local session that names none gets a new temporary one, which goes when Python exits.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         root = tempfile.mkdtemp(prefix="poolpulse-")
+        atexit.register(shutil.rmtree, root, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -48,13 +56,15 @@ class ScratchTable:
     """Rows written to a new Parquet folder, and the values of some aggregates over them.
 
     Loops use this rather than `materialize`. The files tell Spark the true size of each step, which
-    a checkpoint only estimates, and a step can be discarded as soon as the next is written.
+    a checkpoint only estimates, and a step can be discarded as soon as the next is written. The
+    shuffle files behind the rows are released once the rows are safe.
     """
 
     def __init__(self, rows: DataFrame, **measures: str):
         spark = rows.sparkSession
         self.folder = scratch_folder(spark, "step")
-        rows.write.parquet(self.folder, mode="append")
+        with overridden(spark, {_DROP_SHUFFLE_FILES: "true"}):
+            rows.write.parquet(self.folder, mode="append")
         self.rows = spark.read.schema(rows.schema).parquet(self.folder)
         self.measures = self.rows.agg(*named(**measures)).collect()[0].asDict() if measures else {}
 

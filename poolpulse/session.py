@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,6 +27,9 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_OVERRIDE_LOCK = threading.Lock()
+_OVERRIDDEN: dict[tuple[SparkSession, str], list[str | None]] = {}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,6 +39,29 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold SQL settings for the jobs run inside, then restore them.
+
+    Threads may hold the same setting at once; the last one to leave restores it.
+    """
+    with _OVERRIDE_LOCK:
+        for name, value in settings.items():
+            earlier = _OVERRIDDEN.setdefault((spark, name), [])
+            earlier.append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDE_LOCK:
+            for name in settings:
+                value = _OVERRIDDEN[spark, name].pop()
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,7 +20,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
-def touch(spark: SparkSession, location: str) -> None:
-    """Create an empty file where there is none."""
+def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
+    """Create a small file where there is none."""
     file_system, path = locate(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(bytearray(content))
