@@ -107,3 +107,23 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     hashes *= _MULTIPLIER
     hashes ^= hashes >> np.uint64(29)
     return hashes
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is much faster than the hashing in `np.unique`."""
+    values = np.sort(values)
+    return values[opens_run(values)]
+
+
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Flag the places in any of the ranges, which may overlap."""
+    depth = np.zeros(size + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, stops, np.int32(-1))
+    return np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+
+def flagged_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the longest runs of set flags."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolpulse.llm import packing, token_counts, token_files
+from poolpulse.llm import decontamination, jaccard, packing, repeats, token_counts, token_files
 from poolpulse.llm.corpus import read_corpus_table
+from poolpulse.llm.neighbours import VectorIndex
 from poolpulse.operators.skew import spread
 from poolpulse.scratch import scratch_folder
 
@@ -42,3 +43,31 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.with_prefix_counts(sized).select(
         "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit")
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, at a Jaccard similarity of 0.9 on 3-word shingles."""
+    return jaccard.similarity_classes(read_corpus_table(spark, data_dir), 3, 0.9)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors, k=5).search(vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, as it is or with other numbers, names or units."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.benchmark_matches(read_corpus_table(spark, data_dir), benchmark)
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that earlier documents hold."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir), window=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
