@@ -5,8 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolpulse.llm import decontamination, jaccard, packing, repeats, token_counts, token_files
+from poolpulse.functions.columns import named
+from poolpulse.llm import (
+    decontamination,
+    jaccard,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from poolpulse.llm.corpus import read_corpus_table
+from poolpulse.llm.crf import ChainCrf
 from poolpulse.llm.neighbours import VectorIndex
 from poolpulse.operators.skew import spread
 from poolpulse.scratch import scratch_folder
@@ -15,6 +27,12 @@ SEQUENCE_TOKENS = 2048
 PACKING_END_ID = 0
 FILE_END_ID = 2
 TOKEN_LIMIT = 1024
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
+
+# The documents whose labels each classifier never sees, so that it can be judged on them.
+QUALITY_HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+TOXICITY_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +89,49 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those that rules find, and all their spans."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    model = secret_scan.RandomnessModel.fit(secret_scan.labelled_strings(docs))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    by_rule = f"filter(secrets, s -> s.kind != '{secret_scan.MODEL_KIND}')"
+    counts = {
+        f"n_{kind}": f"bigint(size(filter(secrets, s -> s.kind = '{kind}')))"
+        for kind in secret_scan.RULES
+    }
+    return secret_scan.with_secrets(spread(docs), model).select(
+        "doc_id", *named(**counts, base_sha256=f"sha2({listed(by_rule)}, 256)", spans=listed("secrets"))
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT))
+    scored = toxicity.with_toxicity(spread(docs), model)
+    return _verdicts(scored, "toxicity_score", TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in lines of good quality."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    scored = quality.with_quality(spread(docs), quality_model(spark, data_dir))
+    return _verdicts(scored, "quality_score", QUALITY_HELD_OUT, QUALITY_THRESHOLD)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
+    """The line classifier, fitted on the labelled documents that are not held out."""
+    labels = _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT)
+    return quality.fit_quality(read_corpus_table(spark, data_dir), labels)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(f"NOT ({held_out})").selectExpr("doc_id", f"{label} AS label")
+
+
+def _verdicts(scored: DataFrame, score: str, held_out: str, threshold: float) -> DataFrame:
+    predicted = f"int({score} >= {threshold}D)"
+    return scored.select("doc_id", *named(held_out=held_out, score=score, predicted=predicted))
