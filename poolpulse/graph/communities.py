@@ -4,6 +4,11 @@ Everyone starts in a circle of their own. In each step a pool backs the circle t
 members are in, as strongly as that circle's share of the pool, and each user moves to the circle
 that their pools back most. A huge pool of strangers has no large circle, so its backing is faint
 and it cannot glue the platform into one group, although no pool is left out.
+
+The search must end. Let a pool whose largest circle has m members score the sum of the backings that
+1, 2, ..., m members would give. Backing rises with m, so a step raises the total score by at least
+what its movers gain, even when all move at once. Every mover gains a positive whole number, and the
+score cannot pass that of unanimous pools.
 """
 
 from __future__ import annotations
@@ -16,28 +21,26 @@ from poolpulse.scratch import ScratchTable
 
 # Backing is counted in whole parts per billion, so that sums do not depend on their order.
 _WHOLE_POOL = 1_000_000_000
+INERTIA = 0.04
 
 
-def circles(
-    members: DataFrame, inertia: float = 0.04, settled: float = 0.01, max_steps: int = 20
-) -> DataFrame:
-    """One row per user with a `circle` label.
-
-    A user's present circle has a head start of `inertia`, where 1 is a unanimous pool. The search
-    ends when at most the share `settled` of users moves, or after `max_steps`, since a few users
-    can swing between two circles for ever.
-    """
+def circles(members: DataFrame, inertia: float = INERTIA) -> DataFrame:
+    """One row per user with a `circle` label, once nobody would move any more."""
+    members = ScratchTable(members).rows
     table = ScratchTable(members.selectExpr("user_id", "user_id AS circle").distinct())
-    for _ in range(max_steps):
-        moved = _move(members, table.rows.select("user_id", "circle"), inertia)
-        spent, table = table, ScratchTable(moved, share="coalesce(avg(INT(circle != before)), 0D)")
+    while True:
+        moved = move(members, table.rows.select("user_id", "circle"), inertia)
+        spent, table = table, ScratchTable(moved, n_moved="count_if(circle != before)")
         spent.discard()
-        if table.measures["share"] <= settled:
-            break
-    return table.rows.select("user_id", "circle")
+        if not table.measures["n_moved"]:
+            return table.rows.select("user_id", "circle")
 
 
-def _move(members: DataFrame, labels: DataFrame, inertia: float) -> DataFrame:
+def move(members: DataFrame, labels: DataFrame, inertia: float = INERTIA) -> DataFrame:
+    """One step: each user's new `circle`, and the one they were in `before`.
+
+    A move must gain something, and at least `inertia`, where 1 is the backing of a unanimous pool.
+    """
     backed = (
         skew_join(members, labels, "user_id")
         .groupBy("pool_id", "circle")
@@ -52,7 +55,8 @@ def _move(members: DataFrame, labels: DataFrame, inertia: float) -> DataFrame:
         )
         .where("is_shared")
     )
-    staying = labels.select("*", *named(backing=f"{int(inertia * _WHOLE_POOL)}L", before="circle"))
+    head_start = max(1, int(inertia * _WHOLE_POOL))
+    staying = labels.select("*", *named(backing=f"{head_start}L", before="circle"))
     return (
         skew_join(members, backed, "pool_id")
         .unionByName(staying, allowMissingColumns=True)

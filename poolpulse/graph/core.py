@@ -7,25 +7,42 @@ from pyspark.sql import DataFrame
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP
 from poolpulse.operators.skew import skew_join
-from poolpulse.scratch import ScratchTable
+from poolpulse.scratch import ScratchTable, all_rows
+
+_NODE = ["is_pool", "id"]
 
 
 def core(members: DataFrame, min_pools: int = 3, min_members: int = 3) -> DataFrame:
     """The largest set of memberships in which every user and every pool has enough of the other.
 
-    Users and pools that fall short are peeled off in turn until a pass removes nothing. The counts
-    of that last pass, `core_pools` and `core_members`, are those within the core.
+    Users and pools that fall short are peeled off until none does. The memberships are stored and
+    counted once; a step writes only the lowered degrees of the peeled nodes' neighbours. The degrees
+    that remain, `core_pools` and `core_members`, are those within the core.
     """
-    table = None
+    edges = ScratchTable(members.select(*MEMBERSHIP)).rows
+    arcs = edges.selectExpr(
+        "stack(2, false, user_id, pool_id, true, pool_id, user_id) AS (is_pool, id, neighbour)"
+    )
+    falls_short = f"degree < IF(is_pool, {min_members}, {min_pools})"
+
+    def standing(degrees: DataFrame) -> DataFrame:
+        current = degrees.groupBy(*degrees.drop("degree").columns).agg(*named(degree="min(degree)"))
+        return current.where(f"NOT {falls_short}")
+
+    changed, steps = arcs.groupBy(*_NODE).agg(*named(degree="count(*)")), []
     while True:
-        users = members.groupBy("user_id").agg(*named(core_pools="count(*)"))
-        kept = skew_join(members, users.where(f"core_pools >= {min_pools}"), "user_id")
-        pools = kept.groupBy("pool_id").agg(*named(core_members="count(*)"))
-        kept = skew_join(kept, pools.where(f"core_members >= {min_members}"), "pool_id")
-
-        spent, table = table, ScratchTable(kept, n="count(*)")
-        if spent:
-            spent.discard()
-            if spent.measures == table.measures:
-                return table.rows
-        members = table.rows.select(*MEMBERSHIP)
+        steps.append(ScratchTable(changed, n_peeled=f"count_if({falls_short})"))
+        if not steps[-1].measures["n_peeled"]:
+            break
+        losses = (
+            skew_join(arcs, steps[-1].rows.where(falls_short), _NODE, "semi")
+            .groupBy(*named(is_pool="NOT is_pool", id="neighbour"))
+            .agg(*named(lost="count(*)"))
+        )
+        touched = standing(all_rows(steps).join(losses, _NODE))
+        changed = touched.select(*_NODE, *named(degree="degree - lost"))
+
+    left = standing(all_rows(steps))
+    users = left.where("NOT is_pool").selectExpr("id AS user_id", "degree AS core_pools")
+    pools = left.where("is_pool").selectExpr("id AS pool_id", "degree AS core_members")
+    return skew_join(skew_join(edges, users, "user_id"), pools, "pool_id")

@@ -7,30 +7,24 @@ from pyspark.sql import DataFrame
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP
 from poolpulse.operators.skew import skew_join
-from poolpulse.scratch import ScratchTable
+from poolpulse.scratch import ScratchTable, all_rows
 
 
 def hops_to_nearest(members: DataFrame, targets: DataFrame) -> DataFrame:
     """Each user's shared-pool steps to the nearest `user_id` in `targets`, and the least such id.
 
-    Both are null for a user who reaches no target. A step reads only the memberships of users who
-    were still unreached, so the work shrinks as the search spreads.
+    Both are null for a user who reaches no target. The memberships are stored once, and a step
+    writes only the users that it reaches first. A neighbour of the frontier who is not new lies in
+    that frontier or the one before, so earlier ones are never consulted.
     """
-    reached = targets.select("user_id", *named(nearest_user_id="user_id"))
-    waiting, steps = members.select(*MEMBERSHIP), []
+    edges = ScratchTable(members.select(*MEMBERSHIP)).rows
+    nearest = named(nearest_user_id="min(nearest_user_id)")
+    reached, frontiers = targets.select("user_id", *named(nearest_user_id="user_id")).distinct(), []
     while True:
-        reached = reached.select("user_id", *named(hops=str(len(steps))), "nearest_user_id")
-        step = ScratchTable(
-            skew_join(waiting, reached, "user_id", "left"), n="count(*)", n_reached="count(hops)"
-        )
-        steps.append(step.folder)
-        if step.measures["n_reached"] in (0, step.measures["n"]):
-            break
-        nearest = named(nearest_user_id="min(nearest_user_id)")
-        pools = step.rows.where("hops IS NOT NULL").groupBy("pool_id").agg(*nearest)
-        waiting = step.rows.where("hops IS NULL").select(*MEMBERSHIP)
-        reached = skew_join(waiting, pools, "pool_id").groupBy("user_id").agg(*nearest)
-
-    every_step = members.sparkSession.read.schema(step.rows.schema).parquet(*steps)
-    settled = every_step.where("hops IS NOT NULL").unionByName(step.rows.where("hops IS NULL"))
-    return settled.drop("pool_id").distinct()
+        reached = reached.select("user_id", *named(hops=str(len(frontiers))), "nearest_user_id")
+        frontiers.append(ScratchTable(reached, n="count(*)"))
+        if not frontiers[-1].measures["n"]:
+            return edges.select("user_id").distinct().join(all_rows(frontiers), "user_id", "left")
+        pools = skew_join(edges, frontiers[-1].rows, "user_id").groupBy("pool_id").agg(*nearest)
+        neighbours = skew_join(edges, pools, "pool_id").groupBy("user_id").agg(*nearest)
+        reached = neighbours.join(all_rows(frontiers[-2:]), "user_id", "anti")

@@ -9,12 +9,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.functions.columns import named
 from poolpulse.session import overridden
-from poolpulse.sources.files import locate
+from poolpulse.sources.files import locate, read_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,7 +66,7 @@ class ScratchTable:
         self.folder = scratch_folder(spark, "step")
         with overridden(spark, {_DROP_SHUFFLE_FILES: "true"}):
             rows.write.parquet(self.folder, mode="append")
-        self.rows = spark.read.schema(rows.schema).parquet(self.folder)
+        self.rows = read_parquet(spark, rows.schema, [self.folder])
         self.measures = self.rows.agg(*named(**measures)).collect()[0].asDict() if measures else {}
 
     def discard(self) -> None:
@@ -73,3 +74,9 @@ class ScratchTable:
         file_system, path = locate(self.rows.sparkSession, self.folder)
         file_system.delete(path, True)
         file_system.cancelDeleteOnExit(path)
+
+
+def all_rows(tables: Sequence[ScratchTable]) -> DataFrame:
+    """The rows of some tables of one schema, in a single scan."""
+    last = tables[-1].rows
+    return read_parquet(last.sparkSession, last.schema, [table.folder for table in tables])

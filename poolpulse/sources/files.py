@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -14,6 +17,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at `location`."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match `pattern`, sorted."""
     file_system, path = locate(spark, pattern)
@@ -25,3 +34,11 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
     file_system, path = locate(spark, location)
     with closing(file_system.create(path, False)) as stream:
         stream.write(bytearray(content))
+
+
+def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """Read files of a known schema. No paths give a table that the optimizer knows to be empty."""
+    if not paths:
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+        return spark.range(1).select(*nulls).where("false")
+    return spark.read.schema(schema).parquet(*paths)

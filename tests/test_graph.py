@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from poolpulse.graph.communities import circles
+from poolpulse.graph.communities import circles, move
 from poolpulse.graph.components import components
 from poolpulse.graph.core import core
 from poolpulse.graph.distances import hops_to_nearest
@@ -16,6 +16,7 @@ from poolpulse.graph.overlap import overlapping_pools
 from poolpulse.plans import network
 from poolpulse.plans.activity_sql import POOL_MEMBERSHIP
 from poolpulse.plans.labels_sql import ENGAGEMENT_LABEL
+from poolpulse.scratch import ScratchTable
 from poolpulse.sources.tables import small_table
 from tests.helpers import assert_same_rows, run_sql
 
@@ -166,3 +167,48 @@ def test_communities_report_their_own_members(spark, messy_dir, edges, labels):
         judged = [labels[user] for user in group if user in labels]
         rate = sum(judged) / len(judged) if judged else None
         assert row[1:] == (min(group), len(group), len(judged), sum(judged), rate)
+
+
+def test_circles_end_only_when_nobody_would_move(spark, medium_dir):
+    sample = run_sql(medium_dir, f"SELECT user_id, pool_id FROM ({POOL_MEMBERSHIP})")[1]
+    members = small_table(spark, sample, MEMBERS)
+    assert move(members, circles(members)).where("circle != before").isEmpty()
+
+
+def test_circles_settle_without_inertia_on_graphs_that_invite_swapping(spark):
+    pair, ring = [(0, 1)], [(10 + at, 10 + (at + 1) % 12) for at in range(12)]
+    two_sides = [(a, b) for a in range(30, 35) for b in range(40, 45)]
+    links = [(user, pool) for pool, users in enumerate(pair + ring + two_sides) for user in users]
+    members = small_table(spark, links, MEMBERS)
+    found = circles(members, inertia=0)
+    assert move(members, found, inertia=0).where("circle != before").isEmpty()
+    assert {0, 1} in grouped(found.collect()).values()
+
+
+@pytest.fixture
+def rows_written(monkeypatch):
+    """The size of every scratch table that is written during the test."""
+    sizes, write = [], ScratchTable.__init__
+
+    def counted(table, rows, **measures):
+        write(table, rows, **measures)
+        sizes.append(table.rows.count())
+
+    monkeypatch.setattr(ScratchTable, "__init__", counted)
+    return sizes
+
+
+CROWD = [(user, pool) for user in range(100, 200) for pool in range(100, 103)]
+
+
+def test_a_hop_writes_only_its_frontier(spark, rows_written):
+    users, links = chain(4)
+    targets = small_table(spark, [users[:1]], "user_id bigint")
+    hops_to_nearest(small_table(spark, links + CROWD, MEMBERS), targets)
+    assert rows_written == [len(links + CROWD), 1, 1, 1, 1, 0]
+
+
+def test_peeling_writes_only_the_degrees_that_fall(spark, rows_written):
+    found = core(small_table(spark, chain(5)[1] + CROWD, MEMBERS), min_pools=2, min_members=2)
+    assert_same_rows(found.collect(), [(user, pool, 3, 100) for user, pool in CROWD])
+    assert rows_written[2:] == [2, 2, 2, 1, 0]
