@@ -9,7 +9,7 @@ from __future__ import annotations
 # The grammar of exported values. Exporters write ids as "7.0" when their column has gaps.
 _ID = r"[0-9]{1,18}(\.0)?"
 _INTEGER = r"-?[0-9]+(\.0)?"
-_AMOUNT = r"-?[0-9]{1,16}(\.[0-9]{1,2})?"
+_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|[+-]?inf(inity)?)"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 _ZONE = r"(Z| UTC|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?"
@@ -30,9 +30,17 @@ def parse_integer(text: str) -> str:
     return f"IF({matches(text, _INTEGER)}, {_whole_part(text)}, NULL)"
 
 
-def parse_amount(text: str) -> str:
-    """An amount of money with at most two decimals."""
-    return f"IF({matches(text, _AMOUNT)}, try_cast({text} AS DECIMAL(18, 2)), NULL)"
+def parse_amount(text: str, precision: int = 18, scale: int = 2) -> str:
+    """A decimal that its type holds without rounding; by default, an amount of money."""
+    fraction = rf"(\.[0-9]{{1,{scale}}})?" if scale else ""
+    fits = matches(text, f"-?[0-9]{{1,{max(1, precision - scale)}}}{fraction}")
+    return f"IF({fits}, try_cast({text} AS DECIMAL({precision}, {scale})), NULL)"
+
+
+def parse_number(text: str) -> str:
+    """A floating-point number, or true or false as 1 or 0."""
+    flag = f"CASE lower({text}) WHEN 'true' THEN 1D WHEN 'false' THEN 0D END"
+    return f"IF({matches(text, _NUMBER)}, try_cast({text} AS DOUBLE), {flag})"
 
 
 def parse_time(text: str, *, allow_bare_date: bool = False) -> str:

@@ -1,24 +1,23 @@
 """CSV exports with a header, in the dialect of RFC 4180.
 
 Quotes, line breaks, outer spaces, any Unicode and microseconds survive writing and reading. Empty
-text reads back as null. Text may span lines, so a file with a text column cannot be split between
-tasks: deliver such an export as a folder of many files, as `write_csv` does.
+text reads back as null. A large file is split between tasks, even if its text spans lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
-from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
-from poolpulse.functions.columns import quoted
-from poolpulse.functions.parsing import parse_integer, parse_time
+from poolpulse.functions.columns import first_match, quoted
+from poolpulse.functions.parsing import parse_amount, parse_integer, parse_number, parse_time
 from poolpulse.operators.skew import spread
 from poolpulse.session import concurrently
-from poolpulse.sources.tables import COLUMN_TYPES, read_table
+from poolpulse.sources.csv_records import read_records
+from poolpulse.sources.tables import COLUMN_TYPES, REQUIRED_VALUES, read_table
 
 # Naming the quote as its own escape twice over stops the parser from dropping NUL characters.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -51,15 +50,21 @@ def write_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    optional: Collection[str] = (),
+    never_null: Collection[str] = (),
+    infer_others: bool = False,
 ) -> DataFrame:
     """Read CSV files, finding the columns of `types` by name and giving them those types.
 
-    An unnamed leading row number is dropped, and other columns pass through as text. A missing
-    column fails at once. A malformed value, or a file with another header, fails when it is read.
+    An unnamed leading row number is dropped. Other columns pass through as text or, with
+    `infer_others`, as the number or time that all their values are. A missing column fails at once.
+    A malformed value, an empty one in `never_null`, or a file with another header fails when read.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    header = reader.csv(path).columns
+    whole_files = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    header = whole_files.columns
     if header[:1] == ["_c0"]:
         header[0] = ""
     missing = [name for name in types if name not in header and name not in optional]
@@ -68,28 +73,66 @@ def read_csv(
 
     as_text = StructType([StructField(name, StringType()) for name in header])
     kinds = {name: types.get(name, "string") for name in header if name}
-    reader = reader.schema(as_text).option("multiLine", "string" in kinds.values())
-    return reader.csv(path, enforceSchema=False).selectExpr(*starmap(_typed, kinds.items()))
-
-
-def _typed(name: str, kind: str) -> str:
-    text = quoted(name)
-    if kind == "string":
-        return text
+    spans_lines = "string" in kinds.values()
+    if spans_lines and _has_large_file(spark, path):
+        fields = _split_into_fields(read_records(spark, path), as_text)
+    else:
+        reader = spark.read.schema(as_text).options(**_DIALECT, mode="FAILFAST")
+        fields = reader.csv(path, multiLine=spans_lines, enforceSchema=False)
+    if infer_others and (others := [name for name in kinds if name not in types]):
+        kinds.update(zip(others, fields.selectExpr(*map(_inferred_type, others)).first()))
+    return fields.selectExpr(*(_typed(name, kinds[name], name in never_null) for name in kinds))
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    """Whether some file is longer than a task should read. Only the listing is consulted."""
+    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
+
+
+def _split_into_fields(records: DataFrame, schema: StructType) -> DataFrame:
+    options = {**_DIALECT, "header": False, "mode": "FAILFAST"}
+    parsed = records.withColumn("fields", F.from_csv("record", schema.toDDL(), options))
+    header = F.struct(*(F.lit(name or None).cast("string").alias(name) for name in schema.names))
+    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the first: "), "record"))
+    is_data = F.when(~F.col("is_header"), True).when(F.col("fields") == header, False)
+    return parsed.where(is_data.otherwise(refusal)).select("fields.*")
+
+
+def _parsed(text: str, kind: str) -> str:
+    if kind.startswith("decimal"):
+        decimal: DecimalType = DataType.fromDDL(kind)
+        return parse_amount(text, decimal.precision, decimal.scale)
     parsers = {
         "bigint": parse_integer(text),
+        "int": f"try_cast({parse_integer(text)} AS INT)",
+        "double": parse_number(text),
         "timestamp_ntz": parse_time(text, allow_bare_date=True),
-        "double": f"coalesce(try_cast({text} AS DOUBLE), DOUBLE(try_cast({text} AS BOOLEAN)))",
     }
-    value = parsers.get(kind, f"try_cast({text} AS {kind})")
-    error = f"raise_error(concat('Malformed {kind} in column {name}: ', {text}))"
-    return f"IF({text} IS NULL, NULL, coalesce({value}, {error})) AS {text}"
+    return parsers.get(kind, f"try_cast({text} AS {kind})")
+
+
+def _typed(name: str, kind: str, never_null: bool) -> str:
+    text, label = quoted(name), name.replace("\\", "").replace("'", "")
+    empty = f"raise_error('Missing value in column {label}')" if never_null else "NULL"
+    error = f"raise_error(concat('Malformed {kind} in column {label}: ', {text}))"
+    value = text if kind == "string" else f"coalesce({_parsed(text, kind)}, {error})"
+    return f"IF({text} IS NULL, {empty}, {value}) AS {text}"
+
+
+def _inferred_type(name: str) -> str:
+    text = quoted(name)
+    fits = {
+        kind: f"count({text}) > 0 AND count({text}) = count({_parsed(text, kind)})"
+        for kind in ("bigint", "double", "timestamp_ntz")
+    }
+    return first_match({**fits, "string": "true"})
 
 
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.csv`, a file or a folder, with the table's declared types."""
-    optional = OPTIONAL_COLUMNS.get(table, ())
-    return read_csv(spark, f"{folder}/{table}.csv", COLUMN_TYPES[table], optional)
+    rules = OPTIONAL_COLUMNS.get(table, ()), REQUIRED_VALUES.get(table, ())
+    return read_csv(spark, f"{folder}/{table}.csv", COLUMN_TYPES[table], *rules, infer_others=True)
 
 
 def export_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], folder: str) -> None:

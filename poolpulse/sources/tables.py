@@ -57,6 +57,14 @@ COLUMN_TYPES = {
     },
 }
 
+# The columns of the exported tables that are never null.
+REQUIRED_VALUES = {
+    "platform_users": ("id", "created_at", "referrals_count", "wallet"),
+    "payments": ("id", "user_id"),
+    "invitations": ("id", "created_at", "updated_at"),
+    "pools": ("id",),
+}
+
 ACTIVITY_TABLES = ("platform_users", "payments", "invitations")
 EXPORTED_TABLES = (*ACTIVITY_TABLES, "pools")
 

@@ -8,11 +8,13 @@ import pytest
 
 from poolpulse.operators.activity import merge_activity
 from poolpulse.sources.csv_exports import MissingColumnError, read_csv, read_export, write_csv
-from poolpulse.sources.tables import small_table
+from poolpulse.sources.tables import COLUMN_TYPES, small_table
 from tests.helpers import assert_same_rows, frame
 
 
-def test_any_text_and_time_survives(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "9k"])
+def test_any_text_and_time_survives(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     draw = random.Random(0)
     pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "a", "#", "\x00", "\ufeff", "é", "😀"]
     doubles = [0.1, -1e300, 5e-324, float("nan"), float("inf"), -float("inf"), None]
@@ -75,10 +77,64 @@ def test_a_malformed_time_is_an_error(spark, tmp_path):
         read_export(spark, str(tmp_path), "pools").collect()
 
 
-def test_files_with_different_headers_are_refused(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", ["128m", "20"])
+def test_files_with_different_headers_are_refused(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     folder = tmp_path / "pools.csv"
     folder.mkdir()
     (folder / "a.csv").write_text("id,category,title\n1,gift,Birthday\n")
     (folder / "b.csv").write_text("id,title,category\n2,Alps,trip\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_export(spark, str(tmp_path), "pools").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_split_between_tasks(spark, tmp_path, configure, line_end):
+    notes = ["plain", 'a "b"\r\n\n,c ', "1,2,3,4,Pool,paid,5,,\n" * 3, "\n"] * 300
+    notes[500] = "longer than a split\n" * 2000
+    header = ["", "id", "user_id", "receiver_id", "receiver_type", "status", "amount", "created_at"]
+    with open(tmp_path / "payments.csv", "w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file, lineterminator=line_end)
+        writer.writerow([*header, "note"])
+        writer.writerows([n, n, 1, 2, "Pool", "", "1.50", "", note] for n, note in enumerate(notes))
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    payments = read_export(spark, str(tmp_path), "payments")
+    rows = sorted(payments.selectExpr("id", "note", "spark_partition_id()").collect())
+    assert [row[:2] for row in rows] == list(enumerate(notes))
+    assert len({row[2] for row in rows}) > 1
+
+
+def test_a_quote_left_open_in_a_large_file_is_an_error(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20"})
+    (tmp_path / "pools.csv").write_text('id,category,title\n1,gift,"Birthday\n2,trip,Alps\n')
+    with pytest.raises(Exception, match="quote is left open"):
+        read_export(spark, str(tmp_path), "pools").collect()
+
+
+@pytest.mark.parametrize(
+    "table, column, value",
+    [
+        *(("payments", "amount", value) for value in ("1.005", "0.004", "1e3")),
+        *(("platform_users", "wallet", value) for value in ("yes", "12d", "")),
+        ("payments", "id", ""),
+        ("platform_users", "created_at", ""),
+    ],
+)
+def test_a_malformed_or_missing_value_names_its_column(spark, tmp_path, table, column, value):
+    record = {name: "2021-01-01" if name.endswith("_at") else "1" for name in COLUMN_TYPES[table]}
+    record[column] = value
+    (tmp_path / f"{table}.csv").write_text(f"{','.join(record)}\n{','.join(record.values())}\n")
+    with pytest.raises(Exception, match=f"in column {column}"):
+        read_export(spark, str(tmp_path), table).collect()
+
+
+def test_extra_columns_get_the_type_of_all_their_values(spark, tmp_path):
+    lines = ["id,category,n,goal,due,code,unused", "1,,7,1,2021-01-01,7,", "2,,,2.5,,7b,"]
+    (tmp_path / "pools.csv").write_text("\n".join(lines))
+    kinds = [kind for _, kind in read_export(spark, str(tmp_path), "pools").dtypes[2:]]
+    assert kinds == ["bigint", "double", "timestamp_ntz", "string", "string"]
