@@ -75,9 +75,14 @@ def addressed_invitations(invitations: DataFrame) -> DataFrame:
     return prefixed(addressed, "lb_", user_id="user_id", pool_id="pool_id")
 
 
+def matched_payments(payments: DataFrame, invitations: DataFrame) -> DataFrame:
+    """One row per pool payment and matching invitation, whether or not the user is known."""
+    return skew_join(pool_payments(payments), addressed_invitations(invitations), MEMBERSHIP)
+
+
 def merge_activity(users: DataFrame, payments: DataFrame, invitations: DataFrame) -> DataFrame:
     """One row per payment and matching invitation, with every column of the three tables."""
-    matched = skew_join(pool_payments(payments), addressed_invitations(invitations), MEMBERSHIP)
+    matched = matched_payments(payments, invitations)
     accounts = prefixed(users, "user_")
     columns = dict.fromkeys([*MEMBERSHIP, *accounts.columns, *matched.columns])
     activity = skew_join(matched, accounts, "user_id")

@@ -53,19 +53,21 @@ def upsert_payments(store: StoredTable, updates: DataFrame) -> DataFrame:
     return store.read()
 
 
-def affected_users(store: StoredTable, updates: DataFrame) -> DataFrame:
-    """The users whose payments the updates may change: a version can name another payer."""
-    earlier = store.lookup(updates.select("id"))
-    return updates.select("user_id").unionByName(earlier.select("user_id"))
+def affected_users(store: StoredTable, since: int) -> DataFrame:
+    """The users with a payment that changed from version `since` on, including its former payer."""
+    changed = store.changed_keys(since)
+    both = store.lookup(changed).unionByName(store.lookup(changed, before=since))
+    return both.select("user_id").distinct()
 
 
-def refresh_labels(store: StoredTable, rebuilt: DataFrame) -> DataFrame:
+def refresh_labels(store: StoredTable, rebuilt: DataFrame, version: int | None = None) -> DataFrame:
     """Write only the rows in which `rebuilt` differs from the stored labelled table.
 
-    Returns the users who were added, removed or relabelled.
+    They become the next version, or replace `version`. Returns the users who were added, removed or
+    relabelled.
     """
-    version = store.next_version()
-    before = store.read()
+    version = store.next_version() if version is None else version
+    before = store.read(version)
     store.sync(version, rebuilt, replaced=before)
     old = before.selectExpr("user_id", "churn AS old_churn")
     new = store.read().selectExpr("user_id", "churn AS new_churn")

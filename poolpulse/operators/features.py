@@ -27,6 +27,7 @@ _FIRST_INTERACTIONS = {
     "date_tr": "get(transactions, 0).pay_created_at",
     "pool_id": "get(transactions, 0).pool_id",
     "pool_category": "get(transactions, 0).pool_category",
+    "lb_id": "get(transactions, 0).lb_id",
     "early_spent": sum_of(*_AMOUNTS),
     "early_amounts": " + ".join(f"INT({amount} IS NOT NULL)" for amount in _AMOUNTS),
 }

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from poolpulse.functions.columns import named, quoted
 from poolpulse.functions.durations import MONTH
-from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments, prefixed
+from poolpulse.operators.activity import addressed_invitations, pool_payments, prefixed
 from poolpulse.operators.features import LIFETIME_SPEND
 from poolpulse.operators.skew import first_row, skew_join
 
@@ -117,17 +117,16 @@ def with_source_columns(
     invitations: DataFrame,
     pools: DataFrame,
 ) -> DataFrame:
-    """Add the remaining source columns of each user's first featured row."""
-    firsts = labelled.select("pay_id", *MEMBERSHIP)
-    paid = skew_join(pool_payments(payments), firsts.select("pay_id"), "pay_id", "semi")
-    invited = skew_join(addressed_invitations(invitations), firsts, MEMBERSHIP, "semi")
-    sources = [
-        (prefixed(users, "user_"), ["user_id"]),
-        (paid.distinct(), ["pay_id"]),
-        (first_row(invited, MEMBERSHIP, ["lb_created_at", "lb_id"]), MEMBERSHIP),
-        (prefixed(pools, "pool_"), ["pool_id"]),
-    ]
-    for source, keys in sources:
-        others = [quoted(column) for column in source.columns if column not in labelled.columns]
-        labelled = skew_join(labelled, source.select(*keys, *others), keys)
-    return labelled
+    """Fetch the remaining source columns of each user's first featured row, by its four ids."""
+    sources = {
+        "user_id": prefixed(users, "user_"),
+        "lb_id": addressed_invitations(invitations).dropDuplicates(["lb_id"]),
+        "pay_id": pool_payments(payments).dropDuplicates(["pay_id"]),
+    }
+    for key, source in sources.items():
+        labelled = labelled.join(_new_columns(source, labelled, key), key)
+    return skew_join(labelled, _new_columns(prefixed(pools, "pool_"), labelled, "pool_id"), "pool_id")
+
+
+def _new_columns(source: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    return source.select(key, *(quoted(name) for name in source.columns if name not in rows.columns))

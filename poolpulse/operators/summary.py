@@ -43,7 +43,8 @@ _OF_ONE_ROW = {
                            array_repeat(pay_created_at, INT(least(weight, 2))))""",
     "transactions": f"""IF({_FEATURED},
                            array_repeat(struct(pay_created_at, pay_id, pay_amount, pool_id,
-                                               pool_category), INT(least(weight, 2))), NULL)""",
+                                               pool_category, lb_created_at, lb_id),
+                                        INT(least(weight, 2))), NULL)""",
     "invitations": """array(struct(lb_created_at, pay_created_at IS NULL AS is_undated,
                                    pay_created_at, pay_id, pool_id))""",
 }
@@ -86,7 +87,7 @@ def summarise(
     """
     paid = pool_payments(payments).select(*MEMBERSHIP, "pay_id", "pay_amount", "pay_created_at")
     invited = addressed_invitations(invitations).select(
-        *MEMBERSHIP, "lb_created_at", "lb_updated_at", *named(weight="1L")
+        *MEMBERSHIP, "lb_id", "lb_created_at", "lb_updated_at", *named(weight="1L")
     )
     events = paid.select("user_id").unionByName(invited.select("user_id"))
     busy = busy_keys(events, "user_id", slice_rows)
@@ -132,17 +133,20 @@ def _two_earliest(invited: DataFrame) -> DataFrame:
     """Reduce a user's invitations to one pool to their two earliest distinct times.
 
     The weights add up to the number of invitations, and `lb_updated_at` is the latest of them all.
+    Only the first has an `lb_id`.
     """
     per_pool = invited.groupBy(*MEMBERSHIP).agg(
         *named(
             n="count(*)",
             first_at="min(lb_created_at)",
+            lb_id="min(struct(lb_created_at, lb_id)).lb_id",
             is_repeated="min(lb_created_at) < max(lb_created_at)",
             lb_updated_at="max(lb_updated_at)",
         )
     )
     first = per_pool.select(
         *MEMBERSHIP,
+        "lb_id",
         "lb_updated_at",
         *named(lb_created_at="first_at", weight="IF(is_repeated, 1, n)"),
     )
@@ -153,7 +157,7 @@ def _two_earliest(invited: DataFrame) -> DataFrame:
         .groupBy(*MEMBERSHIP, "lb_updated_at")
         .agg(*named(lb_created_at="min(lb_created_at)", weight="max(n) - 1"))
     )
-    return first.unionByName(second)
+    return first.unionByName(second, allowMissingColumns=True)
 
 
 def _summarise_in_slices(activity: DataFrame, largest: int, slice_rows: int) -> DataFrame:

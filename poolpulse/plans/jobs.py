@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolpulse.functions.columns import named
+from poolpulse.functions.columns import named, quoted
 from poolpulse.ml import matrix
 from poolpulse.ml.evaluation import Report, tune_and_evaluate
 from poolpulse.ml.forest import Forest, ForestSettings
@@ -50,10 +50,11 @@ def write_labels(stages: Stages, output_dir: str, *, strict: bool = False) -> Da
     The CSV also carries the source columns of each user's first featured row.
     """
     set_offenders_aside(stages.violations, output_dir, strict)
-    labelled = stages.labelled.select(*LABELLED_COLUMNS)
+    labelled = stages.labelled.select(*LABELLED_COLUMNS, "lb_id")
     wide = labels.with_source_columns(
         labelled, stages.users, stages.payments, stages.invitations, stages.pools
     )
+    wide = wide.select(*map(quoted, dict.fromkeys([*LABELLED_COLUMNS, *wide.columns])))
     write_csv(wide, f"{output_dir}/labelled.csv", mode="overwrite")
     return read_labels(stages.users.sparkSession, output_dir)
 
@@ -63,6 +64,13 @@ def read_labels(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_csv(spark, f"{output_dir}/labelled.csv", LABELLED_COLUMNS).select(*LABELLED_COLUMNS)
 
 
+def next_model_path(spark: SparkSession, output_dir: str) -> str:
+    """`<output_dir>/models/<number>`, above those of all saved models, which are never replaced."""
+    names = [path.rsplit("/", 1)[1] for path in glob(spark, f"{output_dir}/models/*")]
+    number = max((int(name) + 1 for name in names if name.isdecimal()), default=0)
+    return f"{output_dir}/models/{number:06d}"
+
+
 def write_evaluation(
     stages: Stages,
     output_dir: str,
@@ -104,7 +112,7 @@ def run_engagement(
     run = str(len(glob(spark, f"{output_dir}/_runs/*.started"))).zfill(6)
     create_file(spark, f"{output_dir}/_runs/{run}.started")
     write_labels(stages, output_dir)
-    report = write_evaluation(stages, output_dir, candidates, f"{output_dir}/models/{run}")
+    report = write_evaluation(stages, output_dir, candidates, next_model_path(spark, output_dir))
     create_file(spark, f"{output_dir}/_runs/{run}.succeeded")
     scored = stages.labelled.join(report.scores.drop("label"), "user_id", "left")
     return scored.select("*", *named(in_model="score IS NOT NULL"))

@@ -6,15 +6,13 @@ same log changes nothing, or completes what a stopped run began.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.operators import changes
-from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
+from poolpulse.plans.label_store import LabelStore
 from poolpulse.scratch import scratch_folder
 from poolpulse.sources.stored_table import StoredTable
-from poolpulse.sources.tables import as_ddl, read_table, read_tables
+from poolpulse.sources.tables import read_table, read_tables
 
 
 def _stored_payments(spark: SparkSession, data_dir: str, store_dir: str) -> StoredTable:
@@ -36,21 +34,15 @@ def payments_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
 def label_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The users whose label appears, vanishes or flips when the change log is applied.
 
-    The stored labelled table takes just the rows that differ from a rebuild. A run that first had
-    to fill that table reuses the work, and summarises only the users with a changed payment again.
+    The labels start from the payments as exported, and catch up with every change stored since their
+    last refresh. Only the users with a changed payment are summarised again, and the stored table
+    takes just the rows that differ.
     """
     store_dir = store_dir or scratch_folder(spark, "store")
     users, invitations, pools, updates = read_tables(
         spark, data_dir, ["platform_users", "invitations", "pools", "payment_updates"]
     )
     payments = _stored_payments(spark, data_dir, store_dir)
-    labelled = StoredTable(spark, f"{store_dir}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
-
-    before = Stages(users, payments.read(), invitations, pools)
-    if labelled.next_version() == 0:
-        labelled.commit(0, before.labelled)
-        changed_users = changes.affected_users(payments, updates)
-        after = before.updated(changes.upsert_payments(payments, updates), changed_users)
-    else:
-        after = replace(before, payments=changes.upsert_payments(payments, updates))
-    return changes.refresh_labels(labelled, after.labelled)
+    labels = LabelStore(store_dir, users, payments, invitations, pools)
+    changes.upsert_payments(payments, updates)
+    return labels.refresh()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +48,7 @@ class Stages:
         pools: May be left out if only the gaps and the network features are wanted.
         thresholds: What it takes to count as engaged.
         one_per_sign_in: Whether the labelled table keeps one user per last sign-in time.
-        single_read: Skips the checkpoint of `histories`, so that Spark can drop the features that
+        single_read: Skips storing `histories`, so that Spark can drop the features that
             go unused. Right for one result that needs neither the horizon nor the network.
         slice_rows: The most rows of one user that meet in one aggregate.
     """
@@ -69,27 +69,6 @@ class Stages:
         """Start from the Parquet tables in `data_dir`."""
         return cls(*read_tables(spark, data_dir, tables), **options)
 
-    def updated(self, payments: DataFrame, changed_users: DataFrame) -> Stages:
-        """The run over new `payments` that differ only for the `user_id`s in `changed_users`.
-
-        Only those users are summarised again; the others' histories and memberships are reused.
-        """
-        changed = ScratchTable(changed_users.select("user_id").distinct()).rows
-
-        def changed_only(rows: DataFrame) -> DataFrame:
-            return materialize(skew_join(rows, changed, "user_id", "semi"))
-
-        def patched(old: DataFrame, new: DataFrame) -> DataFrame:
-            return materialize(skew_join(old, changed, "user_id", "anti").unionByName(new))
-
-        redone = replace(
-            self, payments=changed_only(payments), invitations=changed_only(self.invitations)
-        )
-        stages = replace(self, payments=payments)
-        stages.histories = patched(self.histories, redone.histories)
-        stages.members = patched(self.members, redone.members)
-        return stages
-
     @cached_property
     def _summarised(self) -> tuple[DataFrame, DataFrame | None]:
         return summary.summarise(self.payments, self.invitations, self.pools, self.slice_rows)
@@ -99,7 +78,7 @@ class Stages:
         """One row per user with activity: timing, spend and span."""
         summaries, _ = self._summarised
         histories = features.user_histories(summaries, self.users)
-        return histories if self.single_read else materialize(histories)
+        return histories if self.single_read else ScratchTable(histories).rows
 
     @cached_property
     def members(self) -> DataFrame:
@@ -117,12 +96,16 @@ class Stages:
 
     @cached_property
     def featured(self) -> DataFrame:
-        """Dated activity rows in known pools, with their pool's columns and user's features."""
+        """Dated activity rows in known pools, with their pool's columns and user's features.
+
+        All that is known of a user comes in one join, and the pool's wide columns come last.
+        """
         own = ("user_id", "dtime_lb", "dtime_pay", *features.LIFETIME_SPEND)
         users = self.histories.select("*", *named(**features.LIFETIME_SPEND))
         users = network.with_network(self.with_invitation_gap(users), self.members, *own)
-        rows = activity.merge_activity(self.users, self.payments, self.invitations)
-        return skew_join(features.featured_rows(rows, self.pools), users, "user_id")
+        users = skew_join(users, activity.prefixed(self.users, "user_"), "user_id")
+        rows = activity.matched_payments(self.payments, self.invitations)
+        return features.featured_rows(skew_join(rows, ScratchTable(users).rows, "user_id"), self.pools)
 
     @cached_property
     def violations(self) -> DataFrame:
@@ -156,10 +139,10 @@ class Stages:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        """The labelled table: `LABELLED_COLUMNS` and `overlap_ratio`."""
+        """The labelled table: `LABELLED_COLUMNS`, `overlap_ratio` and the first row's `lb_id`."""
         own = [column for column in LABELLED_COLUMNS if not column.endswith("pool_users")]
         users = self.with_invitation_gap(self.kept)
-        return materialize(network.with_network(users, self.members, *own))
+        return materialize(network.with_network(users, self.members, *own, "lb_id"))
 
     @cached_property
     def model_rows(self) -> DataFrame:

@@ -1,0 +1,88 @@
+"""Parquet folders from which a few keys can be fetched without reading the rest.
+
+A large folder is sorted by its keys into files of about `FILE_BYTES`, and the table `ranges` inside
+it tells each file's least and greatest value of the first key. A small folder is simply read whole.
+"""
+
+from __future__ import annotations
+
+import bisect
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from poolpulse.functions.columns import named
+from poolpulse.scratch import scratch_folder
+from poolpulse.sources.files import exists, locate, read_parquet
+
+FILE_BYTES = 32 << 20
+
+# The wanted keys are covered by at most this many ranges, however many they are.
+_WANTED_RANGES = 256
+
+
+def write_by_key(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
+    """Write `rows` under the new `folder`, for `paths_holding` to pick from."""
+    spark = rows.sparkSession
+    rows.write.parquet(f"{folder}/rows")
+    file_system, unsorted = locate(spark, f"{folder}/rows")
+    n_files = math.ceil(file_system.getContentSummary(unsorted).getLength() / FILE_BYTES)
+    if n_files <= 2:
+        return
+    written = read_parquet(spark, rows.schema, [f"{folder}/rows"])
+    written.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).write.parquet(
+        f"{folder}/sorted"
+    )
+    key = keys[0]
+    read_parquet(spark, rows.schema, [f"{folder}/sorted"]).groupBy("_metadata.file_name").agg(
+        *named(low=f"min({key})", high=f"max({key})", has_null=f"any({key} IS NULL)")
+    ).write.parquet(f"{folder}/ranges")
+    # The first write would have failed had this folder existed, so it holds nothing else.
+    file_system.delete(unsorted, True)
+
+
+def paths_holding(
+    spark: SparkSession, folders: Sequence[str], wanted: DataFrame | None = None
+) -> list[str]:
+    """What to read of some `write_by_key` folders to find the first keys in `wanted`, or all rows."""
+    large = [folder for folder in folders if exists(spark, f"{folder}/ranges")]
+    paths = [f"{folder}/rows" for folder in folders if folder not in large]
+    if wanted is None or not large:
+        return paths + [f"{folder}/sorted" for folder in large]
+
+    lows, highs = _covering_ranges(wanted)
+    for folder in large:
+        for name, low, high, has_null in spark.read.parquet(f"{folder}/ranges").collect():
+            if has_null or bisect.bisect_left(highs, low) < bisect.bisect_right(lows, high):
+                paths.append(f"{folder}/sorted/{name}")
+    return paths
+
+
+class KeyedCopy:
+    """A scratch copy of a table that does not change, for a job that looks up few keys at a time."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self._schema = rows.schema
+        self._folder = scratch_folder(rows.sparkSession, "keyed")
+        write_by_key(rows, keys, self._folder)
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The rows of the files that may hold a first key in the single column of `wanted`."""
+        spark = wanted.sparkSession
+        return read_parquet(spark, self._schema, paths_holding(spark, [self._folder], wanted))
+
+
+def _covering_ranges(wanted: DataFrame) -> tuple[list, list]:
+    """The ascending lower and upper ends of disjoint ranges that hold every wanted value."""
+    ranges = sorted(
+        wanted.toDF("key")
+        .dropna()
+        .distinct()
+        .repartitionByRange(_WANTED_RANGES, "key")
+        .groupBy(F.spark_partition_id())
+        .agg(*named(low="min(key)", high="max(key)"))
+        .collect()
+    )
+    return [row.low for row in ranges], [row.high for row in ranges]

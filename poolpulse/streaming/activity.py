@@ -7,58 +7,55 @@ from pyspark.sql import DataFrame
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments, user_ids
 from poolpulse.operators.skew import skew_join
-from poolpulse.streaming.job import StreamJob, drop_copies
+from poolpulse.sources.key_ranges import KeyedCopy
+from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = """pay_id bigint, lb_id bigint, user_id bigint, pool_id bigint,
     pay_amount decimal(18,2), pay_created_at timestamp_ntz, lb_created_at timestamp_ntz"""
-_LANE_SCHEMA = "user_id bigint, pool_id bigint, n_lanes bigint"
-
-
-def lanes_for(history: DataFrame, lane_size: int = 5_000) -> DataFrame:
-    """From past payments, the users and pools whose payments need `n_lanes` join keys."""
-    counts = pool_payments(history).groupBy(*MEMBERSHIP).count().where(f"count > {lane_size}")
-    return counts.select(*MEMBERSHIP, *named(n_lanes=f"least(count DIV {lane_size} + 1, 1024)"))
+_EVENT = (*MEMBERSHIP, "is_payment", "id")
 
 
 class ActivityStream(StreamJob):
     """Appends each pair of a payment and a matching invitation once, whichever arrives first.
 
-    A streaming join cannot be rebalanced while it runs. For the keys in `lanes` (see `lanes_for`),
-    payments are spread over several join keys and invitations are copied to each. The lanes are
-    stored at the first start, since the join's state depends on them.
+    A streaming join keeps each key's state in one partition for good. Here both sides are kept in a
+    stored table instead and each batch is joined with it, so a key that turns hot at any time is
+    split like that of any batch join.
     """
 
-    def __init__(
-        self,
-        users: DataFrame,
-        payments: DataFrame,
-        invitations: DataFrame,
-        folder: str,
-        lanes: DataFrame | None = None,
-    ):
+    def __init__(self, users: DataFrame, payments: DataFrame, invitations: DataFrame, folder: str):
         super().__init__(users.sparkSession, folder)
-        self._users = user_ids(users)
-        self._payments = pool_payments(payments)
-        self._invitations = addressed_invitations(invitations)
+        self._users = KeyedCopy(user_ids(users), "user_id")
+        paid = named(is_payment="true", id="pay_id", at="pay_created_at", amount="pay_amount")
+        invited = named(is_payment="false", id="lb_id", at="lb_created_at", amount="NULL")
+        self._arrivals = (
+            pool_payments(payments)
+            .select(*MEMBERSHIP, *paid)
+            .unionByName(addressed_invitations(invitations).select(*MEMBERSHIP, *invited))
+        )
+        self._events = self.table("events", self._arrivals.schema, *_EVENT)
         self._activity = self.table("activity", _SCHEMA, "pay_id", "lb_id")
-        self._lanes = self.table("lanes", _LANE_SCHEMA, *MEMBERSHIP)
-        if self._lanes.next_version() == 0:
-            self._lanes.commit(0, self._lanes.read() if lanes is None else lanes)
 
     def stream(self) -> DataFrame:
-        paid = self._payments.select(*MEMBERSHIP, "pay_id", "pay_amount", "pay_created_at")
-        paid = self._in_lanes(drop_copies(paid, "pay_id"), "pmod(xxhash64(pay_id), n_lanes)")
-        invited = self._invitations.select(*MEMBERSHIP, "lb_id", "lb_created_at")
-        invited = self._in_lanes(drop_copies(invited, "lb_id"), "explode(sequence(0, n_lanes - 1))")
-        return paid.join(invited, [*MEMBERSHIP, "lane"])
-
-    def _in_lanes(self, rows: DataFrame, lane: str) -> DataFrame:
-        counted = rows.join(self._lanes.read(), list(MEMBERSHIP), "left").fillna(1, "n_lanes")
-        return counted.select(*rows.columns, *named(lane=lane))
+        return self._arrivals
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.landed(batch) as matches:
-            self._activity.commit(batch_id, skew_join(matches, self._users, "user_id"))
+        with self.landed(batch.distinct()) as arrived:
+            known = skew_join(arrived, self._users.near(arrived.select("user_id")), "user_id")
+            stored = self._events.lookup(arrived.select(*MEMBERSHIP), before=batch_id)
+            with self.landed(stored) as old, self.landed(skew_join(known, old, _EVENT, "anti")) as new:
+                self._events.commit(batch_id, new)
+                matches = _pairs(new, new).union(_pairs(new, old)).union(_pairs(old, new))
+                self._activity.commit(batch_id, matches)
 
     def result(self) -> DataFrame:
         return self._activity.read()
+
+
+def _pairs(payments: DataFrame, invitations: DataFrame) -> DataFrame:
+    paid = named(pay_id="id", pay_amount="amount", pay_created_at="at")
+    return skew_join(
+        payments.where("is_payment").select(*MEMBERSHIP, *paid),
+        invitations.where("NOT is_payment").select(*MEMBERSHIP, *named(lb_id="id", lb_created_at="at")),
+        MEMBERSHIP,
+    )

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from poolpulse.scratch import ScratchTable, scratch_folder
+from poolpulse.sources.files import create_file, exists
 from poolpulse.sources.stored_table import StoredTable
 
 # Used for a job's query unless the session sets its own values.
@@ -131,11 +132,16 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, n_batches: int = 3) -> DataFrame:
-    """Stream a stored table's rows, unchanged, in about `n_batches` batches, to backfill a job."""
+def replay(table: DataFrame, n_batches: int = 3, folder: str | None = None) -> DataFrame:
+    """Stream a stored table's rows, unchanged, in about `n_batches` batches, to backfill a job.
+
+    The rows are staged in `folder`. If that was done before, they are reused, so the job can resume.
+    """
     spark = table.sparkSession
-    folder = scratch_folder(spark, "replay")
-    rows_per_file = max(math.ceil(table.count() / (4 * n_batches)), 1)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+    folder = folder or scratch_folder(spark, "replay")
+    if not exists(spark, f"{folder}/_STAGED"):
+        rows_per_file = max(math.ceil(table.count() / (4 * n_batches)), 1)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
+        create_file(spark, f"{folder}/_STAGED")
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return file_stream(spark, folder, table.schema.toDDL(), max(math.ceil(n_files / n_batches), 1))

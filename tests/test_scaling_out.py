@@ -1,5 +1,6 @@
 """Properties of the physical plans that only matter on large or skewed data."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,7 @@ from poolpulse import scratch
 from poolpulse.operators import activity, network
 from poolpulse.operators.skew import first_rows
 from poolpulse.plans import features
+from poolpulse.plans.stages import Stages
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
 
 
@@ -39,6 +41,26 @@ def test_a_huge_pool_is_split_in_the_join_with_its_own_size(spark, configure, fi
     assert "skew=true" in final_plan(sized.selectExpr("sum(user_id + pool_size)"))
 
 
+def test_featured_rows_take_three_joins_and_split_the_huge_pool(
+    spark, medium_dir, configure, final_plan
+):
+    featured = Stages.read(spark, medium_dir).featured
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    plan = final_plan(featured)
+    joins = re.findall(r"\w+Join.*", plan)
+    assert len(joins) == 3 and plan.count("Exchange hashpartitioning") == 2 * 3
+    assert "skew=true" in joins[0] and "pool_id" in joins[0] and "user_id" not in joins[0]
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark, final_plan):
     rows = spark.range(1000).selectExpr("id % 3 AS k", "id")
     below_shuffle = final_plan(first_rows(rows, ["k"], ["id"], 2)).split("Exchange")[1]

@@ -4,17 +4,20 @@ import random
 
 import pytest
 
-from poolpulse.operators import changes
+from poolpulse.operators import changes, summary
 from poolpulse.plans.labels_sql import LABELLED_USERS
-from poolpulse.plans.maintenance import label_refresh
-from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS
+from poolpulse.plans.maintenance import label_refresh, payments_upsert
+from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS, LABEL_CHANGES
 from poolpulse.plans.stages import LABELLED_COLUMNS
+from poolpulse.sources import key_ranges, stored_table
 from poolpulse.sources.stored_table import StoredTable
 from poolpulse.sources.tables import as_ddl, read_tables, small_table
 from tests import platforms
 from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
 
 SCHEMA = "k bigint, v double"
+REBUILT = f"""WITH merged AS ({CURRENT_PAYMENTS})
+              FROM (WITH payments AS (FROM merged) {LABELLED_USERS})"""
 
 
 @pytest.fixture
@@ -74,7 +77,7 @@ def test_a_refresh_writes_only_what_differs(spark, tmp_path):
         (4, "removed", 1, None),
         (5, "added", None, 1),
     ]
-    assert spark.read.parquet(f"{tmp_path}/0000000001-*").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/0000000001-*/rows").count() == 4
     assert changes.refresh_labels(store, small_table(spark, after, schema)).isEmpty()
     assert_same_rows(store.read().collect(), after)
 
@@ -87,8 +90,46 @@ def test_refreshed_labels_equal_a_rebuild_when_payments_change_hands(spark, tmp_
     ]
     data_dir, store_dir = write_tables(tmp_path / "tables", tables), str(tmp_path / "store")
     stored = StoredTable(spark, f"{store_dir}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
-    rebuilt = f"""WITH merged AS ({CURRENT_PAYMENTS})
-                  FROM (WITH payments AS (FROM merged) {LABELLED_USERS})"""
     for is_rerun in (False, True):
         assert label_refresh(spark, data_dir, store_dir).isEmpty() == is_rerun
-        assert_matches_sql(stored.read(), data_dir, rebuilt)
+        assert_matches_sql(stored.read(), data_dir, REBUILT)
+
+
+def test_labels_catch_up_with_an_earlier_upsert_and_then_with_a_second_log(spark, tmp_path, monkeypatch):
+    tables = platforms.messy()
+    data_dir, store_dir = write_tables(tmp_path / "first", tables), str(tmp_path / "store")
+    payments_upsert(spark, data_dir, store_dir)
+    reported = label_refresh(spark, data_dir, store_dir)
+    assert not reported.isEmpty()
+    assert_matches_sql(reported, data_dir, LABEL_CHANGES)
+
+    stored = StoredTable(spark, f"{store_dir}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
+    user = min(stored.read().collect())
+    second_log = [(10**9, user.pay_id, user.user_id, user.pool_id, "Pool", "paid", 777, 950, 9000)]
+    summarised, summarise = set(), summary.summarise
+
+    def watched(payments, *others):
+        summarised.update(row.user_id for row in payments.collect())
+        return summarise(payments, *others)
+
+    monkeypatch.setattr(summary, "summarise", watched)
+    second_dir = write_tables(tmp_path / "second", tables | {"payment_updates": second_log})
+    label_refresh(spark, second_dir, store_dir)
+    assert summarised == {user.user_id}
+    tables["payment_updates"] += second_log
+    assert_matches_sql(stored.read(), write_tables(tmp_path / "both", tables), REBUILT)
+
+
+def test_a_lookup_reads_few_files_and_marks(spark, table, monkeypatch):
+    monkeypatch.setattr(key_ranges, "FILE_BYTES", 10_000)
+    table.commit(0, spark.range(20_000).selectExpr("nullif(id, 0) AS k", "sqrt(id) AS v"))
+    table.commit(1, small_table(spark, [(9, 1.0)], SCHEMA))
+    table.commit(2, small_table(spark, [(9, 7.0)], SCHEMA))
+    table.commit(2, small_table(spark, [(9, 2.0)], SCHEMA))
+
+    listed, glob = [], stored_table.glob
+    monkeypatch.setattr(stored_table, "glob", lambda *given: listed.append(given[1]) or glob(*given))
+    found = table.lookup(small_table(spark, zip([None, 9, 10_000, 10**6]), "k bigint"), before=3)
+    assert [pattern.split("/")[-2] for pattern in listed] == ["2", "1"]
+    assert_same_rows(found.collect(), [(None, 0.0), (9, 2.0), (10_000, 100.0)])
+    assert len(found.inputFiles()) <= 4 < len(table.read().inputFiles()) / 4

@@ -2,13 +2,15 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from poolpulse.operators.activity import dated_pool_payments
-from poolpulse.plans import streams_sql
+from poolpulse.plans import streams, streams_sql
+from poolpulse.sources import key_ranges, stored_table
 from poolpulse.sources.tables import EXPORTED_TABLES, read_tables, schema_of
 from poolpulse.streaming import totals
-from poolpulse.streaming.activity import ActivityStream, lanes_for
+from poolpulse.streaming.activity import ActivityStream
 from poolpulse.streaming.balances import PoolBalanceStream
 from poolpulse.streaming.bursts import PaymentBurstStream
 from poolpulse.streaming.early_payments import EarlyPaymentsStream
@@ -39,7 +41,7 @@ def make_job(name, spark, data_dir, folder):
     paying, inviting, updating, scoring = (inbox(spark, folder, table) for table in STREAMED)
     home = str(folder / "job")
     makers = {
-        "activity": lambda: ActivityStream(users, paying, inviting, home, lanes_for(payments, 1)),
+        "activity": lambda: ActivityStream(users, paying, inviting, home),
         "early_payments": lambda: EarlyPaymentsStream(paying, home),
         "labels": lambda: EngagementLabelStream(users, paying, invitations, pools, home),
         "daily_totals": lambda: totals.daily_pool_totals(paying, home),
@@ -104,3 +106,63 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_alone(spark, smal
     assert len(sizes) == 3 and sum(sizes) == cases.count()
     assert "rocksdbGetCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
     assert spark.conf.getAll == settings
+
+
+def test_a_named_stream_resumes_from_its_folder(spark, messy_dir, tmp_path):
+    before = streams.stream_early_payments(spark, messy_dir, str(tmp_path)).count()
+    late = [(10**9, 10**9, 1, "Pool", "paid", 1, 5)]
+    write_file(tmp_path / "inbox" / "payments" / "late.parquet", "payments", late)
+    assert streams.stream_early_payments(spark, messy_dir, str(tmp_path)).count() == before + 1
+
+
+def test_floods_of_one_key_after_the_start_are_shared_between_tasks(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        }
+    )
+    flood = range(10, 6010)
+    deliveries = [
+        {"payments": [(1, 2, 20, "Pool")], "invitations": [(1, 1, 10, 0, 0)]},
+        {"payments": [(n, 1, 10, "Pool") for n in flood]},
+        {"invitations": [(n, 2, 20, 0, 0) for n in flood]},
+    ]
+    sides = [inbox(spark, tmp_path, table) for table in ("payments", "invitations")]
+    job = ActivityStream(frame(spark, "platform_users", [(1,), (2,)]), *sides, str(tmp_path / "job"))
+    for number, delivery in enumerate(deliveries):
+        for table, rows in delivery.items():
+            write_file(tmp_path / table / f"{number}.parquet", table, rows)
+        result = job.catch_up()
+
+    expected = [(1, n) for n in flood] + [(n, 1) for n in flood]
+    assert sorted(result.select("pay_id", "lb_id").collect()) == expected
+    for batch in (1, 2):
+        # Each task of the join writes one file.
+        files = (tmp_path / "job" / "activity").glob(f"{batch:010d}-*/rows/*.parquet")
+        assert max(pq.read_metadata(file).num_rows for file in files) < 0.4 * len(flood)
+
+
+def test_a_batch_of_one_user_reads_few_stored_files(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "FILE_BYTES", 8_000)
+    users, payments, invitations, pools = read_tables(spark, medium_dir, EXPORTED_TABLES)
+    paying = inbox(spark, tmp_path, "payments")
+    job = EngagementLabelStream(users, paying, invitations, pools.limit(99), str(tmp_path / "job"))
+    job.apply(payments.distinct(), 0)
+
+    shares, paths_holding = [], key_ranges.paths_holding
+
+    def watched(session, folders, wanted=None):
+        picked, whole = paths_holding(session, folders, wanted), paths_holding(session, folders)
+        shares.append([len(session.read.parquet(*paths).inputFiles()) for paths in (picked, whole)])
+        return picked
+
+    user = job.result().first().user_id
+    for module in (key_ranges, stored_table):
+        monkeypatch.setattr(module, "paths_holding", watched)
+    job.apply(frame(spark, "payments", [(10**12, user, 1, "Pool", "paid", 1, 900)]), 1)
+    n_read, n_stored = map(sum, zip(*shares))
+    assert len(shares) == 4 and n_read <= 5 and n_stored > 40
