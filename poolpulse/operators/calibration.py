@@ -1,9 +1,9 @@
 """Exact isotonic regression of outcome on score, for all groups at once.
 
 Neighbouring scores whose rates of positives do not rise are pooled into one level until all rates
-rise. Such pooling gives the same result in any order, so it runs within consecutive blocks of
-scores first, and then on the levels that are left of a few neighbouring blocks at a time. Levels
-are few: their rates are distinct fractions, so n cases leave on the order of n^(2/3) at the most.
+rise. Such pooling gives the same result in any order, so it runs in SQL within short runs of scores
+first, then on the levels that are left of a block, and then of a few neighbouring blocks at a time.
+Levels are few: their rates are distinct fractions, so n cases leave some n^(2/3) at the most.
 """
 
 from __future__ import annotations
@@ -18,17 +18,20 @@ from poolpulse.functions.columns import named
 from poolpulse.operators.metrics import score_counts
 from poolpulse.operators.ordered import in_blocks
 
+RUN_SCORES = 1_000
+BLOCK_CASES = 5_000_000
+
 
 def calibrate(cases: DataFrame, keys: Sequence[str], fan_in: int = 64) -> DataFrame:
     """One row per group and distinct score, with `n_cases` and the fitted rate, `calibrated`."""
     counts = score_counts(cases, keys).select(
         *keys, "score", "positives", *named(n_cases="positives + negatives")
     )
-    scores = in_blocks(counts, keys, ["score"])
+    scores = in_blocks(counts, keys, ["score"], at_least=cases.count() // BLOCK_CASES)
     last_block = scores.agg(F.max("block")).first()[0] or 0
 
     width = 1
-    levels = _pool_neighbours(scores.withColumn("last_block", F.col("block")), keys, width)
+    levels = _pool_neighbours(pool_runs(scores, keys), keys, width)
     while width <= last_block:
         width *= fan_in
         levels = _pool_neighbours(levels, keys, width)
@@ -52,6 +55,42 @@ def calibrate(cases: DataFrame, keys: Sequence[str], fan_in: int = 64) -> DataFr
     )
 
 
+def pool_runs(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The levels that are left of each run of consecutive scores in a block.
+
+    A level is named by the running totals at its start. One ends at a point only while its own rate
+    is below the rate from there to the newest score, so each score filters the list of starts.
+    """
+    in_order = Window.partitionBy(*keys, "block").orderBy("score")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = scores.withColumns(
+        {
+            "run": F.floor(F.row_number().over(in_order) / RUN_SCORES),
+            "hits": F.sum("positives").over(so_far),
+            "n": F.sum("n_cases").over(so_far),
+        }
+    )
+    rate = "({1}.hits - {0}.hits) / ({1}.n - {0}.n)".format
+    starts = f"""aggregate(points, slice(points.start, 1, 0), (starts, point) ->
+        transform(array(array_append(starts, point.start)), all -> filter(all, (start, i) ->
+            IF(i = 0, true, {rate("all[i - 1]", "start")} < {rate("start", "point.stop")})))[0])"""
+    point = """struct(struct(score, hits - positives AS hits, n - n_cases AS n) AS start,
+                      struct(score, hits, n) AS stop)"""
+    stop = "coalesce(get(starts, i + 1), last)"
+    return (
+        totals.groupBy(*keys, "block", "run")
+        .agg(*named(points=f"sort_array(collect_list({point}))"))
+        .select(*keys, "block", *named(starts=starts, last="element_at(points, -1).stop"))
+        .selectExpr("*", "posexplode(starts) AS (i, start)")
+        .select(
+            *(*keys, "start.score", "block"),
+            *named(
+                positives=f"{stop}.hits - start.hits", n_cases=f"{stop}.n - start.n", last_block="block"
+            ),
+        )
+    )
+
+
 def _pool_neighbours(levels: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     """Pool the levels within each stretch of `width` blocks until their rates rise."""
 

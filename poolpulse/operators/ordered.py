@@ -21,12 +21,14 @@ Order = Sequence[Column | str]
 WINDOW_ROWS = 10_000
 
 
-def in_blocks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def in_blocks(rows: DataFrame, keys: Sequence[str], order: Order, at_least: int = 1) -> DataFrame:
     """Add `block`, which cuts the sorted rows into consecutive pieces of about equal size.
 
-    Spark draws the boundaries anew for every reader, so a checkpoint pins them.
+    There are as many as the session has shuffle partitions, or `at_least` if that is more. Spark
+    draws the boundaries anew for every reader, so a checkpoint pins them.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
+    is_enough = at_least <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(*([] if is_enough else [at_least]), *keys, *order)
     return materialize(ranged.withColumn("block", F.spark_partition_id()))
 
 

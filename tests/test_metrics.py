@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import IsotonicRegression
 
 from poolpulse.operators import metrics
-from poolpulse.operators.calibration import calibrate
+from poolpulse.operators.calibration import calibrate, pool_runs
 from poolpulse.plans.evaluation import calibrate_scores
 from poolpulse.plans.evaluation_sql import USABLE_CASES
 from poolpulse.sources.tables import small_table
@@ -65,3 +65,11 @@ def test_calibration_merges_blocks_in_a_tree(spark, many_blocks):
     rows = model.transform(calibrate(cases, [], fan_in=3)).collect()
     assert len(rows) == len(set(scores))
     assert [row.calibrated for row in rows] == pytest.approx([row.prediction for row in rows])
+
+
+def test_few_levels_are_left_for_python(spark):
+    scores = spark.range(20_000).selectExpr(
+        "id / 20000 AS score", "BIGINT(rand(0) < score) AS positives", "1L AS n_cases", "0 AS block"
+    )
+    levels = pool_runs(scores, []).collect()
+    assert len(levels) < 300 and sum(level.n_cases for level in levels) == 20_000
