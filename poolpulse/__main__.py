@@ -74,13 +74,21 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
+    own = query.add_argument_group("for the queries that take them", argument_default=argparse.SUPPRESS)
+    own.add_argument("--cohort-bound", type=int, help="use only user ids below this one")
+    own.add_argument("--strict", action="store_true", help="stop on a violation or a bad line")
+    own.add_argument("--full-grid", action="store_const", const=FULL_GRID, dest="candidates")
+    own.add_argument("--output-dir", help="keep side tables and models here")
+    own.add_argument("--store-dir", help="keep the stored tables of a maintenance query here")
+    own.add_argument("--state-dir", help="keep a stream's state here, or resume from it")
 
     commands.add_parser("list", help="list the named queries")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, function in named_queries().items():
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
@@ -101,7 +109,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif options.command == "export":
         export_tables(spark, options.data_dir, EXPORTED_TABLES, options.export_dir)
     else:
-        result = named_queries()[options.name](spark, options.data_dir)
+        query = named_queries()[options.name]
+        common = ("command", "name", "data_dir", "output")
+        own = {name: value for name, value in vars(options).items() if name not in common}
+        if unknown := own.keys() - inspect.signature(query).parameters.keys():
+            parser.error(f"{options.name} takes no {', '.join(sorted(unknown))}")
+        result = query(spark, options.data_dir, **own)
         if options.output:
             result.write.parquet(options.output)
         else:

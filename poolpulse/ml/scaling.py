@@ -13,6 +13,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Dividing by a power of two is exact, and this one keeps the square of any double finite.
+_HUGE_UNIT = 2.0**600
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -22,17 +25,28 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> Scaling:
-        """Measure `rows` in one pass.
+        """Measure `rows` in one pass, and in a second one the features whose squares overflow."""
+        moments = cls._measure(rows, features, unit=1.0)
+        if huge := [name for name, pair in moments.items() if not np.isfinite(pair).all()]:
+            moments.update(cls._measure(rows, huge, unit=_HUGE_UNIT))
+        return cls(moments)
+
+    @staticmethod
+    @np.errstate(over="ignore", invalid="ignore")
+    def _measure(
+        rows: DataFrame, features: Sequence[str], unit: float
+    ) -> dict[str, tuple[float, float]]:
+        """Means and deviations, worked out in multiples of `unit`.
 
         The partitions' summaries are merged in a fixed order. Otherwise the last bits would follow
         the timing of tasks, and could move a user across a tree's threshold between runs.
         """
-        vector = array_to_vector(F.array(*features).cast("array<double>"))
+        vector = array_to_vector(F.array(*(F.col(name).cast("double") / unit for name in features)))
         summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector)
         by_part = rows.groupBy(F.spark_partition_id().alias("part")).agg(summary)
         parts = [part for _, part in sorted(by_part.collect())]
         if not parts:
-            return cls(dict.fromkeys(features, (0.0, 0.0)))
+            return dict.fromkeys(features, (0.0, 0.0))
 
         counts = np.array([[part["count"]] for part in parts])
         means, variances, lows, highs = (
@@ -43,7 +57,7 @@ class Scaling:
         squares = ((counts - 1) * variances + counts * (means - mean) ** 2).sum(axis=0)
         varies = lows.min(axis=0) < highs.max(axis=0)
         deviation = np.where(varies, np.sqrt(squares / counts.sum()), 0.0)
-        return cls(dict(zip(features, zip(mean.tolist(), deviation.tolist()))))
+        return dict(zip(features, zip((mean * unit).tolist(), (deviation * unit).tolist())))
 
     @property
     def features(self) -> list[str]:

@@ -13,17 +13,19 @@ from poolpulse.sources.csv_exports import export_tables, read_export
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
 
 
-def build_features(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+def build_features(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Activity rows with all that is known about their user and pool, for row-level analysis.
 
     Keeps dated payments into known pools; spend covers the whole history. Users with a payment gap
-    of 0 are reported but stay, unless `strict` stops the run.
+    of 0 are reported in `<output_dir>/violations` but stay, unless `strict` stops the run.
     """
     folder = scratch_folder(spark, "features")
     export_tables(spark, data_dir, ["pools"], folder)
     pools = read_export(spark, folder, "pools")
     stages = Stages(*read_tables(spark, data_dir, ACTIVITY_TABLES), pools)
-    return jobs.add_features(stages, folder, strict=strict).select(
+    return jobs.add_features(stages, output_dir or folder, strict=strict).select(
         *("user_id", "pool_id", "pay_id", "lb_id", "pay_amount", "pool_category", "pool_title"),
         *("dtime_lb", "dtime_pay", "pool_users", "com_pool_users", *features.LIFETIME_SPEND),
         *("date_tr", "date_in", "date_out", "delta_tr_in"),

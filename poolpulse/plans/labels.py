@@ -26,7 +26,11 @@ def build_labels(
 
 
 def cohort_labels(
-    spark: SparkSession, data_dir: str, bound: int | None = None, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cohort_bound: int | None = None,
+    *,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The labelled table of the users below an id bound, as if nobody else existed.
 
@@ -34,7 +38,7 @@ def cohort_labels(
     just includes the last user who signed up before 2023.
     """
     users, payments, invitations, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
-    if bound is None:
+    if (bound := cohort_bound) is None:
         earlier = users.where("created_at < TIMESTAMP_NTZ '2023-01-01 00:00:00'")
         (last_id,) = earlier.selectExpr("max(id)").first()
         bound = _BELOW_EVERY_ID if last_id is None else last_id + 1

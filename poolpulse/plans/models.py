@@ -110,49 +110,70 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(
-    spark: SparkSession, data_dir: str, candidates: Sequence[ForestSettings] = tuning.QUICK_GRID
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[ForestSettings] = tuning.QUICK_GRID,
+    *,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Which forest settings generalise best, judged without touching the test rows.
 
     One row per candidate with its five fold accuracies. The winner is refitted on all training rows
-    and saved. `tuning.FULL_GRID` holds 576 candidates.
+    and saved under `<output_dir>/models`. `tuning.FULL_GRID` holds 576 candidates.
     """
     rows = Stages.read(spark, data_dir).rows_for_fitting(folds=True)
     search, winner = tuning.tune(rows, Scaling.fit(rows, FEATURES), candidates)
-    winner.save(f"{scratch_folder(spark, 'search')}/model")
+    winner.save(jobs.next_model_path(spark, output_dir or scratch_folder(spark, "search")))
     return search.table(spark)
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[ForestSettings] = tuning.QUICK_GRID,
+    *,
+    output_dir: str | None = None,
+) -> DataFrame:
     """The headline figures of the tuned forest on the test rows, as a single row.
 
-    Class counts, confusion matrix, ROC curve and importances are written as tables.
+    Class counts, confusion matrix, ROC curve and importances replace their tables in `output_dir`.
     """
-    stages = Stages.read(spark, data_dir)
-    return jobs.write_evaluation(stages, scratch_folder(spark, "evaluation")).metrics
+    folder = output_dir or scratch_folder(spark, "evaluation")
+    return jobs.write_evaluation(Stages.read(spark, data_dir), folder, candidates).metrics
 
 
-def engagement_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    cohort_bound: int | None = None,
+    *,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """The complete job, `jobs.run_engagement`, on CSV exports of the tables.
 
     One row per labelled user. Split, score and prediction are null for those outside the model.
     """
-    exports = scratch_folder(spark, "exports")
+    exports, folder = scratch_folder(spark, "exports"), output_dir or scratch_folder(spark, "run")
     export_tables(spark, data_dir, EXPORTED_TABLES, exports)
-    return jobs.run_engagement(spark, exports, scratch_folder(spark, "engagement")).select(
+    return jobs.run_engagement(spark, exports, folder, cohort_bound, strict=strict).select(
         *("user_id", "dtime_lb", "dtime_pay", "pool_users", "com_pool_users", "tot_spent", "churn"),
         *("in_model", "is_test", "score", "prediction"),
     )
 
 
-def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_users(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """The last 90 days' sign-ups, ordered from most to least likely to leave.
 
-    A forest is fitted on everyone older, saved, and loaded again to do the scoring.
+    A forest is fitted on everyone older, saved under `<output_dir>/models`, and loaded again to do
+    the scoring. The scores replace `<output_dir>/new_user_scores`.
     """
-    stages, folder = Stages.read(spark, data_dir), scratch_folder(spark, "new-users")
-    jobs.fit_on_established(stages, f"{folder}/model")
-    return jobs.score_new_users(stages, f"{folder}/model", folder)
+    stages, folder = Stages.read(spark, data_dir), output_dir or scratch_folder(spark, "new-users")
+    model_path = jobs.next_model_path(spark, folder)
+    jobs.fit_on_established(stages, model_path)
+    return jobs.score_new_users(stages, model_path, folder)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_SPARK_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def typed(table, record):
@@ -55,17 +56,18 @@ def write_tables(folder, tables):
 
 
 def run_sql(data_dir, sql):
-    """Return the column names and rows of a DuckDB query over the tables in `data_dir`."""
+    """Return the columns, as Spark's `dtypes`, and rows of a DuckDB query over `data_dir`."""
     with duckdb.connect() as connection:
         for table in COLUMN_TYPES:
             connection.execute(f"CREATE VIEW {table} AS FROM '{Path(data_dir, table)}.parquet'")
         cursor = connection.execute(sql)
-        return [column[0] for column in cursor.description], cursor.fetchall()
+        kinds = [(column[0], str(column[1]).lower()) for column in cursor.description]
+        return [(name, _SPARK_NAMES.get(kind, kind)) for name, kind in kinds], cursor.fetchall()
 
 
 def assert_matches_sql(result, data_dir, sql):
     columns, rows = run_sql(data_dir, sql)
-    assert result.columns == columns
+    assert result.dtypes == columns
     assert_same_rows(result.collect(), rows)
 
 

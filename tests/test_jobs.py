@@ -2,18 +2,19 @@
 
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from poolpulse.__main__ import main
 from poolpulse.ml.tuning import grid
 from poolpulse.operators.labels import GapViolationError
-from poolpulse.plans import jobs, models
+from poolpulse.plans import activity, features, jobs, models
 from poolpulse.plans.activity_sql import ACTIVITY
 from poolpulse.plans.labels_sql import GAP_VIOLATIONS, LABELLED_USERS
 from poolpulse.plans.models_sql import IN_MODEL
 from poolpulse.plans.stages import Stages
 from poolpulse.sources.csv_exports import read_csv
-from tests.helpers import START, assert_matches_sql, pairwise_auc, write_tables
+from tests.helpers import START, assert_matches_sql, pairwise_auc, run_sql, write_tables
 from tests.platforms import worked_example
 
 TINY_GRID = grid(max_depth=[2], n_trees=[3])
@@ -89,3 +90,33 @@ def test_queries_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsy
     assert "roc_auc: How well each run ranks" in capsys.readouterr().out
     main(["query", "observation_horizon", small_dir, "--output", f"{tmp_path}/extent"])
     assert spark.read.parquet(f"{tmp_path}/extent").count() == 1
+
+
+def test_options_reach_the_named_query(spark, messy_dir, capsys):
+    with pytest.raises(GapViolationError):
+        main(["query", "gap_violations", messy_dir, "--strict"])
+    with pytest.raises(SystemExit):
+        main(["query", "roc_auc", messy_dir, "--cohort-bound", "5"])
+    assert "roc_auc takes no cohort_bound" in capsys.readouterr().err
+
+
+def test_features_report_their_offenders_or_stop_on_them(spark, messy_dir, tmp_path):
+    with pytest.raises(GapViolationError, match="payment_gap"):
+        features.build_features(spark, messy_dir, output_dir=str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+    features.build_features(spark, messy_dir, output_dir=str(tmp_path))
+    expected = f"FROM ({GAP_VIOLATIONS}) WHERE rule_name = 'payment_gap'"
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/violations"), messy_dir, expected)
+
+
+def test_activity_of_a_cohort(spark, messy_dir):
+    ((bound,),) = run_sql(messy_dir, f"SELECT quantile_disc(DISTINCT user_id, 0.5) FROM ({ACTIVITY})")[1]
+    rows = activity.build_activity(spark, messy_dir, cohort_bound=bound)
+    assert_matches_sql(rows, messy_dir, f"FROM ({ACTIVITY}) WHERE user_id < {bound}")
+
+
+def test_the_whole_job_predicts_held_out_users(spark, medium_dir, tmp_path):
+    test = models.engagement_end_to_end(spark, medium_dir, output_dir=str(tmp_path)).where("is_test")
+    auc = pairwise_auc(test.select("churn", "score").collect())
+    curve = spark.read.parquet(f"{tmp_path}/roc_curve").orderBy("fpr", "tpr").toPandas()
+    assert auc >= 0.72 and np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(auc)

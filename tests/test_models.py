@@ -30,10 +30,10 @@ def stages(spark, medium_dir):
 def run(spark, medium_dir, stages):
     """Run a query on the sample tables, whose labelled table is built once for all tests."""
 
-    def run_query(query):
+    def run_query(query, **options):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(Stages, "read", lambda *_, **__: stages)
-            return query(spark, medium_dir).toPandas()
+            return query(spark, medium_dir, **options).toPandas()
 
     return run_query
 
@@ -146,14 +146,71 @@ def test_grid_search(run):
     assert table.mean_accuracy.max() >= 0.66
 
 
+def test_a_coin_flip_label_is_not_predicted_on_held_out_folds(stages):
+    rows = stages.rows_for_fitting(folds=True).withColumn("label", F.expr("pmod(hash(user_id), 2)"))
+    memoriser = ForestSettings(max_depth=20, n_trees=1, bootstrap=False, max_features=14)
+    search, forest = tuning.tune(rows, Scaling.fit(rows, FEATURES), [memoriser])
+    seen = forest.score(rows.where("NOT is_test")).selectExpr("avg(INT(prediction = label))")
+    assert seen.first()[0] > 0.75
+    assert abs(search.mean_accuracy(memoriser) - 0.5) < 0.06
+
+
+def test_importance_and_its_spread_follow_from_the_saved_trees(spark, stages, tmp_path):
+    rows = stages.rows_for_fitting()
+    forest = Forest.fit(rows, Scaling.fit(rows, FEATURES), SMALL_FOREST)
+    forest.trees.save(f"{tmp_path}/trees")
+    gains = np.zeros((SMALL_FOREST.n_trees, len(FEATURES)))
+    for tree, node in spark.read.parquet(f"{tmp_path}/trees/data").collect():
+        if node.leftChild >= 0:
+            gains[tree, node.split.featureIndex] += node.gain * sum(node.impurityStats)
+    shares = gains / gains.sum(axis=1, keepdims=True)
+    table = forest.importances(spark).toPandas().set_index("feature").loc[list(FEATURES)]
+    assert np.allclose(table.importance, shares.mean(axis=0))
+    assert np.allclose(table.importance_std**2, (shares**2).mean(axis=0) - shares.mean(axis=0) ** 2)
+
+
+def test_every_setting_reaches_the_fitted_trees(stages):
+    rows = stages.rows_for_fitting()
+    settings = ForestSettings(2, 3, bootstrap=False, criterion="entropy", max_features=14)
+    trees = Forest.fit(rows, Scaling.fit(rows, FEATURES), settings).trees
+    assert trees.getImpurity() == "entropy" and [tree.depth for tree in trees.trees] == [2, 2, 2]
+    # Trees that all see every row and every feature are the same.
+    assert len({tuple(tree.featureImportances) for tree in trees.trees}) == 1
+
+
+def test_a_value_too_large_to_square_is_scaled(spark):
+    rows = small_table(spark, [(1e200, 1.0), (0.0, 3.0)] * 2, "x double, y double")
+    z_array = Scaling.fit(rows, ["x", "y"]).z_array()
+    assert np.allclose([row[0] for row in rows.selectExpr(z_array).collect()], [[1, -1], [-1, 1]] * 2)
+
+
+def test_the_evaluation_is_kept_and_a_second_run_replaces_it(run, spark, tmp_path):
+    def stored(name):
+        return spark.read.parquet(f"{tmp_path}/{name}").toPandas()
+
+    run(models.train_and_evaluate, candidates=[SMALL_FOREST], output_dir=str(tmp_path))
+    assert len(stored("grid_search")) == 1
+    report = run(models.train_and_evaluate, output_dir=str(tmp_path))
+    assert report.auc[0] >= 0.72 and stored("metrics").equals(report)
+    sizes = dict(grid_search=4, class_balance=4, confusion_matrix=4, importances=14)
+    assert {name: len(stored(name)) for name in sizes} == sizes
+    assert len(stored("scores")) == report.n_rows[0]
+    curve = stored("roc_curve").sort_values(["fpr", "tpr"])
+    assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(report.auc[0])
+
+
 def test_ties_go_to_the_simplest_forest():
     assert len(set(tuning.FULL_GRID)) == 576
     search = tuning.Search({one: [Fraction(2, 3), None] for one in reversed(tuning.QUICK_GRID)})
     assert (search.best.max_depth, search.best.max_features) == (3, 3)
 
 
-def test_new_users_are_ranked_by_risk(run, matrix):
-    scored = run(models.score_new_users).sort_values(["score", "user_id"])
+def test_new_users_are_ranked_by_risk_in_place_of_earlier_scores(run, spark, matrix, tmp_path):
+    spark.range(-5, 0).toDF("user_id").write.parquet(f"{tmp_path}/new_user_scores")
+    (tmp_path / "models" / "000004").mkdir(parents=True)
+    scored = run(models.score_new_users, output_dir=str(tmp_path)).sort_values(["score", "user_id"])
+    assert spark.read.parquet(f"{tmp_path}/new_user_scores").count() == len(scored)
+    assert Forest.load(f"{tmp_path}/models/000005").features == list(FEATURES)
     assert scored.risk_rank.tolist() == list(range(1, len(scored) + 1))
     assert set(scored.user_id) == set(matrix.index[matrix.date_in >= scored.signed_up_at.min()])
     assert 80 <= (scored.signed_up_at.max() - scored.signed_up_at.min()).days < 90
