@@ -2,8 +2,8 @@
 
 Keys such as shingles outnumber documents by hundreds, so a Spark row for each would cost many times
 the corpus. Documents are instead dealt by id into blocks of a few megabytes. A block sends each of
-its distinct keys once, packed in arrays, to the counter that the key belongs to, and gets the totals
-back in the same order. A key in a third of all documents thus costs one entry per block.
+its distinct keys once, packed in arrays, to the counter that the key belongs to, and gets the
+totals back in the same order. A key in a third of all documents thus costs one entry per block.
 
 Blocks depend only on ids, so a task that is run again sees exactly the same block.
 """

@@ -35,7 +35,8 @@ class Centroids:
         """Cut a sample into `n_lists` clusters of equal size, and link their centroids."""
         vectors = unit(np.array(_balanced_means(sample, n_lists)))
         nearest = [
-            np.argsort(-part @ vectors.T, axis=1)[:, 1 : GRAPH_DEGREE + 1] for part in _parts(vectors)
+            np.argsort(-part @ vectors.T, axis=1)[:, 1 : GRAPH_DEGREE + 1]
+            for part in _parts(vectors)
         ]
         # A ring through all lists keeps the graph connected where the data falls into islands.
         ring = (np.arange(n_lists)[:, None] + [-1, 1]) % n_lists
@@ -60,7 +61,7 @@ class Centroids:
         return flags
 
     def lists_to_search(self, queries: np.ndarray, ratio: float) -> np.ndarray:
-        """Flag, per query, the lists whose centroid is within `ratio` times the nearest one's distance.
+        """Flag, per query, the lists that lie within `ratio` times the distance of the nearest.
 
         The graph is walked from a few fixed entries, always on from the centroids that are within
         that distance or among the best so far.

@@ -23,7 +23,7 @@ class ChainCrf:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, penalty: float
     ) -> ChainCrf:
-        """Maximise the conditional likelihood of `labels`, less `penalty` on the squared weights."""
+        """Maximise the conditional likelihood of `labels`, less `penalty` on squared weights."""
         steps = _steps(offsets)
         followers = np.concatenate([np.zeros(0, np.int64), *steps])
         pairs = np.bincount(2 * labels[followers - 1] + labels[followers], minlength=4)

@@ -26,8 +26,8 @@ _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]"
 
 # English words that fill a slot of each kind.
 _NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
-    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen""".split()
+    fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
+    ninety hundred thousand million billion dozen""".split()
 _UNITS = """% ° $ € £ ¥ percent degree degrees dollar dollars euro euros cent cents yen
     mm cm m km meter meters metre metres kilometer kilometers kilometre kilometres
     centimeter centimeters inch inches foot feet ft yard yards mile miles mph
@@ -121,8 +121,9 @@ def _templates(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """The hashes of each window of each item. A template that is mostly slots would fit anything."""
-    windows = items.selectExpr("*", "explode(sequence(0, item_tokens - width)) AS item_place").select(
+    """The hashes of each item's windows, without templates of so many slots that anything fits."""
+    places = items.selectExpr("*", "explode(sequence(0, item_tokens - width)) AS item_place")
+    windows = places.select(
         *("item_id", "item_tokens", "item_place", "width"),
         *named(
             item_words="slice(words, item_place + 1, width)",
@@ -130,7 +131,8 @@ def _item_windows(items: DataFrame) -> DataFrame:
         ),
     )
     is_telling = "2 * size(filter(kinds, kind -> startswith(kind, '<'))) <= width"
-    forms = f"array(xxhash64(width, item_words), xxhash64(width, if({is_telling}, kinds, item_words)))"
+    template = f"if({is_telling}, kinds, item_words)"
+    forms = f"array(xxhash64(width, item_words), xxhash64(width, {template}))"
     return windows.selectExpr("*", f"explode(array_distinct({forms})) AS hash").drop("width")
 
 

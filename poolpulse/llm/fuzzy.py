@@ -34,7 +34,9 @@ class _State:
         self.reached = reached
         self.moves: dict[str, _State] = {}
         ended = [(edits, node.term) for node, edits in reached.items() if node.term]
-        self.match = min((pair for pair in ended if pair[0] <= allowed_edits(pair[1])), default=None)
+        self.match = min(
+            (pair for pair in ended if pair[0] <= allowed_edits(pair[1])), default=None
+        )
 
 
 class FuzzyLexicon:

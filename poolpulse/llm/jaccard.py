@@ -34,7 +34,7 @@ from poolpulse.llm.tasks import CHUNK_BYTES
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import ScratchTable
 
-# A tile compares two lanes of a pivot's sets. A lane holds about this many sets and shingles at most.
+# A tile compares two lanes of a pivot's sets, each of at most about this many sets and shingles.
 LANE_SETS = 512
 LANE_SHINGLES = 2_000_000
 
@@ -56,8 +56,8 @@ def similarity_classes(
 
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words is one
     shingle. A null or blank text has none and links with nothing. A similarity equal to the
-    threshold links. Rows that share an id are one document with all their shingles, and rows without
-    an id are left out. Other columns are ignored, and an empty table stays empty.
+    threshold links. Rows that share an id are one document with all their shingles, and rows
+    without an id are left out. Other columns are ignored, and an empty table stays empty.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word.")
@@ -196,7 +196,8 @@ class _BlockIndex:
 
     def __init__(self, tile: pa.Table, least: Fraction):
         self._sizes, self._n_private = tile["size"].to_pylist(), tile["n_private"].to_pylist()
-        self._prefixes, self._searched = _python_lists(tile["prefix"]), _python_lists(tile["searched"])
+        self._prefixes = _python_lists(tile["prefix"])
+        self._searched = _python_lists(tile["searched"])
         self._share = (least / (1 + least)).as_integer_ratio()
         self._lists = defaultdict(lambda: defaultdict(lambda: ([], [0])))
 

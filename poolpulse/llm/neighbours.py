@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by cosine, from balanced posting lists (Chen et al., NeurIPS 2021).
+"""Approximate nearest neighbours by cosine, from balanced posting lists (Chen et al. 2021).
 
 Centroids are fitted on a bounded sample and held in memory. Every vector is posted to its nearest
 list, and a vector on a boundary to several. A query finds its centroids through their graph and
@@ -11,6 +11,7 @@ in tiles of bounded size however many of either it has.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -58,7 +59,7 @@ class VectorIndex:
         sample_rows: int = 65_536,
         test_queries: int = 256,
     ) -> VectorIndex:
-        """Index every usable row of `vectors` (`vec_id`, `embedding`) for searches of `k` neighbours.
+        """Index every usable row of `vectors` (`vec_id`, `embedding`) to find `k` neighbours.
 
         There is a list per `list_vectors` rows, up to `max_lists`; beyond that the lists grow. At
         most `sample_rows` rows fit the centroids, and `test_queries` of them set the ratio.
@@ -75,9 +76,11 @@ class VectorIndex:
         sample = drawn.orderBy(F.hash("vec_id"), "vec_id").limit(sample_rows).toArrow()
 
         points = unit(_matrix(sample)) if len(sample) else np.ones((1, size))
-        centroids = Centroids.fit(points, max(1, min(n_rows // list_vectors, max_lists, len(points))))
+        n_lists = max(1, min(n_rows // list_vectors, max_lists, len(points)))
+        centroids = Centroids.fit(points, n_lists)
         ratio, reached = _calibrate(centroids, rows, sample[:test_queries], k, recall)
-        return cls(ScratchTable(_by_cell(rows, centroids.lists_holding)).rows, centroids, ratio, reached)
+        postings = ScratchTable(_by_cell(rows, centroids.lists_holding)).rows
+        return cls(postings, centroids, ratio, reached)
 
     def search(
         self,
@@ -88,12 +91,12 @@ class VectorIndex:
     ) -> DataFrame:
         """The `k` nearest rows found for each usable query, other than the row with its own id.
 
-        Returns `query_id`, `rank` (from 1), `vec_id` and the exact cosine as `score`. Ties go to the
-        smaller id. Rows that share an id count once, with their best score.
+        Returns `query_id`, `rank` (from 1), `vec_id` and the exact cosine as `score`. Ties go to
+        the smaller id. Rows that share an id count once, with their best score.
         """
-        centroids, ratio = self.centroids, self.ratio
-        usable = _usable(queries, centroids.vectors.shape[1])
-        probes = ScratchTable(_by_cell(usable, lambda rows: centroids.lists_to_search(rows, ratio))).rows
+        usable = _usable(queries, self.centroids.vectors.shape[1])
+        lists_of = functools.partial(self.centroids.lists_to_search, ratio=self.ratio)
+        probes = ScratchTable(_by_cell(usable, lists_of)).rows
         layout = ScratchTable(
             _lanes(self.postings, "vector_lanes", tile_vectors).join(
                 _lanes(probes, "query_lanes", tile_queries), "cell"
@@ -194,7 +197,8 @@ def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         points, posted = unit(_matrix(asked)), unit(_matrix(rows))
         cosines = np.full((len(asked), len(rows)), -np.inf)
         for bit in range(_CELL_LISTS):
-            askers, members = (np.flatnonzero(t["lists"].to_numpy() >> bit & 1) for t in (asked, rows))
+            askers = np.flatnonzero(asked["lists"].to_numpy() >> bit & 1)
+            members = np.flatnonzero(rows["lists"].to_numpy() >> bit & 1)
             cosines[np.ix_(askers, members)] = points[askers] @ posted[members].T
         found.append(_best(asked, rows, cosines, k))
     return pa.concat_tables(found)
@@ -211,7 +215,8 @@ def _best(queries: pa.Table, rows: pa.Table, cosines: np.ndarray, k: int) -> pa.
     found = []
     for query_id, point, own, floor in zip(query_ids.tolist(), points, cosines, floors):
         near = np.flatnonzero(own >= floor)
-        scores = (vectors[near] * point).sum(axis=1) / (lengths[near] * np.sqrt((point * point).sum()))
+        length = np.sqrt((point * point).sum())
+        scores = (vectors[near] * point).sum(axis=1) / (lengths[near] * length)
         best: dict[int, float] = {}
         for place in np.lexsort((vec_ids[near], -scores))[:depth].tolist():
             best.setdefault(vec_ids.item(near[place]), scores.item(place))

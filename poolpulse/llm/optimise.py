@@ -8,7 +8,9 @@ import numpy as np
 
 
 def minimise(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], start: np.ndarray, tolerance: float = 1e-6
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    start: np.ndarray,
+    tolerance: float = 1e-6,
 ) -> np.ndarray:
     """BFGS on a smooth convex `loss` (value and gradient), until a step gains under `tolerance`."""
     point, (value, slope) = start, loss(start)

@@ -70,7 +70,8 @@ def cut_pieces(
 
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids` (little-endian unsigned 32-bit).
     The first piece takes the remainder and the others are full. A null or empty text is the end id
-    alone. Every row is cut by itself, whether its id is null or repeated. Other columns are ignored.
+    alone. Every row is cut by itself, whether its id is null or repeated. Other columns are
+    ignored.
     """
     path = tokenizer_file(tokenizer)
 
@@ -80,9 +81,9 @@ def cut_pieces(
         owners = owners_of(first_pieces)
         pieces_after = first_pieces[owners + 1] - np.arange(len(owners)) - 1
         bounds = np.append(0, offsets[owners + 1] - pieces_after * capacity)
+        content = binary_cells(ids.astype("<u4"), bounds)
         pieces = pa.StructArray.from_arrays(
-            [bounds[:-1] - offsets[owners], np.diff(bounds), binary_cells(ids.astype("<u4"), bounds)],
-            ["start", "length", "ids"],
+            [bounds[:-1] - offsets[owners], np.diff(bounds), content], ["start", "length", "ids"]
         )
         return [list_cells(pieces, first_pieces)]
 
@@ -125,9 +126,10 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
     is_loose = f"n_sequences > bound AND fill < {capacity}"
     for exchange in itertools.count():
         n_partitions = max(1, -(-n_loose // partition_pieces))
+        draw = F.xxhash64(F.lit(exchange), "sequence_id")
         packed = ScratchTable(
             loose.select(*alone.columns)
-            .withColumn("partition", F.pmod(F.xxhash64(F.lit(exchange), "sequence_id"), n_partitions))
+            .withColumn("partition", F.pmod(draw, n_partitions))
             .groupBy("partition")
             .applyInArrow(lambda partition: _repack(partition, capacity), _PLACEMENT),
             n_after="count_if(offset = 0)",

@@ -85,10 +85,10 @@ def keep_good(docs: DataFrame, model: ChainCrf, threshold: float) -> DataFrame:
 def _score(texts: pa.StringArray, model: ChainCrf) -> tuple[np.ndarray, pa.Array]:
     features, lengths, offsets = _line_features(texts)
     good = model.marginals(_with_neighbours(features, offsets), offsets)
-    good_chars, all_chars = (
-        np.bincount(arrays.owners_of(offsets), chars, len(texts)) for chars in (lengths * good, lengths)
-    )
-    return good_chars / np.maximum(all_chars, 1), arrays.list_cells(good.astype(np.float32), offsets)
+    owners = arrays.owners_of(offsets)
+    n_chars = np.maximum(np.bincount(owners, lengths, len(texts)), 1)
+    scores = np.bincount(owners, lengths * good, len(texts)) / n_chars
+    return scores, arrays.list_cells(good.astype(np.float32), offsets)
 
 
 def _line_features(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

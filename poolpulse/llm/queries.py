@@ -59,7 +59,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = docs.selectExpr("doc_id", "text", "bigint(coalesce(octet_length(text), 0)) AS n_bytes")
     n_tokens = token_counts.token_count()
     return token_counts.with_prefix_counts(sized).select(
-        "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > TOKEN_LIMIT).alias("over_limit")
+        "doc_id",
+        "n_bytes",
+        n_tokens.alias("n_tokens"),
+        (n_tokens > TOKEN_LIMIT).alias("over_limit"),
     )
 
 
@@ -92,7 +95,7 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that rules find, and all their spans."""
+    """Each document's secrets: counts and a digest of those that rules find, and all spans."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     model = secret_scan.RandomnessModel.fit(secret_scan.labelled_strings(docs))
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
@@ -102,14 +105,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         for kind in secret_scan.RULES
     }
     return secret_scan.with_secrets(spread(docs), model).select(
-        "doc_id", *named(**counts, base_sha256=f"sha2({listed(by_rule)}, 256)", spans=listed("secrets"))
+        "doc_id",
+        *named(**counts, base_sha256=f"sha2({listed(by_rule)}, 256)", spans=listed("secrets")),
     )
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT))
+    model = toxicity.fit_toxicity(
+        docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
+    )
     scored = toxicity.with_toxicity(spread(docs), model)
     return _verdicts(scored, "toxicity_score", TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
 

@@ -34,7 +34,7 @@ COMMON_DOCUMENTS = 64
 CROWDED_DOCUMENTS = 50_000
 
 _ZONE_BYTES = 1 << 14
-# Hashing and sorting work on arrays of about this many bytes of text, which stay in the CPU's cache.
+# Hashing and sorting work on arrays of about this many bytes of text, which fit the CPU's cache.
 _STRIP_BYTES = 1 << 15
 _SORTED_BYTES = 1 << 17
 
@@ -167,7 +167,8 @@ class _Job:
         firsts = notes.filter(notes["counter"].is_null())
         shared = tally(anchors.keys, notes.filter(notes["counter"].is_valid())).totals > 1
         repeated = arrays.covered(anchors.starts[shared], anchors.stops[shared], len(data))
-        repeated &= ~arrays.covered(firsts["start"].to_numpy(), firsts["stop"].to_numpy(), len(data))
+        first_runs = firsts["start"].to_numpy(), firsts["stop"].to_numpy()
+        repeated &= ~arrays.covered(*first_runs, len(data))
 
         starts, stops = arrays.flagged_runs(repeated)
         ends, owners = stops + self.window - 1, np.searchsorted(offsets, starts, "right") - 1
@@ -204,7 +205,8 @@ class _Job:
         suffixes = suffixes[has_window[suffixes]]
         same_window = np.cumsum(~equal_to_previous(data, suffixes, self.window)) - 1
         is_first = np.zeros(len(data), bool)
-        is_first[suffixes] = _is_earliest(passages["doc_id"].to_numpy()[owners[suffixes]], same_window)
+        doc_ids = passages["doc_id"].to_numpy()[owners[suffixes]]
+        is_first[suffixes] = _is_earliest(doc_ids, same_window)
 
         starts, stops = arrays.flagged_runs(is_first)
         shift = (passages["start"].to_numpy() - offsets[:-1])[owners[starts]]

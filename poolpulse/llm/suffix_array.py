@@ -16,7 +16,8 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     text[:n] = symbols
     text[:n] += 1
 
-    # Sort the sampled triples and name them. The last of class 1 holds padding, which ends its half.
+    # Sort the sampled triples and name them. The last of class 1 holds padding, which ends its
+    # half.
     sample = np.concatenate([np.arange(1, n + 1, 3), np.arange(2, n, 3)])
     triples = _triples(text, sample)
     order = np.argsort(triples)

@@ -58,7 +58,8 @@ def token_count(n_chars: Column | int | None = None) -> Column:
     """The tokens of the whole text, or of its first `n_chars` characters."""
     if n_chars is None:
         return F.element_at("prefix_counts", -1).cast("bigint")
-    return F.get("prefix_counts", F.least(F.lit(n_chars), F.size("prefix_counts") - 1)).cast("bigint")
+    place = F.least(F.lit(n_chars), F.size("prefix_counts") - 1)
+    return F.get("prefix_counts", place).cast("bigint")
 
 
 def longest_prefix(budget: Column | int) -> Column:
@@ -96,7 +97,9 @@ class _Merges:
         # The vocabulary writes a visible Latin-1 byte as itself, and the others from U+0100 on.
         stand_ins = iter(range(256, 512))
         visible = [chr(byte).isprintable() and byte != ord(" ") for byte in range(256)]
-        self.of_byte = np.array([ids[chr(b if visible[b] else next(stand_ins))] for b in range(256)])
+        self.of_byte = np.array(
+            [ids[chr(b if visible[b] else next(stand_ins))] for b in range(256)]
+        )
 
     def prefix_counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte, the tokens of its word up to and including it."""
@@ -211,7 +214,7 @@ class _PrefixCounter:
         return list_cells(steps, word_offsets)
 
     def _pre_tokens(self, codes: np.ndarray, afresh: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The offsets of the stretches that merge as a whole, and the places where a prefix differs.
+        """The offsets of the stretches that merge as a whole, and where a prefix differs.
 
         Those are the blanks that a run of white space gives back to what follows it, and the first
         letters of two-letter contractions.
@@ -241,7 +244,9 @@ class _PrefixCounter:
         """Ask the library what each new character is, since Unicode versions disagree on some."""
         examples = {_LETTER: "a", _NUMBER: "1", _SYMBOL: "!"}
         for code in np.unique(codes[self._kinds[codes] == _UNKNOWN]).tolist():
-            alike = (kind for kind, char in examples.items() if len(self._split(char + chr(code))) == 1)
+            alike = (
+                kind for kind, char in examples.items() if len(self._split(char + chr(code))) == 1
+            )
             self._kinds[code] = next(alike, _BLANK)
         return self._kinds[codes]
 

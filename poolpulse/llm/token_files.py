@@ -59,7 +59,9 @@ def write_token_files(
         .select(docs["doc_id"].cast("bigint"), whole_text().alias("text"))
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(write, "place bigint, shard string, dtype string, n_docs bigint, n_tokens bigint")
+        .mapInArrow(
+            write, "place bigint, shard string, dtype string, n_docs bigint, n_tokens bigint"
+        )
     )
     summed = running_totals(shards.rows, [], ["place"], upto="n_tokens")
     summed.selectExpr(*shards.rows.columns, "upto - n_tokens AS base").write.parquet(
@@ -76,7 +78,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     folder = _qualified(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest")
-    return manifest.repartitionById(max(1, manifest.count()), manifest["place"].cast("int")).mapInArrow(
+    one_each = manifest.repartitionById(max(1, manifest.count()), manifest["place"].cast("int"))
+    return one_each.mapInArrow(
         functools.partial(_read_shards, folder),
         "doc_id bigint, start bigint, n_tokens bigint, ids binary",
     )

@@ -33,17 +33,18 @@ from poolpulse.scratch import ScratchTable
 QUOTED, REPORTED, ADDRESSED = 0.15, 0.5, 2.0
 QUOTE_WINDOW, CUE_WINDOW = 12, 4
 
-# Quotation marks, and English, German, French and Spanish words that report speech or address someone.
 _QUOTES = "\"'“”„‘’«»"
+# English, German, French and Spanish words that report speech, and words that address the reader.
 _REPORTING = frozenset(
-    """said says wrote writes quoted quotes called calling word words term insult sagte schrieb nannte
-    wort dit écrit mot dijo escribió llamó palabra""".split()
+    """said says wrote writes quoted quotes called calling word words term insult
+    sagte schrieb nannte wort dit écrit mot dijo escribió llamó palabra""".split()
 )
-_ADDRESSING = frozenset("you you're your du dich dir bist tu toi vous tú eres usted".split())
+_ADDRESSING = frozenset("you you're your dich dir bist tu toi vous tú eres usted".split())
 
-# The share of toxic documents among those that use a true term, and the log-odds, before any counts,
-# that a word is one, that a near spelling of one is, and that a word named by the caller is.
+# The share of toxic documents among those that use a true term.
 _TERM_PURITY = 0.9
+# The log-odds of being a term before any counts: for any word, for a near spelling of a term, and
+# for a word that the caller names.
 _WORD_ODDS, _SPELLING_ODDS, _NAMED_ODDS = -7.0, 1.5, 5.0
 # Words under these log-odds are left out of the lexicon.
 _LEAST_ODDS = -3.0
@@ -110,7 +111,9 @@ def fit_toxicity(
     def inputs(label: int) -> DataFrame:
         lexicon = uses.lexicon(leave_out=label)
         own = sample.where(f"label = {label}")
-        return with_text_columns(own, lambda texts: [list(lexicon.weigh(texts)[0])], "x array<double>")
+        return with_text_columns(
+            own, lambda texts: [list(lexicon.weigh(texts)[0])], "x array<double>"
+        )
 
     weighed = inputs(0).union(inputs(1)).toArrow().sort_by("doc_id")
     x, y = arrays.flat_lists(weighed["x"])[0].reshape(-1, 3), weighed["label"].to_numpy()
@@ -126,8 +129,8 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
     """Add `toxicity_score`, from 0 to 1, and the `toxic_hits` behind it, by their place in words.
 
-    Whole texts are scored, however long. A null or empty text has no hits and a low score. Every row
-    is scored by itself, other columns pass through, and an empty table stays empty.
+    Whole texts are scored, however long. A null or empty text has no hits and a low score. Every
+    row is scored by itself, other columns pass through, and an empty table stays empty.
     """
 
     def score(texts: pa.StringArray) -> tuple[np.ndarray, list]:
@@ -177,16 +180,18 @@ class _WordUses:
         self._per_use = float(np.log((1 - purity) / (1 - share))), float(np.log(purity / share))
         self._named = named_terms
 
-        odds = _WORD_ODDS + F.col("n_clean") * self._per_use[0] + F.col("n_toxic") * self._per_use[1]
-        likely = counts.rows.where(odds >= _LEAST_ODDS).orderBy(odds.desc(), "word").limit(max_terms)
-        terms = named_terms.union(row.word for row in likely.collect())
+        per_clean, per_toxic = self._per_use
+        odds = _WORD_ODDS + F.col("n_clean") * per_clean + F.col("n_toxic") * per_toxic
+        likely = counts.rows.where(odds >= _LEAST_ODDS).orderBy(odds.desc(), "word")
+        terms = named_terms.union(row.word for row in likely.take(max_terms))
 
         def nearest_terms(words: pa.StringArray) -> list[list]:
             found = map(_automaton(terms).nearest, arrays.python_values(words))
             return [[match and match[1] for match in found]]
 
+        words = counts.rows.selectExpr("*", "word AS text")
         seen = (
-            with_text_columns(counts.rows.selectExpr("*", "word AS text"), nearest_terms, "term string")
+            with_text_columns(words, nearest_terms, "term string")
             .where("term IS NOT NULL")
             .orderBy(F.expr("word != term"), F.desc("n_clean"), "word")
             .limit(len(terms) + 10 * max_terms)
@@ -238,7 +243,9 @@ def _matches(token: str, automaton: FuzzyLexicon) -> list[tuple[str, int, str]]:
         if match := automaton.nearest(core):
             found.append((core, *match))
         elif not core.isalnum():
-            found += [(part, *hit) for part in _PARTS.findall(core) if (hit := automaton.nearest(part))]
+            found += [
+                (part, *hit) for part in _PARTS.findall(core) if (hit := automaton.nearest(part))
+            ]
     return found
 
 

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 from poolpulse.sources.tables import small_table
 
 # Extra columns that are named like the operators' own.
-CLASHING = ("block", "size", "score", "start", "piece", "offset", "words", "hash", "label", "secrets")
+CLASHING = (
+    "block", "size", "score", "start", "piece", "offset", "words", "hash", "label", "secrets"
+)
 
 _SYLLABLES = "ka lo mi ren tu sha be dor in val ès ño qui zu per an".split()
 

@@ -62,7 +62,9 @@ def test_only_contaminated_rows_are_dropped_and_empty_tables_drop_none(spark):
 def test_the_sample_corpus_is_searched_without_python(spark, medium_dir):
     found = queries.benchmark_leaks(spark, medium_dir)
     plan = found._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not any(
+        word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop")
+    )
     benchmark = stored_rows(medium_dir, "benchmark", "item_id", "text")
     quoted = {
         (doc_id, item_id)

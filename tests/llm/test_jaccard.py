@@ -51,7 +51,9 @@ def families():
     return [*rows, *odd_rows(), (rows[0][0], "another text under a taken id")]
 
 
-@pytest.mark.parametrize("width, threshold, lane_sets", [(3, 0.9, 16), (5, 0.8, 512), (1, 0.35, 32)])
+@pytest.mark.parametrize(
+    "width, threshold, lane_sets", [(3, 0.9, 16), (5, 0.8, 512), (1, 0.35, 32)]
+)
 def test_classes_and_link_counts_equal_brute_force(spark, width, threshold, lane_sets):
     rows = families()
     result = similarity_classes(documents(spark, rows), width, threshold, 40_000, lane_sets)
@@ -59,7 +61,9 @@ def test_classes_and_link_counts_equal_brute_force(spark, width, threshold, lane
 
 
 def test_the_least_id_stays_and_a_similarity_at_the_threshold_links(spark):
-    rows = [(3, "a b c d"), (2, "a b c d e"), (1, "a b c x y"), (4, None), (5, None), (None, "a b c d")]
+    rows = [
+        (3, "a b c d"), (2, "a b c d e"), (1, "a b c x y"), (4, None), (5, None), (None, "a b c d")
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, shingle_words=1, threshold=0.8)
     assert kept.columns == docs.columns

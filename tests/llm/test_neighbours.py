@@ -55,14 +55,20 @@ def test_recall_holds_from_a_sample_with_a_third_of_the_rows_alike(spark):
     index = VectorIndex.build(table, sample_rows=800)
     assert index.recall >= 0.97
     assert index.postings.select("vec_id").distinct().count() == len(vectors)
-    found = index.search(table.where("vec_id % 50 = 0"), tile_vectors=300, tile_queries=15).collect()
+    found = index.search(
+        table.where("vec_id % 50 = 0"), tile_vectors=300, tile_queries=15
+    ).collect()
     assert recall_of(found, range(len(vectors)), vectors) >= 0.9
     assert sorted(row.vec_id for row in found if row.query_id == 150) == [0, 3, 6, 9, 12]
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
-    rows = [(0, [1.0, 0.0]), (2, [3e200, 4e200]), (1, [0.0, 2.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0])]
+    unusable = [
+        None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]
+    ]
+    rows = [
+        (0, [1.0, 0.0]), (2, [3e200, 4e200]), (1, [0.0, 2.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0])
+    ]
     table = embeddings(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 50)])
     found = VectorIndex.build(table).search(table.where("vec_id = 0 OR vec_id >= 50"))
     assert_same_rows(found.collect(), [(0, 1, 2, 0.6), (0, 2, 1, 0.0), (0, 3, 3, 0.0)])
@@ -76,4 +82,6 @@ def test_nothing_is_found_without_other_rows(spark, rows):
 
 def test_recall_on_the_sample_embeddings(spark, large_dir):
     found = queries.nearest_embeddings(spark, large_dir).collect()
-    assert recall_of(found, *zip(*stored_rows(large_dir, "embeddings", "vec_id", "embedding"))) >= 0.9
+    assert recall_of(
+        found, *zip(*stored_rows(large_dir, "embeddings", "vec_id", "embedding"))
+    ) >= 0.9

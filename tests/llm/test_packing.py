@@ -75,7 +75,9 @@ def test_partitions_with_a_gap_save_sequences_by_exchanging(spark):
     pieces, certificates = packing.pieces.collect(), packing.certificates.collect()
     assert sorted((piece.doc_id, piece.length) for piece in pieces) == list(enumerate(lengths))
     assert all(row.bound <= row.n_sequences for row in certificates)
-    assert count_sequences(pieces, 100) < sum(row.n_sequences for row in certificates if not row.exchange)
+    assert count_sequences(pieces, 100) < sum(
+        row.n_sequences for row in certificates if not row.exchange
+    )
 
 
 def test_a_certified_packing_is_not_touched_again(spark):

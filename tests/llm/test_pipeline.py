@@ -10,9 +10,10 @@ from poolpulse.scratch import ScratchTable
 from tests.llm.corpora import documents, odd_rows, stored_rows
 
 STORY = (
-    "The mill by the river had stood empty for years, and the wheel no longer turned. In the spring a "
-    "family came to mend the roof, clear the stream and plant a row of pear trees along the old wall. "
-    "By the end of the summer there was flour on the floor again, and the road was busy with carts."
+    "The mill by the river had stood empty for years, and the wheel no longer turned. In the "
+    "spring a family came to mend the roof, clear the stream and plant a row of pear trees along "
+    "the old wall. By the end of the summer there was flour on the floor again, and the road was "
+    "busy with carts."
 )
 # The password is made up for the test.
 LEAK = "Keep this note to yourself, as it has the password=0f3a9c7712be44d0 for the shed in it."
@@ -45,7 +46,9 @@ def test_planted_documents_meet_their_stage(spark, small_dir, tmp_path):
 
 
 def test_stages_keep_the_columns_of_odd_documents(spark, small_dir):
-    docs = documents(spark, [(1, LEAK), *odd_rows()]).selectExpr("bigint(length(text)) AS n_chars", "*")
+    docs = documents(spark, [(1, LEAK), *odd_rows()]).selectExpr(
+        "bigint(length(text)) AS n_chars", "*"
+    )
     kept = docs
     for _, stage in reversed(corpus_pipeline.STAGES[:-1]):
         kept = ScratchTable(stage(spark, kept, small_dir)).rows

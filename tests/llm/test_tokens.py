@@ -1,7 +1,6 @@
 import os
 import random
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,9 @@ def test_budget_questions_are_answered_from_the_stored_counts(spark, encode):
 
 def test_odd_rows_are_counted_and_other_columns_pass_through(spark, encode):
     docs = documents(spark, odd_rows()).selectExpr("*", "1 AS prefix_counts")
-    counted = token_counts.with_prefix_counts(docs).select("doc_id", "size", token_counts.token_count())
+    counted = token_counts.with_prefix_counts(docs).select(
+        "doc_id", "size", token_counts.token_count()
+    )
     assert_same_rows(counted.collect(), [(i, "extra", len(encode(text))) for i, text in odd_rows()])
     assert token_counts.with_prefix_counts(docs.limit(0)).count() == 0
 
@@ -100,12 +101,14 @@ def test_token_counts_of_the_sample_corpus(spark, small_dir, encode):
 
 
 @pytest.mark.parametrize("end_id, dtype", [(2, "<u2"), (70_000, "<u4")])
-def test_token_files_hold_the_corpus_in_id_order(spark, many_blocks, tmp_path, encode, end_id, dtype):
+def test_token_files_hold_the_corpus_in_id_order(
+    spark, many_blocks, tmp_path, encode, end_id, dtype
+):
     rng = random.Random(2)
     rows = [(i, prose(rng, rng.randint(0, 30))) for i in rng.sample(range(-500, 2**40), 150)]
     rows += odd_rows()
     folder = tmp_path / "with space"
-    manifest = write_token_files(documents(spark, rows), str(folder), end_id).orderBy("place").collect()
+    manifest = write_token_files(documents(spark, rows), str(folder), end_id).collect()
 
     expected, corpus = [], []
     for doc_id, text in sorted(row for row in rows if row[0] is not None):
