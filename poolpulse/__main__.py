@@ -74,7 +74,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("--output", help="write Parquet to this new folder instead of showing rows")
-    own = query.add_argument_group("for the queries that take them", argument_default=argparse.SUPPRESS)
+    own = query.add_argument_group(
+        "for the queries that take them", argument_default=argparse.SUPPRESS
+    )
     own.add_argument("--cohort-bound", type=int, help="use only user ids below this one")
     own.add_argument("--strict", action="store_true", help="stop on a violation or a bad line")
     own.add_argument("--full-grid", action="store_const", const=FULL_GRID, dest="candidates")

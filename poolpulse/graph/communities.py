@@ -5,10 +5,10 @@ members are in, as strongly as that circle's share of the pool, and each user mo
 that their pools back most. A huge pool of strangers has no large circle, so its backing is faint
 and it cannot glue the platform into one group, although no pool is left out.
 
-The search must end. Let a pool whose largest circle has m members score the sum of the backings that
-1, 2, ..., m members would give. Backing rises with m, so a step raises the total score by at least
-what its movers gain, even when all move at once. Every mover gains a positive whole number, and the
-score cannot pass that of unanimous pools.
+The search must end. Let a pool whose largest circle has m members score the sum of the backings
+that 1, 2, ..., m members would give. Backing rises with m, so a step raises the total score by at
+least what its movers gain, even when all move at once. Every mover gains a positive whole number,
+and the score cannot pass that of unanimous pools.
 """
 
 from __future__ import annotations

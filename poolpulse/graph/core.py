@@ -16,8 +16,8 @@ def core(members: DataFrame, min_pools: int = 3, min_members: int = 3) -> DataFr
     """The largest set of memberships in which every user and every pool has enough of the other.
 
     Users and pools that fall short are peeled off until none does. The memberships are stored and
-    counted once; a step writes only the lowered degrees of the peeled nodes' neighbours. The degrees
-    that remain, `core_pools` and `core_members`, are those within the core.
+    counted once; a step writes only the lowered degrees of the peeled nodes' neighbours. The
+    degrees that remain, `core_pools` and `core_members`, are those within the core.
     """
     edges = ScratchTable(members.select(*MEMBERSHIP)).rows
     arcs = edges.selectExpr(

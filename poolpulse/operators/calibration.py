@@ -85,7 +85,9 @@ def pool_runs(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
         .select(
             *(*keys, "start.score", "block"),
             *named(
-                positives=f"{stop}.hits - start.hits", n_cases=f"{stop}.n - start.n", last_block="block"
+                positives=f"{stop}.hits - start.hits",
+                n_cases=f"{stop}.n - start.n",
+                last_block="block",
             ),
         )
     )

@@ -125,8 +125,11 @@ def with_source_columns(
     }
     for key, source in sources.items():
         labelled = labelled.join(_new_columns(source, labelled, key), key)
-    return skew_join(labelled, _new_columns(prefixed(pools, "pool_"), labelled, "pool_id"), "pool_id")
+    described = _new_columns(prefixed(pools, "pool_"), labelled, "pool_id")
+    return skew_join(labelled, described, "pool_id")
 
 
 def _new_columns(source: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    return source.select(key, *(quoted(name) for name in source.columns if name not in rows.columns))
+    return source.select(
+        key, *(quoted(name) for name in source.columns if name not in rows.columns)
+    )

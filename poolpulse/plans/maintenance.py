@@ -34,9 +34,9 @@ def payments_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
 def label_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The users whose label appears, vanishes or flips when the change log is applied.
 
-    The labels start from the payments as exported, and catch up with every change stored since their
-    last refresh. Only the users with a changed payment are summarised again, and the stored table
-    takes just the rows that differ.
+    The labels start from the payments as exported, and catch up with every change stored since
+    their last refresh. Only the users with a changed payment are summarised again, and the stored
+    table takes just the rows that differ.
     """
     store_dir = store_dir or scratch_folder(spark, "store")
     users, invitations, pools, updates = read_tables(

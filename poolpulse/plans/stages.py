@@ -103,9 +103,10 @@ class Stages:
         own = ("user_id", "dtime_lb", "dtime_pay", *features.LIFETIME_SPEND)
         users = self.histories.select("*", *named(**features.LIFETIME_SPEND))
         users = network.with_network(self.with_invitation_gap(users), self.members, *own)
-        users = skew_join(users, activity.prefixed(self.users, "user_"), "user_id")
+        accounts = activity.prefixed(self.users, "user_")
+        users = ScratchTable(skew_join(users, accounts, "user_id")).rows
         rows = activity.matched_payments(self.payments, self.invitations)
-        return features.featured_rows(skew_join(rows, ScratchTable(users).rows, "user_id"), self.pools)
+        return features.featured_rows(skew_join(rows, users, "user_id"), self.pools)
 
     @cached_property
     def violations(self) -> DataFrame:

@@ -16,7 +16,7 @@ _SPLIT = ["file", "split"]
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each `record` as text, and whether it `is_header`. A quote left open fails when it is read."""
+    """Each `record` as text, and whether it `is_header`. A quote left open fails when read."""
     lines = spark.read.text(path, lineSep="\n").select(
         *named(
             file="_metadata.file_path",

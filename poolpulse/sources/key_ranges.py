@@ -46,7 +46,7 @@ def write_by_key(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
 def paths_holding(
     spark: SparkSession, folders: Sequence[str], wanted: DataFrame | None = None
 ) -> list[str]:
-    """What to read of some `write_by_key` folders to find the first keys in `wanted`, or all rows."""
+    """What to read of some `write_by_key` folders for the first keys in `wanted`, or all rows."""
     large = [folder for folder in folders if exists(spark, f"{folder}/ranges")]
     paths = [f"{folder}/rows" for folder in folders if folder not in large]
     if wanted is None or not large:
@@ -61,7 +61,7 @@ def paths_holding(
 
 
 class KeyedCopy:
-    """A scratch copy of a table that does not change, for a job that looks up few keys at a time."""
+    """A scratch copy of a static table, for a job that looks up few keys at a time."""
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._schema = rows.schema

@@ -43,7 +43,10 @@ class ActivityStream(StreamJob):
         with self.landed(batch.distinct()) as arrived:
             known = skew_join(arrived, self._users.near(arrived.select("user_id")), "user_id")
             stored = self._events.lookup(arrived.select(*MEMBERSHIP), before=batch_id)
-            with self.landed(stored) as old, self.landed(skew_join(known, old, _EVENT, "anti")) as new:
+            with (
+                self.landed(stored) as old,
+                self.landed(skew_join(known, old, _EVENT, "anti")) as new,
+            ):
                 self._events.commit(batch_id, new)
                 matches = _pairs(new, new).union(_pairs(new, old)).union(_pairs(old, new))
                 self._activity.commit(batch_id, matches)
@@ -54,8 +57,9 @@ class ActivityStream(StreamJob):
 
 def _pairs(payments: DataFrame, invitations: DataFrame) -> DataFrame:
     paid = named(pay_id="id", pay_amount="amount", pay_created_at="at")
+    invited = named(lb_id="id", lb_created_at="at")
     return skew_join(
         payments.where("is_payment").select(*MEMBERSHIP, *paid),
-        invitations.where("NOT is_payment").select(*MEMBERSHIP, *named(lb_id="id", lb_created_at="at")),
+        invitations.where("NOT is_payment").select(*MEMBERSHIP, *invited),
         MEMBERSHIP,
     )

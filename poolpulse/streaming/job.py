@@ -135,7 +135,8 @@ def file_stream(spark: SparkSession, folder: str, schema: str, files_per_batch:
 def replay(table: DataFrame, n_batches: int = 3, folder: str | None = None) -> DataFrame:
     """Stream a stored table's rows, unchanged, in about `n_batches` batches, to backfill a job.
 
-    The rows are staged in `folder`. If that was done before, they are reused, so the job can resume.
+    The rows are staged in `folder`. If that was done before, they are reused, so the job can
+    resume.
     """
     spark = table.sparkSession
     folder = folder or scratch_folder(spark, "replay")

@@ -89,7 +89,9 @@ def test_files_with_different_headers_are_refused(spark, tmp_path, configure, sp
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_file_with_quoted_line_breaks_is_split_between_tasks(spark, tmp_path, configure, line_end):
+def test_one_file_with_quoted_line_breaks_is_split_between_tasks(
+    spark, tmp_path, configure, line_end
+):
     notes = ["plain", 'a "b"\r\n\n,c ', "1,2,3,4,Pool,paid,5,,\n" * 3, "\n"] * 300
     notes[500] = "longer than a split\n" * 2000
     header = ["", "id", "user_id", "receiver_id", "receiver_type", "status", "amount", "created_at"]

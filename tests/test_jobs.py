@@ -110,13 +110,14 @@ def test_features_report_their_offenders_or_stop_on_them(spark, messy_dir, tmp_p
 
 
 def test_activity_of_a_cohort(spark, messy_dir):
-    ((bound,),) = run_sql(messy_dir, f"SELECT quantile_disc(DISTINCT user_id, 0.5) FROM ({ACTIVITY})")[1]
+    median_user = f"SELECT quantile_disc(DISTINCT user_id, 0.5) FROM ({ACTIVITY})"
+    ((bound,),) = run_sql(messy_dir, median_user)[1]
     rows = activity.build_activity(spark, messy_dir, cohort_bound=bound)
     assert_matches_sql(rows, messy_dir, f"FROM ({ACTIVITY}) WHERE user_id < {bound}")
 
 
 def test_the_whole_job_predicts_held_out_users(spark, medium_dir, tmp_path):
-    test = models.engagement_end_to_end(spark, medium_dir, output_dir=str(tmp_path)).where("is_test")
-    auc = pairwise_auc(test.select("churn", "score").collect())
+    users = models.engagement_end_to_end(spark, medium_dir, output_dir=str(tmp_path))
+    auc = pairwise_auc(users.where("is_test").select("churn", "score").collect())
     curve = spark.read.parquet(f"{tmp_path}/roc_curve").orderBy("fpr", "tpr").toPandas()
     assert auc >= 0.72 and np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(auc)

@@ -181,7 +181,9 @@ def test_every_setting_reaches_the_fitted_trees(stages):
 def test_a_value_too_large_to_square_is_scaled(spark):
     rows = small_table(spark, [(1e200, 1.0), (0.0, 3.0)] * 2, "x double, y double")
     z_array = Scaling.fit(rows, ["x", "y"]).z_array()
-    assert np.allclose([row[0] for row in rows.selectExpr(z_array).collect()], [[1, -1], [-1, 1]] * 2)
+    assert np.allclose(
+        [row[0] for row in rows.selectExpr(z_array).collect()], [[1, -1], [-1, 1]] * 2
+    )
 
 
 def test_the_evaluation_is_kept_and_a_second_run_replaces_it(run, spark, tmp_path):

@@ -95,7 +95,9 @@ def test_refreshed_labels_equal_a_rebuild_when_payments_change_hands(spark, tmp_
         assert_matches_sql(stored.read(), data_dir, REBUILT)
 
 
-def test_labels_catch_up_with_an_earlier_upsert_and_then_with_a_second_log(spark, tmp_path, monkeypatch):
+def test_labels_catch_up_with_an_earlier_upsert_and_then_with_a_second_log(
+    spark, tmp_path, monkeypatch
+):
     tables = platforms.messy()
     data_dir, store_dir = write_tables(tmp_path / "first", tables), str(tmp_path / "store")
     payments_upsert(spark, data_dir, store_dir)
@@ -128,7 +130,9 @@ def test_a_lookup_reads_few_files_and_marks(spark, table, monkeypatch):
     table.commit(2, small_table(spark, [(9, 2.0)], SCHEMA))
 
     listed, glob = [], stored_table.glob
-    monkeypatch.setattr(stored_table, "glob", lambda *given: listed.append(given[1]) or glob(*given))
+    monkeypatch.setattr(
+        stored_table, "glob", lambda *given: listed.append(given[1]) or glob(*given)
+    )
     found = table.lookup(small_table(spark, zip([None, 9, 10_000, 10**6]), "k bigint"), before=3)
     assert [pattern.split("/")[-2] for pattern in listed] == ["2", "1"]
     assert_same_rows(found.collect(), [(None, 0.0), (9, 2.0), (10_000, 100.0)])

@@ -132,7 +132,9 @@ def test_floods_of_one_key_after_the_start_are_shared_between_tasks(spark, tmp_p
         {"invitations": [(n, 2, 20, 0, 0) for n in flood]},
     ]
     sides = [inbox(spark, tmp_path, table) for table in ("payments", "invitations")]
-    job = ActivityStream(frame(spark, "platform_users", [(1,), (2,)]), *sides, str(tmp_path / "job"))
+    job = ActivityStream(
+        frame(spark, "platform_users", [(1,), (2,)]), *sides, str(tmp_path / "job")
+    )
     for number, delivery in enumerate(deliveries):
         for table, rows in delivery.items():
             write_file(tmp_path / table / f"{number}.parquet", table, rows)
