@@ -80,7 +80,12 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, as it is or with other numbers, names or units."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return decontamination.benchmark_matches(read_corpus_table(spark, data_dir), benchmark)
+    docs, cores = read_corpus_table(spark, data_dir), spark.sparkContext.defaultParallelism
+    # A few small files would leave most cores idle.
+    splits = docs.select(F.spark_partition_id()).distinct()
+    if len(docs.inputFiles()) < cores and splits.count() < cores:
+        docs = docs.repartition(cores)
+    return decontamination.benchmark_matches(docs, benchmark)
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
