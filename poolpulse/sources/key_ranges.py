@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import bisect
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,14 @@ FILE_BYTES = 32 << 20
 _WANTED_RANGES = 256
 
 
-def write_by_key(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
-    """Write `rows` under the new `folder`, for `paths_holding` to pick from."""
-    spark = rows.sparkSession
+def write_by_key(rows: DataFrame, keys: Sequence[str], prefix: str) -> str:
+    """Write `rows` to a new folder whose path starts with `prefix`, and return that path."""
+    spark, folder = rows.sparkSession, f"{prefix}{uuid.uuid4().hex}"
     rows.write.parquet(f"{folder}/rows")
     file_system, unsorted = locate(spark, f"{folder}/rows")
     n_files = math.ceil(file_system.getContentSummary(unsorted).getLength() / FILE_BYTES)
     if n_files <= 2:
-        return
+        return folder
     written = read_parquet(spark, rows.schema, [f"{folder}/rows"])
     written.repartitionByRange(n_files, *keys).sortWithinPartitions(*keys).write.parquet(
         f"{folder}/sorted"
@@ -39,8 +40,8 @@ def write_by_key(rows: DataFrame, keys: Sequence[str], folder: str) -> None:
     read_parquet(spark, rows.schema, [f"{folder}/sorted"]).groupBy("_metadata.file_name").agg(
         *named(low=f"min({key})", high=f"max({key})", has_null=f"any({key} IS NULL)")
     ).write.parquet(f"{folder}/ranges")
-    # The first write would have failed had this folder existed, so it holds nothing else.
     file_system.delete(unsorted, True)
+    return folder
 
 
 def paths_holding(
@@ -65,8 +66,7 @@ class KeyedCopy:
 
     def __init__(self, rows: DataFrame, *keys: str):
         self._schema = rows.schema
-        self._folder = scratch_folder(rows.sparkSession, "keyed")
-        write_by_key(rows, keys, self._folder)
+        self._folder = write_by_key(rows, keys, f"{scratch_folder(rows.sparkSession, 'keyed')}/")
 
     def near(self, wanted: DataFrame) -> DataFrame:
         """The rows of the files that may hold a first key in the single column of `wanted`."""
