@@ -5,11 +5,16 @@ the corpus. Documents are instead dealt by id into blocks of a few megabytes. A
 its distinct keys once, packed in arrays, to the counter that the key belongs to, and gets the
 totals back in the same order. A key in a third of all documents thus costs one entry per block.
 
+With millions of blocks, each would have hardly a key for each counter. So no block talks to more
+than `MAX_FAN` counters, which merge what they get and pass it on in the same way. One hop serves
+16 GB of text, two serve 64 TB, and every counter holds about as many keys as a block.
+
 Blocks depend only on ids, so a task that is run again sees exactly the same block.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -21,10 +26,16 @@ from pyspark.sql import functions as F
 from poolpulse.llm.arrays import binary_cells, distinct, flat_bytes, offsets_of, run_offsets
 from poolpulse.llm.tasks import CHUNK_BYTES, ship_package
 
+MAX_FAN = 4096
+
 # What a row weighs besides its text, so that a flood of empty texts is spread too.
 _ROW_BYTES = 32
 _MOST_DOCUMENTS = np.iinfo(np.uint32).max
 
+# `block` names the sender of a report, which after the first hop is itself a counter.
+_REPORTS = "block bigint, counter bigint, keys binary, counts binary, homes binary"
+_REPLIES = "block bigint, counter bigint, totals binary, homes binary"
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -66,14 +77,14 @@ class Blocks:
 
     def census(self, keys_of: Callable[[pa.Table], Keys]) -> DataFrame:
         """Count the keys of all blocks. The result holds the replies that `tally` reads."""
-        n_counters = self.count
-        reports = self._rows.groupBy("block").applyInArrow(
-            lambda block: _report(block["block"][0].as_py(), keys_of(_in_order(block)), n_counters),
-            "block bigint, counter bigint, keys binary, counts binary, zones binary",
-        )
-        return reports.groupBy("counter").applyInArrow(
-            _reply, "block bigint, counter bigint, totals binary, homes binary"
-        )
+        n_hops = next(n for n in itertools.count(1) if MAX_FAN**n >= self.count)
+        fan = next(n for n in itertools.count(1) if n**n_hops >= self.count)
+        first = _Hop(fan, n_before=0, n_after=n_hops - 1)
+
+        def report(block: pa.Table) -> pa.Table:
+            return first.send(block["block"][0].as_py(), *_counted(keys_of(_in_order(block))))
+
+        return first.answer(self._rows.groupBy("block").applyInArrow(report, _REPORTS))
 
     def revisit(
         self, notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
@@ -88,52 +99,111 @@ class Blocks:
 
 def tally(keys: Keys, replies: pa.Table) -> Tally:
     """Match the replies to a block with the keys that it reported."""
-    replies = replies.sort_by("counter")
-    totals = flat_bytes(replies["totals"])[0].view(np.uint32)
-    homes = np.zeros(len(totals), np.uint64)
-    if keys.zones is not None:
-        homes[totals > 1] = flat_bytes(replies["homes"])[0].view(np.uint64)
+    totals, homes = _unpacked(replies)
     places = np.unique(keys.hashes, return_inverse=True)[1]
     return Tally(totals[places], homes[places])
 
 
+@dataclass(frozen=True)
+class _Hop:
+    """One exchange, in which every `fan` senders split their range of keys among `fan` counters."""
+
+    fan: int
+    n_before: int
+    n_after: int
+
+    def answer(self, reports: DataFrame) -> DataFrame:
+        """The replies to the reports of this hop, by way of all later hops."""
+        counters = reports.groupBy("counter")
+        if not self.n_after:
+            return counters.applyInArrow(lambda own: self._reply(own, None), _REPLIES)
+        onward = _Hop(self.fan, self.n_before + 1, self.n_after - 1)
+
+        def relay(own: pa.Table) -> pa.Table:
+            return onward.send(own["counter"][0].as_py(), *self._merged(own)[1:])
+
+        answers = onward.answer(counters.applyInArrow(relay, _REPORTS)).groupBy("block")
+        return counters.cogroup(answers).applyInArrow(lambda a, b: self._reply(a, b), _REPLIES)
+
+    def send(
+        self, sender: int, keys: np.ndarray, counts: np.ndarray, homes: np.ndarray
+    ) -> pa.Table:
+        """Cut a sender's ascending keys into one report per counter. `homes` may be empty."""
+        n_ranges = self.fan ** (self.n_before + 1)
+        ranges = ((keys >> np.uint64(32)).astype(np.int64) * n_ranges) >> 32
+        offsets = run_offsets(ranges)
+        return pa.table(
+            {
+                "block": np.full(len(offsets) - 1, sender),
+                "counter": sender // n_ranges * n_ranges + ranges[offsets[:-1]],
+                "keys": binary_cells(keys.astype(self._key_type), offsets),
+                "counts": binary_cells(counts, offsets),
+                "homes": binary_cells(homes, np.minimum(offsets, len(homes))),
+            }
+        )
+
+    @property
+    def _key_type(self) -> type:
+        """A key's upper half only routes it, so the last hop leaves that out."""
+        return np.uint64 if self.n_after else np.uint32
+
+    def _merged(self, reports: pa.Table) -> tuple[np.ndarray, ...]:
+        """Each reported key's place among the distinct keys, and those with totals and homes."""
+        keys, places = np.unique(_packed(reports, "keys", self._key_type), return_inverse=True)
+        totals = np.bincount(places, _packed(reports, "counts", np.uint32))
+        if self.n_before:
+            homes = _packed(reports, "homes", np.uint64)
+        else:
+            zones, offsets = flat_bytes(reports["homes"])
+            homes = np.repeat(reports["block"].to_numpy(), np.diff(offsets)) << 8 | zones
+        totals = np.minimum(totals, _MOST_DOCUMENTS).astype(np.uint32)
+        return places, keys, totals, _greatest(homes.astype(np.uint64), places)
+
+    def _reply(self, reports: pa.Table, answers: pa.Table | None) -> pa.Table:
+        places, _, totals, homes = self._merged(reports)
+        has_homes = len(homes) > 0
+        if answers is not None:
+            totals, homes = _unpacked(answers)
+        offsets = flat_bytes(reports["counts"])[1] // 4
+        gets_home = (totals[places] > 1) & has_homes
+        return pa.table(
+            {
+                "block": reports["block"],
+                "counter": reports["counter"],
+                "totals": binary_cells(totals[places], offsets),
+                "homes": binary_cells(homes[places[gets_home]], offsets_of(gets_home)[offsets]),
+            }
+        )
+
+
 def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
-def _report(block: int, keys: Keys, n_counters: int) -> pa.Table:
+def _counted(keys: Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct keys, with the documents and one of the zones that hold each."""
     hashes, places = np.unique(keys.hashes, return_inverse=True)
     counts = np.bincount(distinct(places << 32 | keys.owners) >> 32).astype(np.uint32)
-    zones = np.zeros(len(hashes), np.uint8)
-    if keys.zones is not None:
-        np.maximum.at(zones, places, keys.zones)
-    counters = ((hashes >> np.uint64(32)).astype(np.int64) * n_counters) >> 32
-    offsets = run_offsets(counters)
-    return pa.table(
-        {
-            "block": np.full(len(offsets) - 1, block),
-            "counter": counters[offsets[:-1]],
-            "keys": binary_cells(hashes.astype(np.uint32), offsets),
-            "counts": binary_cells(counts, offsets),
-            "zones": binary_cells(zones, offsets),
-        }
-    )
-
-
-def _reply(reports: pa.Table) -> pa.Table:
-    keys, counts = (flat_bytes(reports[name])[0].view(np.uint32) for name in ("keys", "counts"))
-    zones, offsets = flat_bytes(reports["zones"])
-    names, places = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(places, counts), _MOST_DOCUMENTS).astype(np.uint32)[places]
-    shared = totals > 1
-    blocks = np.repeat(reports["block"].to_numpy(), np.diff(offsets))
-    homes = np.zeros(len(names), np.int64)
-    np.maximum.at(homes, places[shared], blocks[shared] << 8 | zones[shared])
-    return pa.table(
-        {
-            "block": reports["block"],
-            "counter": reports["counter"],
-            "totals": binary_cells(totals, offsets),
-            "homes": binary_cells(homes[places[shared]], offsets_of(shared)[offsets]),
-        }
-    )
+    zones = np.zeros(0, np.uint8) if keys.zones is None else keys.zones
+    return hashes, counts, _greatest(zones, places)
+
+
+def _greatest(homes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    if not len(homes):
+        return homes
+    greatest = np.zeros(places.max() + 1, homes.dtype)
+    np.maximum.at(greatest, places, homes)
+    return greatest
+
+
+def _packed(rows: pa.Table, column: str, dtype: type) -> np.ndarray:
+    return flat_bytes(rows[column])[0].view(dtype)
+
+
+def _unpacked(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The total and home of each key that a sender reported. Only shared keys may have a home."""
+    replies = replies.sort_by("counter")
+    totals, given = _packed(replies, "totals", np.uint32), _packed(replies, "homes", np.uint64)
+    homes = np.zeros(len(totals), np.uint64)
+    homes[totals > 1] = given if len(given) else 0
+    return totals, homes

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from poolpulse.llm import queries
+from poolpulse.llm import census, queries
 from poolpulse.llm.repeats import remove_repeats
 from poolpulse.llm.suffix_array import suffix_array
 from tests.helpers import assert_same_rows
@@ -48,8 +48,9 @@ def test_the_difference_cover_sorts_all_suffixes(symbols, scale):
     assert suffix_array(np.array(symbols, np.int64) * scale).tolist() == expected
 
 
-@pytest.mark.parametrize("window, crowded", [(50, 50_000), (50, 20), (7, 20)])
-def test_removal_equals_brute_force(spark, window, crowded):
+@pytest.mark.parametrize("window, crowded, fan", [(50, 50_000, 4096), (50, 20, 3), (7, 20, 4096)])
+def test_removal_equals_brute_force(spark, monkeypatch, window, crowded, fan):
+    monkeypatch.setattr(census, "MAX_FAN", fan)
     rows = overlapping_corpus()
     result = remove_repeats(documents(spark, rows), window, block_bytes=20_000, crowded=crowded)
     assert_same_rows(result.collect(), removed_plainly(rows, window))
