@@ -20,6 +20,8 @@ from poolpulse.operators.skew import skew_join
 
 # A benchmark of up to this many bytes is broadcast, as an index about 100 times as large.
 BROADCAST_BYTES = 2_000_000
+# A larger one is joined by a shuffle, behind a Bloom filter of at most 2**22 words of 64 bits.
+_FILTER_ADDRESS_BITS = 22
 
 # A number, a word, or a sign that is a unit.
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]"
@@ -68,9 +70,11 @@ def benchmark_matches(
         "sum(octet_length(concat_ws(' ', words)))", "collect_set(width)"
     ).first()
     index = _item_windows(items)
-    matches = _document_windows(_templates(docs, "doc_id"), sorted(widths) or [window]).join(
-        F.broadcast(index) if (size or 0) <= broadcast_bytes else index, "hash"
-    )
+    windows = _document_windows(_templates(docs, "doc_id"), sorted(widths) or [window])
+    if (size or 0) <= broadcast_bytes:
+        matches = windows.join(F.broadcast(index), "hash")
+    else:
+        matches = skew_join(_perhaps_in(windows, index), index, "hash")
     return (
         _alignments(matches)
         .where(F.col("consistency") >= min_consistency)
@@ -152,6 +156,15 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
+def _perhaps_in(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """All the windows whose hash is in `index`, and few others."""
+    address = f"shiftrightunsigned(hash, {64 - _FILTER_ADDRESS_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (0, 6, 12))
+    bloom = index.groupBy(*named(address=address)).agg(*named(taken=f"bit_or({bits})"))
+    is_set = F.expr(f"address = {address} AND (({bits}) & ~taken) = 0")
+    return windows.join(F.broadcast(bloom), is_set, "semi")
+
+
 def _alignments(matches: DataFrame) -> DataFrame:
     """Per document, item and shift: the item's covered `places`, and how its slots were filled.
 
