@@ -122,14 +122,14 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         docs, _training_labels(spark, data_dir, "toxic", TOXICITY_HELD_OUT)
     )
     scored = toxicity.with_toxicity(spread(docs), model)
-    return _verdicts(scored, "toxicity_score", TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
+    return _predictions(scored, "toxicity_score", TOXICITY_HELD_OUT, TOXICITY_THRESHOLD)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in lines of good quality."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
     scored = quality.with_quality(spread(docs), quality_model(spark, data_dir))
-    return _verdicts(scored, "quality_score", QUALITY_HELD_OUT, QUALITY_THRESHOLD)
+    return _predictions(scored, "quality_score", QUALITY_HELD_OUT, QUALITY_THRESHOLD)
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
@@ -143,6 +143,6 @@ def _training_labels(spark: SparkSession, data_dir: str, label: str, held_out: s
     return labels.where(f"NOT ({held_out})").selectExpr("doc_id", f"{label} AS label")
 
 
-def _verdicts(scored: DataFrame, score: str, held_out: str, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, score: str, held_out: str, threshold: float) -> DataFrame:
     predicted = f"int({score} >= {threshold}D)"
     return scored.select("doc_id", *named(held_out=held_out, score=score, predicted=predicted))
