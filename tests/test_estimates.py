@@ -50,7 +50,7 @@ def test_area_when_scores_crowd_into_a_sliver(spark):
 
 def test_feature_quantiles(spark, data_dir):
     columns, rows = run_sql(data_dir, MODEL_MATRIX)
-    matrix = dict(zip(columns, np.array(rows, dtype=float).T))
+    matrix = dict(zip(dict(columns), np.array(rows, dtype=float).T))
     found = estimates.approx_feature_quantiles(spark, data_dir).collect()
     assert len(found) == 2 * 7 * 7
     for label, feature, percentile, n, estimate in found:
