@@ -6,7 +6,8 @@ from collections.abc import Iterable
 
 # A term of at least 5 characters may be one edit away, and one of at least 9 two edits.
 _EDIT_LENGTHS = (5, 9)
-_MOST_STATES = 200_000
+# The automaton starts afresh once its states and moves have this many entries, some 150 MB.
+_MOST_ENTRIES = 1_000_000
 
 
 def allowed_edits(term: str) -> int:
@@ -68,10 +69,12 @@ class FuzzyLexicon:
 
     def _forget_states(self) -> None:
         self._states: dict[frozenset, _State] = {}
+        self._n_entries = 0
         self._start = self._state([(self._root, 0)])
 
     def _move(self, state: _State, char: str) -> _State:
-        if len(self._states) > _MOST_STATES:
+        self._n_entries += 1
+        if self._n_entries > _MOST_ENTRIES:
             self._forget_states()
         options = []
         for node, edits in state.reached.items():
@@ -92,4 +95,7 @@ class FuzzyLexicon:
                 if edits < node.edits:
                     options += [(child, edits + 1) for child in node.children.values()]
         key = frozenset(reached.items())
-        return self._states.get(key) or self._states.setdefault(key, _State(reached))
+        if key not in self._states:
+            self._states[key] = _State(reached)
+            self._n_entries += len(reached)
+        return self._states[key]
