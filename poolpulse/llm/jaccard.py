@@ -2,8 +2,11 @@
 
 Shingles are ordered rarest first by a census of the whole corpus. Two similar sets then share a
 shingle among their first few, the prefix, and each such shingle has an index list of its sets.
-Equal sets are joined once. The smallest set of a list is its pivot, and the lists of one pivot are
-searched together, in tiles of bounded size if they hold many sets. Two relations save work there:
+Sets that differ only in shingles that nobody else has are equally similar to every other set, so
+they are joined once: that covers exact copies, and a template with ever new numbers in it.
+
+The smallest set of a list is its pivot, and the lists of one pivot are searched together, in tiles
+of bounded size if they hold many sets. Two relations save work there:
 
 * Within a list, sets of one size form a block that is sorted by the shingle's position. Where one
   entry stands too late to reach the threshold, the rest of its block is skipped.
@@ -71,10 +74,13 @@ def similarity_classes(
         )
     ).rows
     alike = {name: f"first({name})" for name in ("size", "n_indexed", "tokens")}
+    union = "(2 * size - size(tokens))"
+    copies_link = f"size(tokens) * {least.denominator}L >= {union} * {least.numerator}"
     distinct = ScratchTable(
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(*named(id="min(doc_id)", copies="count(*)", **alike))
+        .select("*", *named(n_links=f"IF({copies_link}, copies - 1, 0)"))
     ).rows
     linked = ScratchTable(
         _tiles(distinct, lane_sets)
@@ -84,16 +90,19 @@ def similarity_classes(
 
     components = least_reachable(linked.selectExpr("id AS a", "root AS b"))
     classes = (
-        distinct.selectExpr("id", "digest", "id AS least", "copies - 1 AS n_links")
+        distinct.selectExpr("id", "digest", "id AS least", "n_links")
         .unionByName(linked.drop("root"), allowMissingColumns=True)
         .unionByName(components.withColumnRenamed("node", "id"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(*named(digest="max(digest)", component_id="min(least)", n_links="sum(n_links)"))
+        .agg(*named(digest="max(digest)", least="min(least)", n_links="sum(n_links)"))
     )
     sized = sets.selectExpr("doc_id", "size AS n_shingles", "digest")
-    alone = sized.where("digest IS NULL").select("*", *named(component_id="doc_id", n_links="0L"))
-    joined = skew_join(sized.where("digest IS NOT NULL"), classes.drop("id"), "digest")
-    return joined.unionByName(alone).drop("digest")
+    joined = skew_join(sized.where("digest IS NOT NULL"), classes, "digest")
+    return joined.unionByName(sized.where("digest IS NULL"), allowMissingColumns=True).select(
+        "doc_id",
+        "n_shingles",
+        *named(component_id="IF(n_links > 0, least, doc_id)", n_links="coalesce(n_links, 0)"),
+    )
 
 
 def drop_near_duplicates(
@@ -135,7 +144,8 @@ def _ordered_sets(block: pa.Table, replies: pa.Table, width: int, least: Fractio
         # The prefix is all but the last ceil(least * size) - 1 tokens.
         n_indexed = len(shared) + (-len(own) * least.numerator // least.denominator) + 1
         if n_indexed > 0 and len(own):
-            rows.append((len(own), xxhash.xxh3_128_digest(own), n_indexed, shared))
+            digest = xxhash.xxh3_128_digest(shared, seed=len(own))
+            rows.append((len(own), digest, n_indexed, shared))
         else:
             rows.append((len(own), None, 0, None))
     sizes, digests, n_indexed, shared = zip(*rows)

@@ -46,6 +46,10 @@ def families():
         texts.append(edited(rng.choice(texts)))
     hot = prose(rng, 90)
     texts += [edited(hot) for _ in range(90)]
+    # Templates with one, two and many slots, of which only the first kind is similar throughout.
+    for slots in (1, 2, 6):
+        template = " {0} ".join(prose(rng, 90 // (slots + 1)) for _ in range(slots + 1))
+        texts += [template.format(serial) for serial in (1, 2, 3, 4, 5, 5)]
     texts += ["one", "ONE", "one two", " One\x0btwo ", "one two", "É", "é", "", "one one one one"]
     rows = list(zip(rng.sample(range(-50, 5000), len(texts)), texts))
     return [*rows, *odd_rows(), (rows[0][0], "another text under a taken id")]
