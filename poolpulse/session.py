@@ -56,6 +56,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         with _OVERRIDE_LOCK:
             for name in settings:
                 value = _OVERRIDDEN[spark, name].pop()
+                if not _OVERRIDDEN[spark, name]:
+                    del _OVERRIDDEN[spark, name]
                 if value is None:
                     spark.conf.unset(name)
                 else:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that only matter on large or skewed data."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from poolpulse.operators import activity, network
 from poolpulse.operators.skew import first_rows
 from poolpulse.plans import features
 from poolpulse.plans.stages import Stages
+from poolpulse.session import overridden
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
 
 
@@ -85,3 +87,15 @@ def test_a_cluster_must_name_its_shared_folder():
     )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(cluster)
+
+
+def test_overlapping_overrides_restore_a_setting_when_the_last_one_ends(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    first, second = ExitStack(), ExitStack()
+    for holder in (first, second):
+        holder.enter_context(overridden(spark, {name: "77"}))
+    first.close()
+    assert spark.conf.get(name) == "77"
+    second.close()
+    assert spark.conf.get(name) == before
