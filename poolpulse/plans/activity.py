@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.operators import activity, features, network
 from poolpulse.operators.ordered import number_rows
+from poolpulse.operators.skew import spread
+from poolpulse.plans import jobs
 from poolpulse.scratch import materialize, scratch_folder
+from poolpulse.session import concurrently
 from poolpulse.sources import payment_lines
-from poolpulse.sources.csv_exports import export_tables, read_export
-from poolpulse.sources.tables import ACTIVITY_TABLES, read_table, read_tables
+from poolpulse.sources.csv_exports import export_tables, read_export, write_csv
+from poolpulse.sources.tables import ACTIVITY_TABLES, EXPORTED_TABLES, read_table, read_tables
 
 
 def build_activity(
@@ -49,6 +52,29 @@ def payment_export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected
 
 
+def infer_export_types(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """What the columns of the CSV exports hold, judged by their text alone.
+
+    One row per export and column with its type, its values counted by kind, and its least and
+    greatest number. The exports are the four tables and the whole records among `payment_lines`.
+    Each replaces `<output_dir>/<export>` as a table of those types.
+    """
+    exports = dict(zip(EXPORTED_TABLES, read_tables(spark, data_dir, EXPORTED_TABLES)))
+    exports["payment_lines"] = payment_lines.field_texts(
+        read_table(spark, data_dir, "payment_lines")
+    )
+    folder = scratch_folder(spark, "exports")
+
+    def stage(name: str) -> None:
+        write_csv(spread(exports[name]), f"{folder}/{name}.csv", row_numbers=True)
+
+    concurrently(spark, stage, exports)
+    output_dir = output_dir or scratch_folder(spark, "typed")
+    return jobs.load_untyped(spark, folder, list(exports), output_dir)
+
+
 def user_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable pool payments before they meet the invitations.
 

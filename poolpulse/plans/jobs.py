@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,10 @@ from poolpulse.operators.ordered import row_numbers
 from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
 from poolpulse.scratch import ScratchTable, materialize
 from poolpulse.session import concurrently
+from poolpulse.sources import inference
 from poolpulse.sources.csv_exports import read_csv, read_export, write_csv
 from poolpulse.sources.files import create_file, glob
-from poolpulse.sources.tables import EXPORTED_TABLES
+from poolpulse.sources.tables import EXPORTED_TABLES, small_table
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str) -> None:
@@ -31,6 +33,31 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], output_di
     concurrently(spark, write, tables)
 
 
+def replace_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Write one table like `write_tables`, and return it as stored."""
+    write_tables(rows.sparkSession, {name: rows}, output_dir)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{output_dir}/{name}")
+
+
+def load_untyped(
+    spark: SparkSession, input_dir: str, exports: Sequence[str], output_dir: str
+) -> DataFrame:
+    """Turn each `<input_dir>/<export>.csv` into a table with the types that its values suggest.
+
+    The tables replace `<output_dir>/<export>`. Returns what each column of each export holds.
+    """
+
+    def load(export: str) -> list[tuple]:
+        fields = read_csv(spark, f"{input_dir}/{export}.csv", {})
+        columns = inference.profile(fields)
+        typed = inference.with_types(fields, inference.types_of(columns))
+        write_tables(spark, {export: typed}, output_dir)
+        return [(export, *column) for column in columns]
+
+    columns = chain.from_iterable(concurrently(spark, load, exports))
+    return small_table(spark, columns, f"export_name string, {inference.PROFILE_SCHEMA}")
+
+
 def set_offenders_aside(violations: DataFrame, output_dir: str, strict: bool) -> None:
     """Write `violations`; or, in strict mode, fail on the first one before anything is written."""
     if strict:
@@ -131,14 +158,23 @@ def fit_on_established(stages: Stages, model_path: str) -> None:
     Forest.fit(rows, Scaling.fit(rows, matrix.FEATURES)).save(model_path)
 
 
+def standing_model(stages: Stages, folder: str) -> str:
+    """The path of the one forest that `folder` keeps for good; the first call fits and saves it."""
+    spark = stages.users.sparkSession
+    if marks := glob(spark, f"{folder}/models/*/_STANDING"):
+        return marks[0].removesuffix("/_STANDING")
+    model_path = next_model_path(spark, folder)
+    fit_on_established(stages, model_path)
+    create_file(spark, f"{model_path}/_STANDING")
+    return model_path
+
+
 def score_new_users(stages: Stages, model_path: str, output_dir: str) -> DataFrame:
     """Score the recent sign-ups with a saved forest, replace `new_user_scores` and return it.
 
     `risk_rank` 1 is the user least likely to stay.
     """
-    spark = stages.users.sparkSession
     scored = Forest.load(model_path).score(stages.rows_by_recency.where("is_new"))
     scores = scored.selectExpr("user_id", "date_in AS signed_up_at", "score", "prediction")
     ranked = row_numbers(materialize(scores), [], ["score", "user_id"], "risk_rank")
-    write_tables(spark, {"new_user_scores": ranked}, output_dir)
-    return spark.read.schema(ranked.schema).parquet(f"{output_dir}/new_user_scores")
+    return replace_table(ranked, output_dir, "new_user_scores")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
 
-from poolpulse.functions.columns import first_match, quoted
+from poolpulse.functions.columns import quoted
 from poolpulse.functions.parsing import parse_amount, parse_integer, parse_number, parse_time
 from poolpulse.operators.skew import spread
 from poolpulse.session import concurrently
+from poolpulse.sources import inference
 from poolpulse.sources.csv_records import read_records
 from poolpulse.sources.tables import COLUMN_TYPES, REQUIRED_VALUES, read_table
 
@@ -60,7 +61,7 @@ def read_csv(
     """Read CSV files, finding the columns of `types` by name and giving them those types.
 
     An unnamed leading row number is dropped. Other columns pass through as text or, with
-    `infer_others`, as the number or time that all their values are. A missing column fails at once.
+    `infer_others`, in the type that `inference` finds for them. A missing column fails at once.
     A malformed value, an empty one in `never_null`, or a file with another header fails when read.
     """
     whole_files = spark.read.options(**_DIALECT, multiLine=True).csv(path)
@@ -79,9 +80,11 @@ def read_csv(
     else:
         reader = spark.read.schema(as_text).options(**_DIALECT, mode="FAILFAST")
         fields = reader.csv(path, multiLine=spans_lines, enforceSchema=False)
-    if infer_others and (others := [name for name in kinds if name not in types]):
-        kinds.update(zip(others, fields.selectExpr(*map(_inferred_type, others)).first()))
-    return fields.selectExpr(*(_typed(name, kinds[name], name in never_null) for name in kinds))
+    rows = fields.selectExpr(*(_typed(name, kinds[name], name in never_null) for name in kinds))
+    if infer_others and (others := [quoted(name) for name in kinds if name not in types]):
+        columns = inference.profile(fields.select(*others))
+        return inference.with_types(rows, inference.types_of(columns))
+    return rows
 
 
 def _has_large_file(spark: SparkSession, path: str) -> bool:
@@ -120,15 +123,6 @@ def _typed(name: str, kind: str, never_null: bool) -> str:
     return f"IF({text} IS NULL, {empty}, {value}) AS {text}"
 
 
-def _inferred_type(name: str) -> str:
-    text = quoted(name)
-    fits = {
-        kind: f"count({text}) > 0 AND count({text}) = count({_parsed(text, kind)})"
-        for kind in ("bigint", "double", "timestamp_ntz")
-    }
-    return first_match({**fits, "string": "true"})
-
-
 def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read `<folder>/<table>.csv`, a file or a folder, with the table's declared types."""
     rules = OPTIONAL_COLUMNS.get(table, ()), REQUIRED_VALUES.get(table, ())

@@ -29,6 +29,10 @@ _PARSERS = {
 # One quoted or bare field and its comma, directly after the previous one. Possessive repeats keep
 # the match linear and free of recursion on fields of any length.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_BROKEN_RECORD = {
+    "quoting": "array_join(fields, ',') != line",
+    "field_count": f"size(fields) != {len(FIELDS) + 1}",
+}
 
 
 class RejectedLineError(ValueError):
@@ -41,27 +45,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Null lines, empty lines and headers are skipped. The reason is `quoting`, `field_count` or the
     name of the first offending field.
     """
-    split = lines.where("line != '' AND NOT startswith(line, ',id,')").select(
-        "line_id", "line", *named(fields=f"regexp_extract_all(line || ',', r'{_NEXT_FIELD}', 1)")
-    )
     texts = {f"{name}_text": _unquoted(place) for place, name in enumerate(FIELDS, start=1)}
     values = {name: _PARSERS.get(name, str)(f"{name}_text") for name in FIELDS}
 
-    faults = {
-        "quoting": "array_join(fields, ',') != line",
-        "field_count": f"size(fields) != {len(FIELDS) + 1}",
-    }
+    faults = dict(_BROKEN_RECORD)
     for name in _PARSERS:
         is_expected = "true" if name in _REQUIRED else f"{name}_text IS NOT NULL"
         faults[name] = f"{name} IS NULL AND {is_expected}"
 
     return (
-        split.select("*", *named(**texts))
+        _with_fields(lines)
+        .select("*", *named(**texts))
         .select("*", *named(**values))
         .select("line_id", *FIELDS, *named(reason=first_match(faults)), "line")
     )
 
 
+def field_texts(lines: DataFrame) -> DataFrame:
+    """The `FIELDS` of every line that is a whole record, as unquoted text, valid or not."""
+    whole = _with_fields(lines).where(f"{first_match(_BROKEN_RECORD)} IS NULL")
+    return whole.select(*named(**{name: _unquoted(n) for n, name in enumerate(FIELDS, start=1)}))
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.where("line != '' AND NOT startswith(line, ',id,')").select(
+        "line_id", "line", *named(fields=f"regexp_extract_all(line || ',', r'{_NEXT_FIELD}', 1)")
+    )
+
+
 def _unquoted(place: int) -> str:
     field = f"get(fields, {place})"
     inside = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
