@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from poolpulse.operators import activity, labels
+from poolpulse.operators import activity, history, labels
 from poolpulse.plans import jobs
 from poolpulse.plans.stages import Stages
 from poolpulse.scratch import materialize, scratch_folder
@@ -71,6 +71,19 @@ def engagement_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("user_id", "max_tseries", "freq_churn", "churn")
 
 
+def engagement_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """How each user's label changed from month to month, to show how long labels take to settle.
+
+    One row per user and period as `engaged`, `unengaged` or in `violation`, judged on the payments
+    and invitations made by each month's end. It replaces `<output_dir>/engagement_history`.
+    """
+    periods = history.label_periods(*read_tables(spark, data_dir, EXPORTED_TABLES))
+    folder = output_dir or scratch_folder(spark, "history")
+    return jobs.replace_table(periods, folder, "engagement_history")
+
+
 def dedup_last_sign_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who displaces whom when the labelled table allows one user per last sign-in.
 

@@ -1,5 +1,6 @@
 """The queries of `labels` in plain DuckDB SQL."""
 
+from poolpulse.plans.activity_sql import ACTIVITY
 from poolpulse.plans.features_sql import (
     ACTIVE_SPAN,
     ACTIVE_SPAN_MICROS,
@@ -61,3 +62,35 @@ SELECT user_id, pool_category, dtime_lb, dtime_pay, pool_users, com_pool_users,
        max_tseries, freq_churn, churn
 FROM (WITH platform_users AS (FROM cohort) {LABELLED_USERS})
 """
+
+LABEL_PERIODS = f"""
+WITH dated AS (
+    SELECT *, pool_id IN (SELECT id FROM pools) AS known,
+           date_trunc('month', greatest(pay_created_at, lb_created_at))::DATE AS since
+    FROM ({ACTIVITY}) WHERE pay_created_at IS NOT NULL
+), month_ends AS (
+    SELECT user_id, from_month, count(*) FILTER (known) AS n_rows,
+           count(DISTINCT lb_created_at) AS n_invitations,
+           list(epoch_us(pay_created_at) ORDER BY pay_created_at) AS times,
+           max(epoch_us(pay_created_at) - epoch_us(user_created_at)) FILTER (known) AS age,
+           CASE WHEN sum(pay_amount) FILTER (known) != 0
+                THEN count(pay_amount) FILTER (known) - 2 END AS repeats
+    FROM (SELECT DISTINCT user_id, since AS from_month FROM dated) JOIN dated USING (user_id)
+    WHERE since <= from_month GROUP BY user_id, from_month
+), states AS (
+    SELECT *, CASE WHEN n_invitations = 1 THEN 0 ELSE times[2] - times[1] END AS gap,
+           CASE WHEN n_rows = 1 THEN 0 ELSE age - gap END AS span,
+           CASE WHEN n_invitations > 1 AND gap <= 0 OR n_rows > 1 AND span <= 0 THEN 'violation'
+                WHEN 4 * repeats::HUGEINT * {MONTH} > span AND span > {MONTH} THEN 'engaged'
+                ELSE 'unengaged' END AS label_state
+    FROM month_ends WHERE n_rows > 0
+), changes AS (
+    SELECT * FROM states
+    QUALIFY lag(label_state) OVER (PARTITION BY user_id ORDER BY from_month)
+            IS DISTINCT FROM label_state
+)
+SELECT user_id, from_month,
+       lead(from_month) OVER (PARTITION BY user_id ORDER BY from_month) AS to_month,
+       label_state, n_rows, span / {MONTH} AS max_tseries
+FROM changes
+"""

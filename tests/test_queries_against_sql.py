@@ -47,6 +47,7 @@ STATED_IN_SQL = {
     labels.cohort_labels: labels_sql.COHORT_LABELS,
     labels.gap_violations: labels_sql.GAP_VIOLATIONS,
     labels.engagement_label: labels_sql.ENGAGEMENT_LABEL,
+    labels.engagement_history: labels_sql.LABEL_PERIODS,
     labels.dedup_last_sign_in: labels_sql.SIGN_IN_GROUPS,
     models.build_model_matrix: models_sql.MODEL_MATRIX,
     models.class_balance: models_sql.CLASS_BALANCE,
