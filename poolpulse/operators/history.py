@@ -52,7 +52,7 @@ def label_periods(
 
 
 def _added_per_month(payments: DataFrame, invitations: DataFrame, pools: DataFrame) -> DataFrame:
-    """Summarise each month's new activity. Invitations of one month and pool act as one, weighted."""
+    """Sum up each month's new activity. A month's invitations to a pool are one weighted row."""
     invited = (
         addressed_invitations(invitations)
         .groupBy(*MEMBERSHIP, *named(invited_in=calendar_month("lb_created_at")))
@@ -84,11 +84,11 @@ def _added_per_month(payments: DataFrame, invitations: DataFrame, pools: DataFra
 
 def _accumulated(added: DataFrame) -> DataFrame:
     # A late invitation can bring in a payment that is older than the first one known so far.
-    first_before = f"lag(first_so_far) {_BY_MONTH}"
     displaced = "IF(first_before IS NULL, NULL, greatest(first_before, first_at))"
+    second_so_far = f"min(least(second_at, {displaced})) {_BY_MONTH}"
     return (
         added.select("*", *named(first_so_far=f"min(first_at) {_BY_MONTH}"))
-        .select("*", *named(first_before=first_before))
+        .select("*", *named(first_before=f"lag(first_so_far) {_BY_MONTH}"))
         .select(
             *_USER_MONTH,
             *named(
@@ -98,7 +98,7 @@ def _accumulated(added: DataFrame) -> DataFrame:
                 last_paid_at=f"max(last_at) {_BY_MONTH}",
                 invited_from=f"min(earliest) {_BY_MONTH}",
                 invited_until=f"max(latest) {_BY_MONTH}",
-                payment_times=f"array(first_so_far, min(least(second_at, {displaced})) {_BY_MONTH})",
+                payment_times=f"array(first_so_far, {second_so_far})",
             ),
         )
     )

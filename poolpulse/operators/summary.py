@@ -49,6 +49,15 @@ _OF_ONE_ROW = {
                                    pay_created_at, pay_id, pool_id))""",
 }
 
+SUMMARY_SCHEMA = """user_id bigint, has_known_pool boolean, lifetime_spent decimal(28,2),
+    lifetime_amounts bigint, n_rows bigint, last_paid_at timestamp_ntz, lb_updated_at timestamp_ntz,
+    invited_from timestamp_ntz, invited_until timestamp_ntz, payment_times array<timestamp_ntz>,
+    transactions array<struct<pay_created_at timestamp_ntz, pay_id bigint, pay_amount decimal(18,2),
+                              pool_id bigint, pool_category string, lb_created_at timestamp_ntz,
+                              lb_id bigint>>,
+    invitations array<struct<lb_created_at timestamp_ntz, is_undated boolean,
+                             pay_created_at timestamp_ntz, pay_id bigint, pool_id bigint>>"""
+
 # How summaries combine. Invitations at the same instant count once, so those that tie with the
 # first are skipped.
 _COMBINED = {

@@ -4,6 +4,7 @@ from poolpulse.plans.activity_sql import ACTIVITY, DATED_POOL_PAYMENTS, POOL_PAY
 from poolpulse.plans.features_sql import MONTH
 from poolpulse.plans.labels_sql import ENGAGEMENT_LABEL
 from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS
+from poolpulse.plans.models_sql import MODEL_MATRIX
 
 _TOTAL = "coalesce(sum(amount), 0)::DECIMAL(28, 2)"
 
@@ -26,6 +27,11 @@ WITH delivered AS (SELECT DISTINCT * FROM payments)
 SELECT * FROM (WITH payments AS (FROM delivered) {ENGAGEMENT_LABEL})
 """
 
+MATRIX_OF_DISTINCT_PAYMENTS = f"""
+WITH delivered AS (SELECT DISTINCT * FROM payments)
+SELECT * FROM (WITH payments AS (FROM delivered) {MODEL_MATRIX})
+"""
+
 DAILY_POOL_TOTALS = f"""
 SELECT pool_id, created_at::DATE AS pay_date, count(*) AS n_payments,
        count(DISTINCT user_id) AS n_payers, {_TOTAL} AS total_amount
