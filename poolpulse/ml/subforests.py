@@ -1,0 +1,130 @@
+"""Testing many small forests by fitting only the large one that contains them.
+
+Trees are drawn independently and grown from the root down. The first `n` trees of a forest, cut off
+at depth `d`, are therefore a forest with those settings, and one fit serves every smaller pair.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from poolpulse.functions.columns import named
+from poolpulse.ml.forest import SEED, ForestSettings, fit_model
+from poolpulse.scratch import passing_folder
+
+# MLlib holds a weight and a node id per row and tree, so one fit takes no more trees than this.
+LOT_TREES = 125
+
+# A task sends this many rows through all trees at a time.
+_CHUNK_ROWS = 512
+
+
+class Nodes(NamedTuple):
+    """All nodes of a forest, tree after tree. A leaf is its own left and right child.
+
+    `margin` is the share of label 1 less that of label 0 among a node's training rows.
+    """
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    margin: np.ndarray
+
+    @classmethod
+    def fit(cls, settings: ForestSettings, examples: DataFrame) -> Nodes:
+        """Fit a forest with MLlib, `LOT_TREES` at a time, each lot with a seed of its own."""
+        lots = []
+        for lot, first in enumerate(range(0, settings.n_trees, LOT_TREES)):
+            n_trees = min(LOT_TREES, settings.n_trees - first)
+            estimator = settings.estimator().setNumTrees(n_trees).setSeed(SEED + (lot << 32))
+            lots.append(_saved_nodes(examples.sparkSession, fit_model(estimator, examples)))
+        columns = map(np.array, pa.concat_tables(lots).columns)
+        _, node, to_left, to_right, feature, threshold, unengaged, engaged = columns
+        at = np.arange(len(node), dtype=np.int32)
+        margin = (engaged - unengaged) / np.maximum(engaged + unengaged, 1)
+        return cls(at[node == 0], at + to_left, at + to_right, feature, threshold, margin)
+
+    def votes(self, depth: int) -> np.ndarray:
+        """For each leaf, the margin that its rows get when the trees stop at `depth`.
+
+        As in MLlib, a branch whose leaves then all predict one class acts as a single leaf.
+        """
+        splits, level = [], self.roots
+        for _ in range(depth):
+            inner = level[self.left[level] != level]
+            splits.append((inner, self.left[inner], self.right[inner]))
+            level = np.concatenate([self.left[inner], self.right[inner]])
+
+        is_uniform, says_engaged = np.ones(len(self.margin), bool), self.margin > 0
+        for inner, left, right in reversed(splits):
+            agree = says_engaged[left] == says_engaged[right]
+            is_uniform[inner] = is_uniform[left] & is_uniform[right] & agree
+
+        votes, level = self.margin.copy(), self.roots
+        while len(inner := level[self.left[level] != level]):
+            merged = inner[is_uniform[inner]]
+            votes[self.left[merged]] = votes[self.right[merged]] = votes[merged]
+            level = np.concatenate([self.left[inner], self.right[inner]])
+        return votes
+
+
+def _saved_nodes(spark: SparkSession, model: RandomForestClassificationModel) -> pa.Table:
+    """Read the nodes from the saved model, the only place where MLlib shows the inner ones."""
+    fields = named(
+        tree="treeID",
+        node="nodeData.id",
+        to_left="greatest(nodeData.leftChild - nodeData.id, 0)",
+        to_right="greatest(nodeData.rightChild - nodeData.id, 0)",
+        feature="greatest(nodeData.split.featureIndex, 0)",
+        threshold="coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D)",
+        unengaged="nodeData.impurityStats[0]",
+        engaged="nodeData.impurityStats[1]",
+    )
+    with passing_folder(spark, "nodes") as folder:
+        model.save(f"{folder}/model")
+        table = spark.read.parquet(f"{folder}/model/data").select(*fields).toArrow()
+    return table.sort_by([("tree", "ascending"), ("node", "ascending")])
+
+
+def count_correct(
+    nodes: Nodes, examples: DataFrame, depths: Sequence[int], sizes: Sequence[int]
+) -> dict[tuple[int, int], int]:
+    """How many `examples` the forest gets right when cut to each depth and number of trees.
+
+    One pass serves all pairs. Only the nodes are broadcast, fewer than `2 ** (depth + 1)` a tree.
+    """
+    context = examples.sparkSession.sparkContext
+    shared = context.broadcast((tuple(nodes), [nodes.votes(depth) for depth in depths]))
+    last_trees = np.minimum(sizes, len(nodes.roots)) - 1
+    shapes = [(depth, size) for depth in depths for size in sizes]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (roots, left, right, feature, threshold, _), by_depth = shared.value
+        correct = np.zeros((len(depths), len(sizes)), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), _CHUNK_ROWS):
+                chunk = batch.slice(start, _CHUNK_ROWS)
+                values = chunk["features"].flatten().to_numpy().reshape(len(chunk), -1)
+                is_engaged = chunk["label"].to_numpy()[:, None] == 1
+                at = np.tile(roots, (len(chunk), 1))
+                while (left[at] != at).any():
+                    goes_left = np.take_along_axis(values, feature[at], axis=1) <= threshold[at]
+                    at = np.where(goes_left, left[at], right[at])
+                for counts, votes in zip(correct, by_depth):
+                    margins = votes[at].cumsum(axis=1)[:, last_trees]
+                    counts += ((margins > 0) == is_engaged).sum(axis=0)
+        yield pa.record_batch({"shape": np.arange(correct.size), "n": correct.ravel()})
+
+    plain = examples.select(vector_to_array("features").alias("features"), "label")
+    totals = plain.mapInArrow(count, "shape long, n long").groupBy("shape").sum("n").collect()
+    shared.destroy()
+    return {shapes[shape]: n for shape, n in totals}
