@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from poolpulse.functions.columns import named
+from poolpulse.functions.columns import first_match, named
 from poolpulse.ml.forest import Forest, ForestSettings
 from poolpulse.ml.matrix import FEATURES
 from poolpulse.ml.scaling import Scaling
@@ -65,3 +66,29 @@ def tune_and_evaluate(
         importances=forest.importances(spark),
         grid_search=search.table(spark),
     )
+
+
+def as_one_table(report: Report, class_balance: DataFrame) -> DataFrame:
+    """Stack a report's figures as `section`, `item`, `measure` and `value`."""
+    classes = class_balance.groupBy("stage").agg(
+        *named(n_engaged="sum(n_users * churn)", n_unengaged="sum(n_users * (1 - churn))")
+    )
+    cells = {
+        cell: f"outcome = {outcome} AND prediction = {predicted}"
+        for cell, (outcome, predicted) in metrics.CELLS.items()
+    }
+    ranking = ("importance", "importance_std", "importance_rank")
+    sections = [
+        _section("classes", classes, "stage", "n_engaged", "n_unengaged"),
+        _section("summary", report.metrics, "'all'", *report.metrics.columns),
+        _section("confusion", report.confusion_matrix, first_match(cells), "n_cases", "rate"),
+        _section("roc", report.roc_curve, "point_no", "threshold", "tp", "fp", "tpr", "fpr"),
+        _section("importance", report.importances, "feature", *ranking),
+    ]
+    return reduce(DataFrame.unionByName, sections)
+
+
+def _section(name: str, table: DataFrame, item: str, *measures: str) -> DataFrame:
+    values = {measure: f"DOUBLE({measure})" for measure in measures}
+    wide = table.select(*named(section=f"'{name}'", item=f"STRING({item})", **values))
+    return wide.unpivot(["section", "item"], list(measures), "measure", "value")

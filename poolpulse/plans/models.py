@@ -5,17 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolpulse.ml import exploration, matrix, studies, tuning
+from poolpulse.ml.evaluation import as_one_table, tune_and_evaluate
 from poolpulse.ml.explain import explain
 from poolpulse.ml.forest import Forest, ForestSettings
+from poolpulse.ml.lookalikes import lookalikes
 from poolpulse.ml.matrix import FEATURES, NUMERIC_FEATURES
 from poolpulse.ml.scaling import Scaling
+from poolpulse.operators import activity, labels, metrics
 from poolpulse.plans import jobs
 from poolpulse.plans.stages import Stages
 from poolpulse.scratch import materialize, scratch_folder
 from poolpulse.sources.csv_exports import export_tables
-from poolpulse.sources.tables import EXPORTED_TABLES
+from poolpulse.sources.tables import EXPORTED_TABLES, read_tables
 
 
 def build_model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +131,32 @@ def grid_search(
     return search.table(spark)
 
 
+def full_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[ForestSettings] = tuning.FULL_GRID,
+    *,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The whole model selection: all 576 forest settings, and the winner's result on test rows.
+
+    One row per candidate as in `grid_search`, with the number of model rows. Only the winner, which
+    is refitted on all training rows and saved under `<output_dir>/models`, has a `test_auc`.
+    """
+    rows = Stages.read(spark, data_dir).rows_for_fitting(folds=True)
+    search, winner = tuning.tune(rows, Scaling.fit(rows, FEATURES), candidates)
+    if output_dir:
+        winner.save(jobs.next_model_path(spark, output_dir))
+    cases = winner.score(rows.where("is_test")).selectExpr("label AS outcome", "score")
+    auc = metrics.roc_auc(metrics.thresholds(cases, []), []).select("auc")
+    return search.table(spark).select(
+        *("max_depth", "n_trees", "bootstrap", "criterion", "max_features"),
+        F.lit(rows.count()).cast("bigint").alias("n_rows"),
+        *("fold_accuracy", "mean_accuracy", "is_best"),
+        F.when(F.col("is_best"), auc.scalar()).alias("test_auc"),
+    )
+
+
 def train_and_evaluate(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +172,30 @@ def train_and_evaluate(
     return jobs.write_evaluation(Stages.read(spark, data_dir), folder, candidates).metrics
 
 
+def evaluation_report(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[ForestSettings] = tuning.QUICK_GRID,
+    cohort_bound: int | None = None,
+    *,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """All that is measured of one tuned forest, in a single long table for dashboards.
+
+    One `value` per `section` (classes, summary, confusion, roc or importance), `item` and
+    `measure`. It replaces `<output_dir>/evaluation_report`. A violation stops a `strict` run first.
+    """
+    *tables, pools = read_tables(spark, data_dir, EXPORTED_TABLES)
+    stages = Stages(*activity.cohort(*tables, cohort_bound), pools)
+    if strict:
+        labels.require_no_violations(stages.violations)
+    _, report = tune_and_evaluate(stages.rows_for_fitting(folds=True), candidates)
+    figures = as_one_table(report, matrix.class_balance(stages.labelled))
+    folder = output_dir or scratch_folder(spark, "report")
+    return jobs.replace_table(figures, folder, "evaluation_report")
+
+
 def engagement_end_to_end(
     spark: SparkSession,
     data_dir: str,
@@ -176,6 +230,16 @@ def score_new_users(
     return jobs.score_new_users(stages, model_path, folder)
 
 
+def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five established users who began most like each recent sign-up, and how they turned out.
+
+    One row per new user and rank, by Euclidean distance over the 14 z-scores. Each distance is
+    exact, and at most 5% above the least possible one at its rank.
+    """
+    rows = Stages.read(spark, data_dir).rows_by_recency
+    return lookalikes(matrix.pin_layout(rows, rows.count()))
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether recent sign-ups still look like the users that the saved forest learns from.
 

@@ -69,6 +69,5 @@ def types_of(columns: list[Row]) -> dict[str, str]:
 
 def with_types(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give some text columns their inferred types, with empty values as nulls."""
-    return fields.withColumns(
-        {name: F.expr(f"CAST(nullif({quoted(name)}, '') AS {kind})") for name, kind in types.items()}
-    )
+    casts = {name: f"CAST(nullif({quoted(name)}, '') AS {kind})" for name, kind in types.items()}
+    return fields.withColumns({name: F.expr(sql) for name, sql in casts.items()})

@@ -136,7 +136,8 @@ def test_a_malformed_or_missing_value_names_its_column(spark, tmp_path, table, c
 
 
 def test_extra_columns_get_the_type_of_all_their_values(spark, tmp_path):
-    lines = ["id,category,n,goal,due,code,unused,open", "1,,7,1,2021-01-01,7,,", "2,,,2.5,,7b,,True"]
+    header = "id,category,n,goal,due,code,unused,open"
+    lines = [header, "1,,7,1,2021-01-01,7,,", "2,,,2.5,,7b,,True"]
     (tmp_path / "pools.csv").write_text("\n".join(lines))
     kinds = [kind for _, kind in read_export(spark, str(tmp_path), "pools").dtypes[2:]]
     assert kinds == ["bigint", "double", "string", "string", "string", "boolean"]

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from poolpulse.ml import exploration, studies, tuning
-from poolpulse.ml.forest import Forest, ForestSettings
+from poolpulse.ml import exploration, studies, subforests, tuning
+from poolpulse.ml.forest import Forest, ForestSettings, training_examples
 from poolpulse.ml.matrix import FEATURES, NUMERIC_FEATURES
 from poolpulse.ml.scaling import Scaling
+from poolpulse.operators.labels import GapViolationError
 from poolpulse.plans import models
 from poolpulse.plans.stages import Stages
 from poolpulse.sources.tables import small_table
@@ -205,6 +206,75 @@ def test_ties_go_to_the_simplest_forest():
     assert len(set(tuning.FULL_GRID)) == 576
     search = tuning.Search({one: [Fraction(2, 3), None] for one in reversed(tuning.QUICK_GRID)})
     assert (search.best.max_depth, search.best.max_features) == (3, 3)
+    search = tuning.Search({one: [Fraction(2, 3)] for one in reversed(tuning.FULL_GRID)})
+    assert search.best == ForestSettings(1, 20, True, "gini", 1)
+
+
+@pytest.mark.parametrize(
+    "choices",
+    [
+        {"n_trees": [1, 3], "bootstrap": [False], "criterion": ["entropy"], "max_features": [14]},
+        {"n_trees": [7], "max_features": [3]},
+    ],
+)
+def test_candidates_that_share_a_fit_score_as_if_fitted_alone(stages, choices):
+    rows = stages.rows_for_fitting().withColumn("fold", F.expr("pmod(hash(user_id), 2)"))
+    scaling, candidates = Scaling.fit(rows, FEATURES), tuning.grid(max_depth=[1, 4, 7], **choices)
+    search = tuning.cross_validate(rows, scaling, candidates, n_folds=2)
+    for settings in candidates:
+        scored = Forest.fit(rows.where("fold = 1"), scaling, settings).score(rows.where("fold = 0"))
+        counts = scored.selectExpr("count_if(prediction = label)", "count(*)").first()
+        assert search.accuracies[settings][0] == Fraction(*counts)
+
+
+def test_a_smaller_forest_is_the_first_trees_of_a_larger_one(stages, monkeypatch):
+    monkeypatch.setattr(subforests, "LOT_TREES", SMALL_FOREST.n_trees)
+    rows = stages.rows_for_fitting()
+    forest = Forest.fit(rows, Scaling.fit(rows, FEATURES), SMALL_FOREST)
+    two_lots = replace(SMALL_FOREST, n_trees=16)
+    nodes = subforests.Nodes.fit(two_lots, training_examples(rows, forest.prepare))
+    first_lot, second_lot = nodes.margin[nodes.roots].reshape(2, 8)
+    assert (first_lot != second_lot).sum() >= 7
+
+    examples = training_examples(rows.where("user_id % 40 = 0"), forest.prepare)
+    vectors, labels = zip(*examples.collect())
+    votes = np.array([[t.predictProbability(v)[1] for v in vectors] for t in forest.trees.trees])
+    expected = {(4, n): ((votes[:n].mean(axis=0) > 0.5) == labels).sum() for n in (1, 3, 8)}
+    assert subforests.count_correct(nodes, examples, [4], [1, 3, 8]) == expected
+
+
+def test_only_the_winner_of_a_full_search_meets_the_test_rows(run, matrix):
+    candidates = tuning.grid(max_depth=range(1, 10), n_trees=(5, 30))
+    table = run(models.full_grid_search, candidates=candidates)
+    assert len(table) == 18 and set(table.n_rows) == {len(matrix)}
+    assert table[table.is_best].mean_accuracy.tolist() == [table.mean_accuracy.max()]
+    assert table.test_auc.notna().equals(table.is_best) and table.test_auc.max() >= 0.72
+
+
+def test_all_sections_of_the_report_describe_one_forest(spark, medium_dir, run, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/evaluation_report")
+    models.evaluation_report(spark, medium_dir, [SMALL_FOREST], output_dir=str(tmp_path))
+    report = spark.read.parquet(f"{tmp_path}/evaluation_report").toPandas()
+    classes, confusion, importance, roc, summary = (
+        rows.pivot(index="item", columns="measure", values="value")
+        for _, rows in report.groupby("section")
+    )
+    summary, roc = summary.loc["all"], roc.rename(index=int).sort_index()
+    headline = run(models.train_and_evaluate, candidates=[SMALL_FOREST])
+    assert summary.to_dict() == headline.iloc[0].to_dict()
+    assert classes.loc["model"].tolist() == [summary.n_engaged, summary.n_rows - summary.n_engaged]
+    assert confusion.n_cases.to_dict() == summary[["tn", "fp", "fn", "tp"]].to_dict()
+    assert np.trapezoid(roc.tpr, roc.fpr) == pytest.approx(summary.auc)
+    assert roc[roc.threshold > 0.5].iloc[-1][["tp", "fp"]].tolist() == [summary.tp, summary.fp]
+    assert sorted(importance.importance_rank) == list(range(1, 15))
+
+
+def test_a_report_can_be_strict_or_bound_to_a_cohort(spark, messy_dir, tmp_path):
+    with pytest.raises(GapViolationError):
+        models.evaluation_report(spark, messy_dir, output_dir=str(tmp_path), strict=True)
+    assert not list(tmp_path.iterdir())
+    of_nobody = models.evaluation_report(spark, messy_dir, cohort_bound=-99, strict=True)
+    assert [row.value for row in of_nobody.where("section = 'classes'").collect()] == [0] * 4
 
 
 def test_new_users_are_ranked_by_risk_in_place_of_earlier_scores(run, spark, matrix, tmp_path):
