@@ -1,11 +1,12 @@
 """Finding benchmark items in documents, even with other numbers, names or units. All in Spark SQL.
 
-    Tom runs 5 km a day.  ->  <name> runs <number> <unit> a day
+    Tom runs 5 km a day.  ->  <name> runs <number> <unit> a <unit>
 
 Both sides become such templates, and their windows of a few tokens are joined by hash. The plain
 lower-case words are joined too, so a copy in another case is found though its names look different.
-The windows that a document shares with an item at one shift form an alignment. In a real variant,
-each of the item's values is replaced by one value throughout; other alignments are discarded.
+A shared window is only a seed: at its shift, the whole item is compared with the document, and the
+windows that fit form an alignment. In a real variant, each of the item's values is replaced by one
+value throughout; other alignments are discarded.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ BROADCAST_BYTES = 2_000_000
 # A larger one is joined by a shuffle, behind a Bloom filter of at most 2**22 words of 64 bits.
 _FILTER_ADDRESS_BITS = 22
 
+# Ids may be null or repeated, so a text is known by its hash too.
+_DOC_KEYS, _ITEM_KEYS = ("doc_id", "doc_hash"), ("item_id", "item_hash")
+
 # A number, a word, or a sign that is a unit.
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]"
 
@@ -60,9 +64,12 @@ def benchmark_matches(
 
     Null and empty texts match nothing, and neither do items of under `min_item_tokens`, which say
     too little. Repeated rows count once, and rows without an id are reported under a null id. Other
-    columns are ignored. If either table is empty, so is the result.
+    columns are ignored. If either table is empty, so is the result. An item of nothing but slots
+    needs a verbatim window, since any list of values fits its template.
     """
-    items = _templates(benchmark.select("item_id", "text").distinct(), "item_id").select(
+    docs = docs.select("doc_id", "text", *named(doc_hash="xxhash64(text)"))
+    benchmark = benchmark.select("item_id", "text", *named(item_hash="xxhash64(text)"))
+    items = _templates(benchmark.distinct(), *_ITEM_KEYS).select(
         "*", *named(item_tokens="size(words)", width=f"least(size(words), {window})")
     )
     items = items.where(f"item_tokens >= {max(1, min_item_tokens)}")
@@ -70,13 +77,13 @@ def benchmark_matches(
         "sum(octet_length(concat_ws(' ', words)))", "collect_set(width)"
     ).first()
     index = _item_windows(items)
-    windows = _document_windows(_templates(docs, "doc_id"), sorted(widths) or [window])
+    windows = _document_windows(_templates(docs, *_DOC_KEYS), sorted(widths) or [window])
     if (size or 0) <= broadcast_bytes:
-        matches = windows.join(F.broadcast(index), "hash")
+        seeds = windows.join(F.broadcast(index), "hash")
     else:
-        matches = skew_join(_perhaps_in(windows, index), index, "hash")
+        seeds = skew_join(_perhaps_in(windows, index), index, "hash")
     return (
-        _alignments(matches)
+        _alignments(skew_join(_passages(docs, seeds), items, _ITEM_KEYS))
         .where(F.col("consistency") >= min_consistency)
         .groupBy("doc_id", "item_id", "item_tokens")
         .agg(
@@ -100,7 +107,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return skew_join(docs, found, "doc_id", "anti")
 
 
-def _templates(rows: DataFrame, key: str) -> DataFrame:
+def _templates(rows: DataFrame, *kept: str) -> DataFrame:
     """Each text's lower-case `words`, and its `template` with a placeholder in every slot."""
 
     def placeholder(token: Column, word: Column) -> Column:
@@ -118,26 +125,26 @@ def _templates(rows: DataFrame, key: str) -> DataFrame:
         )
 
     return (
-        rows.select(key, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
+        rows.select(*kept, F.regexp_extract_all("text", F.lit(_TOKEN), 0).alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-        .select(key, "words", F.zip_with("tokens", "words", placeholder).alias("template"))
+        .select(*kept, "words", F.zip_with("tokens", "words", placeholder).alias("template"))
     )
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """The hashes of each item's windows, without templates of so many slots that anything fits."""
+    """The hashes of each item's windows: of their words, and of templates with a fixed word."""
     places = items.selectExpr("*", "explode(sequence(0, item_tokens - width)) AS item_place")
+    kept = (*_ITEM_KEYS, "item_tokens", "item_place")
     windows = places.select(
-        *("item_id", "item_tokens", "item_place", "width"),
+        *(*kept, "width"),
         *named(
             item_words="slice(words, item_place + 1, width)",
             kinds="slice(template, item_place + 1, width)",
         ),
     )
-    is_telling = "2 * size(filter(kinds, kind -> startswith(kind, '<'))) <= width"
-    template = f"if({is_telling}, kinds, item_words)"
+    template = "if(forall(kinds, kind -> startswith(kind, '<')), item_words, kinds)"
     forms = f"array(xxhash64(width, item_words), xxhash64(width, {template}))"
-    return windows.selectExpr("*", f"explode(array_distinct({forms})) AS hash").drop("width")
+    return windows.selectExpr(*kept, f"explode(array_distinct({forms})) AS hash")
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -149,10 +156,7 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     ]
     places = f"sequence(0, greatest(size(words) - {min(widths)}, 0))"
     return docs.selectExpr("*", f"explode({places}) AS place").select(
-        "doc_id",
-        "place",
-        F.explode(F.array(*hashes)).alias("hash"),
-        F.expr(f"slice(words, place + 1, {max(widths)}) AS doc_words"),
+        *_DOC_KEYS, "place", F.explode(F.array(*hashes)).alias("hash")
     )
 
 
@@ -165,22 +169,56 @@ def _perhaps_in(windows: DataFrame, index: DataFrame) -> DataFrame:
     return windows.join(F.broadcast(bloom), is_set, "semi")
 
 
-def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and shift: the item's covered `places`, and how its slots were filled.
+def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Per document, item and seeded shift: the document's tokens at each place of the item."""
+    seed = "struct(item_id, item_hash, item_tokens, place - item_place AS shift)"
+    shifts = seeds.groupBy(*_DOC_KEYS).agg(*named(shifts=f"collect_set({seed})"))
+    seeded = _templates(skew_join(docs, shifts, _DOC_KEYS), "doc_id", "shifts")
+
+    def shifted(form: str) -> str:
+        passage = f"slice({form}, greatest(shift, 0) + 1, item_tokens)"
+        return f"concat(array_repeat('', greatest(-shift, 0)), {passage})"
+
+    return seeded.selectExpr("doc_id", "words", "template", "inline(shifts)").select(
+        "doc_id", *_ITEM_KEYS, *named(doc_words=shifted("words"), doc_template=shifted("template"))
+    )
+
+
+def _alignments(passages: DataFrame) -> DataFrame:
+    """The alignments of each passage: the item's covered `places`, and how its slots were filled.
+
+    All the windows that fit are one alignment, if together they are telling or cover the item.
+    Telling places hold half a window of fixed words. The windows that are evidence by themselves
+    are another, so that a clash of values elsewhere in the item does not hide them.
 
     Consistency is 1 when the item's values and the document's correspond one to one, and falls
     with every further pairing.
     """
-    aligned = """transform(kinds, (kind, step) -> struct(
-        item_place + step AS place, kind, item_words[step] AS was, get(doc_words, step) AS now))"""
+
+    def is_telling(places: str) -> str:
+        return f"2 * size(filter({places}, at -> NOT startswith(template[at], '<'))) >= width"
+
+    def covered(condition: str) -> str:
+        return f"array_distinct(flatten(filter(fitting, span -> {condition})))"
+
+    same_word = "words[at] <=> get(doc_words, at)"
+    same_kind = "template[at] <=> get(doc_template, at)"
+    spans = "transform(sequence(0, item_tokens - width), at -> sequence(at, at + width - 1))"
+    fitting = f"filter({spans}, span -> forall(span, at -> {same_word} OR {same_kind}))"
+    is_verbatim = f"forall(span, at -> {same_word})"
+    alignments = [
+        f"if({is_telling('fitted')} OR size(fitted) = item_tokens, fitted, array())",
+        covered(f"{is_verbatim} OR ({is_telling('span')} AND forall(span, at -> {same_kind}))"),
+    ]
     pairings = """array_distinct(transform(
-        filter(tokens, token -> token.kind IN ('<number>', '<name>', '<unit>')),
-        slot -> struct(slot.was, slot.now)))"""
+        filter(places, at -> template[at] IN ('<number>', '<name>', '<unit>')),
+        at -> struct(words[at] AS was, doc_words[at] AS now)))"""
     n_values = "least(size(array_distinct(pairings.was)), size(array_distinct(pairings.now)))"
     return (
-        matches.groupBy("doc_id", "item_id", "item_tokens", *named(shift="place - item_place"))
-        .agg(*named(tokens=f"flatten(collect_set({aligned}))"))
-        .select("*", *named(places="array_sort(array_distinct(tokens.place))", pairings=pairings))
+        passages.select("*", *named(fitting=fitting))
+        .select("*", *named(fitted="array_distinct(flatten(fitting))"))
+        .select("*", *named(places=f"explode(array_distinct(array({', '.join(alignments)})))"))
+        .select("*", *named(pairings=pairings))
         .select(
             *("doc_id", "item_id", "item_tokens", "places"),
             *named(
@@ -188,4 +226,5 @@ def _alignments(matches: DataFrame) -> DataFrame:
                 is_changed="exists(pairings, pairing -> pairing.was != pairing.now)",
             ),
         )
+        .where("size(places) > 0")
     )

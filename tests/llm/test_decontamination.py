@@ -50,6 +50,52 @@ def test_copies_and_consistent_variants_are_found(spark, configure, broadcast_by
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_variants_of_items_rich_in_slots_are_found(spark, broadcast_bytes):
+    # Questions and variants made up for the test.
+    texts = [
+        "Tom drives 120 km in 2 hours and 90 km in 3 hours. What is his average speed?",
+        "Tom runs 5 km a day.",
+        "Tom adds 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12 and 13.",
+        "2 3 5 7 11",
+    ]
+    speed = "Ann drives 150 miles in 4 hours and 60 miles in 5 hours. What is her average speed?"
+    rows = [
+        (1, speed),
+        (2, "They say that Ann runs 3 miles a week, in any weather."),
+        (3, "Ann adds 21, 22, 23, 24, 25, 26, 27, 28, 29, 30, 31, 32 and 33."),
+        (4, speed.split(".")[0]),
+        (5, speed.removeprefix("Ann drives ")),
+        (6, "Ann swims 3 miles a week."),
+        (7, "21, 22, 23, 24, 25, 26, 27, 28, 29, 30, 31, 32 and 33"),
+        (8, "primes: 2 3 5 7 11"),
+        (None, "Bob runs 9 km a month."),
+        (None, "Nothing of the kind is said here."),
+    ]
+    found = benchmark_matches(
+        documents(spark, rows), items(spark, [*enumerate(texts)]), broadcast_bytes=broadcast_bytes
+    )
+    expected = [
+        (1, 0, 18, 1.0, 1.0, True),
+        (2, 1, 6, 1.0, 1.0, True),
+        (3, 2, 16, 1.0, 1.0, True),
+        (4, 0, 13, 13 / 18, 1.0, True),
+        (5, 0, 16, 16 / 18, 1.0, True),
+        (8, 3, 5, 1.0, 1.0, False),
+        (None, 1, 6, 1.0, 1.0, True),
+    ]
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_list_of_clashing_values_does_not_hide_the_variant_before_it(spark):
+    # A question and its variant, made up for the test.
+    question = "{} wants to know the mean of all the marks that the class got: {}"
+    benchmark = items(spark, [(10, question.format("Tom", "1 2 3 4 1 1 1 1 1"))])
+    docs = documents(spark, [(1, question.format("Ann", "9 8 7 6 5 4 3 2 1"))])
+    found = benchmark_matches(docs, benchmark)
+    assert_same_rows(found.collect(), [(1, 10, 18, 18 / 23, 1.0, True)])
+
+
 def test_only_contaminated_rows_are_dropped_and_empty_tables_drop_none(spark):
     docs, benchmark = documents(spark, [(1, VARIANT), *odd_rows()]), items(spark, [(10, ORIGINAL)])
     kept = drop_contaminated(docs, benchmark)
