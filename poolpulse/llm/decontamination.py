@@ -6,7 +6,7 @@ Both sides become such templates, and their windows of a few tokens are joined b
 lower-case words are joined too, so a copy in another case is found though its names look different.
 A shared window is only a seed: at its shift, the whole item is compared with the document, and the
 windows that fit form an alignment. In a real variant, each of the item's values is replaced by one
-value throughout; other alignments are discarded.
+value throughout; of other alignments, only the verbatim windows count.
 """
 
 from __future__ import annotations
@@ -58,9 +58,10 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and `benchmark` item (`item_id`, `text`) that it holds.
 
-    A document holds an item when consistent alignments cover `min_tokens` of the item's tokens, or
-    all of a shorter item. Returns `doc_id`, `item_id`, `n_matched` tokens, their share of the item
-    as `coverage`, the lowest `slot_consistency`, and whether the item was `reparameterised`.
+    A document holds an item when verbatim windows and consistent alignments cover `min_tokens` of
+    the item's tokens, or all of a shorter item. Returns `doc_id`, `item_id`, `n_matched` tokens,
+    their share of the item as `coverage`, their lowest `slot_consistency`, and whether they were
+    `reparameterised`.
 
     Null and empty texts match nothing, and neither do items of under `min_item_tokens`, which say
     too little. Repeated rows count once, and rows without an id are reported under a null id. Other
@@ -189,7 +190,8 @@ def _alignments(passages: DataFrame) -> DataFrame:
 
     All the windows that fit are one alignment, if together they are telling or cover the item.
     Telling places hold half a window of fixed words. The windows that are evidence by themselves
-    are another, so that a clash of values elsewhere in the item does not hide them.
+    are another, so that a clash of values elsewhere in the item does not hide them. The verbatim
+    windows are a third, which is always consistent.
 
     Consistency is 1 when the item's values and the document's correspond one to one, and falls
     with every further pairing.
@@ -209,6 +211,7 @@ def _alignments(passages: DataFrame) -> DataFrame:
     alignments = [
         f"if({is_telling('fitted')} OR size(fitted) = item_tokens, fitted, array())",
         covered(f"{is_verbatim} OR ({is_telling('span')} AND forall(span, at -> {same_kind}))"),
+        covered(is_verbatim),
     ]
     pairings = """array_distinct(transform(
         filter(places, at -> template[at] IN ('<number>', '<name>', '<unit>')),

@@ -34,6 +34,7 @@ def test_copies_and_consistent_variants_are_found(spark, configure, broadcast_by
         (6, "They still have to walk before reaching the house."),
         (7, f"Quiz. {SHORT}"),
         (8, "Yes, and no."),
+        (9, QUESTION.format("Ann", "Bob", 12, "km", "Cy", "Di", 7, "Ed")),
     ]
     benchmark = items(spark, [(10, ORIGINAL), (10, ORIGINAL), (11, SHORT), (12, None), (13, "Yes")])
     found = benchmark_matches(
@@ -43,6 +44,8 @@ def test_copies_and_consistent_variants_are_found(spark, configure, broadcast_by
     expected = [
         (1, 10, n, 1.0, 1.0, False),
         (2, 10, n, 1.0, 1.0, True),
+        # Muddled names make no variant, but leave two verbatim windows.
+        (3, 10, 16, 16 / n, 1.0, False),
         (4, 10, n, 1.0, 1.0, False),
         (5, 10, 17, 17 / n, 1.0, False),
         (7, 11, 5, 1.0, 1.0, False),
@@ -96,6 +99,19 @@ def test_a_list_of_clashing_values_does_not_hide_the_variant_before_it(spark):
     assert_same_rows(found.collect(), [(1, 10, 18, 18 / 23, 1.0, True)])
 
 
+def test_verbatim_windows_count_when_a_repeated_value_is_edited_in_one_place(spark):
+    # Questions and their edited copies, made up for the test.
+    questions = [
+        "Tom has 12 marbles in a bag and gives some of them to a friend on the way home from "
+        "school. How many marbles does {} still have?",
+        "Tom bakes a tray of buns for the fair, and {} sells all of them before the rain begins.",
+    ]
+    benchmark = items(spark, [(i, text.format("Tom")) for i, text in enumerate(questions)])
+    docs = documents(spark, [(i, text.format("Tim")) for i, text in enumerate(questions)])
+    expected = [(0, 0, 25, 25 / 28, 1.0, False), (1, 1, 18, 18 / 19, 1.0, False)]
+    assert_same_rows(benchmark_matches(docs, benchmark).collect(), expected)
+
+
 def test_only_contaminated_rows_are_dropped_and_empty_tables_drop_none(spark):
     docs, benchmark = documents(spark, [(1, VARIANT), *odd_rows()]), items(spark, [(10, ORIGINAL)])
     kept = drop_contaminated(docs, benchmark)
