@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-# A term of at least 5 characters may be one edit away, and one of at least 9 two edits.
-_EDIT_LENGTHS = (5, 9)
+# A term of at least 4 characters may be one edit away, and one of at least 9 two edits.
+_EDIT_LENGTHS = (4, 9)
 # The automaton starts afresh once its states and moves have this many entries, some 150 MB.
 _MOST_ENTRIES = 1_000_000
 
