@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unused_name(stem: str, columns: Iterable[str]) -> str:
+    """A name for a working column that differs from all `columns`, in any letter case."""
+    taken = {column.lower() for column in columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def named(**expressions: str) -> list[Column]:
     """Return one column per keyword: `named(n_rows="count(*)")` is `count(*) AS n_rows`."""
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from poolpulse.functions.columns import unused_name
 from poolpulse.scratch import ScratchTable, materialize
 
 
@@ -23,7 +24,7 @@ def skew_join(
     Null keys match each other here; remove them from one side where they must not.
     """
     keys = [keys] if isinstance(keys, str) else keys
-    theirs = {key: f"_other_{key}" for key in keys}
+    theirs = {key: unused_name(f"_other_{key}", rows.columns + other.columns) for key in keys}
     same_key = F.expr(" AND ".join(f"{key} <=> {name}" for key, name in theirs.items()))
     return rows.join(other.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
