@@ -102,6 +102,12 @@ def python_values(cells: pa.Array) -> list:
     return cells.to_numpy(zero_copy_only=False).tolist()
 
 
+def python_lists(cells: pa.Array | pa.ChunkedArray) -> list[list[int]]:
+    """List cells of numbers as Python lists."""
+    values, offsets = (part.tolist() for part in flat_lists(cells))
+    return [values[start:stop] for start, stop in zip(offsets, offsets[1:])]
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values in place. No two values get the same result."""
     hashes *= _MULTIPLIER

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolpulse.llm.arrays import binary_cells, distinct, flat_bytes, offsets_of, run_offsets
-from poolpulse.llm.tasks import CHUNK_BYTES, ship_package
+from poolpulse.llm.tasks import CHUNK_BYTES
+from poolpulse.shipping import ship_package
 
 MAX_FAN = 4096
 

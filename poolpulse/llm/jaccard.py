@@ -206,8 +206,8 @@ class _BlockIndex:
 
     def __init__(self, tile: pa.Table, least: Fraction):
         self._sizes, self._n_private = tile["size"].to_pylist(), tile["n_private"].to_pylist()
-        self._prefixes = _python_lists(tile["prefix"])
-        self._searched = _python_lists(tile["searched"])
+        self._prefixes = arrays.python_lists(tile["prefix"])
+        self._searched = arrays.python_lists(tile["searched"])
         self._share = (least / (1 + least)).as_integer_ratio()
         self._lists = defaultdict(lambda: defaultdict(lambda: ([], [0])))
 
@@ -292,8 +292,3 @@ def _search(tile: pa.Table, least: Fraction) -> pa.Table:
         merging[roots[others]] = True
         roots[merging[roots]] = roots[member]
     return pa.table({"id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
-
-
-def _python_lists(cells: pa.ChunkedArray) -> list[list[int]]:
-    values, offsets = (part.tolist() for part in arrays.flat_lists(cells))
-    return [values[start:stop] for start, stop in zip(offsets, offsets[1:])]

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from poolpulse.functions.columns import named
 from poolpulse.llm.arrays import flat_lists, run_offsets
 from poolpulse.llm.centroids import Centroids, unit
-from poolpulse.llm.tasks import ship_package
 from poolpulse.operators.skew import first_rows, skew_join
 from poolpulse.scratch import ScratchTable
+from poolpulse.shipping import ship_package
 
 TILE_VECTORS = 4096
 TILE_QUERIES = 4096

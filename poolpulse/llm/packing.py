@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from poolpulse.functions.columns import named
 from poolpulse.llm.arrays import binary_cells, list_cells, offsets_of, owners_of
 from poolpulse.llm.encoding import encoder, tokenizer_file
-from poolpulse.llm.tasks import ship_package, with_text_columns
+from poolpulse.llm.tasks import with_text_columns
 from poolpulse.scratch import ScratchTable
+from poolpulse.shipping import ship_package
 
 PARTITION_PIECES = 50_000
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
 from poolpulse.llm import (
+    collocations,
     decontamination,
+    extraction,
     jaccard,
     packing,
     quality,
     repeats,
+    resampling,
     secret_scan,
     token_counts,
     token_files,
@@ -132,6 +135,37 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(scored, "quality_score", QUALITY_HELD_OUT, QUALITY_THRESHOLD)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and how many of its lines went for which reason."""
+    texts = extraction.extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")))
+    n_chars = named(n_chars="bigint(length(text))")
+    return texts.select("page_id", "url", "text", *n_chars, "n_lines", "n_shared", "n_marked")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words with ten or more uses.
+
+    A phrase has `a` uses, the two sides of its weakest cut have `l` and `r`, and its language has
+    `n` words.
+    """
+    docs = spread(read_corpus_table(spark, data_dir).select("lang", "text"))
+    phrases = collocations.frequent_phrases(docs, min_count=10, max_words=3)
+    return collocations.best_collocations(phrases, top=2000, absorbed_share=0.5).select(
+        "lang",
+        *named(rank="bigint(rank)", phrase="phrase", a="n", l="n_left", r="n_right"),
+        *named(n="n_all_words", score="score"),
+    )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank if it is in the drawn quarter."""
+    docs = spread(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+    target = read_corpus_table(spark, data_dir, "benchmark")
+    gains = resampling.Gains.fit(docs, target, max_words=2, n_buckets=10_000)
+    drawn = resampling.with_draws(resampling.with_weights(docs, gains), 0.25, min_words=20, seed=7)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> ChainCrf:
     """The line classifier, fitted on the labelled documents that are not held out."""
     labels = _training_labels(spark, data_dir, "quality", QUALITY_HELD_OUT)

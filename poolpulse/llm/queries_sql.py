@@ -1,4 +1,4 @@
-"""The similarity classes stated plainly in DuckDB SQL, by comparing all pairs."""
+"""The corpus queries that SQL can state, written plainly for DuckDB."""
 
 SIMILARITY_CLASSES = r"""
 WITH RECURSIVE worded AS (
@@ -28,3 +28,41 @@ SELECT doc_id, n AS n_shingles,
     (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes
 """
+
+TOP_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), worded AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words, unnest([1, 2, 3]) AS size
+    FROM pieces
+), counted AS MATERIALIZED (
+    SELECT lang, words, count(*) AS a
+    FROM (
+        SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)])
+        FROM worded
+    ) uses(lang, words)
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    FROM counted WHERE len(words) > 1 AND a >= 10
+), weakest AS (
+    SELECT c.lang, c.words, c.a, x.a AS l, y.a AS r,
+           (1000000::HUGEINT * c.a * c.a // (x.a::HUGEINT * y.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counted x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counted y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+), kept AS (
+    SELECT w.*, array_to_string(w.words, ' ') AS phrase
+    FROM weakest w ANTI JOIN (
+        SELECT lang, unnest([words[:2], words[2:]]) AS part, a FROM candidates WHERE len(words) = 3
+    ) longer ON longer.lang = w.lang AND part = w.words AND 100 * longer.a >= 50 * w.a
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept
+JOIN (SELECT lang, sum(a)::BIGINT AS n FROM counted WHERE len(words) = 1 GROUP BY 1) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -2,51 +2,33 @@
 
 from __future__ import annotations
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from poolpulse.functions.columns import unused_name
 from poolpulse.llm.arrays import slices_by_weight
-from poolpulse.scratch import scratch_folder
-from poolpulse.sources.files import create_file
+from poolpulse.shipping import ship_package
 
 # A task works on about this much text at a time. A longer text is a chunk of its own.
 CHUNK_BYTES = 4 << 20
 
-_TEXT = "_text_to_process"
-_SHIPPED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
+def whole_text(column: str = "text") -> Column:
+    """A text column with null as empty, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
-def ship_package(spark: SparkSession) -> None:
-    """Make poolpulse importable on the executors, once per application."""
-    if spark.sparkContext in _SHIPPED:
-        return
-    package = Path(__file__).resolve().parents[1]
-    # A package that is not a folder came as an archive through --py-files, and is there already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        location = f"{scratch_folder(spark, 'code')}/{package.name}.zip"
-        create_file(spark, location, content.getvalue())
-        spark.sparkContext.addPyFile(location)
-    _SHIPPED.add(spark.sparkContext)
 
-
-def whole_text() -> Column:
-    """The `text` column with null as empty, and with U+FFFD for bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with at most `CHUNK_BYTES` in `column`, or one row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).to_numpy()
+        yield from (batch[part] for part in slices_by_weight(sizes, CHUNK_BYTES))
 
 
 def with_text_columns(
@@ -57,20 +39,22 @@ def with_text_columns(
 ) -> DataFrame:
     """Add the `columns` (a schema) that `compute` returns for a chunk of whole texts.
 
-    Every input row gives one output row. Its other columns pass through, except those that a new
-    column replaces, and `text` itself unless `keep_text` is set.
+    Every input row gives one output row. Its other columns pass through under any name, except
+    those that a new column replaces, and `text` itself unless `keep_text` is set.
     """
     ship_package(docs.sparkSession)
     added = StructType.fromDDL(columns)
     fields = to_arrow_schema(added)
-    rows = docs.withColumn(_TEXT, whole_text()).drop(*added.names, *([] if keep_text else ["text"]))
+    rows = docs.withColumn(unused_name("_text", docs.columns), whole_text())
+    rows = rows.drop(*added.names, *([] if keep_text else ["text"]))
+    carried = rows.columns[:-1]
+    rows = rows.toDF(*(f"_{place}" for place in range(len(carried))), "_text")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch[_TEXT]).to_numpy()
-            for chunk in (batch[part] for part in slices_by_weight(sizes, CHUNK_BYTES)):
-                for field, values in zip(fields, compute(chunk[_TEXT]), strict=True):
-                    chunk = chunk.append_column(field, pa.array(values, field.type))
-                yield chunk.drop_columns([_TEXT])
+        for chunk in chunks(batches, "_text"):
+            for field, values in zip(fields, compute(chunk["_text"]), strict=True):
+                chunk = chunk.append_column(field, pa.array(values, field.type))
+            yield chunk.drop_columns(["_text"])
 
-    return rows.mapInArrow(extend, StructType([*rows.drop(_TEXT).schema, *added]))
+    extended = rows.mapInArrow(extend, StructType([*rows.drop("_text").schema, *added]))
+    return extended.toDF(*carried, *added.names)

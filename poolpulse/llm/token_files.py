@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.llm.arrays import binary_cells, slices_by_weight
 from poolpulse.llm.encoding import encoder, tokenizer_file
-from poolpulse.llm.tasks import CHUNK_BYTES, ship_package, whole_text
+from poolpulse.llm.tasks import CHUNK_BYTES, whole_text
 from poolpulse.operators.ordered import running_totals
 from poolpulse.scratch import ScratchTable
+from poolpulse.shipping import ship_package
 from poolpulse.sources.files import locate
 
 

@@ -5,12 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from poolpulse.functions.columns import quoted
 from poolpulse.sources.tables import small_table
 
-# Extra columns that are named like the operators' own.
-CLASHING = (
-    "block", "size", "score", "start", "piece", "offset", "words", "hash", "label", "secrets"
-)
+# Extra columns that are named like the operators' own, or that need quoting.
+CLASHING = """block size score start piece offset words hash label secrets shard weight rank place
+    document _score _REDACTED _key _text _0 _other_doc_id meta.url it`s""".split()
 
 _SYLLABLES = "ka lo mi ren tu sha be dor in val ès ño qui zu per an".split()
 
@@ -29,7 +29,7 @@ def odd_rows(first_id=9000):
 
 def documents(spark, rows):
     docs = small_table(spark, rows, "doc_id bigint, text string")
-    return docs.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING))
+    return docs.selectExpr("*", *(f"'extra' AS {quoted(name)}" for name in CLASHING))
 
 
 def stored_rows(data_dir, table, *columns):
