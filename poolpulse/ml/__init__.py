@@ -1 +1 @@
-"""Preparing, fitting, tuning and explaining engagement models with MLlib."""
+"""Preparing, fitting, tuning and explaining engagement models."""

@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from poolpulse.functions.columns import first_match, named
-from poolpulse.ml.forest import Forest, ForestSettings
+from poolpulse.ml.forest import ForestSettings
 from poolpulse.ml.matrix import FEATURES
 from poolpulse.ml.scaling import Scaling
+from poolpulse.ml.trees.model import GrownForest
 from poolpulse.ml.tuning import QUICK_GRID, tune
 from poolpulse.operators import metrics
 from poolpulse.scratch import materialize
@@ -30,7 +31,7 @@ class Report(NamedTuple):
 
 def tune_and_evaluate(
     rows: DataFrame, candidates: Sequence[ForestSettings] = QUICK_GRID
-) -> tuple[Forest, Report]:
+) -> tuple[GrownForest, Report]:
     """Tune on the training rows, score all rows, and measure the test rows.
 
     `rows` are model rows with `is_test` and `fold`, from `pin_layout`.

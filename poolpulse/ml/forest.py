@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from poolpulse.sources.tables import small_table
 
 SEED = 0
 UNINFORMED_SCORE = 0.5
+SETTINGS_SCHEMA = """max_depth int, n_trees int, bootstrap boolean, criterion string,
+    max_features int"""
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,15 @@ class ForestSettings:
     criterion: str = "gini"
     max_features: int = 3
 
+    def __post_init__(self) -> None:
+        is_sized = 1 <= self.max_depth <= 30 and min(self.n_trees, self.max_features) >= 1
+        if not is_sized or self.criterion not in ("gini", "entropy"):
+            raise ValueError(f"No forest can be grown with {self}.")
+
+    def distinct_trees(self, n_features: int) -> int:
+        """`n_trees`, or 1 if nothing is left to chance, so that all trees would be the same."""
+        return self.n_trees if self.bootstrap or self.max_features < n_features else 1
+
     def estimator(self) -> RandomForestClassifier:
         return RandomForestClassifier(
             maxDepth=self.max_depth,
@@ -84,7 +96,13 @@ class Forest:
         cls, train: DataFrame, scaling: Scaling, settings: ForestSettings = ForestSettings()
     ) -> Forest:
         """Fit on the features of `scaling`. Reruns agree if `train` comes from `pin_layout`."""
-        prepare = scaling.transformer()
+        return cls.fit_prepared(train, scaling.transformer(), settings)
+
+    @classmethod
+    def fit_prepared(
+        cls, train: DataFrame, prepare: PipelineModel, settings: ForestSettings
+    ) -> Forest:
+        """Fit on the vector `features` that the stages of `prepare` add."""
         if train.isEmpty():
             return cls(prepare, None)
         return cls(prepare, fit_model(settings.estimator(), training_examples(train, prepare)))
@@ -92,8 +110,9 @@ class Forest:
     @classmethod
     def load(cls, path: str) -> Forest:
         """Read what `save` wrote."""
-        scale, assemble, *trees = PipelineModel.load(path).stages
-        return cls(PipelineModel([scale, assemble]), trees[0] if trees else None)
+        stages = PipelineModel.load(path).stages
+        trees = stages.pop() if isinstance(stages[-1], RandomForestClassificationModel) else None
+        return cls(PipelineModel(stages), trees)
 
     def save(self, path: str) -> None:
         """Write scaling, feature order and trees as one MLlib pipeline, to a path that is new."""
@@ -101,7 +120,13 @@ class Forest:
 
     @property
     def features(self) -> list[str]:
-        return [name.removeprefix("z_") for name in self.prepare.stages[-1].getInputCols()]
+        return list(self.display_names)
+
+    @property
+    def display_names(self) -> dict[str, str]:
+        """What reports call each feature, in feature order."""
+        features = (name.removeprefix("z_") for name in self.prepare.stages[-1].getInputCols())
+        return {feature: DISPLAY_NAMES.get(feature, feature) for feature in features}
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of staying engaged, and `prediction`."""
@@ -115,21 +140,27 @@ class Forest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Rank the features by mean share of impurity decrease, with its spread over trees."""
-        features = self.features
-        shares = np.zeros((1, len(features)))
+        shares = np.zeros((1, len(self.features)))
         if self.trees is not None:
             shares = np.array([tree.featureImportances.toArray() for tree in self.trees.trees])
-        importance = shares.sum(axis=0) / (shares.sum() or 1.0)
-        ranked = sorted(
-            zip(features, importance.tolist(), shares.std(axis=0).tolist()),
-            key=lambda entry: (-entry[1], entry[0]),
-        )
-        return small_table(
-            spark,
-            [
-                (feature, DISPLAY_NAMES[feature], mean, spread, rank)
-                for rank, (feature, mean, spread) in enumerate(ranked, start=1)
-            ],
-            "feature string, display_name string, importance double, importance_std double, "
-            "importance_rank int",
-        )
+        return ranked_importances(spark, self.display_names, shares)
+
+
+def ranked_importances(
+    spark: SparkSession, display_names: Mapping[str, str], shares: np.ndarray
+) -> DataFrame:
+    """One row per feature, from each tree's `shares` of impurity decrease in feature order."""
+    importance = shares.sum(axis=0) / (shares.sum() or 1.0)
+    ranked = sorted(
+        zip(display_names, importance.tolist(), shares.std(axis=0).tolist()),
+        key=lambda entry: (-entry[1], entry[0]),
+    )
+    return small_table(
+        spark,
+        [
+            (feature, display_names[feature], mean, spread, rank)
+            for rank, (feature, mean, spread) in enumerate(ranked, start=1)
+        ],
+        "feature string, display_name string, importance double, importance_std double, "
+        "importance_rank int",
+    )

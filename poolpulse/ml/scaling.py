@@ -31,6 +31,11 @@ class Scaling:
             moments.update(cls._measure(rows, huge, unit=_HUGE_UNIT))
         return cls(moments)
 
+    @classmethod
+    def none(cls, features: Sequence[str]) -> Scaling:
+        """The scaling that leaves every value as it is."""
+        return cls(dict.fromkeys(features, (0.0, 1.0)))
+
     @staticmethod
     @np.errstate(over="ignore", invalid="ignore")
     def _measure(

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from poolpulse.functions.columns import named, quoted
 from poolpulse.ml import matrix
+from poolpulse.ml.categories import CategoryForest
 from poolpulse.ml.evaluation import Report, tune_and_evaluate
 from poolpulse.ml.forest import Forest, ForestSettings
 from poolpulse.ml.scaling import Scaling
+from poolpulse.ml.trees.model import load_forest
 from poolpulse.ml.tuning import QUICK_GRID
 from poolpulse.operators import activity, labels
 from poolpulse.operators.ordered import row_numbers
@@ -158,6 +160,14 @@ def fit_on_established(stages: Stages, model_path: str) -> None:
     Forest.fit(rows, Scaling.fit(rows, matrix.FEATURES)).save(model_path)
 
 
+def fit_with_learnt_categories(stages: Stages, model_path: str) -> None:
+    """Like `fit_on_established`, with an indicator for each category of those labelled users."""
+    known = matrix.with_recency(stages.labelled, activity.horizon(stages.histories))
+    established = stages.rows_by_recency.where("NOT is_new")
+    rows = matrix.pin_layout(established, established.count())
+    CategoryForest.learn(known.where("NOT is_new"), rows).save(model_path)
+
+
 def standing_model(stages: Stages, folder: str) -> str:
     """The path of the one forest that `folder` keeps for good; the first call fits and saves it."""
     spark = stages.users.sparkSession
@@ -174,7 +184,8 @@ def score_new_users(stages: Stages, model_path: str, output_dir: str) -> DataFra
 
     `risk_rank` 1 is the user least likely to stay.
     """
-    scored = Forest.load(model_path).score(stages.rows_by_recency.where("is_new"))
+    forest = load_forest(stages.users.sparkSession, model_path)
+    scored = forest.score(stages.rows_by_recency.where("is_new"))
     scores = scored.selectExpr("user_id", "date_in AS signed_up_at", "score", "prediction")
     ranked = row_numbers(materialize(scores), [], ["score", "user_id"], "risk_rank")
     return replace_table(ranked, output_dir, "new_user_scores")

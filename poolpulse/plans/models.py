@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolpulse.ml import exploration, matrix, studies, tuning
+from poolpulse.ml.categories import CategoryForest
 from poolpulse.ml.evaluation import as_one_table, tune_and_evaluate
 from poolpulse.ml.explain import explain
 from poolpulse.ml.forest import Forest, ForestSettings
 from poolpulse.ml.lookalikes import lookalikes
 from poolpulse.ml.matrix import FEATURES, NUMERIC_FEATURES
 from poolpulse.ml.scaling import Scaling
+from poolpulse.ml.trees.exact import grow_exactly
+from poolpulse.ml.trees.model import GrownForest
 from poolpulse.operators import activity, labels, metrics
 from poolpulse.plans import jobs
 from poolpulse.plans.stages import Stages
@@ -113,6 +116,24 @@ def prediction_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain(*_default_forest(spark, data_dir))
 
 
+def exact_split_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rules that part engaged from unengaged users, with thresholds in the features' own units.
+
+    One tree of depth 9 per criterion is grown on all model rows, trying every midpoint between two
+    values. One row per node: rows at or below `threshold` go from node n to 2n, others to 2n + 1.
+    """
+    scaling = Scaling.none(FEATURES)
+    trees = [ForestSettings(9, 1, False, kind, len(FEATURES)) for kind in ("gini", "entropy")]
+    grown = grow_exactly(Stages.read(spark, data_dir).model_rows, scaling, trees)
+    gini, entropy = (
+        GrownForest(tree, scaling, nodes)
+        .rules(spark)
+        .select(F.lit(tree.criterion).alias("criterion"), "*")
+        for tree, nodes in zip(trees, grown)
+    )
+    return gini.unionByName(entropy).drop("tree")
+
+
 def grid_search(
     spark: SparkSession,
     data_dir: str,
@@ -230,6 +251,28 @@ def score_new_users(
     return jobs.score_new_users(stages, model_path, folder)
 
 
+def learnt_category_scores(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Every model user's chance of staying, from a forest that learns its own pool categories.
+
+    Vocabulary, scaling and trees come from the established users, are saved as one model under
+    `<output_dir>/models`, and are loaded again to do the scoring. A null or unseen category has
+    neither an index nor an importance. The ranked features replace `<output_dir>/importances`.
+    """
+    stages, folder = Stages.read(spark, data_dir), output_dir or scratch_folder(spark, "categories")
+    model_path = jobs.next_model_path(spark, folder)
+    jobs.fit_with_learnt_categories(stages, model_path)
+    forest = CategoryForest.load(model_path)
+    if output_dir:
+        jobs.replace_table(forest.importances(spark), output_dir, "importances")
+    scored = forest.score(stages.rows_by_recency)
+    return scored.join(F.broadcast(forest.categories(spark)), "pool_category", "left").select(
+        *("user_id", "is_new", "pool_category", "category_index"),
+        *(F.lit(len(forest.features)).alias("n_features"), "category_importance", "score"),
+    )
+
+
 def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five established users who began most like each recent sign-up, and how they turned out.
 

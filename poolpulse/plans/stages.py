@@ -147,8 +147,8 @@ class Stages:
 
     @cached_property
     def model_rows(self) -> DataFrame:
-        """The model matrix, with each user's sign-up time and side of the train-test split."""
-        return matrix.with_split(matrix.model_matrix(self.labelled, "date_in"))
+        """The model matrix, with each user's sign-up, category and side of the train-test split."""
+        return matrix.with_split(matrix.model_matrix(self.labelled, "date_in", "pool_category"))
 
     @cached_property
     def rows_by_recency(self) -> DataFrame:

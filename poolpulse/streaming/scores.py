@@ -8,8 +8,8 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from poolpulse.functions.columns import named
-from poolpulse.ml.forest import Forest
 from poolpulse.ml.matrix import INDICATORS, NUMERIC_FEATURES, model_matrix
+from poolpulse.ml.trees.model import load_forest
 from poolpulse.operators import activity, features, labels, network
 from poolpulse.operators.skew import skew_join
 from poolpulse.operators.summary import SUMMARY_SCHEMA, combine, summarise
@@ -46,7 +46,7 @@ class EngagementScoreStream(StreamJob):
         folder: str,
     ):
         super().__init__(users.sparkSession, folder)
-        self._forest = Forest.load(model_path)
+        self._forest = load_forest(self.spark, model_path)
         self._users = KeyedCopy(users, "id")
         self._payments = payments.where(activity.USABLE).select(
             "id", "user_id", "receiver_id", "receiver_type", "status", "amount", "created_at"

@@ -1,7 +1,7 @@
 """Models are judged by held-out accuracy, by the laws they must keep, and against NumPy."""
 
 from collections import Counter
-from dataclasses import replace
+from dataclasses import astuple, replace
 from fractions import Fraction
 
 import numpy as np
@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from poolpulse.ml import exploration, studies, subforests, tuning
-from poolpulse.ml.forest import Forest, ForestSettings, training_examples
+from poolpulse.ml import exploration, studies, tuning
+from poolpulse.ml.forest import Forest, ForestSettings
 from poolpulse.ml.matrix import FEATURES, NUMERIC_FEATURES
 from poolpulse.ml.scaling import Scaling
+from poolpulse.ml.trees.histograms import BinnedRows
+from poolpulse.ml.trees.model import GrownForest, load_forest
 from poolpulse.operators.labels import GapViolationError
 from poolpulse.plans import models
 from poolpulse.plans.stages import Stages
@@ -210,46 +212,37 @@ def test_ties_go_to_the_simplest_forest():
     assert search.best == ForestSettings(1, 20, True, "gini", 1)
 
 
-@pytest.mark.parametrize(
-    "choices",
-    [
-        {"n_trees": [1, 3], "bootstrap": [False], "criterion": ["entropy"], "max_features": [14]},
-        {"n_trees": [7], "max_features": [3]},
-    ],
-)
-def test_candidates_that_share_a_fit_score_as_if_fitted_alone(stages, choices):
-    rows = stages.rows_for_fitting().withColumn("fold", F.expr("pmod(hash(user_id), 2)"))
-    scaling, candidates = Scaling.fit(rows, FEATURES), tuning.grid(max_depth=[1, 4, 7], **choices)
-    search = tuning.cross_validate(rows, scaling, candidates, n_folds=2)
+def test_candidates_that_share_a_forest_score_as_if_fitted_alone(stages, monkeypatch):
+    monkeypatch.setattr(tuning, "WAVE_NODES", 500)
+    rows = stages.model_rows.withColumn("fold", F.expr("pmod(hash(user_id), 2)"))
+    scaling = Scaling.fit(rows, FEATURES)
+    plain = ForestSettings(2, 3, bootstrap=False, criterion="entropy", max_features=14)
+    candidates = [*tuning.grid(max_depth=[1, 4], n_trees=[2, 7]), plain]
+    binned = BinnedRows.of(rows, scaling, "fold")
+    search = tuning.cross_validate(binned, [*candidates, ForestSettings(5, 9)], n_folds=2)
+    other_fold = replace(binned, blocks=binned.blocks.where("fold = 1"))
     for settings in candidates:
-        scored = Forest.fit(rows.where("fold = 1"), scaling, settings).score(rows.where("fold = 0"))
+        scored = GrownForest.fit_binned(other_fold, scaling, settings).score(rows.where("fold = 0"))
         counts = scored.selectExpr("count_if(prediction = label)", "count(*)").first()
         assert search.accuracies[settings][0] == Fraction(*counts)
 
 
-def test_a_smaller_forest_is_the_first_trees_of_a_larger_one(stages, monkeypatch):
-    monkeypatch.setattr(subforests, "LOT_TREES", SMALL_FOREST.n_trees)
-    rows = stages.rows_for_fitting()
-    forest = Forest.fit(rows, Scaling.fit(rows, FEATURES), SMALL_FOREST)
-    two_lots = replace(SMALL_FOREST, n_trees=16)
-    nodes = subforests.Nodes.fit(two_lots, training_examples(rows, forest.prepare))
-    first_lot, second_lot = nodes.margin[nodes.roots].reshape(2, 8)
-    assert (first_lot != second_lot).sum() >= 7
-
-    examples = training_examples(rows.where("user_id % 40 = 0"), forest.prepare)
-    vectors, labels = zip(*examples.collect())
-    votes = np.array([[t.predictProbability(v)[1] for v in vectors] for t in forest.trees.trees])
-    expected = {(4, n): ((votes[:n].mean(axis=0) > 0.5) == labels).sum() for n in (1, 3, 8)}
-    assert subforests.count_correct(nodes, examples, [4], [1, 3, 8]) == expected
-
-
-def test_only_the_winner_of_a_full_search_meets_the_test_rows(run, matrix):
-    candidates = tuning.grid(max_depth=range(1, 10), n_trees=(5, 30))
-    table = run(models.full_grid_search, candidates=candidates)
-    assert len(table) == 18 and set(table.n_rows) == {len(matrix)}
-    assert table[table.is_best].mean_accuracy.tolist() == [table.mean_accuracy.max()]
+def test_the_full_grid_finds_a_forest_that_predicts_the_test_rows(run, spark, stages, tmp_path):
+    table = run(models.full_grid_search, output_dir=str(tmp_path))
+    settings = [tuple(row[:5]) for row in table.itertuples(index=False)]
+    assert sorted(settings) == sorted(map(astuple, tuning.FULL_GRID))
+    assert set(table.n_rows) == {stages.model_rows.count()}
+    assert np.allclose(np.stack(table.fold_accuracy).mean(axis=1), table.mean_accuracy)
+    best = table.mean_accuracy.max()
+    assert table[table.is_best].mean_accuracy.tolist() == [best]
+    assert best >= 0.69 and best - table.mean_accuracy.min() >= 0.05
     assert table.test_auc.notna().equals(table.is_best) and table.test_auc.max() >= 0.72
 
+    winner = load_forest(spark, f"{tmp_path}/models/000000")
+    cases = winner.score(stages.model_rows.where("is_test")).select("label", "score").collect()
+    assert astuple(winner.settings) == settings[table.is_best.argmax()]
+    assert pairwise_auc(cases) == pytest.approx(table.test_auc.max())
+
 
 def test_all_sections_of_the_report_describe_one_forest(spark, medium_dir, run, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/evaluation_report")
