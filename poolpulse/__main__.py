@@ -1,4 +1,4 @@
-"""Command line: `python -m poolpulse run | export | query | list`."""
+"""Command line: `python -m poolpulse run | load | export | query | list`."""
 
 from __future__ import annotations
 
@@ -66,6 +66,13 @@ def _parser() -> argparse.ArgumentParser:
         "--keep-shared-sign-ins", action="store_true", help="label users who share a last sign-in"
     )
 
+    load = commands.add_parser("load", help="merge exports in any date order into a typed table")
+    load.add_argument("table", choices=EXPORTED_TABLES)
+    load.add_argument("output_dir")
+    load.add_argument("exports", nargs="+")
+    for command in (run, load):
+        command.add_argument("--strict-times", action="store_true", help="stop on unclear dates")
+
     export = commands.add_parser("export", help="write the four Parquet tables as CSV exports")
     export.add_argument("data_dir")
     export.add_argument("export_dir")
@@ -104,10 +111,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.output_dir,
             options.cohort_bound,
             strict=options.strict,
+            strict_times=options.strict_times,
             one_per_sign_in=not options.keep_shared_sign_ins,
             candidates=FULL_GRID if options.full_grid else QUICK_GRID,
         )
         spark.read.parquet(f"{options.output_dir}/metrics").show(vertical=True)
+    elif options.command == "load":
+        loaded = jobs.load_regional_exports(
+            spark, options.exports, options.table, options.output_dir, strict=options.strict_times
+        )
+        orders = loaded.select("export_no", loaded.colRegex("`.*_order`"))
+        orders.distinct().orderBy("export_no").show(len(options.exports))
     elif options.command == "export":
         export_tables(spark, options.data_dir, EXPORTED_TABLES, options.export_dir)
     else:

@@ -14,6 +14,11 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 _ZONE = r"(Z| UTC|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?"
 
+# Dates and clocks as people write them: with - / or . between the parts, and seconds optional.
+DATE_ORDERS = ("ymd", "mdy", "dmy")
+_DATE_PARTS = {"y": "(?!0000)[0-9]{4}", "m": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
+_LOOSE_CLOCK = r"[ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?"
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text, up to its very last character, matches `pattern`."""
@@ -43,13 +48,27 @@ def parse_number(text: str) -> str:
     return f"IF({matches(text, _NUMBER)}, try_cast({text} AS DOUBLE), {flag})"
 
 
-def parse_time(text: str, *, allow_bare_date: bool = False) -> str:
-    """A time, moved to UTC by its offset. No zone means UTC, and a bare date means midnight."""
-    pattern = f"{_DATE}({_CLOCK}{_ZONE}){'?' if allow_bare_date else ''}"
-    has_offset = f"length({text}) >= 25 AND substr({text}, -6, 1) IN ('+', '-')"
+def parse_time(text: str) -> str:
+    """An ISO time with seconds, moved to UTC by its offset. No zone means UTC."""
+    return f"IF({matches(text, _DATE + _CLOCK + _ZONE)}, {_in_utc(text, text)}, NULL)"
+
+
+def parse_written_time(text: str, order: str) -> str:
+    """Like `parse_time`, for a date in one of `DATE_ORDERS`. What the clock lacks is zero."""
+    first, second, third = map(_DATE_PARTS.get, order)
+    pattern = rf"({first})([-/.])({second})\2({third})(?:({_LOOSE_CLOCK}){_ZONE})?"
+    year, month, day = ((1, 3, 4)[order.index(part)] for part in "ymd")
+    rewritten = f"regexp_replace({text}, r'{pattern}', '${year}-${month}-${day}$5')"
+    local = f"IF({matches(text, pattern)}, {rewritten}, NULL)"
+    if order == "ymd":
+        local = f"IF({matches(text, _DATE + _CLOCK)}, {text}, {local})"
+    return _in_utc(local, text)
+
+
+def _in_utc(local: str, text: str) -> str:
+    has_offset = f"substr({text}, -6, 1) IN ('+', '-') AND substr({text}, -3, 1) = ':'"
     offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
-    local = f"try_cast({text} AS TIMESTAMP_NTZ)"
-    return f"IF({matches(text, pattern)}, IF({has_offset}, {local} - {offset}, {local}), NULL)"
+    return f"(try_cast({local} AS TIMESTAMP_NTZ) - IF({has_offset}, {offset}, INTERVAL 0 MINUTE))"
 
 
 def _whole_part(text: str) -> str:

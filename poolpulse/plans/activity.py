@@ -11,7 +11,7 @@ from poolpulse.plans import jobs
 from poolpulse.scratch import materialize, scratch_folder
 from poolpulse.session import concurrently
 from poolpulse.sources import payment_lines
-from poolpulse.sources.csv_exports import export_tables, read_export, write_csv
+from poolpulse.sources.csv_exports import export_tables, read_exports, write_csv
 from poolpulse.sources.tables import ACTIVITY_TABLES, EXPORTED_TABLES, read_table, read_tables
 
 
@@ -25,7 +25,7 @@ def build_activity(
     """
     folder = scratch_folder(spark, "exports")
     export_tables(spark, data_dir, ACTIVITY_TABLES, folder)
-    exports = [read_export(spark, folder, table) for table in ACTIVITY_TABLES]
+    exports = read_exports(spark, folder, ACTIVITY_TABLES)
     return activity.merge_activity(*activity.cohort(*exports, cohort_bound))
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named, quoted
 from poolpulse.ml import matrix
@@ -21,7 +23,7 @@ from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
 from poolpulse.scratch import ScratchTable, materialize
 from poolpulse.session import concurrently
 from poolpulse.sources import inference
-from poolpulse.sources.csv_exports import read_csv, read_export, write_csv
+from poolpulse.sources.csv_exports import read_as_table, read_csv, read_exports, write_csv
 from poolpulse.sources.files import create_file, glob
 from poolpulse.sources.tables import EXPORTED_TABLES, small_table
 
@@ -60,6 +62,29 @@ def load_untyped(
     return small_table(spark, columns, f"export_name string, {inference.PROFILE_SCHEMA}")
 
 
+def load_regional_exports(
+    spark: SparkSession, paths: Sequence[str], table: str, output_dir: str, *, strict: bool = False
+) -> DataFrame:
+    """Merge CSV exports of one table that differ in date order, separators and line ends.
+
+    Each row gets `export_no`, its export's place in `paths`, and the date orders found there. The
+    rows replace `<output_dir>/<table>` once all exports have been read without an error. In a
+    `strict` load, an ambiguous time column is one.
+    """
+
+    def load(number: int) -> ScratchTable:
+        rows = read_as_table(spark, paths[number], table, strict_times=strict, with_orders=True)
+        return ScratchTable(rows.withColumn("export_no", F.lit(number)))
+
+    exports = concurrently(spark, load, range(len(paths)))
+    parts = (export.rows for export in exports)
+    merged = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    stored = replace_table(merged, output_dir, table)
+    for export in exports:
+        export.discard()
+    return stored
+
+
 def set_offenders_aside(violations: DataFrame, output_dir: str, strict: bool) -> None:
     """Write `violations`; or, in strict mode, fail on the first one before anything is written."""
     if strict:
@@ -122,6 +147,7 @@ def run_engagement(
     cohort_bound: int | None = None,
     *,
     strict: bool = False,
+    strict_times: bool = False,
     one_per_sign_in: bool = True,
     candidates: Sequence[ForestSettings] = QUICK_GRID,
 ) -> DataFrame:
@@ -132,7 +158,7 @@ def run_engagement(
     `is_complete` tells whether the folder holds one run's whole result. Returns the labelled users
     with their scores, which are null outside the model.
     """
-    exports = [read_export(spark, input_dir, table) for table in EXPORTED_TABLES]
+    exports = read_exports(spark, input_dir, EXPORTED_TABLES, strict_times=strict_times)
     *tables, pools = concurrently(spark, lambda export: ScratchTable(export).rows, exports)
     stages = Stages(*activity.cohort(*tables, cohort_bound), pools, one_per_sign_in=one_per_sign_in)
     if strict:

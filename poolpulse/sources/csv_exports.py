@@ -1,28 +1,34 @@
 """CSV exports with a header, in the dialect of RFC 4180.
 
 Quotes, line breaks, outer spaces, any Unicode and microseconds survive writing and reading. Empty
-text reads back as null. A large file is split between tasks, even if its text spans lines.
+text reads back as null. A file gives the same rows whether or not it is split between tasks, and
+each time column may put year, month or day first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType
 
-from poolpulse.functions.columns import quoted
-from poolpulse.functions.parsing import parse_amount, parse_integer, parse_number, parse_time
+from poolpulse.functions import parsing
+from poolpulse.functions.columns import named, quoted, unused_name
 from poolpulse.operators.skew import spread
 from poolpulse.session import concurrently
 from poolpulse.sources import inference
-from poolpulse.sources.csv_records import read_records
+from poolpulse.sources.csv_records import CsvFiles
 from poolpulse.sources.tables import COLUMN_TYPES, REQUIRED_VALUES, read_table
+from poolpulse.sources.time_formats import AMBIGUOUS, FALLBACK_ORDER, date_orders
 
-# Naming the quote as its own escape twice over stops the parser from dropping NUL characters.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_YEAR_FIRST = re.compile(r"[0-9]{4}[-/.]")
 _WRITING = {
+    "header": True,
+    "escape": '"',
+    # Naming the quote as its own escape twice over keeps NUL characters intact.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "emptyValue": "",
@@ -47,7 +53,7 @@ def write_csv(
     """
     if row_numbers:
         rows = rows.select(F.monotonically_increasing_id().alias(""), "*")
-    rows.write.options(**_DIALECT, **_WRITING).csv(path, mode=mode)
+    rows.write.options(**_WRITING).csv(path, mode=mode)
 
 
 def read_csv(
@@ -57,76 +63,94 @@ def read_csv(
     optional: Collection[str] = (),
     never_null: Collection[str] = (),
     infer_others: bool = False,
+    *,
+    strict_times: bool = False,
+    with_orders: bool = False,
 ) -> DataFrame:
     """Read CSV files, finding the columns of `types` by name and giving them those types.
 
     An unnamed leading row number is dropped. Other columns pass through as text or, with
     `infer_others`, in the type that `inference` finds for them. A missing column fails at once.
     A malformed value, an empty one in `never_null`, or a file with another header fails when read.
+
+    Each time column is read in the date order that fits all its values. An ambiguous one is read
+    month first, or fails with `strict_times`. `with_orders` adds the findings as columns, such as
+    `created_order` for `created_at`.
     """
-    whole_files = spark.read.options(**_DIALECT, multiLine=True).csv(path)
-    header = whole_files.columns
-    if header[:1] == ["_c0"]:
-        header[0] = ""
-    missing = [name for name in types if name not in header and name not in optional]
+    files, places = CsvFiles.open(spark, path), {}
+    for place, name in enumerate(files.header):
+        if name or place:
+            places[unused_name(name or f"_c{place}", places)] = place
+    missing = [name for name in types if name not in places and name not in optional]
     if missing:
         raise MissingColumnError(f"{path} lacks the required column(s) {', '.join(missing)}.")
 
-    as_text = StructType([StructField(name, StringType()) for name in header])
-    kinds = {name: types.get(name, "string") for name in header if name}
-    spans_lines = "string" in kinds.values()
-    if spans_lines and _has_large_file(spark, path):
-        fields = _split_into_fields(read_records(spark, path), as_text)
-    else:
-        reader = spark.read.schema(as_text).options(**_DIALECT, mode="FAILFAST")
-        fields = reader.csv(path, multiLine=spans_lines, enforceSchema=False)
-    rows = fields.selectExpr(*(_typed(name, kinds[name], name in never_null) for name in kinds))
+    texts = {name: f"nullif(fields[{place}], '')" for name, place in places.items()}
+    fields = files.records().select(*named(**texts))
+    kinds = {name: types.get(name, "string") for name in places}
+    times = {name: places[name] for name, kind in kinds.items() if kind == "timestamp_ntz"}
+    orders = _date_orders(files, fields, times, strict_times)
+    rows = fields.selectExpr(
+        *(_typed(name, kind, name in never_null, orders.get(name)) for name, kind in kinds.items())
+    )
     if infer_others and (others := [quoted(name) for name in kinds if name not in types]):
         columns = inference.profile(fields.select(*others))
-        return inference.with_types(rows, inference.types_of(columns))
+        rows = inference.with_types(rows, inference.types_of(columns))
+    for name, order in orders.items() if with_orders else ():
+        rows = rows.withColumn(f"{name.removesuffix('_at')}_order", F.lit(order))
     return rows
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    """Whether some file is longer than a task should read. Only the listing is consulted."""
-    limit = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return not spark.read.format("binaryFile").load(path).where(f"length > {limit}").isEmpty()
-
+def _date_orders(
+    files: CsvFiles, fields: DataFrame, places: Mapping[str, int], strict: bool
+) -> dict[str, str]:
+    """One value that opens with a year rules the other orders out, and saves a pass."""
+    undecided = [
+        name
+        for name, place in places.items()
+        if not any(_YEAR_FIRST.match(record[place]) for record in files.first_records)
+    ]
+    return dict.fromkeys(places, "ymd") | date_orders(fields, undecided, strict)
 
-def _split_into_fields(records: DataFrame, schema: StructType) -> DataFrame:
-    options = {**_DIALECT, "header": False, "mode": "FAILFAST"}
-    parsed = records.withColumn("fields", F.from_csv("record", schema.toDDL(), options))
-    header = F.struct(*(F.lit(name or None).cast("string").alias(name) for name in schema.names))
-    refusal = F.raise_error(F.concat(F.lit("CSV header does not conform to the first: "), "record"))
-    is_data = F.when(~F.col("is_header"), True).when(F.col("fields") == header, False)
-    return parsed.where(is_data.otherwise(refusal)).select("fields.*")
 
-
-def _parsed(text: str, kind: str) -> str:
+def _parsed(text: str, kind: str, order: str | None) -> str:
+    if order:
+        return parsing.parse_written_time(text, FALLBACK_ORDER if order == AMBIGUOUS else order)
     if kind.startswith("decimal"):
         decimal: DecimalType = DataType.fromDDL(kind)
-        return parse_amount(text, decimal.precision, decimal.scale)
+        return parsing.parse_amount(text, decimal.precision, decimal.scale)
     parsers = {
-        "bigint": parse_integer(text),
-        "int": f"try_cast({parse_integer(text)} AS INT)",
-        "double": parse_number(text),
-        "timestamp_ntz": parse_time(text, allow_bare_date=True),
+        "bigint": parsing.parse_integer(text),
+        "int": f"try_cast({parsing.parse_integer(text)} AS INT)",
+        "double": parsing.parse_number(text),
     }
     return parsers.get(kind, f"try_cast({text} AS {kind})")
 
 
-def _typed(name: str, kind: str, never_null: bool) -> str:
+def _typed(name: str, kind: str, never_null: bool, order: str | None) -> str:
     text, label = quoted(name), name.replace("\\", "").replace("'", "")
     empty = f"raise_error('Missing value in column {label}')" if never_null else "NULL"
     error = f"raise_error(concat('Malformed {kind} in column {label}: ', {text}))"
-    value = text if kind == "string" else f"coalesce({_parsed(text, kind)}, {error})"
+    value = text if kind == "string" else f"coalesce({_parsed(text, kind, order)}, {error})"
     return f"IF({text} IS NULL, {empty}, {value}) AS {text}"
 
 
-def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read `<folder>/<table>.csv`, a file or a folder, with the table's declared types."""
+def read_as_table(spark: SparkSession, path: str, table: str, **options: bool) -> DataFrame:
+    """Read a file or a folder with a table's declared types; `options` are those of `read_csv`."""
     rules = OPTIONAL_COLUMNS.get(table, ()), REQUIRED_VALUES.get(table, ())
-    return read_csv(spark, f"{folder}/{table}.csv", COLUMN_TYPES[table], *rules, infer_others=True)
+    return read_csv(spark, path, COLUMN_TYPES[table], *rules, infer_others=True, **options)
+
+
+def read_export(spark: SparkSession, folder: str, table: str, **options: bool) -> DataFrame:
+    """Read `<folder>/<table>.csv`; see `read_as_table`."""
+    return read_as_table(spark, f"{folder}/{table}.csv", table, **options)
+
+
+def read_exports(
+    spark: SparkSession, folder: str, tables: Sequence[str], **options: bool
+) -> list[DataFrame]:
+    """Read several exports side by side."""
+    return concurrently(spark, lambda table: read_export(spark, folder, table, **options), tables)
 
 
 def export_tables(spark: SparkSession, data_dir: str, tables: Iterable[str], folder: str) -> None:

@@ -1,70 +1,248 @@
-"""Cutting large CSV files into records in parallel, although quoted text may span lines.
+"""Cutting CSV files into records and fields in parallel, although quoted text may span lines.
 
-A line break ends a record exactly when an even number of quotes comes before it in the file. Each
-split of a file counts its quotes, a running sum over the splits tells each how it starts, and its
-lines are then joined by their running parity. Only a split's two ragged ends meet those of others.
+There is one grammar for files of any size. A quote opens a field only at its start, and is doubled
+inside; anywhere else it is plain text. Outside quotes, LF, CRLF and CR all end a record.
+
+Spark's own reader either splits a file or allows line breaks in a field, so files are read as
+lines. Each line maps the state before it, inside or outside quotes, to the state after it. A split
+composes the maps of its lines, and a running composition over the splits tells each how it starts.
+Tasks then glue their own lines together, and only the ragged ends of splits are shuffled.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+from collections.abc import Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+from itertools import groupby, islice, pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
+from poolpulse.functions.parsing import matches
+from poolpulse.scratch import ScratchTable
+from poolpulse.session import overridden
+from poolpulse.shipping import ship_package
+from poolpulse.sources.files import read_start
+
+# A longer record is an error, so that a stray quote cannot gather the rest of a file.
+MAX_RECORD_BYTES = 16 << 20
+_SPLIT_BYTES = 32 << 20
+_START_BYTES = 1 << 17
+_FIRST_RECORDS = 100
+
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
+_PIECES = """file bigint, split bigint, is_first boolean, continues boolean, is_closed boolean,
+    text binary"""
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """A CSV file or a folder of them, described by the start of the largest.
+
+    All must open with the same `header`. Their line ends may differ, except that a file of over
+    `MAX_RECORD_BYTES` must use a bare CR exactly if the largest does.
+    """
+
+    spark: SparkSession
+    path: str
+    largest_bytes: int
+    line_end: str
+    header: list[str]
+    first_records: list[list[str]]
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> CsvFiles:
+        listing = spark.read.format("binaryFile").load(path).select("length", "path")
+        size, file = listing.orderBy(F.desc("length"), "path").first() or (0, None)
+        start = read_start(spark, file, _START_BYTES).decode("utf-8-sig", "replace") if file else ""
+        lines = io.StringIO(start, newline="")
+        reader, records = csv.reader(lines), []
+        header = next(reader, [])
+        line_end = "\r" if start[: lines.tell()].endswith("\r") else "\n"
+        with suppress(csv.Error):
+            records = [row for row in islice(reader, _FIRST_RECORDS) if len(row) == len(header)]
+        return cls(spark, path, size, line_end, header, records)
 
-_SPLIT = ["file", "split"]
+    def records(self) -> DataFrame:
+        """The unquoted `fields` of each record after the header. Blank lines are skipped.
 
+        Another header, another number of fields or a quote that is left open fails when read.
+        """
+        bare = r"trim(TRAILING '\r\n' FROM text)"
+        several = rf"regexp_extract_all(text, r'({_FIELD}(?:,{_FIELD})*+)[\r\n]', 1)"
+        records = rf"IF(contains(bare, '\r') OR contains(bare, '\n'), {several}, array(bare))"
+        inner = f"length(regexp_extract(field, r'^{_QUOTED}', 0)) - 2"
+        unquoted = f"""replace(substr(field, 2, {inner}), '""', '"') || substr(field, {inner} + 3)"""
+        fields = f"""IF(contains(record, '"'),
+            transform(regexp_extract_all(record || ',', r'({_FIELD}),', 1),
+                      field -> IF(startswith(field, '"'), {unquoted}, field)),
+            split(record, ','))"""
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each `record` as text, and whether it `is_header`. A quote left open fails when read."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        *named(
-            file="_metadata.file_path",
-            split="_metadata.file_block_start",
-            line="monotonically_increasing_id()",
-            text="value",
-            quotes="""octet_length(value) - octet_length(replace(value, '"'))""",
+        def refusal(reason: str, text: str = "record") -> Column:
+            message = F.lit(f"{reason} in {self.path}: ")
+            return F.raise_error(F.concat_ws("", message, F.substring(text, 1, 200)))
+
+        too_long = f"A quote is left open, or a record is over {MAX_RECORD_BYTES} bytes,"
+        closed = (
+            F.when(F.isnull("text"), refusal(too_long, "text"))
+            .when(~F.col("is_closed"), refusal("A quote is left open", "text"))
+            .otherwise(F.expr(records))
         )
+        is_header, n_fields = F.expr("is_first AND place = 0"), len(self.header)
+        checked = (
+            F.when(is_header & (F.col("fields") == F.lit(self.header)), F.array())
+            .when(is_header, refusal("A CSV header does not conform to the others"))
+            .when(F.octet_length("record") > MAX_RECORD_BYTES, refusal(too_long))
+            .when(F.col("record") == "", F.array())
+            .when(F.size("fields") == n_fields, F.array("fields"))
+            .otherwise(refusal(f"A record does not have {n_fields} fields"))
+        )
+        return (
+            self._pieces()
+            .withColumn("text", F.col("text").cast("string"))
+            .select("*", *named(bare=bare))
+            .select("is_first", F.posexplode(closed).alias("place", "record"))
+            .select("*", *named(fields=fields))
+            .select(F.explode(checked).alias("fields"))
+        )
+
+    def _pieces(self) -> DataFrame:
+        """Stretches of whole lines that begin and end outside quotes."""
+        ship_package(self.spark)
+        is_closed = rf"(?:{_FIELD}[,\r\n])*+"
+        has_quote, reopened = """contains(text, '"')""", """('"' || text)"""
+        lines = self.spark.read.text(self.path, lineSep=self.line_end).select(
+            *named(file="xxhash64(_metadata.file_path)", split="_metadata.file_block_start"),
+            F.concat("value", F.lit(self.line_end)).alias("text"),
+        )
+        lines = lines.select(
+            *("file", "split", F.col("text").cast("binary")),
+            *named(
+                opens=f"{has_quote} AND NOT {matches('text', is_closed)}",
+                stays_open=f"NOT ({has_quote} AND {matches(reopened, is_closed)})",
+            ),
+        )
+        settings = self.spark._jsparkSession.sessionState().conf()
+        split_bytes = min(settings.filesMaxPartitionBytes(), _SPLIT_BYTES)
+        # Spark never splits files this small, so they all start outside quotes.
+        if self.largest_bytes <= min(split_bytes, settings.filesOpenCostInBytes(), 4 << 20):
+            return lines.withColumn("starts_inside", F.lit(False)).mapInArrow(_glue, _PIECES)
+
+        # Both passes need the same splits, whose size otherwise follows the number of executors.
+        sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+        with overridden(self.spark, dict.fromkeys(sizes, str(split_bytes))):
+            # This has at most a row per split, and Spark's own plan holds one for each.
+            inside = F.broadcast(_splits_starting_inside(lines))
+            glued = lines.join(inside, ["file", "split"], "left").mapInArrow(_glue, _PIECES)
+            pieces = ScratchTable(glued).rows
+        is_whole = "is_closed AND NOT continues"
+        mended = _mended(pieces.where(f"NOT ({is_whole})"))
+        return pieces.where(is_whole).select(*mended.columns).unionByName(mended)
+
+
+def _splits_starting_inside(lines: DataFrame) -> DataFrame:
+    """Compose the maps of each file's splits, in the way that `_states` does for lines."""
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, split), parts in _by_split(batches):
+            ends = {"opens": False, "stays_open": True}
+            for part in parts:
+                ends = {name: bool(_states(part, state)[-1]) for name, state in ends.items()}
+            yield pa.RecordBatch.from_pylist([{"file": file, "split": split, **ends}])
+
+    maps = "file bigint, split bigint, opens boolean, stays_open boolean"
+    in_file = Window.partitionBy("file").orderBy("split")
+    since_reset = Window.partitionBy("file", "n_resets").orderBy("split")
+    return (
+        lines.drop("text")
+        .mapInArrow(compose, maps)
+        .withColumn("n_resets", F.count_if(F.expr("opens = stays_open")).over(in_file))
+        .withColumn("ends_inside", F.count_if("opens").over(since_reset) % 2 == 1)
+        .select("file", "split", F.lag("ends_inside").over(in_file).alias("starts_inside"))
+        .where("starts_inside")
     )
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(*named(quotes="sum(quotes)"))
-        .select(*_SPLIT, (_running("quotes", ["file"], "split") - F.col("quotes")).alias("earlier"))
-    )
-    # Piece 0 of a split, if there is one, continues a record of an earlier split.
-    pieces = (
-        lines.join(splits, _SPLIT)
-        .withColumn("quotes_so_far", F.col("earlier") + _running("quotes", _SPLIT, "line"))
-        .withColumn("is_closed", F.expr("quotes_so_far % 2 = 0"))
-        .withColumn("piece", _running("1 - (quotes_so_far - quotes) % 2", _SPLIT, "line"))
-        .groupBy(*_SPLIT, "piece")
-        .agg(*_joined("line"))
-        .withColumn("is_header", F.expr("split = 0 AND piece = 1"))
-    )
-    is_whole = "piece > 0 AND is_closed"
-    mended = (
-        pieces.where(f"NOT ({is_whole})")
-        .withColumn("number", _running("INT(piece > 0)", ["file"], "split", "piece"))
-        .groupBy("file", "number")
-        .agg(*_joined("split"), *named(is_header="any(is_header)"))
-    )
-    record = r"""IF(is_closed, trim(TRAILING '\r' FROM text),
-                    raise_error('A quote is left open in ' || file))"""
+
+
+def _mended(ends: DataFrame) -> DataFrame:
+    """Join the ragged ends of consecutive splits. What is too long becomes null beforehand."""
+    in_file = Window.partitionBy("file").orderBy("split", F.desc("continues"))
+    size = F.sum(F.expr(f"coalesce(length(text), {MAX_RECORD_BYTES + 1})"))
+    fits = size.over(Window.partitionBy("file", "number")) <= MAX_RECORD_BYTES
+    parts = "sort_array(collect_list(struct(split, text))).text"
+    text = f"aggregate({parts}, X'', (joined, part) -> joined || part)"
     return (
-        pieces.where(is_whole)
-        .unionByName(mended, allowMissingColumns=True)
-        .select(*named(record=record), "is_header")
-        .where("record != ''")
+        ends.withColumn("number", F.count_if(~F.col("continues")).over(in_file))
+        .withColumn("text", F.when(fits, F.col("text")))
+        .groupBy("file", "number")
+        .agg(*named(is_first="any(is_first)", is_closed="any(is_closed)", text=text))
+        .drop("file", "number")
     )
 
 
-def _running(value: str, keys: list[str], *order: str) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(F.expr(value)).over(so_far)
+def _glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each line that ends inside quotes with the next one of its split."""
+    for (file, split), parts in _by_split(batches):
+        for texts, is_opening, continues, is_closed in _glue_split(parts):
+            opening = (np.arange(len(texts)) == 0) & is_opening
+            columns = {
+                "file": np.full(len(texts), file),
+                "split": np.full(len(texts), split),
+                "is_first": opening & (split == 0),
+                "continues": opening & continues,
+                "is_closed": np.full(len(texts), is_closed),
+            }
+            yield pa.record_batch({**columns, "text": texts})
 
 
-def _joined(order: str) -> list[Column]:
-    return named(
-        text=rf"array_join(sort_array(collect_list(struct({order}, text))).text, '\n')",
-        is_closed=f"max_by(is_closed, {order})",
-    )
+def _glue_split(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, bool, bool, bool]]:
+    """Some pieces; whether they open the split, it starts inside quotes, and they are closed."""
+    pending, is_opening, state = b"", True, None
+    for part in parts:
+        if state is None:
+            starts_inside = state = bool(part["starts_inside"][0].as_py())
+        states = _states(part, state)
+        state, (_, offsets, data) = states[-1], part["text"].buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(part) + 1, 4 * part["text"].offset)
+        cuts = np.append(0, offsets[1:][~states] - offsets[0] + len(pending)).astype(np.int32)
+        data = pending + data[offsets[0] : offsets[-1]].to_pybytes()
+        pending = data[cuts[-1] :]
+        if len(cuts) > 1:
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+            texts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
+            yield texts, is_opening, starts_inside, True
+            is_opening = False
+        if len(pending) > MAX_RECORD_BYTES:
+            pending = None
+            break
+    if state:
+        yield pa.array([pending], pa.binary()), is_opening, starts_inside, False
+
+
+def _states(lines: pa.RecordBatch, is_inside: bool) -> np.ndarray:
+    """Whether each line ends inside quotes.
+
+    A line that ends the same way from both sides resets the state. From there on, every line that
+    `opens` a quote from outside flips it.
+    """
+    opens, stays_open = (np.append(is_inside, lines[name]) for name in ("opens", "stays_open"))
+    resets = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), 0))
+    flips = np.append(0, np.cumsum(opens))
+    return ((flips[1:] - flips[resets]) % 2 == 1)[1:]
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator]]:
+    """Each `file` and `split` of a task, with its lines in batches."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["file"]) | np.diff(batch["split"])) + 1
+            yield from (batch[start:stop] for start, stop in pairwise([0, *changes, len(batch)]))
+
+    return groupby(parts(), lambda part: (part["file"][0].as_py(), part["split"][0].as_py()))

@@ -36,6 +36,15 @@ def create_file(spark: SparkSession, location: str, content: bytes = b"") -> Non
         stream.write(bytearray(content))
 
 
+def read_start(spark: SparkSession, location: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says so."""
+    file_system, path = locate(spark, location)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    codec, stored = codecs.getCodec(path), file_system.open(path)
+    with closing(codec.createInputStream(stored) if codec else stored) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
     """Read files of a known schema. No paths give a table that the optimizer knows to be empty."""
     if not paths:

@@ -1,12 +1,15 @@
 """CSV exports. The damaged files below are made up for the tests."""
 
 import csv
+import gzip
+import io
 import random
 from datetime import datetime
 
 import pytest
 
 from poolpulse.operators.activity import merge_activity
+from poolpulse.sources import csv_records
 from poolpulse.sources.csv_exports import MissingColumnError, read_csv, read_export, write_csv
 from poolpulse.sources.tables import COLUMN_TYPES, small_table
 from tests.helpers import assert_same_rows, frame
@@ -17,6 +20,7 @@ def test_any_text_and_time_survives(spark, tmp_path, configure, split_bytes):
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     draw = random.Random(0)
     pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "a", "#", "\x00", "\ufeff", "é", "😀"]
+    pieces.append("\uffff")
     doubles = [0.1, -1e300, 5e-324, float("nan"), float("inf"), -float("inf"), None]
     times = [datetime(2021, 3, 14, 2, 30, 0, 1), datetime(1, 1, 1), datetime.max, None]
     records = [
@@ -111,8 +115,57 @@ def test_one_file_with_quoted_line_breaks_is_split_between_tasks(
     assert len({row[2] for row in rows}) > 1
 
 
-def test_a_quote_left_open_in_a_large_file_is_an_error(spark, tmp_path, configure):
-    configure({"spark.sql.files.maxPartitionBytes": "20"})
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_a_file_gives_the_rows_of_pythons_reader_at_any_split_size(
+    spark, tmp_path, configure, line_end
+):
+    draw = random.Random(1)
+    fields = ['a 5" nail', 'b""', '"a\r\nb"', '"\r"', '"\n,""\n"', '""', '""""', '"a"b"', ' "c', ""]
+    fields += ["￿\x00", '",\n",', '"\n"', '"' + "x,y\r\n" * 150 + '"']
+    lines = ['﻿n,"a\nb",c']
+    for n in range(150):
+        lines += [",".join([str(n), *(field.rstrip(",") for field in draw.choices(fields, k=2))])]
+        lines += [""] * (n % 40 == 0)
+    text = line_end.join(lines)
+    (tmp_path / "odd.csv").write_bytes(text.encode())
+    _, *records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    for split_bytes in ("128m", "701"):
+        configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+        rows = read_csv(spark, f"{tmp_path}/odd.csv", {})
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        assert rows.columns == ["n", "a\nb", "c"]
+        assert_same_rows(rows.collect(), [[field or None for field in row] for row in records])
+
+
+def test_a_folder_may_mix_line_ends_and_compression(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,text\r1,"a\nb"\r2,c')
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"n",text\r\nn,text\n'))
+    (tmp_path / "c.csv").write_bytes(b"")
+    rows = read_csv(spark, str(tmp_path), {}).collect()
+    assert sorted(rows) == [("1", "a\nb"), ("2", "c"), ("n", "text")]
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "2k"])
+def test_a_stray_quote_gathers_no_more_than_a_record(
+    spark, tmp_path, configure, monkeypatch, split_bytes
+):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 3000)
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    (tmp_path / "pools.csv").write_text('id,category\n1,"gift\n' + "2,trip\n" * 1000 + '3,5"\n')
+    with pytest.raises(Exception, match="a record is over 3000 bytes"):
+        read_export(spark, str(tmp_path), "pools").collect()
+
+
+def test_a_record_with_a_surplus_field_is_an_error(spark, tmp_path):
+    (tmp_path / "pools.csv").write_text("id,category\n1,gift,trip\n")
+    with pytest.raises(Exception, match="does not have 2 fields .*: 1,gift,trip"):
+        read_export(spark, str(tmp_path), "pools").select("id").collect()
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "20"])
+def test_a_quote_left_open_is_an_error(spark, tmp_path, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     (tmp_path / "pools.csv").write_text('id,category,title\n1,gift,"Birthday\n2,trip,Alps\n')
     with pytest.raises(Exception, match="quote is left open"):
         read_export(spark, str(tmp_path), "pools").collect()
