@@ -29,6 +29,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def create_file(spark: SparkSession, location: str, content: bytes = b"") -> None:
     """Create a small file where there is none."""
     file_system, path = locate(spark, location)

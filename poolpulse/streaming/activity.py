@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments, user_ids
 from poolpulse.operators.skew import skew_join
-from poolpulse.sources.key_ranges import KeyedCopy
+from poolpulse.sources.partitioned import KeyedCopy
 from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = """pay_id bigint, lb_id bigint, user_id bigint, pool_id bigint,

@@ -1,52 +1,84 @@
-"""Each user's first two pool payments, kept current."""
+"""Each user's first two pool payments, kept current in Spark's state store."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.durations import in_months, micros_between
 from poolpulse.functions.money import sum_of
 from poolpulse.operators.activity import dated_pool_payments
-from poolpulse.operators.features import first_two
+from poolpulse.shipping import ship_package
+from poolpulse.sources.tables import as_ddl
 from poolpulse.streaming.job import StreamJob
 
+# The users with this many consecutive ids share a state entry, of at most 64 bytes for each.
+IDS_PER_ENTRY = 4096
+
 _SCHEMA = """user_id bigint,
     first_pay_id bigint, first_at timestamp_ntz, first_amount decimal(18,2),
     second_pay_id bigint, second_at timestamp_ntz, second_amount decimal(18,2)"""
 
+# In the state a payment is four integers, which sort in payment order. Null is a value that neither
+# a time nor an amount can have.
+_PAYMENT = ("user_id", "micros", "pay_id", "cents")
+_NULL = -(2**63)
+_PLACES = ("first", "second")
+_PAIR = ("user_id", *(f"{place}_{name}" for place in _PLACES for name in _PAYMENT[1:]))
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 class EarlyPaymentsStream(StreamJob):
-    """Lets a batch's payments compete with the two stored for each of its users.
+    """Lets a batch's payments compete with the two that the state holds for each of its users.
 
-    The stored row is the only state. A redelivered payment is either one of the two, or has already
-    lost to them, so no record of past ids is needed.
+    A redelivered payment is either one of the two, or has already lost to them, so no record of
+    past ids is needed. The stored table is only written, and only for users whose two have changed.
+    Payments that lose within their own task are not shuffled, which disarms a flood by one user.
     """
 
+    output_mode = "update"
+
     def __init__(self, payments: DataFrame, folder: str):
         super().__init__(payments.sparkSession, folder)
-        self._payments = dated_pool_payments(payments).drop("pool_id")
+        ship_package(self.spark)
+        self._payments = dated_pool_payments(payments).select(
+            *named(
+                user_id="user_id",
+                micros=micros_between(_EPOCH, "pay_created_at"),
+                pay_id="pay_id",
+                cents=f"coalesce(BIGINT(pay_amount * 100), {_NULL}L)",
+            )
+        )
         self._table = self.table("early_payments", _SCHEMA, "user_id")
 
     def stream(self) -> DataFrame:
-        return self._payments
+        pairs = (
+            self._payments.mapInPandas(_contenders, self._payments.schema)
+            .select("*", *named(entry=f"user_id - pmod(user_id, {IDS_PER_ENTRY})"))
+            .groupBy("entry")
+            .applyInPandasWithState(
+                _compete,
+                as_ddl(dict.fromkeys(_PAIR, "bigint")),
+                "payments binary",
+                self.output_mode,
+                GroupStateTimeout.NoTimeout,
+            )
+        )
+        columns = {}
+        for place in _PLACES:
+            micros, cents = (f"nullif({place}_{name}, {_NULL}L)" for name in ("micros", "cents"))
+            columns[f"{place}_pay_id"] = f"nvl2({micros}, {place}_pay_id, NULL)"
+            columns[f"{place}_at"] = f"{_EPOCH} + INTERVAL 1 MICROSECOND * {micros}"
+            columns[f"{place}_amount"] = f"CAST({cents} * 0.01 AS DECIMAL(18, 2))"
+        return pairs.select("user_id", *named(**columns))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        holders = self._table.lookup(batch.select("user_id"), before=batch_id).selectExpr(
-            "user_id",
-            """stack(2, first_pay_id, first_at, first_amount,
-                        second_pay_id, second_at, second_amount)
-               AS (pay_id, pay_created_at, pay_amount)""",
-        )
-        candidates = batch.unionByName(holders.where("pay_id IS NOT NULL")).distinct()
-        earliest = first_two(
-            candidates,
-            ["pay_created_at", "pay_id"],
-            pay_id="pay_id",
-            at="pay_created_at",
-            amount="pay_amount",
-        )
-        self._table.commit(batch_id, earliest)
+        self._table.commit(batch_id, batch)
 
     def result(self) -> DataFrame:
         gap = in_months(micros_between("first_at", "second_at"))
@@ -56,3 +88,32 @@ class EarlyPaymentsStream(StreamJob):
             .select("*", *named(gap_months=gap, early_spent=spent))
             .drop("first_amount", "second_amount")
         )
+
+
+def _contenders(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return (pd.DataFrame(_earliest_two(frame.to_numpy()), columns=_PAYMENT) for frame in frames)
+
+
+def _compete(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, len(_PAYMENT))
+    after = before
+    for frame in frames:
+        after = _earliest_two(np.vstack([after, np.column_stack([frame[c] for c in _PAYMENT])]))
+    if changed := _pairs(after) - _pairs(before):
+        state.update((after.astype("<i8").tobytes(),))
+        yield pd.DataFrame(np.array(list(changed)), columns=_PAIR)
+
+
+def _earliest_two(payments: np.ndarray) -> np.ndarray:
+    """Each user's first two distinct payments, in order."""
+    ordered = payments[np.lexsort(payments.T[::-1])]
+    ordered = np.vstack([ordered[:1], ordered[1:][(ordered[1:] != ordered[:-1]).any(axis=1)]])
+    return np.vstack([ordered[:2], ordered[2:][ordered[2:, 0] != ordered[:-2, 0]]])
+
+
+def _pairs(payments: np.ndarray) -> set[tuple[int, ...]]:
+    """One `_PAIR` per user of `_earliest_two`."""
+    users: dict[int, list[int]] = {}
+    for user, *payment in payments.tolist():
+        users.setdefault(user, [user]).extend(payment)
+    return {(*own, *[_NULL] * (len(_PAIR) - len(own))) for own in users.values()}

@@ -14,7 +14,7 @@ from poolpulse.operators import activity, features, labels, network
 from poolpulse.operators.skew import skew_join
 from poolpulse.operators.summary import SUMMARY_SCHEMA, combine, summarise
 from poolpulse.session import concurrently
-from poolpulse.sources.key_ranges import KeyedCopy
+from poolpulse.sources.partitioned import KeyedCopy
 from poolpulse.sources.tables import as_ddl
 from poolpulse.streaming.job import StreamJob, drop_copies
 

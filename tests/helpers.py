@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from poolpulse.session import overridden
 from poolpulse.sources.tables import COLUMN_TYPES, schema_of, small_table
 
 START = datetime(2020, 1, 1)
@@ -22,7 +23,12 @@ _ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "timestamp_ntz": pa.timestamp("us"),
 }
-_SPARK_NAMES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+_SPARK_NAMES = {
+    "integer": "int",
+    "varchar": "string",
+    "timestamp": "timestamp_ntz",
+    "bigint[]": "array<bigint>",
+}
 
 
 def typed(table, record):
@@ -79,6 +85,16 @@ def assert_same_rows(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def scanned(rows, metric="numFiles"):
+    """Run a query, and add up one of Spark's metrics over its file scans."""
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows = rows.select("*")
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place).metrics() for place in range(leaves.size())]
+    return sum(scan.apply(metric).value() for scan in scans if scan.contains("numFiles"))
+
+
 def pairwise_auc(cases):
     """The share of positive-negative pairs of `(outcome, score)` in the right order, ties half."""
     positives, negatives = (np.array([s for o, s in cases if o == k]) for k in (1, 0))

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from poolpulse.operators import changes, summary
@@ -9,11 +10,11 @@ from poolpulse.plans.labels_sql import LABELLED_USERS
 from poolpulse.plans.maintenance import label_refresh, payments_upsert
 from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS, LABEL_CHANGES
 from poolpulse.plans.stages import LABELLED_COLUMNS
-from poolpulse.sources import key_ranges, stored_table
+from poolpulse.sources import partitioned, stored_table
 from poolpulse.sources.stored_table import StoredTable
 from poolpulse.sources.tables import as_ddl, read_tables, small_table
 from tests import platforms
-from tests.helpers import assert_matches_sql, assert_same_rows, write_tables
+from tests.helpers import assert_matches_sql, assert_same_rows, scanned, write_tables
 
 SCHEMA = "k bigint, v double"
 REBUILT = f"""WITH merged AS ({CURRENT_PAYMENTS})
@@ -123,7 +124,7 @@ def test_labels_catch_up_with_an_earlier_upsert_and_then_with_a_second_log(
 
 
 def test_a_lookup_reads_few_files_and_marks(spark, table, monkeypatch):
-    monkeypatch.setattr(key_ranges, "FILE_BYTES", 10_000)
+    monkeypatch.setattr(partitioned, "FILE_BYTES", 10_000)
     table.commit(0, spark.range(20_000).selectExpr("nullif(id, 0) AS k", "sqrt(id) AS v"))
     table.commit(1, small_table(spark, [(9, 1.0)], SCHEMA))
     table.commit(2, small_table(spark, [(9, 7.0)], SCHEMA))
@@ -136,4 +137,20 @@ def test_a_lookup_reads_few_files_and_marks(spark, table, monkeypatch):
     found = table.lookup(small_table(spark, zip([None, 9, 10_000, 10**6]), "k bigint"), before=3)
     assert [pattern.split("/")[-2] for pattern in listed] == ["2", "1"]
     assert_same_rows(found.collect(), [(None, 0.0), (9, 2.0), (10_000, 100.0)])
-    assert len(found.inputFiles()) <= 4 < len(table.read().inputFiles()) / 4
+    one = table.lookup(small_table(spark, [(12_345,)], "k bigint"), before=2)
+    assert one.count() == 1 and scanned(one) <= 3 < scanned(table.read()) / 8
+    assert scanned(one, "numOutputRows") < 20_000 / 16
+
+
+@pytest.mark.parametrize(
+    "key",
+    ["IF(id % 3 = 0, 7, id * id * id)", "'é' || id", "TIMESTAMP_NTZ '2021' + INTERVAL 1 HOUR * id"],
+)
+def test_any_kind_and_spread_of_keys_is_partitioned_evenly(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(partitioned, "FILE_BYTES", 1)
+    rows = spark.range(6000).selectExpr(f"{key} AS k", "id")
+    partitioned.write_in_ranges(rows, ["k", "id"], str(tmp_path), n_bytes=12)
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 1000
+    wanted = rows.where("id IN (1, 1730, 5999)")
+    near = partitioned.scan(spark, rows.schema, [str(tmp_path)], wanted.select("k")).collect()
+    assert set(wanted.collect()) <= set(near) and len(near) < 2500

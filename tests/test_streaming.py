@@ -1,13 +1,15 @@
 """Streaming jobs resume after a stop, replay a batch harmlessly and take late rows into account."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from poolpulse.operators.activity import dated_pool_payments
 from poolpulse.plans import streams, streams_sql
-from poolpulse.sources import key_ranges, stored_table
+from poolpulse.sources import partitioned
+from poolpulse.sources.stored_table import StoredTable
 from poolpulse.sources.tables import EXPORTED_TABLES, read_tables, schema_of
 from poolpulse.streaming import totals
 from poolpulse.streaming.activity import ActivityStream
@@ -17,7 +19,7 @@ from poolpulse.streaming.early_payments import EarlyPaymentsStream
 from poolpulse.streaming.job import file_stream, replay
 from poolpulse.streaming.labels import EngagementLabelStream
 from tests import platforms
-from tests.helpers import START, assert_matches_sql, frame, write_file
+from tests.helpers import START, assert_matches_sql, frame, scanned, write_file
 
 STREAMED = ("payments", "invitations", "payment_updates", "scored_cases")
 EXPECTED = {
@@ -149,22 +151,45 @@ def test_floods_of_one_key_after_the_start_are_shared_between_tasks(spark, tmp_p
 
 
 def test_a_batch_of_one_user_reads_few_stored_files(spark, medium_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(key_ranges, "FILE_BYTES", 8_000)
+    monkeypatch.setattr(partitioned, "FILE_BYTES", 8_000)
     users, payments, invitations, pools = read_tables(spark, medium_dir, EXPORTED_TABLES)
     paying = inbox(spark, tmp_path, "payments")
     job = EngagementLabelStream(users, paying, invitations, pools.limit(99), str(tmp_path / "job"))
     job.apply(payments.distinct(), 0)
 
-    shares, paths_holding = [], key_ranges.paths_holding
+    shares, scan = [], partitioned.scan
 
-    def watched(session, folders, wanted=None):
-        picked, whole = paths_holding(session, folders, wanted), paths_holding(session, folders)
-        shares.append([len(session.read.parquet(*paths).inputFiles()) for paths in (picked, whole)])
-        return picked
+    def watched(session, schema, folders, wanted):
+        near = scan(session, schema, folders, wanted)
+        shares.append([scanned(near), len(scan(session, schema, folders).inputFiles())])
+        return near
 
     user = job.result().first().user_id
-    for module in (key_ranges, stored_table):
-        monkeypatch.setattr(module, "paths_holding", watched)
+    monkeypatch.setattr(partitioned, "scan", watched)
     job.apply(frame(spark, "payments", [(10**12, user, 1, "Pool", "paid", 1, 900)]), 1)
-    n_read, n_stored = map(sum, zip(*shares))
-    assert len(shares) == 4 and n_read <= 5 and n_stored > 40
+    n_read, n_stored = zip(*shares)
+    assert len(shares) == 4 and max(n_read) <= 3 and sum(n_stored) > 8 * sum(n_read)
+
+
+def test_early_payments_live_in_the_state_store_and_only_changes_are_written(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(StoredTable, "lookup")
+    huge = Decimal("-9999999999999999.99")
+    deliveries = [
+        [(n, 1, 5, n) for n in range(10, 3000)] + [(2**62 + 1, 2, huge, -30_000), (5, -3, None, 7)],
+        [(1, 1, None, 10), (2**62 + 1, 2, huge, -30_000), (5, -3, None, 7)],
+    ]
+    for number, delivery in enumerate(deliveries):
+        job = EarlyPaymentsStream(inbox(spark, tmp_path, "payments"), str(tmp_path / "job"))
+        rows = [(n, user, 9, "Pool", "paid", amount, day) for n, user, amount, day in delivery]
+        write_file(tmp_path / "payments" / f"{number}.parquet", "payments", rows)
+        query = job.start(availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 1
+    assert spark.read.parquet(f"{tmp_path}/job/early_payments/0000000001-*/rows").count() == 1
+    assert sorted(job.result().collect()) == [
+        (-3, 5, START + timedelta(7), None, None, None, 0),
+        (1, 1, START + timedelta(10), 10, START + timedelta(10), 0.0, 5),
+        (2, 2**62 + 1, START - timedelta(30_000), None, None, None, huge),
+    ]
