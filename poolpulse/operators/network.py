@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import prefixed
-from poolpulse.operators.ordered import running_totals
+from poolpulse.operators.ordered import number_rows, running_totals
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import materialize
 
+PAGE_MEMBERS = 1000
+
 _PAIR = ("small_pool", "large_pool")
 
 
@@ -125,6 +127,38 @@ def _head_counts(label: str) -> list[Column]:
     return named(pool_size="count(*)", judged=f"count({label})", engaged=f"count_if({label} = 1)")
 
 
+def member_pages(
+    users: DataFrame, members: DataFrame, page_members: int = PAGE_MEMBERS
+) -> DataFrame:
+    """The ascending `member_ids` of every pool that is someone's first or second, in pages.
+
+    `first_pool_of` and `second_pool_of` list those of a page's members whose early pool it is.
+    """
+    slots = {f"is_{slot}": f"{slot}_pool <=> pool_id" for slot in ("first", "second")}
+    placed = materialize(
+        skew_join(members, users, "user_id").select("pool_id", "user_id", *named(**slots))
+    )
+    early_pools = (
+        placed.groupBy("pool_id")
+        .agg(*named(pool_size="count(*)", is_early="any(is_first OR is_second)"))
+        .where("is_early")
+    )
+    rows = skew_join(placed, early_pools, "pool_id")
+    # A pool of one page needs no numbering.
+    paged = number_rows(rows.where(f"pool_size > {page_members}"), "pool_id", {"place": ["user_id"]})
+
+    def listed(condition: str) -> str:
+        return f"sort_array(collect_list(user_id) FILTER (WHERE {condition}))"
+
+    page_no = f"INT((coalesce(place, 1) - 1) DIV {page_members} + 1)"
+    lists = {"member_ids": "true", "first_pool_of": "is_first", "second_pool_of": "is_second"}
+    return (
+        paged.unionByName(rows.where(f"pool_size <= {page_members}"), allowMissingColumns=True)
+        .groupBy("pool_id", *named(page_no=page_no), "pool_size")
+        .agg(*named(**{name: listed(condition) for name, condition in lists.items()}))
+    )
+
+
 def reach_as_of(users: DataFrame, members: DataFrame) -> DataFrame:
     """The network features as they stood at each user's `as_of`. `members` has `joined_at`.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from poolpulse.ml import exploration, matrix, studies, tuning
+from poolpulse.ml import exploration, matrix, studies, survival, tuning
 from poolpulse.ml.categories import CategoryForest
 from poolpulse.ml.evaluation import as_one_table, tune_and_evaluate
 from poolpulse.ml.explain import explain
@@ -324,6 +324,17 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.logistic_baseline(Stages.read(spark, data_dir).rows_for_fitting())
 
 
+def leaving_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each early signal multiplies the daily risk of leaving, per deviation of the feature.
+
+    One row per feature of a Cox model on the established users. Those who signed in within 90 days
+    of the horizon have not left, and count as censored there.
+    """
+    stages = Stages.read(spark, data_dir)
+    stays = survival.with_stays(stages.model_rows, activity.horizon(stages.histories))
+    return survival.hazards(stays, Scaling.fit(stages.model_rows, FEATURES))
+
+
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forest beats a single tree, two linear models and naive Bayes.
 

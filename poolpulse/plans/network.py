@@ -11,9 +11,11 @@ from poolpulse.graph.core import core
 from poolpulse.graph.distances import hops_to_nearest
 from poolpulse.graph.influence import influence
 from poolpulse.graph.overlap import overlapping_pools
+from poolpulse.graph.suggestions import suggestions
 from poolpulse.operators import activity, labels, network
+from poolpulse.plans.member_lookup import MemberLookup
 from poolpulse.plans.stages import Stages
-from poolpulse.scratch import ScratchTable
+from poolpulse.scratch import ScratchTable, scratch_folder
 from poolpulse.sources.tables import ACTIVITY_TABLES, read_tables
 
 
@@ -34,6 +36,31 @@ def early_pool_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.companions(users, stages.members)
 
 
+def early_pool_members(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """A lookup of who is in each user's first and second pool, with every member list kept once.
+
+    One row per early pool and page of 1,000 members. It replaces `<output_dir>/early_pool_members`,
+    where `MemberLookup.members_for` answers for single users.
+    """
+    stages = Stages.read(spark, data_dir, ACTIVITY_TABLES)
+    folder = output_dir or scratch_folder(spark, "lookup")
+    lookup = MemberLookup(spark, f"{folder}/early_pool_members")
+    lookup.publish(stages.histories, stages.members)
+    return lookup.pages()
+
+
+def invitee_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom each pool should invite next: the five uninvited users closest to its members.
+
+    One row per known pool and rank. Two users are as close as the sum of 1 / size over the pools
+    that they share, and `affinity` adds that up over the pool's members.
+    """
+    pools, invitations = read_tables(spark, data_dir, ["pools", "invitations"])
+    return suggestions(_members(spark, data_dir), pools.selectExpr("id AS pool_id"), invitations)
+
+
 def point_in_time_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network features that a live prediction could have known.
 

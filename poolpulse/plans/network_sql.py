@@ -41,3 +41,14 @@ SELECT a.pool_id AS pool_a, b.pool_id AS pool_b, count(*) AS n_common, a.pool_si
 FROM members a JOIN members b ON a.user_id = b.user_id AND a.pool_id < b.pool_id
 GROUP BY a.pool_id, b.pool_id, a.pool_size, b.pool_size HAVING count(*) >= 3
 """
+
+EARLY_POOL_PAGES = f"""
+WITH paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY pool_id ORDER BY user_id) + 999) // 1000 AS page
+    FROM ({POOL_MEMBERSHIP}) JOIN ({POOL_REACH}) USING (user_id)
+)
+SELECT pool_id, page::INT AS page_no, pool_size, list_sort(list(user_id)) AS member_ids,
+       list_sort(coalesce(list(user_id) FILTER (first_pool = pool_id), [])) AS first_pool_of,
+       list_sort(coalesce(list(user_id) FILTER (second_pool = pool_id), [])) AS second_pool_of
+FROM paged WHERE pool_id IN (SELECT unnest([first_pool, second_pool]) FROM paged) GROUP BY ALL
+"""

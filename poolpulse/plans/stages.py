@@ -147,8 +147,9 @@ class Stages:
 
     @cached_property
     def model_rows(self) -> DataFrame:
-        """The model matrix, with each user's sign-up, category and side of the train-test split."""
-        return matrix.with_split(matrix.model_matrix(self.labelled, "date_in", "pool_category"))
+        """The model matrix, with each user's sign-up, last sign-in, category and `is_test`."""
+        rows = matrix.model_matrix(self.labelled, "date_in", "date_out", "pool_category")
+        return matrix.with_split(rows)
 
     @cached_property
     def rows_by_recency(self) -> DataFrame:

@@ -70,6 +70,7 @@ STATED_IN_SQL = {
     insights.invitation_conversion: insights_sql.INVITATION_CONVERSION,
     insights.pool_summary: insights_sql.POOL_SUMMARY,
     network.early_pool_companions: network_sql.EARLY_POOL_COMPANIONS,
+    network.early_pool_members: network_sql.EARLY_POOL_PAGES,
     network.point_in_time_reach: network_sql.POINT_IN_TIME_REACH,
     network.pool_overlap_pairs: network_sql.POOL_OVERLAP_PAIRS,
     estimates.approx_heavy_pools: estimates_sql.HEAVY_POOLS,

@@ -14,7 +14,6 @@ from poolpulse.ml.trees.bins import quantile_edges
 from poolpulse.ml.trees.growth import Block, Lot
 from poolpulse.ml.trees.histograms import BinnedRows
 from poolpulse.ml.trees.model import GrownForest, load_forest
-from poolpulse.ml.trees.nodes import Nodes
 from poolpulse.plans import models
 from poolpulse.plans.models_sql import MODEL_MATRIX
 from poolpulse.sources.tables import small_table
