@@ -7,6 +7,9 @@ lower-case words are joined too, so a copy in another case is found though its n
 A shared window is only a seed: at its shift, the whole item is compared with the document, and the
 windows that fit form an alignment. In a real variant, each of the item's values is replaced by one
 value throughout; of other alignments, only the verbatim windows count.
+
+A window that many items share, such as an instruction, tells none of them apart. It seeds nothing,
+and a document has to match an item's own tokens too, so the result stays linear in the documents.
 """
 
 from __future__ import annotations
@@ -16,8 +19,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from poolpulse.functions.columns import named
-from poolpulse.operators.skew import skew_join
+from poolpulse.functions.columns import named, unused_name
+from poolpulse.operators.skew import first_row, skew_join
+from poolpulse.scratch import ScratchTable
 
 # A benchmark of up to this many bytes is broadcast, as an index about 100 times as large.
 BROADCAST_BYTES = 2_000_000
@@ -27,9 +31,15 @@ _FILTER_ADDRESS_BITS = 22
 # Ids may be null or repeated, so a text is known by its hash too.
 _DOC_KEYS, _ITEM_KEYS = ("doc_id", "doc_hash"), ("item_id", "item_hash")
 
-# A number, a word, or a sign that is a unit.
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[%°\p{Sc}]"
+# A word; a character of a script without spaces; a number; a unit, symbol or operator. A dash, star
+# or slash is an operator only between numbers or brackets.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿\x{20000}-\x{323AF}"
+_TOKEN = (
+    rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+|[0-9]+(?:[.,][0-9]+)*+"
+    r"|[\p{L}\p{M}\p{Sc}\p{So}%+=<>^×÷±−≤≥≠√]|[-*/](?<=[0-9)] ?.)(?= ?[0-9(])"
+)
 
+_SLOTS = ("<number>", "<name>", "<unit>", "<pronoun>")
 # English words that fill a slot of each kind.
 _NUMBERS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
     fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty
@@ -52,60 +62,102 @@ def benchmark_matches(
     benchmark: DataFrame,
     window: int = 8,
     min_tokens: int = 13,
-    min_item_tokens: int = 4,
+    min_template_tokens: int = 4,
     min_consistency: float = 0.8,
+    max_sharing: int = 4,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row per document and `benchmark` item (`item_id`, `text`) that it holds.
 
     A document holds an item when verbatim windows and consistent alignments cover `min_tokens` of
-    the item's tokens, or all of a shorter item. Returns `doc_id`, `item_id`, `n_matched` tokens,
-    their share of the item as `coverage`, their lowest `slot_consistency`, and whether they were
-    `reparameterised`.
-
-    Null and empty texts match nothing, and neither do items of under `min_item_tokens`, which say
-    too little. Repeated rows count once, and rows without an id are reported under a null id. Other
-    columns are ignored. If either table is empty, so is the result. An item of nothing but slots
-    needs a verbatim window, since any list of values fits its template.
+    the item's tokens, or all of a shorter item. The same must go for its own tokens, those in no
+    window of over `max_sharing` items; an item without any has to be matched whole. Returns
+    `doc_id`, `item_id`, `n_matched` tokens, their share of the item as `coverage`, their lowest
+    `slot_consistency`, and whether they were `reparameterised`.
+
+    An item of under `min_template_tokens` is found only letter for letter, and one of nothing but
+    slots needs a verbatim window, since their templates fit almost anything. Items with the same
+    words go under their least id, as do variants of items with the same template.
+
+    A text without any token, null included, matches nothing. Repeated rows count once, and rows
+    without an id are reported under a null id. Other columns are ignored. If either table is empty,
+    so is the result. Whole texts are searched, and one needs about 30 times its size in memory.
     """
     docs = docs.select("doc_id", "text", *named(doc_hash="xxhash64(text)"))
-    benchmark = benchmark.select("item_id", "text", *named(item_hash="xxhash64(text)"))
-    items = _templates(benchmark.distinct(), *_ITEM_KEYS).select(
-        "*", *named(item_tokens="size(words)", width=f"least(size(words), {window})")
+    items, index = _indexed(benchmark, window, min_template_tokens, max_sharing)
+    windows = _document_windows(
+        _templates(docs, *_DOC_KEYS), sorted(items.measures["widths"]) or [window]
     )
-    items = items.where(f"item_tokens >= {max(1, min_item_tokens)}")
-    size, widths = items.selectExpr(
-        "sum(octet_length(concat_ws(' ', words)))", "collect_set(width)"
-    ).first()
-    index = _item_windows(items)
-    windows = _document_windows(_templates(docs, *_DOC_KEYS), sorted(widths) or [window])
-    if (size or 0) <= broadcast_bytes:
+    if (items.measures["size"] or 0) <= broadcast_bytes:
         seeds = windows.join(F.broadcast(index), "hash")
     else:
-        seeds = skew_join(_perhaps_in(windows, index), index, "hash")
+        seeds = skew_join(_sifted(windows, index, "hash"), index, "hash")
+    n_own = "size(array_intersect(places, own_places))"
+    is_told_apart = f"""IF(size(own_places) = 0, size(places) = item_tokens,
+                           {n_own} >= least({min_tokens}, size(own_places)))"""
     return (
-        _alignments(skew_join(_passages(docs, seeds), items, _ITEM_KEYS))
+        _alignments(skew_join(_passages(docs, seeds), items.rows, _ITEM_KEYS))
         .where(F.col("consistency") >= min_consistency)
-        .groupBy("doc_id", "item_id", "item_tokens")
+        .groupBy("doc_id", *_ITEM_KEYS, "item_tokens")
         .agg(
             *named(
-                n_matched="bigint(size(array_distinct(flatten(collect_set(places)))))",
+                places="array_distinct(flatten(collect_set(places)))",
+                own_places="first(own_places)",
                 slot_consistency="min(consistency)",
                 reparameterised="any(is_changed)",
             )
         )
-        .where(f"n_matched >= least({min_tokens}, item_tokens)")
-        .selectExpr(
-            *("doc_id", "item_id", "n_matched", "n_matched / item_tokens AS coverage"),
+        .where(f"size(places) >= least({min_tokens}, item_tokens) AND {is_told_apart}")
+        .select(
+            *("doc_id", "item_id"),
+            *named(n_matched="bigint(size(places))", coverage="size(places) / item_tokens"),
             *("slot_consistency", "reparameterised"),
         )
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of `docs` that hold no benchmark item; see `benchmark_matches`."""
-    found = benchmark_matches(docs, benchmark, **settings).select("doc_id").distinct()
-    return skew_join(docs, found, "doc_id", "anti")
+    """The rows of `docs` whose id holds no benchmark item; see `benchmark_matches`.
+
+    Rows that share an id, or have none, stay or go together. Clean rows are hardly ever shuffled.
+    """
+    found = ScratchTable(benchmark_matches(docs, benchmark, **settings).select("doc_id")).rows
+    suspect, clean = (_sifted(docs, found, "xxhash64(doc_id)", how) for how in ("semi", "anti"))
+    return clean.union(skew_join(suspect, found, "doc_id", "anti"))
+
+
+def _indexed(
+    benchmark: DataFrame, window: int, min_template_tokens: int, max_sharing: int
+) -> tuple[ScratchTable, DataFrame]:
+    """The distinct items with their `own_places`, and the windows that seed each of them."""
+    texts = benchmark.select("item_id", "text", *named(item_hash="xxhash64(text)"))
+    bare = r"regexp_replace(text, r'^\s+|\s+$', '')"
+    described = _templates(texts, *_ITEM_KEYS, "text").select(
+        *(*_ITEM_KEYS, "words", "template"),
+        *named(
+            item_tokens="size(words)",
+            width=f"least(size(words), {window})",
+            literal=f"IF(size(words) < {min_template_tokens}, {bare}, NULL)",
+        ),
+    )
+    distinct = ScratchTable(first_row(described, ["words", "literal"], _ITEM_KEYS)).rows
+    distinct = distinct.where("item_tokens > 0")
+    patterns = first_row(distinct.where("literal IS NULL"), ["template"], _ITEM_KEYS)
+    windows = _item_windows(distinct, "words").union(_item_windows(patterns, "template")).distinct()
+    sharing = windows.groupBy("hash").agg(*named(n_items="count(DISTINCT item_hash)"))
+    windows = ScratchTable(skew_join(windows, sharing, "hash")).rows
+
+    is_common = f"n_items > {max_sharing}"
+    covered = f"collect_list(IF({is_common}, sequence(item_place, item_place + width - 1), NULL))"
+    own = named(own_places=f"array_except(sequence(0, max(item_tokens) - 1), flatten({covered}))")
+    items = ScratchTable(
+        skew_join(distinct, windows.groupBy(*_ITEM_KEYS).agg(*own), _ITEM_KEYS),
+        size="sum(octet_length(concat_ws(' ', words, literal)))",
+        widths="collect_set(width)",
+    )
+    # An item of nothing but common windows is seeded by its rarest.
+    rarest = first_row(windows, _ITEM_KEYS, ["n_items", "item_place", "hash"])
+    return items, windows.where(f"NOT {is_common}").unionByName(rarest.where(is_common))
 
 
 def _templates(rows: DataFrame, *kept: str) -> DataFrame:
@@ -132,20 +184,14 @@ def _templates(rows: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """The hashes of each item's windows: of their words, and of templates with a fixed word."""
+def _item_windows(items: DataFrame, form: str) -> DataFrame:
+    """The hash of each window of the items' `words` or `template` that has a fixed token."""
     places = items.selectExpr("*", "explode(sequence(0, item_tokens - width)) AS item_place")
-    kept = (*_ITEM_KEYS, "item_tokens", "item_place")
-    windows = places.select(
-        *(*kept, "width"),
-        *named(
-            item_words="slice(words, item_place + 1, width)",
-            kinds="slice(template, item_place + 1, width)",
-        ),
+    tokens = f"slice({form}, item_place + 1, width)"
+    return places.where(f"exists({tokens}, token -> token NOT IN {_SLOTS})").select(
+        *(*_ITEM_KEYS, "item_tokens", "width", "literal", "item_place"),
+        *named(hash=f"xxhash64(width, {tokens})"),
     )
-    template = "if(forall(kinds, kind -> startswith(kind, '<')), item_words, kinds)"
-    forms = f"array(xxhash64(width, item_words), xxhash64(width, {template}))"
-    return windows.selectExpr(*kept, f"explode(array_distinct({forms})) AS hash")
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -161,20 +207,27 @@ def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     )
 
 
-def _perhaps_in(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """All the windows whose hash is in `index`, and few others."""
-    address = f"shiftrightunsigned(hash, {64 - _FILTER_ADDRESS_BITS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {at}) & 63))" for at in (0, 6, 12))
-    bloom = index.groupBy(*named(address=address)).agg(*named(taken=f"bit_or({bits})"))
-    is_set = F.expr(f"address = {address} AND (({bits}) & ~taken) = 0")
-    return windows.join(F.broadcast(bloom), is_set, "semi")
+def _sifted(rows: DataFrame, known: DataFrame, hashed: str, how: str = "semi") -> DataFrame:
+    """All rows whose 64-bit value `hashed` is that of a `known` row, and few others.
+
+    With `how="anti"`, the rest.
+    """
+    address = f"shiftrightunsigned({hashed}, {64 - _FILTER_ADDRESS_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    word, taken = (unused_name(name, rows.columns) for name in ("word", "taken"))
+    bloom = known.groupBy(F.expr(address).alias(word)).agg(F.expr(f"bit_or({bits})").alias(taken))
+    is_set = F.expr(f"{word} = {address} AND (({bits}) & ~{taken}) = 0")
+    return rows.join(F.broadcast(bloom), is_set, how)
 
 
 def _passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per document, item and seeded shift: the document's tokens at each place of the item."""
-    seed = "struct(item_id, item_hash, item_tokens, place - item_place AS shift)"
-    shifts = seeds.groupBy(*_DOC_KEYS).agg(*named(shifts=f"collect_set({seed})"))
-    seeded = _templates(skew_join(docs, shifts, _DOC_KEYS), "doc_id", "shifts")
+    seed = "struct(item_id, item_hash, item_tokens, literal, place - item_place AS shift)"
+    shifts = ScratchTable(seeds.groupBy(*_DOC_KEYS).agg(*named(shifts=f"collect_set({seed})"))).rows
+    seeded = skew_join(_sifted(docs, shifts, "doc_hash"), shifts, _DOC_KEYS).withColumn(
+        "shifts", F.expr("filter(shifts, seed -> contains(text, seed.literal) IS NOT FALSE)")
+    )
+    seeded = _templates(seeded, "doc_id", "shifts")
 
     def shifted(form: str) -> str:
         passage = f"slice({form}, greatest(shift, 0) + 1, item_tokens)"
@@ -198,7 +251,7 @@ def _alignments(passages: DataFrame) -> DataFrame:
     """
 
     def is_telling(places: str) -> str:
-        return f"2 * size(filter({places}, at -> NOT startswith(template[at], '<'))) >= width"
+        return f"2 * size(filter({places}, at -> template[at] NOT IN {_SLOTS})) >= width"
 
     def covered(condition: str) -> str:
         return f"array_distinct(flatten(filter(fitting, span -> {condition})))"
@@ -223,7 +276,7 @@ def _alignments(passages: DataFrame) -> DataFrame:
         .select("*", *named(places=f"explode(array_distinct(array({', '.join(alignments)})))"))
         .select("*", *named(pairings=pairings))
         .select(
-            *("doc_id", "item_id", "item_tokens", "places"),
+            *("doc_id", *_ITEM_KEYS, "item_tokens", "own_places", "places"),
             *named(
                 consistency=f"coalesce(try_divide({n_values}, size(pairings)), 1.0D)",
                 is_changed="exists(pairings, pairing -> pairing.was != pairing.now)",

@@ -1,10 +1,14 @@
+import random
+import re
+
 import pytest
 
 from poolpulse.llm import queries
+from poolpulse.llm.corpus import read_corpus_table
 from poolpulse.llm.decontamination import benchmark_matches, drop_contaminated
 from poolpulse.sources.tables import small_table
 from tests.helpers import assert_same_rows
-from tests.llm.corpora import documents, odd_rows, stored_rows
+from tests.llm.corpora import documents, odd_rows, prose, stored_rows
 
 # Questions made up for the test.
 QUESTION = (
@@ -49,6 +53,7 @@ def test_copies_and_consistent_variants_are_found(spark, configure, broadcast_by
         (4, 10, n, 1.0, 1.0, False),
         (5, 10, 17, 17 / n, 1.0, False),
         (7, 11, 5, 1.0, 1.0, False),
+        (8, 13, 1, 1.0, 1.0, False),
     ]
     assert_same_rows(found.collect(), expected)
 
@@ -112,6 +117,84 @@ def test_verbatim_windows_count_when_a_repeated_value_is_edited_in_one_place(spa
     assert_same_rows(benchmark_matches(docs, benchmark).collect(), expected)
 
 
+def test_short_items_unspaced_scripts_and_operators(spark):
+    # Questions made up for the test.
+    chinese = "小明有十二个苹果，他给了朋友五个，请问他还剩下几个苹果？"
+    texts = ["Define photosynthesis briefly.\n", chinese, "What is 12 + 7?", "Is 3 < 4?"]
+    cases = {
+        "Next: Define photosynthesis briefly. Thanks": [0],
+        "we define photosynthesis briefly here": [],
+        f"练习题{chinese}答案如下": [1],
+        "小明有一只猫": [],
+        "What is 30+4?": [2],
+        "What is 9 / 3?": [],
+        "Say what is 2019, 2020 or any later year": [],
+        "Is 8 < 9?": [3],
+        "Is 8 > 9?": [],
+    }
+    found = benchmark_matches(documents(spark, enumerate(cases)), items(spark, enumerate(texts)))
+    expected = [(doc_id, item) for doc_id, own in enumerate(cases.values()) for item in own]
+    assert_same_rows(found.select("doc_id", "item_id").collect(), expected)
+
+
+def test_a_shared_instruction_names_no_item(spark):
+    # The instruction and the questions are made up for the test.
+    rng, n = random.Random(5), 300
+    opening = "read the question below with care and then put your answer on the line that follows"
+    texts = [f"{opening} {prose(rng, rng.randint(4, 20))}" for _ in range(n)]
+    texts += [f"{opening} add {number} and {number + 1}" for number in range(n)]
+    rows = [(doc_id, f"{opening} {prose(rng, 30)}") for doc_id in range(n)]
+    rows += [(1000 + item, texts[item]) for item in range(0, n, 7)]
+    rows += [(2000 + number, f"{opening} add {number}.5 and 0.1") for number in range(n)]
+    found = benchmark_matches(documents(spark, rows), items(spark, enumerate(texts)))
+    expected = [(doc_id, min(doc_id - 1000, n)) for doc_id, _ in rows[n:]]
+    assert_same_rows(found.select("doc_id", "item_id").collect(), expected)
+
+
+def test_random_templates_agree_with_a_plain_matcher(spark):
+    rng = random.Random(8)
+    slots = [["1", "25", "3.5", "ten"], ["Ann", "Bob", "Cy", "Di"], ["km", "kg", "hours", "%"]]
+    kinds = {value: kind for kind, values in enumerate(slots) for value in values}
+
+    def filled(template):
+        return [rng.choice(token) if isinstance(token, list) else token for token in template]
+
+    def holds(doc, item):
+        for shift in range(len(doc) - len(item) + 1):
+            pairs = set(zip(item, doc[shift:]))
+            if all(kinds.get(was, was) == kinds.get(now, now) for was, now in pairs):
+                pairs = [pair for pair in pairs if pair[0] in kinds]
+                if all(len(set(side)) >= 0.8 * len(pairs) for side in zip(*pairs)):
+                    return True
+        return False
+
+    templates = [[*prose(rng, n).split(), *rng.choices(slots, k=4)] for n in range(3, 15)]
+    templates = [rng.sample(template, len(template)) for template in templates]
+    texts, docs = [filled(template) for template in templates], []
+    for _ in range(300):
+        docs.append([*prose(rng, rng.randrange(4)).split(), *filled(rng.choice(templates)), "end"])
+        if rng.random() < 0.3:
+            docs[-1][rng.randrange(len(docs[-1]))] = rng.choice(["edited", *kinds])
+    found = benchmark_matches(
+        documents(spark, enumerate(map(" ".join, docs))),
+        items(spark, enumerate(map(" ".join, texts))),
+        min_tokens=99,
+    )
+    expected = [(d, i) for d in range(300) for i in range(12) if holds(docs[d], texts[i])]
+    assert 50 < len(expected) < 200
+    assert_same_rows(found.select("doc_id", "item_id").collect(), expected)
+
+
+def test_only_suspect_documents_reach_a_shuffle(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    docs, benchmark = (read_corpus_table(spark, small_dir, t) for t in ("documents", "benchmark"))
+    for result in (benchmark_matches(docs, benchmark), drop_contaminated(docs, benchmark)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        *above_scans, _ = re.split(r"FileScan parquet \[doc_id#\d+L,text", plan)
+        assert above_scans
+        assert all("BroadcastHashJoin" in part.rsplit("Exchange", 1)[-1] for part in above_scans)
+
+
 def test_only_contaminated_rows_are_dropped_and_empty_tables_drop_none(spark):
     docs, benchmark = documents(spark, [(1, VARIANT), *odd_rows()]), items(spark, [(10, ORIGINAL)])
     kept = drop_contaminated(docs, benchmark)
