@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 # A term of at least 4 characters may be one edit away, and one of at least 9 two edits.
 _EDIT_LENGTHS = (4, 9)
@@ -11,17 +12,22 @@ _MOST_ENTRIES = 1_000_000
 
 
 def allowed_edits(term: str) -> int:
-    """How many insertions, deletions and substitutions still leave `term` recognisable."""
+    """How many insertions, deletions, substitutions and swaps leave `term` recognisable."""
     return sum(len(term) >= length for length in _EDIT_LENGTHS)
 
 
 class _Node:
-    """A prefix of some terms, with the most edits that any of them allows."""
+    """A prefix of some terms, with the most edits that any of them allows.
 
-    __slots__ = ("children", "edits", "term")
+    A character that comes one place early leads through `swaps` to a node that `owes` the other.
+    """
+
+    __slots__ = ("children", "edits", "owes", "swaps", "term")
 
-    def __init__(self) -> None:
+    def __init__(self, owes: bool = False) -> None:
         self.children: dict[str, _Node] = {}
+        self.swaps: dict[str, _Node] = {}
+        self.owes = owes
         self.edits = 0
         self.term: str | None = None
 
@@ -54,6 +60,9 @@ class FuzzyLexicon:
             for char in term:
                 path.append(path[-1].children.setdefault(char, _Node()))
             path[-1].term = term
+            for at, (first, second) in enumerate(pairwise(term)):
+                path.append(path[at].swaps.setdefault(second, _Node(owes=True)))
+                path[-1].children[first] = path[at + 2]
             for node in path:
                 node.edits = max(node.edits, allowed_edits(term))
         self._forget_states()
@@ -80,8 +89,9 @@ class FuzzyLexicon:
         for node, edits in state.reached.items():
             if char in node.children:
                 options.append((node.children[char], edits))
-            if edits < node.edits:
-                options += [(target, edits + 1) for target in (node, *node.children.values())]
+            if edits < node.edits and not node.owes:
+                targets = (node, node.swaps.get(char, node), *node.children.values())
+                options += [(target, edits + 1) for target in targets]
         state.moves[char] = self._state(options)
         return state.moves[char]
 
@@ -92,7 +102,7 @@ class FuzzyLexicon:
             node, edits = options.pop()
             if edits < reached.get(node, node.edits + 1):
                 reached[node] = edits
-                if edits < node.edits:
+                if edits < node.edits and not node.owes:
                     options += [(child, edits + 1) for child in node.children.values()]
         key = frozenset(reached.items())
         if key not in self._states:

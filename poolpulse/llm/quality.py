@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from poolpulse.functions.columns import unused_name
 from poolpulse.llm import arrays
 from poolpulse.llm.corpus import labelled_sample
 from poolpulse.llm.crf import ChainCrf
@@ -78,8 +79,9 @@ def with_quality(docs: DataFrame, model: ChainCrf, keep_text: bool = False) -> D
 
 def keep_good(docs: DataFrame, model: ChainCrf, threshold: float) -> DataFrame:
     """The rows of `docs` that score at least `threshold`, with their own columns only."""
-    scored = with_text_columns(docs, lambda texts: _score(texts, model)[:1], "_score double", True)
-    return scored.where(F.col("_score") >= threshold).drop("_score")
+    score = unused_name("_score", docs.columns)
+    scored = with_text_columns(docs, lambda own: _score(own, model)[:1], f"{score} double", True)
+    return scored.where(F.col(score) >= threshold).drop(score)
 
 
 def _score(texts: pa.StringArray, model: ChainCrf) -> tuple[np.ndarray, pa.Array]:

@@ -31,9 +31,14 @@ from poolpulse.scratch import ScratchTable
 
 # What a hit counts in each context, and how many words away its marks may stand.
 QUOTED, REPORTED, ADDRESSED = 0.15, 0.5, 2.0
-QUOTE_WINDOW, CUE_WINDOW = 12, 4
+QUOTE_WINDOW, CUE_WINDOW = 30, 4
 
-_QUOTES = "\"'“”„‘’«»"
+# An opening mark, unless it stands for lost letters as in 'em, up to its own closing mark.
+_QUOTATION = re.compile(
+    r"""(?<!\w)(?: "\S.*?(?<=\S)" | “.*?” | „.*?[“”] | «.*?» | »\w.*?«
+                 | ['‘](?!(?:em|tis|til|cause|bout|n|\d\ds?)\b)\S.*?(?<=\S)['’] )(?!\w)""",
+    re.VERBOSE,
+)
 # English, German, French and Spanish words that report speech, and words that address the reader.
 _REPORTING = frozenset(
     """said says wrote writes quoted quotes called calling word words term insult
@@ -92,20 +97,15 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    terms: Iterable[str] = (),
-    per_class: int = 5000,
-    max_terms: int = 10_000,
+    docs: DataFrame, labels: DataFrame, terms: Iterable[str] = (), per_class: int = 5000
 ) -> ToxicityModel:
     """Learn from `labels` (`doc_id`, `label`; 1 is toxic) and from any `terms` known beforehand.
 
-    The sample has at most `per_class` documents of each label. The model keeps at most `max_terms`
-    learnt terms, and ten times as many near spellings. Null labels teach nothing; with no labels,
-    only `terms` are found.
+    The sample has at most `per_class` documents of each label, and the model keeps every term and
+    near spelling that they teach. Null labels teach nothing; without any, only `terms` are found.
     """
     sample = ScratchTable(labelled_sample(docs, labels, per_class)).rows
-    uses = _WordUses(sample, frozenset(term.lower() for term in terms), max_terms)
+    uses = _WordUses(sample, frozenset(term.lower() for term in terms))
 
     # A document is weighed without its own uses, as a new one would be.
     def inputs(label: int) -> DataFrame:
@@ -142,18 +142,11 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = False
 
 def context_score(tokens: list[str], place: int) -> float:
     """How much the hit at `place` of some lower-case tokens is abuse, rather than a quotation."""
-
-    def marks(token: str) -> tuple[bool, bool]:
-        bare = token.strip("()[].,;:!?")
-        return bare.startswith(tuple(_QUOTES)), bare.endswith(tuple(_QUOTES))
-
-    before = next((mark for mark in map(marks, reversed(tokens[:place])) if any(mark)), None)
-    after = next((mark for mark in map(marks, tokens[place + 1 :]) if any(mark)), None)
-    is_spaced = "«" in tokens[:place] and "»" in tokens[place:]
-    is_quoted = any(marks(tokens[place])) or before == (True, False) or after == (False, True)
+    at = len(" ".join([*tokens[:place], ""])) + _PARTS.search(tokens[place]).start()
+    quotations = _QUOTATION.finditer(" ".join(tokens))
     cues = _CORE.findall(" ".join(tokens[max(0, place - CUE_WINDOW) : place + CUE_WINDOW + 1]))
     score = 1.0 if _REPORTING.isdisjoint(cues) else REPORTED
-    if is_quoted or is_spaced:
+    if any(span.start() < at < span.end() for span in quotations):
         return score * QUOTED
     return score if _ADDRESSING.isdisjoint(cues) else score * ADDRESSED
 
@@ -164,7 +157,7 @@ class _WordUses:
     Uses between the same two words count once, so that the copies of a text cast one vote.
     """
 
-    def __init__(self, sample: DataFrame, named_terms: frozenset[str], max_terms: int):
+    def __init__(self, sample: DataFrame, named_terms: frozenset[str]):
         schema = "uses array<struct<word: string, between: bigint>>"
         counts = ScratchTable(
             with_text_columns(sample, _first_uses, schema)
@@ -182,22 +175,17 @@ class _WordUses:
 
         per_clean, per_toxic = self._per_use
         odds = _WORD_ODDS + F.col("n_clean") * per_clean + F.col("n_toxic") * per_toxic
-        likely = counts.rows.where(odds >= _LEAST_ODDS).orderBy(odds.desc(), "word")
-        terms = named_terms.union(row.word for row in likely.take(max_terms))
+        likely = counts.rows.where(odds >= _LEAST_ODDS)
+        terms = named_terms.union(row.word for row in likely.collect())
 
         def nearest_terms(words: pa.StringArray) -> list[list]:
             found = map(_automaton(terms).nearest, arrays.python_values(words))
             return [[match and match[1] for match in found]]
 
         words = counts.rows.selectExpr("*", "word AS text")
-        seen = (
-            with_text_columns(words, nearest_terms, "term string")
-            .where("term IS NOT NULL")
-            .orderBy(F.expr("word != term"), F.desc("n_clean"), "word")
-            .limit(len(terms) + 10 * max_terms)
-        )
+        seen = with_text_columns(words, nearest_terms, "term string").where("term IS NOT NULL")
         unused = [Row(word=term, n_toxic=0, n_clean=0, term=term) for term in named_terms]
-        self._spellings = {row.word: row for row in (*unused, *seen.collect())}
+        self._spellings = {row.word: row for row in (*unused, *sorted(seen.collect()))}
         counts.discard()
 
     def lexicon(self, leave_out: int | None = None) -> Lexicon:
