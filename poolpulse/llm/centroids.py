@@ -48,9 +48,11 @@ class Centroids:
         A further list is skipped if its centroid is nearer to a chosen one than to the vector,
         since a query would mostly search both.
         """
-        apart = _distances(vectors @ self.vectors.T)
-        nearest = np.argsort(apart, axis=1)[:, : 2 * REPLICAS]
-        apart, centroids = np.take_along_axis(apart, nearest, 1), self.vectors[nearest]
+        cosines, n_best = vectors @ self.vectors.T, min(2 * REPLICAS, len(self.vectors))
+        best = np.argpartition(cosines, -n_best, axis=1)[:, -n_best:]
+        nearest = np.take_along_axis(best, np.argsort(-np.take_along_axis(cosines, best, 1)), 1)
+        apart = _distances(np.take_along_axis(cosines, nearest, 1))
+        centroids = self.vectors[nearest]
         between = _distances(centroids @ centroids.transpose(0, 2, 1))
         chosen = apart <= BOUNDARY_RATIO * apart[:, :1]
         for rank in range(1, nearest.shape[1]):

@@ -7,13 +7,17 @@ built, so that sample queries reach the wanted recall against a brute-force sear
 
 Neighbouring lists are stored together in cells. Spark brings a cell's vectors and queries together,
 in tiles of bounded size however many of either it has.
+
+Where one set of centroids would leave the lists too long, each list is divided by centroids of its
+own, and so on. Those are a stored table, and meet the vectors and queries of their list in a task.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
-from poolpulse.llm.arrays import flat_lists, run_offsets
+from poolpulse.llm.arrays import flat_lists, run_offsets, scramble
 from poolpulse.llm.centroids import Centroids, unit
 from poolpulse.operators.skew import first_rows, skew_join
 from poolpulse.scratch import ScratchTable
@@ -41,12 +45,9 @@ _NO_IDS = np.zeros(0, np.int64)
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Postings (`cell`, `lists`, `vec_id`, `embedding`), and the `recall` measured at `ratio`."""
+    """One `Space` per vector length, since only vectors of one length can be compared."""
 
-    postings: DataFrame
-    centroids: Centroids
-    ratio: float
-    recall: float
+    spaces: list[Space]
 
     @classmethod
     def build(
@@ -55,32 +56,49 @@ class VectorIndex:
         k: int = 5,
         recall: float = 0.97,
         list_vectors: int = 64,
-        max_lists: int = 8192,
+        fan_out: int = 8192,
         sample_rows: int = 65_536,
         test_queries: int = 256,
     ) -> VectorIndex:
         """Index every usable row of `vectors` (`vec_id`, `embedding`) to find `k` neighbours.
 
-        There is a list per `list_vectors` rows, up to `max_lists`; beyond that the lists grow. At
-        most `sample_rows` rows fit the centroids, and `test_queries` of them set the ratio.
+        There is a list per `list_vectors` rows, on as many levels as it takes for no set to have
+        over `fan_out` centroids. About `sample_rows` rows at most fit each set, and `test_queries`
+        rows set the ratio.
 
-        A row takes no part if its id is null, or its vector is null, zero, not of the commonest
-        length, or has a null or non-finite component. Other columns are ignored. An empty table
-        gives an index that finds nothing.
+        A row takes no part if its id is null, or its vector is null, zero, or has a null or
+        non-finite component. Other columns are ignored. An empty table gives an index that finds
+        nothing.
         """
         ship_package(vectors.sparkSession)
-        sizes = _usable(vectors).groupBy(F.size("embedding").alias("size")).count()
-        size, n_rows = sizes.orderBy(F.desc("count"), "size").first() or (1, 0)
-        rows = _usable(vectors, size)
-        drawn = rows.where(F.pmod(F.xxhash64("vec_id"), max(1, n_rows)) < sample_rows)
-        sample = drawn.orderBy(F.hash("vec_id"), "vec_id").limit(sample_rows).toArrow()
-
-        points = unit(_matrix(sample)) if len(sample) else np.ones((1, size))
-        n_lists = max(1, min(n_rows // list_vectors, max_lists, len(points)))
-        centroids = Centroids.fit(points, n_lists)
-        ratio, reached = _calibrate(centroids, rows, sample[:test_queries], k, recall)
-        postings = ScratchTable(_by_cell(rows, centroids.lists_holding)).rows
-        return cls(postings, centroids, ratio, reached)
+
+        def space(size: int, n_rows: int) -> Space:
+            rows = _usable(vectors, size)
+            drawn = rows.where(F.pmod(F.xxhash64("vec_id"), max(1, n_rows)) < sample_rows)
+            sample = drawn.orderBy(F.hash("vec_id"), "vec_id").limit(sample_rows).toArrow()
+            points = unit(_matrix(sample)) if len(sample) else np.ones((1, size))
+
+            n_lists = max(1, n_rows // list_vectors)
+            n_levels = max(1, math.ceil(math.log(n_lists, fan_out)))
+            fan = math.ceil(n_lists ** (1 / n_levels))
+            centroids, tests = Centroids.fit(points, min(fan, len(points))), sample[:test_queries]
+            ratio, reached = _calibrate(centroids, rows, tests, k, 1 - (1 - recall) / n_levels)
+            postings = ScratchTable(_by_cell(rows, centroids.lists_holding)).rows
+            built = Space(postings, centroids, ratio, reached)
+            for levels_below in reversed(range(n_levels - 1)):
+                built = built.divided(list_vectors * fan**levels_below, fan_out, sample_rows)
+            return built.calibrated(rows, tests, k, recall) if built.levels else built
+
+        sizes = _usable(vectors).groupBy(F.size("embedding")).count().collect()
+        return cls([space(size, n_rows) for size, n_rows in sorted(sizes) or [(1, 0)]])
+
+    @property
+    def postings(self) -> DataFrame:
+        return functools.reduce(DataFrame.union, (space.postings for space in self.spaces))
+
+    @property
+    def recall(self) -> float:
+        return min(space.recall for space in self.spaces)
 
     def search(
         self,
@@ -94,22 +112,80 @@ class VectorIndex:
         Returns `query_id`, `rank` (from 1), `vec_id` and the exact cosine as `score`. Ties go to
         the smaller id. Rows that share an id count once, with their best score.
         """
+        found = (space.matches(queries, k, tile_vectors, tile_queries) for space in self.spaces)
+        return _ranked(functools.reduce(DataFrame.union, found), k)
+
+
+@dataclass(frozen=True)
+class Space:
+    """Postings (`cell`, `lists`, `vec_id`, `embedding`), and the `recall` measured at the ratios.
+
+    Each of `levels` holds the centroids that divide every list of the level above. They are
+    searched with `inner_ratio`.
+    """
+
+    postings: DataFrame
+    centroids: Centroids
+    ratio: float
+    recall: float
+    levels: tuple[DataFrame, ...] = ()
+    inner_ratio: float = np.inf
+
+    def divided(self, list_vectors: int, fan_out: int, sample_rows: int) -> Space:
+        """Add a level that cuts each list into at most `fan_out` of about `list_vectors` rows."""
+
+        def fit(sample: pa.Table) -> pa.Table:
+            n_lists = max(1, min(sample["count"][0].as_py() // list_vectors, fan_out, len(sample)))
+            centroids = Centroids.fit(unit(_matrix(sample.sort_by("vec_id"))), n_lists)
+            fitted = {"vectors": [centroids.vectors.ravel()], "links": [centroids.links.ravel()]}
+            return pa.table({"list": sample["list"][:1], **fitted})
+
+        listed = _by_list(self.postings)
+        sizes = listed.groupBy("list").agg(*named(count="count(*)", first="min(vec_id)"))
+        is_drawn = f"pmod(xxhash64(vec_id), count) < {sample_rows} OR vec_id = first"
+        sample = skew_join(listed, sizes, "list").where(is_drawn).dropDuplicates(["list", "vec_id"])
+        schema = "list bigint, vectors array<double>, links array<bigint>"
+        level = ScratchTable(sample.groupBy("list").applyInArrow(fit, schema)).rows
+        postings = ScratchTable(_one_level_down(self.postings, level, Centroids.lists_holding)).rows
+        return replace(self, postings=postings, levels=(*self.levels, level))
+
+    def calibrated(self, rows: DataFrame, queries: pa.Table, k: int, recall: float) -> Space:
+        """Widen `inner_ratio` until real searches for `queries` reach the wanted recall."""
+        truth = set(exact_neighbours(rows, queries, k).select("query_id", "vec_id").collect())
+        asked = rows.sparkSession.createDataFrame(queries)
+        for ratio in (1.1, 1.25, 1.6, 2.5, np.inf):
+            found = _ranked(replace(self, inner_ratio=ratio).matches(asked, k), k)
+            missed = truth.difference(found.select("query_id", "vec_id").collect())
+            if (reached := 1 - len(missed) / max(len(truth), 1)) >= recall:
+                break
+        return replace(self, inner_ratio=ratio, recall=reached)
+
+    def matches(
+        self,
+        queries: DataFrame,
+        k: int,
+        tile_vectors: int = TILE_VECTORS,
+        tile_queries: int = TILE_QUERIES,
+    ) -> DataFrame:
+        """For each query of this length, the `k` best rows of every tile that it searches."""
         usable = _usable(queries, self.centroids.vectors.shape[1])
         lists_of = functools.partial(self.centroids.lists_to_search, ratio=self.ratio)
         probes = ScratchTable(_by_cell(usable, lists_of)).rows
+        for level in self.levels:
+            inner_lists_of = functools.partial(Centroids.lists_to_search, ratio=self.inner_ratio)
+            probes = ScratchTable(_one_level_down(probes, level, inner_lists_of)).rows
         layout = ScratchTable(
             _lanes(self.postings, "vector_lanes", tile_vectors).join(
                 _lanes(probes, "query_lanes", tile_queries), "cell"
             )
         ).rows
         tile = ("cell", "vector_lane", "query_lane")
-        found = (
+        return (
             _in_tiles(probes, layout, "query", "vector")
             .groupBy(*tile)
             .cogroup(_in_tiles(self.postings, layout, "vector", "query").groupBy(*tile))
             .applyInArrow(lambda asked, posted: _search_tile(asked, posted, k), _FOUND)
         )
-        return _ranked(found, k)
 
 
 def exact_neighbours(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -165,18 +241,54 @@ def _by_cell(rows: DataFrame, lists_of: Callable[[np.ndarray], np.ndarray]) -> D
     """Each row once per `cell` that has lists of it, with those `lists` as a bit mask."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                part = batch[start : start + _ROWS_AT_ONCE]
-                owners, lists = np.nonzero(lists_of(unit(_matrix(part))))
-                cells, bits = np.divmod(lists, _CELL_LISTS)
-                firsts = run_offsets(owners, cells)[:-1]
-                posted = part.take(owners[firsts]).append_column("cell", pa.array(cells[firsts]))
-                yield posted.append_column("lists", pa.array(np.add.reduceat(1 << bits, firsts)))
+        return (posted for batch in batches for posted in _posted(batch, lists_of))
 
     return rows.mapInArrow(post, f"{rows.schema.toDDL()}, cell bigint, lists bigint")
 
 
+def _posted(
+    rows: pa.RecordBatch, lists_of: Callable[[np.ndarray], np.ndarray], first_cell: int = 0
+) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(rows), _ROWS_AT_ONCE):
+        part = rows[start : start + _ROWS_AT_ONCE]
+        owners, lists = np.nonzero(lists_of(unit(_matrix(part))))
+        cells, bits = np.divmod(first_cell * _CELL_LISTS + lists, _CELL_LISTS)
+        firsts = run_offsets(owners, cells)[:-1]
+        posted = part.take(owners[firsts]).append_column("cell", pa.array(cells[firsts]))
+        yield posted.append_column("lists", pa.array(np.add.reduceat(1 << bits, firsts)))
+
+
+def _by_list(posted: DataFrame) -> DataFrame:
+    """Each row of `_by_cell` once per `list` of it."""
+    bits = f"explode(filter(sequence(0, {_CELL_LISTS - 1}), bit -> getbit(lists, bit) = 1))"
+    return posted.select("*", *named(bit=bits)).select(
+        "vec_id", "embedding", *named(list=f"cell * {_CELL_LISTS} + bit")
+    )
+
+
+def _one_level_down(
+    posted: DataFrame, level: DataFrame, lists_of: Callable[[Centroids, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Move the rows of `_by_cell` from each of their lists to some of the lists that divide it."""
+
+    def post(rows: pa.Table, fitted: pa.Table) -> pa.Table:
+        vectors = flat_lists(fitted["vectors"])[0].reshape(-1, len(rows["embedding"][0]))
+        centroids = Centroids(vectors, flat_lists(fitted["links"])[0].reshape(len(vectors), -1))
+        # A list's cells are numbered on from its hash. A clash would only lengthen a search.
+        first_cell = int(scramble(fitted["list"].to_numpy().astype(np.uint64))[0]) >> 8
+        (batch,) = rows.select(["vec_id", "embedding"]).combine_chunks().to_batches()
+        own_lists = functools.partial(lists_of, centroids)
+        return pa.Table.from_batches(_posted(batch, own_lists, first_cell))
+
+    listed, lane = _by_list(posted), ("list", "lane")
+    sized = skew_join(listed, listed.groupBy("list").count(), "list")
+    rows = sized.select("*", *named(lane=f"pmod(xxhash64(vec_id), count DIV {TILE_VECTORS} + 1)"))
+    # Each side of a cogroup needs columns of its own.
+    fitted = level.join(rows.select(*lane).distinct(), "list")
+    fitted = fitted.toDF(*fitted.columns).groupBy(*lane)
+    return rows.groupBy(*lane).cogroup(fitted).applyInArrow(post, posted.schema)
+
+
 def _lanes(rows: DataFrame, name: str, lane_rows: int) -> DataFrame:
     return rows.groupBy("cell").agg(*named(**{name: f"int(ceil(count(*) / {lane_rows}))"}))
 

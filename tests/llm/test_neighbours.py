@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -74,6 +75,25 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert_same_rows(found.collect(), [(0, 1, 2, 0.6), (0, 2, 1, 0.0), (0, 3, 3, 0.0)])
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (50, [0.0, 0.0, 1.0])]
+    table = embeddings(spark, [*rows, (51, [0.0, 3.0, 4.0])])
+    found = VectorIndex.build(table).search(table.where("vec_id % 50 = 0"))
+    assert_same_rows(found.collect(), [(0, 1, 1, 1.0), (0, 2, 2, 0.0), (50, 1, 51, 0.8)])
+
+
+def test_lists_stay_short_when_one_set_of_centroids_is_too_few(spark):
+    vectors = clustered(6000)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = VectorIndex.build(table, list_vectors=32, fan_out=40, sample_rows=400, test_queries=60)
+    assert len(index.spaces[0].levels) == 1 and index.recall >= 0.97
+    postings = index.postings.drop("embedding").collect()
+    sizes = Counter((row.cell, n) for row in postings for n in range(16) if row.lists >> n & 1)
+    assert len({row.vec_id for row in postings}) == len(vectors) and max(sizes.values()) < 8 * 32
+    found = index.search(table.where("vec_id % 50 = 0")).collect()
+    assert recall_of(found, range(len(vectors)), vectors) >= 0.9
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0, 2.0])]])
 def test_nothing_is_found_without_other_rows(spark, rows):
     table = embeddings(spark, rows)
