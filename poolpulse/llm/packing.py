@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from poolpulse.functions.columns import named
+from poolpulse.functions.columns import named, unused_name
 from poolpulse.llm.arrays import binary_cells, list_cells, offsets_of, owners_of
 from poolpulse.llm.encoding import encoder, tokenizer_file
 from poolpulse.llm.tasks import with_text_columns
@@ -72,7 +72,7 @@ def cut_pieces(
     Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids` (little-endian unsigned 32-bit).
     The first piece takes the remainder and the others are full. A null or empty text is the end id
     alone. Every row is cut by itself, whether its id is null or repeated. Other columns are
-    ignored.
+    ignored. Whole texts are encoded, so one must fit in a task's memory with its words and ids.
     """
     path = tokenizer_file(tokenizer)
 
@@ -104,8 +104,9 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
     length that is null or outside 1 to `capacity` is an error.
     """
     ship_package(pieces.sparkSession)
+    key = unused_name("_key", pieces.columns)
     stored = ScratchTable(
-        pieces.drop("sequence_id", "offset").withColumn("_key", F.monotonically_increasing_id()),
+        pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()),
         n_short=f"count_if(length < {capacity})",
         n_misfits=f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {capacity})",
     )
@@ -114,11 +115,11 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
 
     # A sequence is named after the key of its first piece. At the start each piece has its own.
     alone = stored.rows.selectExpr(
-        "_key AS key",
+        f"{key} AS key",
         "bigint(doc_id)",
         "int(piece)",
         "bigint(length)",
-        "_key AS sequence_id",
+        f"{key} AS sequence_id",
         "0L AS offset",
     )
     settled, certificates = [alone.where(f"length = {capacity}")], []
@@ -147,9 +148,9 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
         loose = packed.rows.where(is_loose)
         n_loose, n_before = packed.measures["n_loose"], packed.measures["n_open"]
 
-    places = [rows.selectExpr("key AS _key", "sequence_id", "offset") for rows in settled]
+    places = [rows.selectExpr(f"key AS {key}", "sequence_id", "offset") for rows in settled]
     return Packing(
-        stored.rows.join(functools.reduce(DataFrame.union, places), "_key").drop("_key"),
+        stored.rows.join(functools.reduce(DataFrame.union, places), key).drop(key),
         functools.reduce(DataFrame.union, certificates).distinct(),
     )
 

@@ -47,6 +47,7 @@ def with_prefix_counts(
     The counts are those of a byte-level BPE file of the `tokenizers` library, with nothing added. A
     special string inside a text is one token once it is complete. A null or empty text gives `[0]`.
     Every row is counted by itself, other columns pass through, and an empty table stays empty.
+    Whole texts are counted, so one must fit in a task's memory with a few numbers per character.
     """
     path = tokenizer_file(tokenizer)
     return with_text_columns(

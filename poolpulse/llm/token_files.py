@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from poolpulse.llm.arrays import binary_cells, slices_by_weight
 from poolpulse.llm.encoding import encoder, tokenizer_file
@@ -36,7 +37,11 @@ from poolpulse.sources.files import locate
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, end_id: int, tokenizer: str | None = None
+    docs: DataFrame,
+    folder: str,
+    end_id: int,
+    tokenizer: str | None = None,
+    shard_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Write each text's ids and `end_id` under `folder` in `doc_id` order; return the manifest.
 
@@ -44,6 +49,9 @@ def write_token_files(
     text. Rows without an id have no place in the order and are left out. Other columns are ignored,
     and an empty table gives an empty manifest. A folder that has a manifest is refused.
 
+    A shard takes about `shard_bytes` of text, or less so that every core has one. Whole texts are
+    encoded, so one must fit in a task's memory with its words and ids.
+
     Executors must reach `folder` through PyArrow: a shared mount, or an HDFS, S3 or GCS address.
     """
     spark = docs.sparkSession
@@ -55,10 +63,12 @@ def write_token_files(
     file_system.mkdirs(manifest.getParent())
 
     write = functools.partial(_write_shard, folder, tokenizer_file(tokenizer), end_id)
+    size = docs.agg(F.sum(F.octet_length(whole_text()) + 8)).first()[0] or 0
+    n_shards = max(spark.sparkContext.defaultParallelism, -(-size // shard_bytes))
     shards = ScratchTable(
         docs.where("doc_id IS NOT NULL")
         .select(docs["doc_id"].cast("bigint"), whole_text().alias("text"))
-        .repartitionByRange("doc_id")
+        .repartitionByRange(n_shards, "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(
             write, "place bigint, shard string, dtype string, n_docs bigint, n_tokens bigint"

@@ -16,8 +16,9 @@ from tests.llm.corpora import documents, odd_rows, stored_rows
 
 
 def pieces_of(spark, lengths):
-    rows = [(doc_id, 0, length, "stale") for doc_id, length in enumerate(lengths)]
-    return small_table(spark, rows, "doc_id bigint, piece int, length bigint, offset string")
+    rows = [(doc_id, 0, length, "stale", "own") for doc_id, length in enumerate(lengths)]
+    schema = "doc_id bigint, piece int, length bigint, offset string, _key string"
+    return small_table(spark, rows, schema)
 
 
 def cut_plainly(rows, encode, capacity):
@@ -68,6 +69,18 @@ def test_best_fit_takes_the_fullest_sequence_with_room():
     assert best_fit([7, 5, 4, 1, 3], 10) == ([0, 1, 1, 1, 0], [0, 0, 5, 9, 7])
 
 
+def test_one_partition_is_packed_like_a_plain_best_fit_decreasing(spark):
+    lengths, fills = random.Random(4).choices(range(1, 100), k=300), []
+    for length in sorted(lengths, reverse=True):
+        if fitting := [fill for fill in fills if fill + length <= 100]:
+            fills.remove(max(fitting))
+        fills.append(max(fitting, default=0) + length)
+    packing = pack(pieces_of(spark, lengths), 100)
+    pieces = packing.pieces.collect()
+    assert packing.certificates.where("exchange = 0").first().n_sequences == len(fills)
+    assert count_sequences(pieces, 100) <= len(fills) and {row["_key"] for row in pieces} == {"own"}
+
+
 def test_partitions_with_a_gap_save_sequences_by_exchanging(spark):
     rng = random.Random(3)
     lengths = [rng.randint(20, 50) for _ in range(400)]

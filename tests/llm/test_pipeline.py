@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -45,16 +47,20 @@ def test_planted_documents_meet_their_stage(spark, small_dir, tmp_path):
     assert len({piece.doc_id for piece in pieces}) > len(rows) / 2
 
 
-def test_stages_keep_the_columns_of_odd_documents(spark, small_dir):
-    docs = documents(spark, [(1, LEAK), *odd_rows()]).selectExpr(
-        "bigint(length(text)) AS n_chars", "*"
-    )
-    kept = docs
-    for _, stage in reversed(corpus_pipeline.STAGES[:-1]):
-        kept = ScratchTable(stage(spark, kept, small_dir)).rows
-        assert kept.dtypes == docs.dtypes
-    note = kept.where("doc_id = 1").first()
-    assert note.n_chars == len(note.text) < len(LEAK)
+def test_which_odd_rows_each_stage_keeps(spark, small_dir):
+    rows = [(1, LEAK), (2, STORY), (2, STORY), *odd_rows()]
+    docs = documents(spark, rows).selectExpr("bigint(length(text)) AS n_chars", "*")
+    *filters, pieces = (stage(spark, docs, small_dir) for _, stage in corpus_pipeline.STAGES)
+    assert all(kept.dtypes == docs.dtypes for kept in filters)
+    given, good, distinct, clean, masked = (Counter(own.collect()) for own in (docs, *filters))
+
+    good_ids = Counter(row.doc_id for row in good.elements())
+    assert good <= given and good_ids[2] == 2 and good_ids.keys().isdisjoint([9000, 9001, 9002])
+    assert distinct == clean == given
+    assert masked.total() == len(rows) and {row.doc_id for row in masked - given} == {1, 9006}
+    assert all(row.n_chars == len(row.text) < len(LEAK) for row in masked - given)
+    first_pieces = pieces.where("piece = 0").select("doc_id").collect()
+    assert Counter(row.doc_id for row in first_pieces) == Counter(doc_id for doc_id, _ in rows)
 
 
 def test_no_documents_pass_through_every_stage(spark, small_dir):
