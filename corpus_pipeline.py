@@ -4,7 +4,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
 `sf_dir` holds the tables `documents`, `labels` and `benchmark`. All but the last stage return the
-columns of `docs`, whatever they are. No documents give no sequences.
+columns of `docs`, whatever they are. No documents give no sequences. Every stage reads whole texts,
+however long, so a single text has to fit in a task's memory some thirty times over.
 """
 
 from __future__ import annotations
@@ -22,23 +23,36 @@ from poolpulse.session import start_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the line classifier accepts. Null and blank texts go."""
+    """Keep the documents that the line classifier accepts. Null and blank texts go.
+
+    A score equal to the threshold stays. Each row is judged by itself, repeated or without an id.
+    """
     model = queries.quality_model(spark, sf_dir)
     return quality.keep_good(spread(docs), model, queries.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group linked by a similarity of 0.8 on 5-word shingles."""
+    """Keep the least id of each group linked by a similarity of 0.8 on 5-word shingles.
+
+    Null and blank texts stay, as do rows without an id. Rows that share an id, repeated rows among
+    them, are one document and stay or go together.
+    """
     return jaccard.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item or a variant of one. Null texts stay."""
+    """Drop the documents that hold a benchmark item or a variant of one.
+
+    Null and empty texts stay. Rows that share an id, or have none, stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask the secrets in its text, and bring any `n_chars` up to date."""
+    """Keep every row, mask the secrets in its text, and bring any `n_chars` up to date.
+
+    Null and empty texts are unchanged, and repeated rows are each masked alike.
+    """
     model = secret_scan.RandomnessModel.fit(secret_scan.labelled_strings(docs))
     redacted = secret_scan.redact_secrets(spread(docs), model)
     return redacted.withColumns(
@@ -47,7 +61,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each document, with its token ids and its place in a sequence."""
+    """One row per piece of each document, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows without an id are all packed,
+    and among pieces of one length the smaller id goes first.
+    """
     pieces = packing.cut_pieces(spread(docs), queries.SEQUENCE_TOKENS, queries.PACKING_END_ID)
     return packing.pack(pieces, queries.SEQUENCE_TOKENS).pieces
 
