@@ -43,7 +43,7 @@ def with_stays(rows: DataFrame, horizon: Column, grace_days: int = 90) -> DataFr
 
 
 def hazards(stays: DataFrame, scaling: Scaling, penalty: float = 1.0) -> DataFrame:
-    """Each feature's Cox `coefficient` and `hazard_ratio`, with the model's size and concordance."""
+    """Each feature's Cox `coefficient` and `hazard_ratio`, with the fit's size and concordance."""
     cases = ScratchTable(
         stays.select("days", "has_left", *named(values=scaling.z_array())),
         n_users="count(*)",

@@ -60,17 +60,23 @@ def affected_users(store: StoredTable, since: int) -> DataFrame:
     return both.select("user_id").distinct()
 
 
-def refresh_labels(store: StoredTable, rebuilt: DataFrame, version: int | None = None) -> DataFrame:
-    """Write only the rows in which `rebuilt` differs from the stored labelled table.
-
-    They become the next version, or replace `version`. Returns the users who were added, removed or
-    relabelled.
+def refresh_labels(
+    store: StoredTable,
+    rebuilt: DataFrame,
+    version: int | None = None,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """Write only the rows in which `rebuilt` differs from the stored labels of the users `among`.
+
+    Without `among`, it stands for all users. The rows become the next version, or replace
+    `version`. Returns those of their users who were added, removed or relabelled.
     """
     version = store.next_version() if version is None else version
-    before = store.read(version)
+    before = store.read(version) if among is None else store.lookup(among, version)
     store.sync(version, rebuilt, replaced=before)
-    old = before.selectExpr("user_id", "churn AS old_churn")
-    new = store.read().selectExpr("user_id", "churn AS new_churn")
+    written = store.changed_keys(version)
+    old = store.lookup(written, version).selectExpr("user_id", "churn AS old_churn")
+    new = store.lookup(written).selectExpr("user_id", "churn AS new_churn")
     kind = """CASE WHEN old_churn IS NULL THEN 'added'
                    WHEN new_churn IS NULL THEN 'removed' ELSE 'relabelled' END"""
     return (

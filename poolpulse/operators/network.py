@@ -145,7 +145,8 @@ def member_pages(
     )
     rows = skew_join(placed, early_pools, "pool_id")
     # A pool of one page needs no numbering.
-    paged = number_rows(rows.where(f"pool_size > {page_members}"), "pool_id", {"place": ["user_id"]})
+    is_paged = f"pool_size > {page_members}"
+    paged = number_rows(rows.where(is_paged), "pool_id", {"place": ["user_id"]})
 
     def listed(condition: str) -> str:
         return f"sort_array(collect_list(user_id) FILTER (WHERE {condition}))"
@@ -153,7 +154,7 @@ def member_pages(
     page_no = f"INT((coalesce(place, 1) - 1) DIV {page_members} + 1)"
     lists = {"member_ids": "true", "first_pool_of": "is_first", "second_pool_of": "is_second"}
     return (
-        paged.unionByName(rows.where(f"pool_size <= {page_members}"), allowMissingColumns=True)
+        paged.unionByName(rows.where(f"NOT {is_paged}"), allowMissingColumns=True)
         .groupBy("pool_id", *named(page_no=page_no), "pool_size")
         .agg(*named(**{name: listed(condition) for name, condition in lists.items()}))
     )

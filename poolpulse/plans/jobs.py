@@ -188,7 +188,7 @@ def fit_on_established(stages: Stages, model_path: str) -> None:
 
 def fit_with_learnt_categories(stages: Stages, model_path: str) -> None:
     """Like `fit_on_established`, with an indicator for each category of those labelled users."""
-    known = matrix.with_recency(stages.labelled, activity.horizon(stages.histories))
+    known = matrix.with_recency(stages.labelled, stages.horizon)
     established = stages.rows_by_recency.where("NOT is_new")
     rows = matrix.pin_layout(established, established.count())
     CategoryForest.learn(known.where("NOT is_new"), rows).save(model_path)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from poolpulse.operators import changes
+from poolpulse.operators import activity, changes
 from poolpulse.operators.activity import MEMBERSHIP
 from poolpulse.operators.skew import skew_join
 from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
@@ -47,8 +49,8 @@ class LabelStore:
     def refresh(self) -> DataFrame:
         """Catch up with the payments, and return the users added, removed or relabelled by that.
 
-        Only the users with a changed payment are summarised again. Pool sizes, the horizon and
-        shared sign-ins concern everyone, and are worked out from the stored per-user rows.
+        Only the users with a changed payment are summarised again, and only those whom that can
+        affect are labelled again. The other rows are scanned, but reach no aggregate or outer join.
         """
         version, upto = self._progress.next_version(), self._payments.next_version()
         since = self._progress.read().first().next_version
@@ -65,9 +67,16 @@ class LabelStore:
         inputs = [self._payments.read(before=upto), self._exported.invitations]
         payments, invitations = concurrently(self._spark, theirs, inputs)
         redone = replace(self._exported, payments=payments, invitations=invitations)
+        parts = self._parts(redone)
+        histories, members = concurrently(self._spark, patched, parts)
+
         stages = replace(self._exported, payments=inputs[0])
-        stages.histories, stages.members = concurrently(self._spark, patched, self._parts(redone))
-        report = changes.refresh_labels(self.labelled, stages.labelled, version)
+        stages.horizon = activity.horizon(histories)
+        stages.histories = _affected(*(table for table, _ in parts), changed, version)
+        early = stages.histories.selectExpr("explode(array(first_pool, second_pool)) AS pool_id")
+        stages.members = ScratchTable(skew_join(members, early.distinct(), "pool_id", "semi")).rows
+        among = changed.unionByName(stages.histories.select("user_id"))
+        report = changes.refresh_labels(self.labelled, stages.labelled, version, among)
         self._note_progress(version, upto)
         return report
 
@@ -83,3 +92,27 @@ class LabelStore:
 
     def _note_progress(self, version: int, upto: int) -> None:
         self._progress.commit(version, small_table(self._spark, [("payments", upto)], _PROGRESS))
+
+
+def _affected(
+    histories: StoredTable, members: StoredTable, changed: DataFrame, version: int
+) -> DataFrame:
+    """The current histories of all whose labelled row can differ once `version` is stored.
+
+    Those are the `changed` users, anyone whose early pool gained or lost a member, and, if the
+    horizon moved, anyone still without a second invitation. Whoever shares a last sign-in with one
+    of them comes along, so that the one to keep can be chosen.
+    """
+    before, after = histories.read(version), histories.read(version + 1)
+    horizon_moved = ~activity.horizon(before).eqNullSafe(activity.horizon(after))
+    in_pools = after.selectExpr("date_out", "explode(array(first_pool, second_pool)) AS pool_id")
+    moved_pools = members.changed_keys(version).select("pool_id").distinct()
+    touched = [
+        histories.lookup(changed, version),
+        histories.lookup(changed, version + 1),
+        skew_join(in_pools, moved_pools, "pool_id", "semi"),
+        after.where(F.isnull("second_invited_at") & horizon_moved),
+    ]
+    sign_ins = reduce(DataFrame.union, (users.select("date_out") for users in touched))
+    sign_ins = ScratchTable(sign_ins.distinct()).rows
+    return ScratchTable(skew_join(after, sign_ins, "date_out", "semi")).rows

@@ -331,7 +331,7 @@ def leaving_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
     of the horizon have not left, and count as censored there.
     """
     stages = Stages.read(spark, data_dir)
-    stays = survival.with_stays(stages.model_rows, activity.horizon(stages.histories))
+    stays = survival.with_stays(stages.model_rows, stages.horizon)
     return survival.hazards(stays, Scaling.fit(stages.model_rows, FEATURES))
 
 

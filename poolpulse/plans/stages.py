@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.durations import in_nanoseconds, micros_between
@@ -90,9 +90,14 @@ class Stages:
         known = skew_join(of_busy_users, activity.user_ids(self.users), "user_id", "semi")
         return members.unionByName(materialize(known))
 
+    @cached_property
+    def horizon(self) -> Column:
+        """The end of observation."""
+        return activity.horizon(self.histories)
+
     def with_invitation_gap(self, users: DataFrame) -> DataFrame:
         """Add `dtime_lb` to some of the histories, against the horizon of them all."""
-        return features.with_invitation_gap(users, activity.horizon(self.histories))
+        return features.with_invitation_gap(users, self.horizon)
 
     @cached_property
     def featured(self) -> DataFrame:
@@ -154,7 +159,7 @@ class Stages:
     @cached_property
     def rows_by_recency(self) -> DataFrame:
         """`model_rows` with `is_new` for those who signed up shortly before the horizon."""
-        return matrix.with_recency(self.model_rows, activity.horizon(self.histories))
+        return matrix.with_recency(self.model_rows, self.horizon)
 
     def rows_for_fitting(self, *, folds: bool = False) -> DataFrame:
         """`model_rows` in the layout that makes fits repeatable."""

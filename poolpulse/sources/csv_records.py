@@ -78,8 +78,8 @@ class CsvFiles:
         bare = r"trim(TRAILING '\r\n' FROM text)"
         several = rf"regexp_extract_all(text, r'({_FIELD}(?:,{_FIELD})*+)[\r\n]', 1)"
         records = rf"IF(contains(bare, '\r') OR contains(bare, '\n'), {several}, array(bare))"
-        inner = f"length(regexp_extract(field, r'^{_QUOTED}', 0)) - 2"
-        unquoted = f"""replace(substr(field, 2, {inner}), '""', '"') || substr(field, {inner} + 3)"""
+        size = f"length(regexp_extract(field, r'^{_QUOTED}', 0)) - 2"
+        unquoted = f"""replace(substr(field, 2, {size}), '""', '"') || substr(field, {size} + 3)"""
         fields = f"""IF(contains(record, '"'),
             transform(regexp_extract_all(record || ',', r'({_FIELD}),', 1),
                       field -> IF(startswith(field, '"'), {unquoted}, field)),

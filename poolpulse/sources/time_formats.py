@@ -33,7 +33,8 @@ def date_orders(fields: DataFrame, columns: Sequence[str], strict: bool = False)
     }
     texts = fields.select(F.posexplode(F.array(*map(quoted, columns))).alias("place", "text"))
     orders = dict.fromkeys(columns, AMBIGUOUS)
-    for found in sorted(texts.where("text != ''").groupBy("place").agg(*named(**misfits)).collect()):
+    judged = texts.where("text != ''").groupBy("place").agg(*named(**misfits))
+    for found in sorted(judged.collect()):
         column, fitting = columns[found.place], [order for order in misfits if not found[order]]
         if not fitting:
             examples = "; ".join(f"{found[order]} is not {order}" for order in misfits)

@@ -5,7 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from poolpulse.operators import changes, summary
+from poolpulse.operators import changes, network, summary
 from poolpulse.plans.labels_sql import LABELLED_USERS
 from poolpulse.plans.maintenance import label_refresh, payments_upsert
 from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS, LABEL_CHANGES
@@ -115,14 +115,38 @@ def test_labels_catch_up_with_an_earlier_upsert_and_then_with_a_second_log(
         summarised.update(row.user_id for row in payments.collect())
         return summarise(payments, *others)
 
+    relabelled, with_network = [], network.with_network
+
+    def watched_network(users, *others):
+        relabelled.extend(row.user_id for row in users.collect())
+        return with_network(users, *others)
+
     monkeypatch.setattr(summary, "summarise", watched)
+    monkeypatch.setattr(network, "with_network", watched_network)
     second_dir = write_tables(tmp_path / "second", tables | {"payment_updates": second_log})
     label_refresh(spark, second_dir, store_dir)
-    assert summarised == {user.user_id}
+    assert summarised == {user.user_id} and relabelled == [user.user_id]
     tables["payment_updates"] += second_log
     assert_matches_sql(stored.read(), write_tables(tmp_path / "both", tables), REBUILT)
 
 
+def test_a_refresh_reaches_companions_rivals_and_those_who_wait(spark, tmp_path):
+    # Users 1 and 2 share a sign-in. User 1 loses their only payment, and user 6 moves the horizon.
+    invited = [(1, 10, 0, 1), (2, 20, 0, 1), (3, 10, 0, 1), (3, 30, 5, 6), (5, 40, 0, 1)]
+    tables = {
+        "platform_users": [(user, 0, max(user, 2), 0, 0.0) for user in range(1, 7)],
+        "invitations": [(n, *row) for n, row in enumerate([*invited, (6, 50, 0, 90)])],
+        "payments": [(n, *row[:2], "Pool", "paid", 1, 9 + n) for n, row in enumerate(invited)],
+        "pools": [(pool, "gift") for pool in range(10, 60, 10)],
+        "payment_updates": [(1, 0, 1, 10, "Pool", "failed"), (2, 9, 6, 50, "Pool", "paid", 1, 9)],
+    }
+    data_dir, store_dir = write_tables(tmp_path / "tables", tables), str(tmp_path / "store")
+    reported = sorted(row[:2] for row in label_refresh(spark, data_dir, store_dir).collect())
+    assert reported == [(1, "removed"), (2, "added"), (6, "added")]
+    stored = StoredTable(spark, f"{store_dir}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
+    assert_matches_sql(stored.read(), data_dir, REBUILT)
+
+
 def test_a_lookup_reads_few_files_and_marks(spark, table, monkeypatch):
     monkeypatch.setattr(partitioned, "FILE_BYTES", 10_000)
     table.commit(0, spark.range(20_000).selectExpr("nullif(id, 0) AS k", "sqrt(id) AS v"))

@@ -116,7 +116,8 @@ def test_scores_and_importances_follow_from_the_rules(spark, rows, exact_forests
     gains = np.zeros((5, len(NAMES)))
     for (tree, at), node in rules.items():
         for child in (rules[tree, 2 * at], rules[tree, 2 * at + 1]) if node.feature else ():
-            gains[tree, NAMES.index(node.feature)] += child.n_rows * (node.impurity - child.impurity)
+            decrease = node.impurity - child.impurity
+            gains[tree, NAMES.index(node.feature)] += child.n_rows * decrease
     shares = gains / gains.sum(axis=1, keepdims=True)
     ranked = forest.importances(spark).select("feature", "importance", "importance_std")
     assert_same_rows(ranked.collect(), zip(NAMES, shares.mean(axis=0), shares.std(axis=0)))
