@@ -31,7 +31,8 @@ MAX_FAN = 4096
 
 # What a row weighs besides its text, so that a flood of empty texts is spread too.
 _ROW_BYTES = 32
-_MOST_DOCUMENTS = np.iinfo(np.uint32).max
+# A reported count has 31 bits, above one that tells whether several documents hold the key.
+_MOST_COUNTED = np.iinfo(np.int32).max
 
 # `block` names the sender of a report, which after the first hop is itself a counter.
 _REPORTS = "block bigint, counter bigint, keys binary, counts binary, homes binary"
@@ -43,11 +44,13 @@ class Keys:
     """Every occurrence of a key in a block: its 64-bit hash and its document's number there.
 
     `zones` may split the block further, into at most 256 parts. They name the homes of keys.
+    With `loads`, a key counts as the sum of its occurrences' loads if that exceeds its documents.
     """
 
     hashes: np.ndarray
     owners: np.ndarray
     zones: np.ndarray | None = None
+    loads: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ class Tally:
 
     The home of a shared key names one zone of one block that holds it. Both values are the same
     for all occurrences of a key. Counters tell keys apart by 32 bits, so a total is now and then
-    too high, but never too low.
+    too high, but never too low. A key of a single document totals 1, whatever its load.
     """
 
     totals: np.ndarray
@@ -151,19 +154,21 @@ class _Hop:
     def _merged(self, reports: pa.Table) -> tuple[np.ndarray, ...]:
         """Each reported key's place among the distinct keys, and those with totals and homes."""
         keys, places = np.unique(_packed(reports, "keys", self._key_type), return_inverse=True)
-        totals = np.bincount(places, _packed(reports, "counts", np.uint32))
+        counts = _packed(reports, "counts", np.uint32)
+        totals = _as_counts(np.bincount(places, counts >> 1), np.bincount(places, 1 + counts % 2))
         if self.n_before:
             homes = _packed(reports, "homes", np.uint64)
         else:
             zones, offsets = flat_bytes(reports["homes"])
             homes = np.repeat(reports["block"].to_numpy(), np.diff(offsets)) << 8 | zones
-        totals = np.minimum(totals, _MOST_DOCUMENTS).astype(np.uint32)
         return places, keys, totals, _greatest(homes.astype(np.uint64), places)
 
     def _reply(self, reports: pa.Table, answers: pa.Table | None) -> pa.Table:
         places, _, totals, homes = self._merged(reports)
         has_homes = len(homes) > 0
-        if answers is not None:
+        if answers is None:
+            totals = np.where(totals % 2, totals >> 1, 1).astype(np.uint32)
+        else:
             totals, homes = _unpacked(answers)
         offsets = flat_bytes(reports["counts"])[1] // 4
         gets_home = (totals[places] > 1) & has_homes
@@ -184,11 +189,17 @@ def _in_order(block: pa.Table) -> pa.Table:
 def _counted(keys: Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct keys, with the documents and one of the zones that hold each."""
     hashes, places = np.unique(keys.hashes, return_inverse=True)
-    counts = np.bincount(distinct(places << 32 | keys.owners) >> 32).astype(np.uint32)
+    n_documents = np.bincount(distinct(places << 32 | keys.owners) >> 32)
+    loads = 0 if keys.loads is None else np.ceil(np.bincount(places, keys.loads))
+    counts = _as_counts(np.maximum(n_documents, loads), n_documents)
     zones = np.zeros(0, np.uint8) if keys.zones is None else keys.zones
     return hashes, counts, _greatest(zones, places)
 
 
+def _as_counts(totals: np.ndarray, n_documents: np.ndarray) -> np.ndarray:
+    return np.minimum(totals, _MOST_COUNTED).astype(np.uint32) << 1 | (n_documents > 1)
+
+
 def _greatest(homes: np.ndarray, places: np.ndarray) -> np.ndarray:
     if not len(homes):
         return homes

@@ -11,12 +11,14 @@ equal windows have equal anchors, and neighbouring windows mostly do. A census o
 * An anchor of a few documents goes to the shard of one of them, and so does the text around it.
   A shared passage therefore travels in one piece.
 * A common anchor goes to a shard by its own hash, and a crowded one is spread window by window.
+  Anchors are weighed by the bytes around all their occurrences, so that no route outgrows a bound.
 
 Hashes only route. Whether two windows are equal is always decided on their bytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,33 +31,36 @@ from poolpulse.llm.census import Blocks, Keys, tally
 from poolpulse.llm.suffix_array import eight_byte_words, equal_to_previous, suffix_array
 from poolpulse.llm.tasks import CHUNK_BYTES
 
-# An anchor in more documents than this is common, or crowded. They bound what one route can hold.
-COMMON_DOCUMENTS = 64
-CROWDED_DOCUMENTS = 50_000
+# An anchor is common, or crowded, above this many passages of two windows' length. Each document
+# with the anchor counts as at least one.
+COMMON_PASSAGES = 64
+CROWDED_PASSAGES = 10_000
 
 _ZONE_BYTES = 1 << 14
 # Hashing and sorting work on arrays of about this many bytes of text, which fit the CPU's cache.
 _STRIP_BYTES = 1 << 15
 _SORTED_BYTES = 1 << 17
+_WINDOWS_AT_ONCE = 1 << 19
 
 
 def remove_repeats(
     docs: DataFrame,
     window: int = 50,
     block_bytes: int = CHUNK_BYTES,
-    crowded: int = CROWDED_DOCUMENTS,
+    crowded: int = CROWDED_PASSAGES,
 ) -> DataFrame:
     """Remove each byte covered by `window` bytes that also start in a document with a smaller id.
 
     Returns per row `doc_id`, `n_bytes`, the `removed` byte ranges (`start`, `end`) and the bytes
     `kept`, which may end inside a character. Matches never cross documents and are judged on the
     input. A null text is empty. Rows that share an id remove nothing from each other, and rows
-    without an id are left out. Other columns are ignored, and an empty table stays empty.
+    without an id are left out. Other columns are ignored, and an empty table stays empty. Whole
+    texts are read, and one needs about 30 times its size in memory.
     """
     if window < 2:
         raise ValueError("A window has at least two bytes.")
     blocks = Blocks(docs, block_bytes)
-    job = _Job(window, crowded, blocks.count)
+    job = _Job(window, COMMON_PASSAGES, crowded, blocks.count)
     replies = blocks.census(lambda block: job.anchors(block).keys)
     passages = blocks.revisit(
         replies,
@@ -94,6 +99,7 @@ class _Anchors:
 @dataclass(frozen=True)
 class _Job:
     window: int
+    common: int
     crowded: int
     n_shards: int
 
@@ -114,23 +120,22 @@ class _Job:
         starts, stops, owners = cuts[:-1][inside], stops[inside], owners[inside]
         hashes = arrays.scramble(values[np.searchsorted(changes, starts, "right") - 1])
         zones = (owners + (starts - offsets[owners]) // _ZONE_BYTES).astype(np.uint8)
-        return _Anchors(data, offsets, starts, stops, Keys(hashes, owners, zones))
+        loads = (stops - starts + self.window - 1) / (2 * self.window)
+        return _Anchors(data, offsets, starts, stops, Keys(hashes, owners, zones, loads))
 
     def cut_passages(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """The stretches of a block whose windows may repeat, each with the route of its windows."""
         anchors = self.anchors(block)
         counted = tally(anchors.keys, replies)
-        routes = np.where(counted.totals > COMMON_DOCUMENTS, anchors.keys.hashes, counted.homes)
-        is_crowded = counted.totals > max(1, self.crowded)
-        whole = (counted.totals > 1) & ~is_crowded
+        routes = np.where(counted.totals > self.common, anchors.keys.hashes, counted.homes)
+        whole = (counted.totals > 1) & (counted.totals <= self.crowded)
         starts, stops, routes = anchors.starts[whole], anchors.stops[whole], routes[whole]
         skipped = starts - arrays.offsets_of(stops - starts)[:-1]
         runs = arrays.run_offsets(routes, skipped)
         starts, stops, routes = starts[runs[:-1]], stops[runs[1:] - 1], routes[runs[:-1]]
 
-        singles = arrays.ranges(
-            anchors.starts[is_crowded], (anchors.stops - anchors.starts)[is_crowded]
-        )
+        crowded = self._crowded_windows(anchors, counted.totals)
+        singles = np.concatenate([starts[:0], *(own[own == leaders] for own, leaders in crowded)])
         words = [word[singles] for word in eight_byte_words(anchors.data, self.window)]
         routes = arrays.scramble(np.append(routes, _hashed(words))).view(np.int64)
         lengths = np.append(stops - starts, np.ones_like(singles)) + self.window - 1
@@ -165,10 +170,13 @@ class _Job:
         anchors = self.anchors(block)
         data, offsets = anchors.data, anchors.offsets
         firsts = notes.filter(notes["counter"].is_null())
-        shared = tally(anchors.keys, notes.filter(notes["counter"].is_valid())).totals > 1
-        repeated = arrays.covered(anchors.starts[shared], anchors.stops[shared], len(data))
+        totals = tally(anchors.keys, notes.filter(notes["counter"].is_valid())).totals
+        repeated = arrays.covered(anchors.starts[totals > 1], anchors.stops[totals > 1], len(data))
         first_runs = firsts["start"].to_numpy(), firsts["stop"].to_numpy()
         repeated &= ~arrays.covered(*first_runs, len(data))
+        for own, leaders in self._crowded_windows(anchors, totals):
+            ids = block["doc_id"].to_numpy()[np.searchsorted(offsets, [own, leaders], "right") - 1]
+            repeated[own] = repeated[leaders] | (ids[0] != ids[1])
 
         starts, stops = arrays.flagged_runs(repeated)
         ends, owners = stops + self.window - 1, np.searchsorted(offsets, starts, "right") - 1
@@ -190,6 +198,23 @@ class _Job:
             }
         )
 
+    def _crowded_windows(
+        self, anchors: _Anchors, totals: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In batches: the windows of crowded anchors, and for each the batch's first equal one.
+
+        Only those leaders go to a shard, and the others follow their outcome.
+        """
+        is_crowded = totals > max(1, self.crowded)
+        starts, stops = anchors.starts[is_crowded], anchors.stops[is_crowded]
+        places = arrays.ranges(starts, stops - starts)
+        for first in range(0, len(places), _WINDOWS_AT_ONCE):
+            own = places[first : first + _WINDOWS_AT_ONCE]
+            content = np.lib.stride_tricks.sliding_window_view(anchors.data, self.window)[own]
+            cells = arrays.binary_cells(content, np.arange(len(own) + 1) * self.window)
+            kinds = cells.dictionary_encode().indices.to_numpy()
+            yield own, own[np.unique(kinds, return_index=True)[1]][kinds]
+
     def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         length = (self.window + 1) // 2
         least, reach = _hashed(eight_byte_words(data, length)), 1

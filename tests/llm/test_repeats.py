@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from poolpulse.llm import census, queries
+from poolpulse.llm import census, queries, repeats
+from poolpulse.llm.census import Blocks
 from poolpulse.llm.repeats import remove_repeats
 from poolpulse.llm.suffix_array import suffix_array
 from tests.helpers import assert_same_rows
@@ -56,6 +58,23 @@ def test_removal_equals_brute_force(spark, monkeypatch, window, crowded, fan):
     assert_same_rows(result.collect(), removed_plainly(rows, window))
 
 
+def test_the_route_of_an_anchor_does_not_grow_with_a_few_long_logs(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_PASSAGES", 1)
+    rng, steps, revisit = random.Random(9), [], Blocks.revisit
+    monkeypatch.setattr(Blocks, "revisit", lambda *own: steps.append(revisit(*own)) or steps[-1])
+    prefix = "2023-01-15 INFO worker.pool request was served "
+    for n_lines in (500, 2000):
+        rows = [
+            (doc_id, "".join(f"{prefix}{rng.randrange(10**5)}\n" for _ in range(n_lines)))
+            for doc_id in (1, 2, 2, 3)
+        ]
+        rows += [(4, "=" * 50 * n_lines), (5, "=" * 60)]
+        result = remove_repeats(documents(spark, rows), crowded=100)
+        assert_same_rows(result.collect(), removed_plainly(rows, 50))
+        routes = steps[-2].groupBy("route").agg(F.sum(F.length("passage")).alias("n_bytes"))
+        assert routes.agg(F.max("n_bytes")).first()[0] <= 100 * 2 * 50
+
+
 def test_matches_stay_inside_documents_and_are_judged_on_the_input(spark):
     rows = [(1, "abc"), (2, "def"), (3, "bcde"), (4, "xbcdeyz"), (5, "deyz"), (6, "wxyzwxyz")]
     result = remove_repeats(documents(spark, rows), window=4).orderBy("doc_id").collect()
