@@ -1,28 +1,33 @@
 """The uninvited users who are most closely tied to a pool's members.
 
-Two users are as close as the sum of 1 / size over the pools that they share. A user's affinity to a
-target pool, their closeness to all its members, is then a sum over the user's own pools, each with
-a weight: the share of its members who are in the target.
-
-A huge pool overlaps almost every target, so listing its members for each would be quadratic. Only
-small pools are listed. What large pools add is the same for all users of a *class*, those who are
-in the same large pools, so it is summed per class, and a target takes just enough users from the
-head of its best classes. The result is exact.
+Two users are as close as the sum of 1 / size over the pools that they share, and a user's affinity
+to a target pool is their closeness to all its members. It is thus a sum over paths
+
+    target - member - source pool - user
+
+Listing them would take the square of a huge pool or of a very busy member, a *hub*. Only paths that
+avoid both are listed. The others are summed once per class, and the result is still exact:
+
+* Users in the same large pools are a `class`. Large pools add the same to all of them.
+* Targets with the same `hubs` are alike too. Hubs add the same to a user for all of them.
+
+From such sums a target takes only the best few users: `k` more than could all be invited already.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP
-from poolpulse.operators.network import with_pool_size
+from poolpulse.operators.network import pool_counts, with_pool_size
 from poolpulse.operators.ordered import running_totals
 from poolpulse.operators.skew import first_rows, skew_join
 from poolpulse.scratch import ScratchTable
+from poolpulse.session import concurrently
 
 # Weights are added as decimals, so that no rank depends on the order of a sum.
 _WEIGHT = "DECIMAL(28, 24)"
@@ -33,74 +38,120 @@ def suggestions(
     targets: DataFrame,
     invited: DataFrame,
     k: int = 5,
-    large_size: int | None = None,
+    most_listed: int | None = None,
 ) -> DataFrame:
     """For each `pool_id` in `targets`, the `k` users of highest positive `affinity`, ranked from 1.
 
-    `invited` names the users and pools that must not be suggested, all `members` among them. A pool
-    is large above `large_size` members, by default the square root of all memberships. That bounds
-    both a listed pool and the number of the others, and affects only the cost.
+    `invited` names the users and pools that must not be suggested, all `members` among them. Pools
+    and users with over `most_listed` memberships are large or hubs. The default is the square root
+    of all memberships, which also bounds their number. It affects only the cost and the ties.
     """
-    sized = ScratchTable(with_pool_size(members), n="count(*)")
-    is_large = f"pool_size > {large_size or math.isqrt(sized.measures['n'])}"
-    sources = sized.rows.selectExpr("user_id", "pool_id AS source", "pool_size")
-    in_targets = skew_join(sized.rows.select(*MEMBERSHIP), targets, "pool_id", "semi")
-    weights = ScratchTable(
-        skew_join(in_targets, sources, "user_id")
+    sized = ScratchTable(
+        skew_join(with_pool_size(members), pool_counts(members), "user_id"),
+        n="count(*)",
+        most_pools="coalesce(max(n_pools), 0)",
+    )
+    limit = most_listed or math.isqrt(sized.measures["n"])
+    is_large, is_hub = f"pool_size > {limit}", f"n_pools > {limit}"
+    sources = sized.rows.withColumnRenamed("pool_id", "source")
+    small = sources.where(f"NOT {is_large}")
+    in_targets = skew_join(sized.rows, targets, "pool_id", "semi")
+    overlaps = (
+        skew_join(
+            in_targets.select(*MEMBERSHIP), sources.where(f"{is_large} OR NOT {is_hub}"), "user_id"
+        )
         .where("source != pool_id")
         .groupBy("pool_id", "source", "pool_size")
         .agg(*named(weight=f"CAST(count(*) / pool_size AS {_WEIGHT})"))
-    ).rows
-    invited = ScratchTable(invited.select(*MEMBERSHIP).dropna().distinct()).rows
+    )
+    invited = invited.select(*MEMBERSHIP).dropna().distinct()
+    overlaps, classed, invited = concurrently(
+        members.sparkSession,
+        lambda rows: ScratchTable(rows).rows,
+        [overlaps, _classes(sources.where(is_large)), invited],
+    )
+    needed = invited.groupBy("pool_id").agg(*named(n_needed=f"count(*) + {k}"))
 
-    def through(size: str, holders: DataFrame, *keys: str) -> DataFrame:
-        reached = skew_join(weights.where(size).drop("pool_size"), holders, "source")
-        return reached.select("pool_id", *keys, "weight")
+    by_class = _through_large_pools(overlaps.where(is_large), classed)
+    heads = _best_by_class(by_class, classed, needed)
+    if has_hubs := sized.measures["most_pools"] > limit:
+        hubs = in_targets.where(is_hub).groupBy("pool_id").agg(_sorted("user_id").alias("hubs"))
+        by_hubs = _through_hubs(hubs, small.where(is_hub), small)
+        heads = heads.union(_best_by_hubs(by_hubs, classed, hubs, needed))
 
-    classed = ScratchTable(_classes(sources.where(is_large))).rows
-    classes = classed.where("place = 1").select("*", *named(source="explode(class)"))
-    by_class = ScratchTable(
-        through(is_large, classes, "class", "place_total")
-        .groupBy("pool_id", "class", "place_total")
-        .agg(*named(class_weight="sum(weight)"))
-    ).rows
+    listed = skew_join(overlaps.where(f"NOT {is_large}"), small.drop("pool_size"), "source")
     candidates = (
-        through(f"NOT {is_large}", sources.where(f"NOT {is_large}"), "user_id")
-        .unionByName(_heads(by_class, classed, invited, k), allowMissingColumns=True)
+        listed.select(*MEMBERSHIP, "weight")
+        .unionByName(heads, allowMissingColumns=True)
         .unionByName(invited.withColumn("is_invited", F.lit(True)), allowMissingColumns=True)
         .groupBy(*MEMBERSHIP)
-        .agg(*named(weight="sum(weight)", is_invited="any(is_invited)"))
+        .agg(*named(affinity="DOUBLE(zeroifnull(sum(weight)))", is_invited="any(is_invited)"))
         .where("is_invited IS NULL")
     )
     candidates = skew_join(candidates, classed.select("user_id", "class"), "user_id", "left")
-    scored = skew_join(candidates, by_class, ["pool_id", "class"], "left").select(
-        *MEMBERSHIP, *named(affinity="DOUBLE(zeroifnull(weight) + zeroifnull(class_weight))")
-    )
-    best = first_rows(scored, ["pool_id"], [F.desc("affinity"), "user_id"], k)
+    candidates = _plus(candidates, by_class, "pool_id", "class")
+    if has_hubs:
+        candidates = skew_join(candidates, hubs, "pool_id", "left")
+        candidates = _plus(candidates, by_hubs, "hubs", "user_id")
+    best = first_rows(candidates, ["pool_id"], [F.desc("affinity"), "user_id"], k)
     return best.selectExpr("pool_id", "place AS suggestion_rank", "user_id", "affinity")
 
 
+def _sorted(column: str) -> Column:
+    return F.sort_array(F.collect_list(column))
+
+
+def _plus(candidates: DataFrame, weights: DataFrame, *keys: str) -> DataFrame:
+    total = F.expr("affinity + zeroifnull(DOUBLE(weight))")
+    return skew_join(candidates, weights, keys, "left").withColumn("affinity", total).drop("weight")
+
+
 def _classes(in_large: DataFrame) -> DataFrame:
     """Each user's `class`, the sorted large pools that they are in, and their `place` in it."""
-    users = in_large.groupBy("user_id").agg(F.sort_array(F.collect_list("source")).alias("class"))
+    users = in_large.groupBy("user_id").agg(_sorted("source").alias("class"))
     return running_totals(users, ["class"], ["user_id"], place="1L")
 
 
-def _heads(by_class: DataFrame, classed: DataFrame, invited: DataFrame, k: int) -> DataFrame:
-    """The first users of each target's best classes: `k` more than could all be invited already.
+def _through_large_pools(overlaps: DataFrame, classed: DataFrame) -> DataFrame:
+    """The `weight` that each target gives to each class, which has `place_total` users."""
+    classes = classed.where("place = 1").select("*", *named(source="explode(class)"))
+    reached = skew_join(overlaps, classes, "source").groupBy("pool_id", "class", "place_total")
+    return ScratchTable(reached.agg(*named(weight="sum(weight)"))).rows
 
-    Anyone else whom only large pools reach is then no better than `k` uninvited users.
-    """
-    needed = invited.groupBy("pool_id").agg(*named(n_needed=f"count(*) + {k}"))
+
+def _through_hubs(hubs: DataFrame, of_hubs: DataFrame, small: DataFrame) -> DataFrame:
+    """The `weight` that each set of `hubs` gives to each user, through their small pools."""
+    sets = hubs.select("hubs").distinct().select("hubs", *named(hub="explode(hubs)"))
+    met = skew_join(of_hubs.selectExpr("user_id AS hub", "source"), small, "source")
+    reached = skew_join(met, sets, "hub").groupBy("hubs", "user_id")
+    return ScratchTable(reached.agg(*named(weight=f"sum(CAST(1 / pool_size AS {_WEIGHT}))"))).rows
+
+
+def _best_by_class(weights: DataFrame, classed: DataFrame, needed: DataFrame) -> DataFrame:
+    """For each target, the first `n_needed` users of its best classes."""
     better = (
         Window.partitionBy("pool_id")
-        .orderBy(F.desc("class_weight"), "class")
+        .orderBy(F.desc("weight"), "class")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    places = (
-        by_class.join(needed, "pool_id")
-        .withColumn("n_left", F.col("n_needed") - F.zeroifnull(F.sum("place_total").over(better)))
-        .where("n_left > 0")
-        .withColumn("place", F.expr("explode(sequence(1L, least(n_left, place_total)))"))
+    n_left = F.col("n_needed") - F.zeroifnull(F.sum("place_total").over(better))
+    return _heads(weights.join(needed, "pool_id").withColumn("n_needed", n_left), classed, "class")
+
+
+def _best_by_hubs(
+    weights: DataFrame, classed: DataFrame, hubs: DataFrame, needed: DataFrame
+) -> DataFrame:
+    """For each target, the `n_needed` users of each class who are closest to its hubs."""
+    users = skew_join(weights, classed.select("user_id", "class"), "user_id", "left")
+    ranked = running_totals(users, ["hubs", "class"], [F.desc("weight"), "user_id"], place="1L")
+    lists = ranked.where("place = 1").select("hubs", "class", "place_total")
+    return _heads(skew_join(hubs.join(needed, "pool_id"), lists, "hubs"), ranked, "hubs", "class")
+
+
+def _heads(wanted: DataFrame, ranked: DataFrame, *keys: str) -> DataFrame:
+    """Fetch for each target the first `n_needed` users of some lists, by their places."""
+    places = wanted.where("n_needed > 0").select(
+        "pool_id", *keys, *named(place="explode(sequence(1L, least(n_needed, place_total)))")
     )
-    return skew_join(places, classed, ["class", "place"]).select(*MEMBERSHIP)
+    users = ranked.select(*keys, "place", "user_id")
+    return skew_join(places, users, [*keys, "place"]).select(*MEMBERSHIP)

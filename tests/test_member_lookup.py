@@ -67,18 +67,19 @@ def assert_best_suggestions(found, memberships, targets, invited):
         assert [affinity.pop(row.user_id) for row in rows] == pytest.approx(best, rel=1e-12)
 
 
-@pytest.mark.parametrize("large_size", [3, None])
-def test_suggestions_equal_brute_force_with_several_huge_pools(spark, large_size):
+@pytest.mark.parametrize("most_listed", [3, None])
+def test_suggestions_equal_brute_force_with_huge_pools_and_hubs(spark, most_listed):
     draw = random.Random(4)
     sizes = [150, 120, 90, *(draw.randint(1, 5) for _ in range(90))]
     members = [(pool, user) for pool, n in enumerate(sizes) for user in draw.sample(range(400), n)]
+    members += [(pool, hub) for hub in (-1, -2) for pool in draw.sample(range(93), 40)]
     invited = members + [(pool, user) for pool in range(0, 90, 3) for user in range(pool * 3)]
     targets = [pool for pool in range(95) if pool % 10 != 1]
     found = suggestions(
         edges(spark, members),
         small_table(spark, zip(targets), "pool_id bigint"),
         edges(spark, [*invited, (None, 1), (1, None)]),
-        large_size=large_size,
+        most_listed=most_listed,
     )
     assert_best_suggestions(found.collect(), members, targets, set(invited))
 
