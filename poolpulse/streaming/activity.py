@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from poolpulse.functions.columns import named
 from poolpulse.operators.activity import MEMBERSHIP, addressed_invitations, pool_payments, user_ids
 from poolpulse.operators.skew import skew_join
+from poolpulse.session import concurrently
 from poolpulse.sources.partitioned import KeyedCopy
 from poolpulse.streaming.job import StreamJob
 
@@ -42,14 +43,13 @@ class ActivityStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.landed(batch.distinct()) as arrived:
             known = skew_join(arrived, self._users.near(arrived.select("user_id")), "user_id")
-            stored = self._events.lookup(arrived.select(*MEMBERSHIP), before=batch_id)
-            with (
-                self.landed(stored) as old,
-                self.landed(skew_join(known, old, _EVENT, "anti")) as new,
-            ):
-                self._events.commit(batch_id, new)
-                matches = _pairs(new, new).union(_pairs(new, old)).union(_pairs(old, new))
-                self._activity.commit(batch_id, matches)
+            seen = self._events.lookup(arrived.select(*_EVENT), before=batch_id)
+            with self.landed(skew_join(known, seen, _EVENT, "anti")) as new:
+                other_sides = new.select(*MEMBERSHIP, *named(is_payment="NOT is_payment"))
+                old = self._events.lookup(other_sides, before=batch_id)
+                matches = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
+                commits = [(self._events, new), (self._activity, matches)]
+                concurrently(self.spark, lambda pair: pair[0].commit(batch_id, pair[1]), commits)
 
     def result(self) -> DataFrame:
         return self._activity.read()
