@@ -14,6 +14,10 @@ of bounded size if they hold many sets. Two relations save work there:
   few shingles in which they differ from it, and only those shingles travel to the tiles.
 
 A tile returns a spanning forest and link counts, never its pairs. Shingles are 56-bit hashes.
+
+Classes need no second link between sets that are connected already. A pivot's lanes are therefore
+compared in a ring first, which connects a dense group in linear work. After that, the sets of its
+largest component meet only those that are still apart from it.
 """
 
 from __future__ import annotations
@@ -51,16 +55,19 @@ def similarity_classes(
     threshold: float = 0.8,
     block_bytes: int = CHUNK_BYTES,
     lane_sets: int = LANE_SETS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
-    Returns per document `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and
-    `n_links` (the other documents that it is linked with directly).
+    Returns per document `doc_id`, `n_shingles` and `component_id` (the least id that links reach).
+    `count_links` adds `n_links`, the documents that it is linked with directly, which takes time
+    that grows with the square of a group of different near copies.
 
     Words lie between ASCII white space, with A-Z in lower case. A text with too few words is one
     shingle. A null or blank text has none and links with nothing. A similarity equal to the
     threshold links. Rows that share an id are one document with all their shingles, and rows
-    without an id are left out. Other columns are ignored, and an empty table stays empty.
+    without an id are left out. Other columns are ignored, and an empty table stays empty. Whole
+    texts are read, and one needs about 30 times its size in memory.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word.")
@@ -82,13 +89,7 @@ def similarity_classes(
         .agg(*named(id="min(doc_id)", copies="count(*)", **alike))
         .select("*", *named(n_links=f"IF({copies_link}, copies - 1, 0)"))
     ).rows
-    linked = ScratchTable(
-        _tiles(distinct, lane_sets)
-        .groupBy("pivot", "low_lane", "high_lane")
-        .applyInArrow(lambda tile: _search(tile, least), "id bigint, root bigint, n_links bigint")
-    ).rows
-
-    components = least_reachable(linked.selectExpr("id AS a", "root AS b"))
+    linked, components = _link(distinct, least, lane_sets, count_links)
     classes = (
         distinct.selectExpr("id", "digest", "id AS least", "n_links")
         .unionByName(linked.drop("root"), allowMissingColumns=True)
@@ -98,17 +99,20 @@ def similarity_classes(
     )
     sized = sets.selectExpr("doc_id", "size AS n_shingles", "digest")
     joined = skew_join(sized.where("digest IS NOT NULL"), classes, "digest")
+    counts = named(n_links="coalesce(n_links, 0)") if count_links else []
     return joined.unionByName(sized.where("digest IS NULL"), allowMissingColumns=True).select(
-        "doc_id",
-        "n_shingles",
-        *named(component_id="IF(n_links > 0, least, doc_id)", n_links="coalesce(n_links, 0)"),
+        "doc_id", "n_shingles", *named(component_id="IF(n_links > 0, least, doc_id)"), *counts
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the least id in each similarity class."""
+    """Keep, with all its columns, the document with the least id in each similarity class.
+
+    Rows that share an id, repeated rows among them, are one document and stay or go together. Null
+    and blank texts stay, and so do rows without an id.
+    """
     classes = similarity_classes(docs, shingle_words, threshold)
     later = classes.where("component_id != doc_id").select("doc_id")
     return skew_join(docs, later, "doc_id", "anti")
@@ -160,40 +164,95 @@ def _ordered_sets(block: pa.Table, replies: pa.Table, width: int, least: Fractio
     )
 
 
-def _tiles(sets: DataFrame, lane_sets: int) -> DataFrame:
-    """Each set once per tile of each of its pivots, described by how it differs from the pivot."""
+def _link(
+    sets: DataFrame, least: Fraction, lane_sets: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """What the tiles found (`id`, `root`, `n_links`), and each linked `node`'s `least` set."""
+
+    def search(members: DataFrame, layout: DataFrame, lane: str, others: str) -> DataFrame:
+        return ScratchTable(
+            _tiles(sets, members, layout, lane, others)
+            .groupBy("pivot", "low_lane", "high_lane")
+            .applyInArrow(lambda tile: _search(tile, least), "id long, root long, n_links long")
+        ).rows
+
+    def n_lanes(n_sets: str, n_shingles: str) -> str:
+        return f"int(ceil(greatest(({n_sets}) / {lane_sets}, ({n_shingles}) / {LANE_SHINGLES})))"
+
+    members, drawn = ScratchTable(_members(sets)).rows, "int(pmod(xxhash64(id, pivot), {}))".format
+    layout = members.groupBy("pivot").agg(*named(n_lanes=n_lanes("count(*)", "sum(size)")))
+    ring = "array_distinct(array(pmod(lane - 1, n_lanes), lane, pmod(lane + 1, n_lanes)))"
+    others = "sequence(0, n_lanes - 1)" if count_links else ring
+    linked = search(members, layout, drawn("n_lanes"), others)
+    components = least_reachable(linked.selectExpr("id AS a", "root AS b"))
+    # A ring of three lanes has compared them all.
+    if count_links or (wide := layout.where("n_lanes > 3")).isEmpty():
+        return linked, components
+
+    known = components.withColumnRenamed("node", "id")
+    members = skew_join(members, wide, "pivot", "semi").join(known, "id", "left")
+    members = ScratchTable(members.withColumn("least", F.coalesce("least", "id"))).rows
+    layout = ScratchTable(
+        members.groupBy("pivot", "least")
+        .agg(*named(n="count(*)", size="sum(size)"))
+        .groupBy("pivot")
+        .agg(*named(main="max(struct(n, size, least))", n="sum(n)", size="sum(size)"))
+        .where("n > main.n")
+        .select(
+            *named(pivot="pivot", main="main.least", n_main=n_lanes("main.n", "main.size")),
+            *named(n_apart=n_lanes("n - main.n", "size - main.size")),
+        )
+    ).rows
+    if layout.isEmpty():
+        return linked, components
+    lane = f"IF(least = main, n_apart + {drawn('n_main')}, {drawn('n_apart')})"
+    later = search(members, layout, lane, "sequence(0, n_apart - 1 + IF(least = main, 0, n_main))")
+    ties = components.toDF("a", "b").union(later.select("id", "root"))
+    return linked.union(later), least_reachable(ties)
+
+
+def _members(sets: DataFrame) -> DataFrame:
+    """Each set once per `pivot` of its index lists, with the tokens that are `searched` there."""
     entries = sets.selectExpr("id", "size", "explode(slice(tokens, 1, n_indexed)) AS token")
     lists = (
         entries.groupBy("token")
         .agg(*named(pivot="min(struct(size, id)).id", n_sets="count(*)"))
         .where("n_sets > 1")
     )
-    members = ScratchTable(
+    return (
         skew_join(entries, lists, "token")
         .groupBy("pivot", "id", "size")
         .agg(*named(searched="collect_list(token)"))
-    ).rows
-    n_lanes = f"int(ceil(greatest(count(*) / {lane_sets}, sum(size) / {LANE_SHINGLES})))"
-    pivots = (
-        members.groupBy("pivot")
-        .agg(*named(n_lanes=n_lanes))
-        .join(sets.selectExpr("id AS pivot", "tokens AS pivot_tokens"), "pivot")
     )
-    described = skew_join(skew_join(members.drop("size"), sets, "id"), pivots, "pivot").select(
-        *("pivot", "n_lanes", "id", "size", "copies", "searched"),
-        *named(
-            lane="int(pmod(xxhash64(id), n_lanes))",
-            n_private="size - size(tokens)",
-            prefix="slice(tokens, 1, n_indexed)",
-            pivot_size="size(pivot_tokens)",
-            lost="array_except(pivot_tokens, tokens)",
-            gained="array_except(tokens, pivot_tokens)",
-        ),
+
+
+def _tiles(
+    sets: DataFrame, members: DataFrame, layout: DataFrame, lane: str, others: str
+) -> DataFrame:
+    """Each member once for each of the `others` lanes that its `lane` meets under its pivot.
+
+    Both are SQL over the pivot's `layout`. A set is described by how it differs from the pivot.
+    """
+    pivots = layout.join(sets.selectExpr("id AS pivot", "tokens AS pivot_tokens"), "pivot")
+    described = (
+        skew_join(skew_join(members.drop("size"), sets, "id"), pivots, "pivot")
+        .select("*", *named(lane=lane))
+        .select(
+            *("pivot", "lane", "id", "size", "copies", "searched"),
+            *named(
+                others=others,
+                n_private="size - size(tokens)",
+                prefix="slice(tokens, 1, n_indexed)",
+                pivot_size="size(pivot_tokens)",
+                lost="array_except(pivot_tokens, tokens)",
+                gained="array_except(tokens, pivot_tokens)",
+            ),
+        )
     )
     return (
-        described.withColumn("other", F.expr("explode(sequence(0, n_lanes - 1))"))
+        described.withColumn("other", F.explode("others"))
         .select("*", *named(low_lane="least(lane, other)", high_lane="greatest(lane, other)"))
-        .drop("other", "n_lanes")
+        .drop("other", "others")
     )
 
 

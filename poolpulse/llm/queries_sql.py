@@ -24,8 +24,7 @@ WITH RECURSIVE worded AS (
     UNION SELECT doc_id, b FROM reached JOIN links ON other = a
 )
 SELECT doc_id, n AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 import duckdb
 import pytest
 
-from poolpulse.llm import queries, queries_sql
+from poolpulse.llm import jaccard, queries, queries_sql
 from poolpulse.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
@@ -60,14 +60,41 @@ def families():
 )
 def test_classes_and_link_counts_equal_brute_force(spark, width, threshold, lane_sets):
     rows = families()
-    result = similarity_classes(documents(spark, rows), width, threshold, 40_000, lane_sets)
+    result = similarity_classes(documents(spark, rows), width, threshold, 40_000, lane_sets, True)
     assert_same_rows(result.collect(), classes_plainly(rows, width, threshold))
 
 
+def test_classes_lose_no_link_between_lanes_that_the_ring_leaves_apart(spark):
+    rows = families()
+    result = similarity_classes(documents(spark, rows), 3, 0.9, lane_sets=1)
+    assert_same_rows(result.collect(), [row[:3] for row in classes_plainly(rows, 3, 0.9)])
+
+
+def test_four_times_the_near_copies_fill_about_four_times_the_tiles(spark, monkeypatch):
+    rng, tile_rows, tiles = random.Random(6), [], jaccard._tiles
+    words = prose(rng, 200).split()
+
+    def watched(*arguments):
+        tile_rows[-1] += tiles(*arguments).count()
+        return tiles(*arguments)
+
+    def near_copy():
+        edited = rng.sample(range(len(words)), 2)
+        return " ".join("edit" if place in edited else word for place, word in enumerate(words))
+
+    monkeypatch.setattr(jaccard, "_tiles", watched)
+    for n in (600, 2400):
+        tile_rows.append(0)
+        docs = documents(spark, [(doc_id, near_copy()) for doc_id in range(n)])
+        assert {row.component_id for row in similarity_classes(docs, lane_sets=32).collect()} == {0}
+    assert tile_rows[1] < 6 * tile_rows[0]
+
+
 def test_the_least_id_stays_and_a_similarity_at_the_threshold_links(spark):
     rows = [
         (3, "a b c d"), (2, "a b c d e"), (1, "a b c x y"), (4, None), (5, None), (None, "a b c d")
     ]
+    rows += [(6, "the same row")] * 3
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs, shingle_words=1, threshold=0.8)
     assert kept.columns == docs.columns
