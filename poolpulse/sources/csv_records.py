@@ -3,7 +3,7 @@
 There is one grammar for files of any size. A quote opens a field only at its start, and is doubled
 inside; anywhere else it is plain text. Outside quotes, LF, CRLF and CR all end a record.
 
-Spark's own reader either splits a file or allows line breaks in a field, so files are read as
+Spark's own reader either splits a file or allows line breaks in a field, so large files are read as
 lines. Each line maps the state before it, inside or outside quotes, to the state after it. A split
 composes the maps of its lines, and a running composition over the splits tells each how it starts.
 Tasks then glue their own lines together, and only the ragged ends of splits are shuffled.
@@ -33,11 +33,14 @@ from poolpulse.sources.files import read_start
 # A longer record is an error, so that a stray quote cannot gather the rest of a file.
 MAX_RECORD_BYTES = 16 << 20
 _SPLIT_BYTES = 32 << 20
+# Files up to this size are read in one piece, which leaves room for them to be compressed.
+_WHOLE_BYTES = 4 << 20
 _START_BYTES = 1 << 17
 _FIRST_RECORDS = 100
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
+_CLOSED = rf"(?:{_FIELD}[,\r\n])*+"
 _PIECES = """file bigint, split bigint, is_first boolean, continues boolean, is_closed boolean,
     text binary"""
 
@@ -115,26 +118,25 @@ class CsvFiles:
 
     def _pieces(self) -> DataFrame:
         """Stretches of whole lines that begin and end outside quotes."""
-        ship_package(self.spark)
-        is_closed = rf"(?:{_FIELD}[,\r\n])*+"
+        settings = self.spark._jsparkSession.sessionState().conf()
+        split_bytes = min(settings.filesMaxPartitionBytes(), _SPLIT_BYTES)
         has_quote, reopened = """contains(text, '"')""", """('"' || text)"""
+        opens = f"({has_quote} AND NOT {matches('text', _CLOSED)})"
+        if self.largest_bytes <= min(split_bytes, _WHOLE_BYTES):
+            # The line reader below drops a byte order mark by itself.
+            whole = r"IF(startswith(value, '﻿'), substr(value, 2), value) || '\n'"
+            files = self.spark.read.text(self.path, wholetext=True).where("value != ''")
+            return files.select(*named(text=whole, is_first="true", is_closed=f"NOT {opens}"))
+
+        ship_package(self.spark)
         lines = self.spark.read.text(self.path, lineSep=self.line_end).select(
             *named(file="xxhash64(_metadata.file_path)", split="_metadata.file_block_start"),
             F.concat("value", F.lit(self.line_end)).alias("text"),
         )
         lines = lines.select(
             *("file", "split", F.col("text").cast("binary")),
-            *named(
-                opens=f"{has_quote} AND NOT {matches('text', is_closed)}",
-                stays_open=f"NOT ({has_quote} AND {matches(reopened, is_closed)})",
-            ),
+            *named(opens=opens, stays_open=f"NOT ({has_quote} AND {matches(reopened, _CLOSED)})"),
         )
-        settings = self.spark._jsparkSession.sessionState().conf()
-        split_bytes = min(settings.filesMaxPartitionBytes(), _SPLIT_BYTES)
-        # Spark never splits files this small, so they all start outside quotes.
-        if self.largest_bytes <= min(split_bytes, settings.filesOpenCostInBytes(), 4 << 20):
-            return lines.withColumn("starts_inside", F.lit(False)).mapInArrow(_glue, _PIECES)
-
         # Both passes need the same splits, whose size otherwise follows the number of executors.
         sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
         with overridden(self.spark, dict.fromkeys(sizes, str(split_bytes))):

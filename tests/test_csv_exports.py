@@ -139,7 +139,7 @@ def test_a_file_gives_the_rows_of_pythons_reader_at_any_split_size(
 
 
 def test_a_folder_may_mix_line_ends_and_compression(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'n,text\r1,"a\nb"\r2,c')
+    (tmp_path / "a 100%.csv").write_bytes(b'n,text\r1,"a\nb"\r2,c' + b"\r" * 99)
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"n",text\r\nn,text\n'))
     (tmp_path / "c.csv").write_bytes(b"")
     rows = read_csv(spark, str(tmp_path), {}).collect()
