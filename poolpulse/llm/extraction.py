@@ -1,6 +1,6 @@
 """The main text of web pages, by differencing each page with its nearest URLs.
 
-Pages with neighbouring paths on one host come from one template. Each page is paired with the
+Pages with neighbouring paths on one host mostly share a template. Each page is paired with the
 nearest of them, their lines are aligned by a longest common subsequence, and the shared lines are
 deleted. This needs no knowledge of a site's markup.
 
@@ -14,8 +14,9 @@ fixed length, so a host of any size is spread over tasks and no result depends o
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress, islice, pairwise, takewhile
 from os.path import commonprefix
 
@@ -32,7 +33,7 @@ from poolpulse.operators.ordered import row_numbers
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import ScratchTable
 
-RUN_PAGES = 256
+RUN_PAGES = 1024
 
 # A URL's host, and its path with any query.
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)(?::[0-9]*)?([^#]*)"
@@ -42,7 +43,7 @@ _DIFFERENCES = "host string, path string, digest bigint, n_partners int, shared
 
 
 def extract_main_text(
-    pages: DataFrame, n_partners: int = 2, reach: int = 4, run_pages: int = RUN_PAGES
+    pages: DataFrame, n_partners: int = 2, reach: int = 100, run_pages: int = RUN_PAGES
 ) -> DataFrame:
     """Per row of `pages` (`page_id`, `url`, `html`): its id, its URL and its main `text`.
 
@@ -77,7 +78,8 @@ def shared_lines(pages: DataFrame, n_partners: int, reach: int, run_pages: int)
 
     The partners are the `n_partners` pages of its host whose paths begin most like its own, among
     the `reach` on either side in path order. Ties go to the closer and then the earlier one. A page
-    that has all of its content is a copy, and is passed over.
+    that has all of its content is a copy, and is passed over. So are pages of another template,
+    those with neither its first nor its last line, unless no others are in reach.
     """
     if not (n_partners >= 1 and 1 <= reach <= run_pages):
         raise ValueError("A page needs a partner, within a reach of 1 to the length of a run.")
@@ -163,15 +165,26 @@ def _difference(run: pa.Table, n_partners: int, reach: int) -> pa.Table:
     run = run.sort_by("place")
     hosts, paths, is_content = (run[name].to_pylist() for name in ("host", "path", "is_content"))
     lines = arrays.python_lists(run["lines"])
+    firsts, lasts = ([own[end] if own else None for own in lines] for end in (0, -1))
+    host_starts = {host: place for place, host in reversed(list(enumerate(hosts)))}
+    host_stops = {host: place for place, host in enumerate(hosts, 1)}
 
     def partners(page: int) -> list[int]:
         def distance(other: int) -> tuple[int, int]:
             return -len(commonprefix([paths[page], paths[other]])), abs(other - page)
 
-        around = range(max(page - reach, 0), min(page + reach + 1, len(run)))
-        nearby = sorted((other for other in around if hosts[other] == hosts[page]), key=distance)
-        content = set(compress(lines[page], is_content[page]))
-        return list(islice((at for at in nearby if not content.issubset(lines[at])), n_partners))
+        def nearest(*sides: Iterable[int]) -> list[int]:
+            near = heapq.merge(*sides, key=distance)
+            return list(islice((at for at in near if not content.issubset(lines[at])), n_partners))
+
+        def framed_alike(side: range) -> Iterator[int]:
+            return (at for at in side if firsts[at] == firsts[page] or lasts[at] == lasts[page])
+
+        if not (content := set(compress(lines[page], is_content[page]))):
+            return []
+        start, stop = host_starts[hosts[page]], host_stops[hosts[page]]
+        sides = range(max(page - reach, start), page)[::-1], range(page + 1, stop)[:reach]
+        return nearest(*map(framed_alike, sides)) or nearest(*sides)
 
     own = {page: partners(page) for page in compress(range(len(run)), run["is_own"].to_pylist())}
     shared = [

@@ -69,7 +69,18 @@ def test_templates_without_telling_markup_are_found_by_differencing(spark, many_
             url = f"{rng.choice(['http://', 'HTTPS://me@'])}{section}/{rng.random()}#top"
             pages.append((url, paragraphs(*top, first, *middle, second, *bottom)))
             expected.append(f"{first} {second}")
-    assert texts_of(spark, pages, run_pages=run_pages) == expected
+    assert texts_of(spark, pages, reach=4, run_pages=run_pages) == expected
+
+
+def test_a_host_that_mixes_templates_pairs_each_page_within_its_own(spark):
+    rng = random.Random(3)
+    frames = [(prose(rng, 9), prose(rng, 9)) for _ in range(12)]
+    articles = [prose(rng, 20) for _ in range(36)]
+    pages = [
+        (f"a.test/{n:02d}", paragraphs(frames[n % 12][0], article, frames[n % 12][1]))
+        for n, article in enumerate(articles)
+    ]
+    assert texts_of(spark, pages) == articles
 
 
 def test_only_aligned_lines_of_the_same_host_are_deleted(spark):
