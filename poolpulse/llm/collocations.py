@@ -6,10 +6,11 @@ word shorter, have reached the threshold, so that phrases of all lengths are cou
 A counter closes after one full cycle, when it is exact, and is dropped if it stayed too low. Most
 long phrases never get one.
 
-The counters are a table that is summed by phrase. Scanning tasks learn what has reached the
-threshold from an array of fixed size, which holds for each hash slot the step when a phrase there
-first did. A phrase that shares a slot may open its extensions early or needlessly. They still count
-for exactly one cycle, so crowded slots cost work and never change a result.
+Counters outnumber documents by hundreds, so they are dealt by hash into buckets of bounded size and
+travel packed in arrays. Scanning tasks learn what has reached the threshold from an array of fixed
+size, which holds for each hash slot the step when a phrase there first did. A phrase that shares a
+slot may open its extensions early or needlessly. They still count for exactly one cycle, so crowded
+slots cost work and never change a result.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,11 @@ from poolpulse.functions.columns import named
 from poolpulse.llm import arrays
 from poolpulse.llm.ngrams import Grams, Words
 from poolpulse.llm.tasks import chunks, whole_text
-from poolpulse.operators.skew import first_rows, skew_join
+from poolpulse.operators.ordered import row_numbers
+from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import ScratchTable, passing_folder
-from poolpulse.session import overridden
 from poolpulse.shipping import ship_package
+from poolpulse.sources.files import stored_bytes
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -42,8 +45,11 @@ _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b" \t"))
 
 _NEVER = np.iinfo(np.uint8).max
-_COUNTERS = "lang string, phrase string, n_words int, opened int, n bigint"
-_RANKS_CUT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
+# There is a bucket for this many stored bytes of text, and a stored row for this many counters.
+_BUCKET_BYTES = 8 << 20
+_ROW_COUNTERS = 256
+_BUCKET = ("lang", "n_words", "bucket")
+_PACKED = "lang string, n_words int, bucket bigint, phrases binary, opened binary, counts binary"
 
 
 def frequent_phrases(
@@ -65,7 +71,7 @@ def frequent_phrases(
     """
     if min(min_count, max_words, n_shards, n_slots) < 1 or max_words * n_shards >= _NEVER:
         raise ValueError(f"Settings must be positive, and words times shards under {_NEVER}.")
-    spark = docs.sparkSession
+    spark, context = docs.sparkSession, docs.sparkSession.sparkContext
     ship_package(spark)
     dealt = docs.select(
         whole_text().alias("text"),
@@ -77,34 +83,30 @@ def frequent_phrases(
     with passing_folder(spark, "shards") as folder:
         dealt.write.partitionBy("shard").parquet(folder, mode="append")
         shards = spark.read.schema(dealt.schema).parquet(folder)
+        n_buckets = max(stored_bytes(spark, folder) // _BUCKET_BYTES, context.defaultParallelism)
         reached, last_opening, counters = np.full(n_slots, _NEVER, np.uint8), 0, None
-        for step in itertools.count():
-            scan = _Scan(step, n_shards, max_words, spark.sparkContext.broadcast(reached))
-            rows = shards.where(f"shard = {step % n_shards}").mapInArrow(scan.count, _COUNTERS)
-            spent, counters = counters, ScratchTable(
-                (rows.unionByName(counters.rows) if counters else rows)
-                .groupBy("lang", "phrase", "n_words", "opened")
-                .agg(*named(n="sum(n)"))
-                .where(f"n >= {min_count} OR opened + {n_shards} > {step + 1}")
-            )
-            scan.reached.destroy()
+        for number in itertools.count():
+            shared = context.broadcast(reached)
+            step = _Step(number, n_shards, n_buckets, min_count, max_words, shared)
+            spent, counters = counters, ScratchTable(step.run(shards, counters and counters.rows))
+            shared.destroy()
             if spent:
                 spent.discard()
 
-            extensible = f"n >= {min_count} AND n_words > 0 AND n_words < {max_words}"
-            fresh = _taken_slots(counters.rows.where(extensible), n_slots) & (reached == _NEVER)
-            if fresh.any():
-                reached[fresh] = last_opening = step + 1
-            if step + 1 == last_opening + n_shards:
-                return counters.rows.drop("opened")
+            frequent = counters.rows.selectExpr("lang", "n_words", "inline(frequent)")
+            extensible = frequent.where(f"n_words > 0 AND n_words < {max_words}")
+            if (fresh := _taken_slots(extensible, n_slots) & (reached == _NEVER)).any():
+                reached[fresh] = last_opening = number + 1
+            if number + 1 == last_opening + n_shards:
+                return frequent.select("lang", "phrase", "n_words", "n")
 
 
 def scored_phrases(phrases: DataFrame, absorbed_share: float = 0.5) -> DataFrame:
     """Score those `frequent_phrases` that have several words, by their weakest cut.
 
-    Cutting a phrase with `n` uses into parts with `n_left` and `n_right` uses scores a million times
-    n² / (n_left n_right), exactly and rounded down. Ties go to the earliest cut. A phrase is left
-    out if one longer phrase accounts for `absorbed_share` of its uses.
+    Cutting a phrase with `n` uses into parts with `n_left` and `n_right` uses scores a million
+    times n² / (n_left n_right), exactly and rounded down. Ties go to the earliest cut. A phrase is
+    left out if one longer phrase accounts for `absorbed_share` of its uses.
     """
     worded = phrases.where("n_words > 1").select("*", *named(words="split(phrase, ' ')"))
 
@@ -144,40 +146,102 @@ def best_collocations(phrases: DataFrame, top: int, absorbed_share: float = 0.5)
     Ties go to the commoner phrase, and then to the first in byte order.
     """
     order = [F.desc("score"), F.desc("n"), "phrase"]
-    best = first_rows(scored_phrases(phrases, absorbed_share), ["lang"], order, top)
-    with overridden(phrases.sparkSession, {_RANKS_CUT_BEFORE_SHUFFLE: str(top)}):
-        ranked = ScratchTable(best.withColumnRenamed("place", "rank")).rows
+    scored = ScratchTable(scored_phrases(phrases, absorbed_share))
+    ranked = row_numbers(scored.rows, ["lang"], order, "rank").where(f"rank <= {top:d}")
+    scored.discard()
     totals = phrases.where("n_words = 0").selectExpr("lang", "n AS n_all_words")
     return ranked.join(totals, "lang")
 
 
+class _Counters(NamedTuple):
+    """Phrases of one language and length, the step when each was `opened`, and its uses since."""
+
+    phrases: pa.StringArray
+    opened: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, grams: Grams, opened: np.ndarray) -> tuple[_Counters, np.ndarray]:
+        """A counter for each distinct one of `grams`, and its CRC."""
+        counts = np.bincount(grams.ids)
+        ids, examples = np.flatnonzero(counts), np.zeros(len(counts), np.int64)
+        examples[grams.ids] = np.arange(len(grams.ids))
+        phrases = words.spelt(grams.starts[examples[ids]], grams.size)
+        return cls(phrases, opened[examples[ids]], counts[ids]), grams.crcs[ids]
+
+    def take(self, places: np.ndarray) -> _Counters:
+        return _Counters(*(column.take(places) for column in self))
+
+    def plus(self, packed: pa.RecordBatch) -> _Counters:
+        """The sums of these counters and those in some packed rows."""
+        more = pc.split_pattern(packed["phrases"], "\n").flatten().cast(pa.string())
+        encoded = pa.concat_arrays([self.phrases, more]).dictionary_encode()
+        ids, n = encoded.indices.to_numpy(), len(encoded.dictionary)
+        opened, counts = np.zeros(n, np.uint8), np.zeros(n, np.int64)
+        opened[ids] = np.append(self.opened, arrays.flat_bytes(packed["opened"])[0])
+        added = arrays.flat_bytes(packed["counts"])[0].view(np.int64)
+        np.add.at(counts, ids, np.append(self.counts, added))
+        return _Counters(encoded.dictionary, opened, counts)
+
+    def packed(self, lang: str, n_words: int, buckets: np.ndarray) -> pa.RecordBatch:
+        """Rows of at most `_ROW_COUNTERS` counters that follow each other in one of `buckets`."""
+        offsets = arrays.run_offsets(buckets, np.arange(len(buckets)) // _ROW_COUNTERS)
+        phrases = pc.binary_join(arrays.list_cells(self.phrases, offsets), "\n")
+        columns = {
+            "lang": pa.repeat(lang, len(phrases)),
+            "n_words": np.full(len(phrases), n_words, np.int32),
+            "bucket": buckets[offsets[:-1]],
+            "phrases": phrases.cast(pa.binary()),
+            "opened": arrays.binary_cells(self.opened, offsets),
+            "counts": arrays.binary_cells(self.counts, offsets),
+        }
+        return pa.record_batch(columns)
+
+
 @dataclass(frozen=True)
-class _Scan:
-    """One step's pass over a shard. `reached` has the first step that knew each slot frequent."""
+class _Step:
+    """One pass over a shard. `reached` has the first step that knew each slot to be frequent."""
 
-    step: int
+    number: int
     n_shards: int
+    n_buckets: int
+    min_count: int
     max_words: int
     reached: Broadcast
 
-    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each chunk's uses of the phrases whose counters are open."""
+    def run(self, shards: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The packed counters after this step, each row with its `frequent` phrases spelt out."""
+
+        def merge(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self._merge(rows)
+
+        shard = shards.where(f"shard = {self.number % self.n_shards}")
+        rows = shard.mapInArrow(self._scan, _PACKED)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.drop("frequent"))
+        frequent = "frequent array<struct<phrase: string, n: bigint>>"
+        return rows.groupBy(*_BUCKET).applyInArrow(merge, f"{_PACKED}, {frequent}")
+
+    def _scan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             for lang in pc.unique(chunk["lang"]):
                 words = _words(chunk["text"].filter(pc.equal(chunk["lang"], lang)))
-                for counts in self._open_counts(words, lang.as_py()):
-                    yield counts.add_column(0, "lang", pa.repeat(lang, len(counts)))
+                yield from self._open_counts(words, lang.as_py())
 
     def _open_counts(self, words: Words, lang: str) -> Iterator[pa.RecordBatch]:
+        """The uses of the phrases whose counters are open."""
         reached, grams = self.reached.value, words.singles(f"{lang} ".encode())
-        opened = np.zeros(len(grams.starts), np.int32)
-        if self.step < self.n_shards:
-            yield _counters(pa.array([""]), 0, np.zeros(1, np.int32), np.array([len(opened)]))
+        opened = np.zeros(len(grams.starts), np.uint8)
+        if self.number < self.n_shards:
+            total = _Counters(pa.array([""]), np.zeros(1, np.uint8), np.array([len(opened)]))
+            yield total.packed(lang, 0, np.zeros(1, np.int64))
         while True:
             # A frequent phrase of n words has closed after n cycles.
-            if self.step < grams.size * self.n_shards:
-                is_open = opened + self.n_shards > self.step
-                yield _uses(words, grams.where(is_open), opened[is_open])
+            if self.number < grams.size * self.n_shards:
+                is_open = opened >= max(self.number + 1 - self.n_shards, 0)
+                counters, crcs = _Counters.of(words, grams.where(is_open), opened[is_open])
+                order = np.argsort(crcs % self.n_buckets)
+                yield counters.take(order).packed(lang, grams.size, crcs[order] % self.n_buckets)
             if grams.size == self.max_words:
                 return
             ready = np.maximum(opened, reached[grams.crcs % len(reached)][grams.ids])
@@ -185,6 +249,22 @@ class _Scan:
             ready = ready[ready != _NEVER]
             opened = np.maximum(ready[merged], ready[merged + 1])
 
+    def _merge(self, rows: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        """Add up a bucket batch by batch, and drop the counters that close under the threshold."""
+        counters = _Counters(pa.array([], pa.string()), np.zeros(0, np.uint8), np.zeros(0, int))
+        for batch in rows:
+            counters = counters.plus(batch)
+        stays_open = counters.opened >= max(self.number + 2 - self.n_shards, 0)
+        counters = counters.take(np.flatnonzero(stays_open | (counters.counts >= self.min_count)))
+
+        lang, n_words, bucket = (batch[name][0].as_py() for name in _BUCKET)
+        packed = counters.packed(lang, n_words, np.full(len(counters.counts), bucket))
+        places = np.flatnonzero(counters.counts >= self.min_count)
+        phrases, _, counts = counters.take(places)
+        frequent = pa.StructArray.from_arrays([phrases, counts], ["phrase", "n"])
+        offsets = places.searchsorted(np.arange(len(packed) + 1) * _ROW_COUNTERS)
+        return packed.append_column("frequent", arrays.list_cells(frequent, offsets))
+
 
 def _words(texts: pa.StringArray) -> Words:
     """The words of some texts, in segments that end at punctuation marks and line ends."""
@@ -195,20 +275,6 @@ def _words(texts: pa.StringArray) -> Words:
     return Words(arrays.binary_cells(data[in_word], arrays.offsets_of(stops - starts)), pieces)
 
 
-def _uses(words: Words, grams: Grams, opened: np.ndarray) -> pa.RecordBatch:
-    counts = np.bincount(grams.ids)
-    examples = np.zeros(len(counts), np.int64)
-    examples[grams.ids] = np.arange(len(grams.ids))
-    examples = examples[counts > 0]
-    phrases = words.spelt(grams.starts[examples], grams.size)
-    return _counters(phrases, grams.size, opened[examples], counts[counts > 0])
-
-
-def _counters(phrases: pa.Array, n_words: int, opened: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    sizes = np.full(len(phrases), n_words, np.int32)
-    return pa.record_batch({"phrase": phrases, "n_words": sizes, "opened": opened, "n": n})
-
-
 def _taken_slots(phrases: DataFrame, n_slots: int) -> np.ndarray:
     """Flag the slots of some phrases. They are fetched as a bitmap, whatever their number."""
     words = (

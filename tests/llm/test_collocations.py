@@ -55,7 +55,10 @@ def test_lengths_are_counted_side_by_side_and_hopeless_phrases_never(spark, monk
 
     def watched(rows):
         table = ScratchTable(rows)
-        steps.append({row.phrase: row.n for row in table.rows.collect()})
+        steps.append({})
+        for row in table.rows.collect():
+            counts = memoryview(row.counts).cast("q")
+            steps[-1].update(zip(row.phrases.decode().split("\n"), counts))
         return table
 
     monkeypatch.setattr(collocations, "ScratchTable", watched)
