@@ -9,12 +9,14 @@ comments, and it would take away a paragraph that two articles both quote. So it
 checked against the markup; see `main_lines`.
 
 Only line hashes are sorted by URL. They are numbered across the whole crawl and cut into runs of
-fixed length, so a host of any size is spread over tasks and no result depends on partitioning.
+fixed length, so a host of any size is spread over tasks and no result depends on partitioning. The
+pages themselves are shuffled once, compressed, to meet their differences.
 """
 
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import compress, islice, pairwise, takewhile
@@ -66,8 +68,10 @@ def extract_main_text(
     )
     differences = shared_lines(pages, n_partners, reach, run_pages)
     carried = pages.select("page_id", "url").schema.toDDL()
+    # Nearly every page has a difference, so that side is no candidate for a broadcast.
+    packed = with_text_columns(pages, _compressed, "html binary")
     return (
-        skew_join(pages, differences, _PAGE, "left")
+        skew_join(packed, differences.hint("merge"), _PAGE, "left")
         .drop(*_PAGE)
         .mapInArrow(_extract, f"{carried}, text string, n_lines int, n_shared int, n_marked int")
     )
@@ -161,6 +165,10 @@ def _outline(pages: pa.StringArray) -> tuple[list[list[int]], list[bytes]]:
     return hashes, flags
 
 
+def _compressed(pages: pa.StringArray) -> list[list[bytes]]:
+    return [[zlib.compress(html, 3) for html in arrays.python_values(pages.cast(pa.binary()))]]
+
+
 def _difference(run: pa.Table, n_partners: int, reach: int) -> pa.Table:
     run = run.sort_by("place")
     hosts, paths, is_content = (run[name].to_pylist() for name in ("host", "path", "is_content"))
@@ -202,11 +210,11 @@ def _difference(run: pa.Table, n_partners: int, reach: int) -> pa.Table:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = dict.fromkeys(("n_lines", "n_shared", "n_marked"), pa.int32())
-    for chunk in chunks(batches):
+    for chunk in chunks(batches, "html"):
         results = []
         differences = zip(chunk["shared"].to_pylist(), chunk["n_partners"].to_pylist())
-        for html, (shared, n_partners) in zip(arrays.python_values(chunk["text"]), differences):
-            layout, votes = Layout(html), Counter(shared)
+        for html, (shared, n_partners) in zip(arrays.python_values(chunk["html"]), differences):
+            layout, votes = Layout(zlib.decompress(html).decode()), Counter(shared)
             kept, n_lines = main_lines(layout, votes, n_partners or 0), len(layout.lines)
             n_shared = len(votes.keys() - kept)
             text = " ".join(layout.lines[at].text for at in kept)
