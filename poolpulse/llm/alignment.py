@@ -1,13 +1,21 @@
-"""A longest common subsequence in linear memory (Hirschberg 1975)."""
+"""A longest common subsequence in linear memory (Hirschberg 1975).
+
+Rows of its table are computed as bit vectors (Crochemore et al. 2001), so that long lists and
+tables, whose lines recur in any order, stay cheap to align.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import takewhile
 from operator import eq
 
 import numpy as np
 
+# The table is computed in strips of this many columns, whose match masks take at most 5 MB.
+STRIP_COLUMNS = 8192
+
 
 def aligned_places(ours: Sequence[int], theirs: Sequence[int]) -> list[int]:
     """The ascending places in `ours` of a longest subsequence that `theirs` has too.
@@ -31,16 +39,30 @@ def _equal_run(ours: Iterable[int], theirs: Iterable[int]) -> int:
 def _halved(ours: list[int], theirs: list[int]) -> list[int]:
     if len(ours) < 2 or not theirs:
         return [place for place, item in enumerate(ours) if item in theirs]
-    half, items = len(ours) // 2, np.array(theirs, np.int64)
-    before, after = _lengths(ours[:half], items), _lengths(reversed(ours[half:]), items[::-1])
+    half = len(ours) // 2
+    before, after = _lengths(ours[:half], theirs), _lengths(ours[half:][::-1], theirs[::-1])
     cut = int(np.argmax(before + after[::-1]))
     later = aligned_places(ours[half:], theirs[cut:])
     return aligned_places(ours[:half], theirs[:cut]) + [half + place for place in later]
 
 
-def _lengths(ours: Iterable[int], theirs: np.ndarray) -> np.ndarray:
-    """The length of the longest subsequence that `ours` shares with each prefix of `theirs`."""
-    row = np.zeros(len(theirs) + 1, np.int32)
-    for item in ours:
-        np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (theirs == item)), out=row[1:])
-    return row
+def _lengths(ours: list[int], theirs: list[int]) -> np.ndarray:
+    """The length of the longest subsequence that `ours` shares with each prefix of `theirs`.
+
+    A row has a 0 bit at each column where that length rises. One addition makes the next row, and
+    its carry is all that a strip hands on to the next.
+    """
+    rises, carries = [[0]], [0] * len(ours)
+    for start in range(0, len(theirs), STRIP_COLUMNS):
+        strip, masks = theirs[start : start + STRIP_COLUMNS], defaultdict(int)
+        for column, item in enumerate(strip):
+            masks[item] |= 1 << column
+        width = len(strip)
+        row = ones = (1 << width) - 1
+        for place, item in enumerate(ours):
+            if (matched := row & masks.get(item, 0)) or carries[place]:
+                total = row + matched + carries[place]
+                row, carries[place] = (total & ones) | (row ^ matched), total >> width
+        packed = np.frombuffer((row ^ ones).to_bytes(width // 8 + 1, "little"), np.uint8)
+        rises.append(np.unpackbits(packed, count=width, bitorder="little"))
+    return np.concatenate(rises).cumsum()

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from itertools import accumulate
 
 # A comment, an element whose content is never shown as text, a tag, or a declaration.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|select|noscript|template|iframe|svg)(?=[\s>])(?![^<>]*/>)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (script|style|title|textarea|select|noscript|noframes|iframe)(?=[\s>])(?![^<>]*/>)
              .*?(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
            | [!?][^>]*>? )""",
@@ -19,27 +20,41 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as `has-sidebar` and `tag-cookies` do not say what their element is.
+_QUALIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|with|without)[-_][\w-]*", re.IGNORECASE)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DESCRIBING = re.compile(r"\b(?:class|hidden|id|role|style)\b", re.IGNORECASE)
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
+# Eight digits already lie beyond Unicode, so any further ones change nothing.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # HTML elements that lie within a line, that have no content, and that hold running text.
 _INLINE = frozenset(
-    """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt
-    ruby s samp small source span strike strong sub sup svg time tt u var wbr""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
+    rp rt ruby s samp small source span strike strong sub sup svg time tt u var wbr""".split()
+)
+_VOID = frozenset(
+    "area base body br col embed head hr html img input link meta param source track wbr".split()
 )
-_VOID = frozenset("area base body br col embed head hr html input link meta param track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _RUNNING = _HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd td th tr option".split())
+# Elements whose content is a drawing, a pattern for scripts, or a note for old browsers.
+_UNSHOWN = frozenset("audio canvas object svg template video".split())
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav menu aside footer form button dialog".split())
-_FURNITURE_NAMES = frozenset(
+_ADVERT_NAMES = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner footer
     contentinfo sidebar complementary widget related share social notice cookie cookies consent
-    popup modal newsletter subscribe ad ads advert advertisement promo sponsor sponsored comment
-    comments replies""".split()
+    popup modal newsletter subscribe comment comments replies""".split()
 )
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 
+# A tag's slash, name and attributes, and the text after it. Only that text is left of a comment.
+_Token = tuple[str | None, str | None, str | None, str]
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -76,15 +91,15 @@ class Layout:
         pieces = iter(_MARKUP.split(html))
         texts = [next(pieces)]
         unlinked, in_link = texts.copy(), False
-        for _, slash, tag, attributes, text in zip(*[pieces] * 5):
-            if tag and (tag := tag.lower()) not in _INLINE:
+        for slash, tag, attributes, text in self._shown(pieces):
+            if tag and tag not in _INLINE:
                 if texts:
                     self._add_line(texts, unlinked)
                     texts, unlinked = [], []
                 if slash:
                     self._close(tag)
                     in_link = False
-                elif tag not in _VOID:
+                elif _has_content(tag, attributes):
                     self._start(tag, attributes)
             elif tag == "a":
                 in_link = "href" in attributes.lower()
@@ -97,10 +112,32 @@ class Layout:
             element.stop = len(self.lines)
         self._pass_marks_down()
 
+    def _shown(self, pieces: Iterator[str | None]) -> Iterator[_Token]:
+        """The tokens outside the elements that `_is_skipped`.
+
+        One that is left open ends with its paragraph or block, and cannot swallow the page.
+        """
+        skipped, inside = None, Counter()
+        for _, slash, tag, attributes, text in zip(*[pieces] * 5):
+            tag = tag and tag.lower()
+            if tag and not skipped and not slash and _is_skipped(tag, attributes):
+                skipped, inside = tag, Counter([tag])
+            elif tag and skipped:
+                ends_paragraph = tag in _RUNNING and self._open[-1].tag == "p"
+                if slash and inside[tag]:
+                    inside[tag] -= 1
+                elif self._depths[tag] if slash else ends_paragraph and skipped not in _UNSHOWN:
+                    inside.clear()
+                elif not slash and _has_content(tag, attributes):
+                    inside[tag] += 1
+                skipped = skipped if inside[skipped] else None
+            if not skipped:
+                yield slash, tag, attributes, text
+
     def _add_line(self, texts: list[str], unlinked: list[str]) -> None:
-        if text := " ".join("".join(map(unescape, texts)).split()):
+        if text := " ".join("".join(map(_decoded, texts)).split()):
             has_link = len(unlinked) < len(texts)
-            is_link = has_link and not any(map(str.isalnum, unescape("".join(unlinked))))
+            is_link = has_link and not any(map(str.isalnum, _decoded("".join(unlinked))))
             self.lines.append(Line(text, self._open[-1], is_link))
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -108,6 +145,8 @@ class Layout:
         if last == "p" or (last == tag and tag in _ENDED_BY_SIBLING):
             self._close(last)
         names, is_hidden = _described(attributes) if attributes else (frozenset(), False)
+        if "-" in tag:
+            names = names.union(tag.split("-"))
         in_article = self._depths["article"] or self._depths["main"] or names & _ARTICLE_NAMES
         element = Element(tag, self._open[-1], len(self.lines))
         element.box = element.parent.box if tag in _RUNNING and not names else element
@@ -131,26 +170,56 @@ class Layout:
                 return
 
     def _pass_marks_down(self) -> None:
-        """Mark all that lies in furniture, but not in a wrapper such as `<div class="no-ads">`.
+        """Mark all that lies in furniture, but not in a wrapper such as `<div id="menu-left">`.
 
-        A wrapper holds `<main>`, or else a top heading and most of the text.
+        A wrapper holds `<main>`, or else a top heading and most of the text. Some sites put a form
+        around each whole page, so for a form an article, a menu or a footer does as well.
         """
         sizes = [0, *accumulate(len(line.text) for line in self.lines)]
-        around_main, around_title = set(), set()
-        for element in reversed(self.elements):
-            for tag, around in (("main", around_main), ("h1", around_title)):
-                if element.tag == tag or element in around:
-                    around.update((element, element.parent))
+        around_main, around_title = self._around("main"), self._around("h1")
+        around_page = self._around("h1", "article", "nav", "footer")
         for element in self.elements[1:]:
             holds_most = 2 * (sizes[element.stop] - sizes[element.start]) > sizes[-1]
-            if element in around_main or (holds_most and element in around_title):
+            wrappers = around_page if element.tag == "form" else around_title
+            if element in around_main or (holds_most and element in wrappers):
                 element.is_furniture = False
             element.is_furniture |= element.parent.is_furniture
 
+    def _around(self, *tags: str) -> set[Element]:
+        """The elements that have one of `tags`, or hold one that has."""
+        around = set()
+        for element in reversed(self.elements):
+            if element.tag in tags or element in around:
+                around.update((element, element.parent))
+        return around
+
+
+def _decoded(text: str) -> str:
+    """Decode character references, even those with more digits than Python will convert."""
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)
+
+
+def _has_content(tag: str, attributes: str) -> bool:
+    return tag not in _VOID and not (attributes and _SELF_CLOSED.search(attributes[-2:]))
+
+
+def _is_skipped(tag: str, attributes: str) -> bool:
+    """Whether an element is never shown as text, or is hidden or an advert within a line.
+
+    A sponsored link stays, since its words belong to their sentence.
+    """
+    if tag in _UNSHOWN:
+        return _has_content(tag, attributes)
+    if not (attributes and tag in _INLINE and _DESCRIBING.search(attributes)):
+        return False
+    names, is_hidden = _described(attributes)
+    is_advert = tag != "a" and not names.isdisjoint(_ADVERT_NAMES)
+    return (is_hidden or is_advert) and _has_content(tag, attributes)
+
 
 def _described(attributes: str) -> tuple[frozenset[str], bool]:
     """The words in a tag's class, id and role, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    names = _QUALIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     return frozenset(map(str.lower, _NAME_PART.findall(names))), is_hidden

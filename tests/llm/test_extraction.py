@@ -3,12 +3,13 @@
 import html
 import random
 import re
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from poolpulse.llm import queries
+from poolpulse.llm import alignment, queries
 from poolpulse.llm.alignment import aligned_places
 from poolpulse.llm.extraction import extract_main_text
 from poolpulse.llm.page_layout import Layout
@@ -31,19 +32,28 @@ def paragraphs(*texts):
     return "".join(f"<p>{text}</p>" for text in texts)
 
 
+@pytest.mark.parametrize("strip_columns", [3, 8, alignment.STRIP_COLUMNS])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.integers(0, 5), max_size=25), st.lists(st.integers(1, 6), max_size=25))
-def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
+def test_the_alignment_is_a_longest_common_subsequence(strip_columns, ours, theirs):
     row = [0] * (len(theirs) + 1)
     for item in ours:
         above, row = row, [0]
         for at, other in enumerate(theirs):
             row.append(max(row[-1], above[at + 1], above[at] + (item == other)))
-    places, remaining = aligned_places(ours, theirs), iter(theirs)
+    with mock.patch.object(alignment, "STRIP_COLUMNS", strip_columns):
+        places, remaining = aligned_places(ours, theirs), iter(theirs)
     assert len(places) == row[-1] and places == sorted(set(places))
     assert all(ours[place] in remaining for place in places)
 
 
+def test_long_tables_with_recurring_cells_are_aligned_whole():
+    rng = random.Random(4)
+    theirs = rng.choices(range(10), k=40_000)
+    ours = [item for item in theirs if rng.random() < 0.7]
+    assert aligned_places(ours, theirs) == list(range(len(ours)))
+
+
 @pytest.mark.parametrize(
     "markup, lines",
     [
@@ -52,6 +62,14 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
         ('<script>a="</p>"</SCRIPT >b<!-- <p>c --><style>d', ["b"]),
         ("<?xml?><title>a</title><a title='1 > 0' href=x>b</a><svg/>c<div class=\"", ["bc"]),
         ("</div><td>a<td>b</table><li>c<li>d", ["a", "b", "c", "d"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};&#0;", ["A\ufffd\ufffd"], id="long numbers"),
+        ("a<!-->b<!--->c<!-- d --!>e", ["abce"]),
+        ("wo<span hidden>x<span>y</span><div>z</div></span>rd<img hidden>s", ["words"]),
+        ('a <b style="DISPLAY : none">x</b><i class=ad>y</i><a class=sponsored>b</a>', ["a b"]),
+        ("<p>a<span hidden>x<p>b<div>c<i hidden>y</div>d", ["a", "b", "c", "d"]),
+        ("a<svg><svg></svg><path/><text>x</text></svg>b", ["ab"]),
+        ("<p>a<video><source><p>x</p></video>b<template><template></template>y", ["a", "b"]),
+        ('<pre>a <span class="comment"># b</span></pre>', ["a # b"]),
     ],
 )
 def test_lines_of_odd_markup(markup, lines):
@@ -130,6 +148,19 @@ def test_furniture_that_differs_on_every_page_goes_too(spark):
     assert texts_of(spark, pages) == expected
 
 
+def test_markup_that_only_looks_like_furniture_keeps_its_article(spark):
+    story = "<h2>Baking</h2><p>Mix flour with butter and sugar.</p>"
+    frames = [
+        '<article class="post category-social tag-cookies">{}</article><footer>Bye</footer>',
+        '<div class="has-sidebar">{}<div class="left-sidebar">More</div></div>',
+        '<form id="page"><nav>Home</nav><div>{}</div><footer>Bye</footer></form>',
+        '<div class="ad"/>{}<form><p>Send us a long note about what you think of this page.</form>',
+        '<site-nav>Home</site-nav>{}<p style="Visibility: Hidden">x</p><app-footer>Bye',
+    ]
+    pages = [(f"{host}.test", frame.format(story)) for host, frame in enumerate(frames)]
+    assert texts_of(spark, pages) == ["Baking Mix flour with butter and sugar."] * len(frames)
+
+
 def test_odd_rows(spark):
     long = [f"line {n}" for n in range(30_000)]
     cases = [
