@@ -6,6 +6,8 @@ field is matched against its grammar before it is cast.
 
 from __future__ import annotations
 
+import re
+
 # The grammar of exported values. Exporters write ids as "7.0" when their column has gaps.
 _ID = r"[0-9]{1,18}(\.0)?"
 _INTEGER = r"-?[0-9]+(\.0)?"
@@ -14,10 +16,23 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 _ZONE = r"(Z| UTC|[+-]((0[0-9]|1[0-7]):[0-5][0-9]|18:00))?"
 
-# Dates and clocks as people write them: with - / or . between the parts, and seconds optional.
+# Dates, clocks and zones as people and programs write them, with English names in either case.
 DATE_ORDERS = ("ymd", "mdy", "dmy")
-_DATE_PARTS = {"y": "(?!0000)[0-9]{4}", "m": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
-_LOOSE_CLOCK = r"[ T]([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]{1,6})?)?"
+_MONTHS = """january february march april may june july august september october november
+    december""".split()
+_WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+_MONTH_NAME = "|".join([*_MONTHS, "sept", *(name[:3] for name in _MONTHS)])
+_WEEKDAY_NAME = "|".join([*_WEEKDAYS, *(name[:3] for name in _WEEKDAYS)])
+_YEAR = "((?!0000)[0-9]{4})"
+_MARKED_PARTS = {"y": _YEAR, "m": f"(1[0-2]|0?[1-9]|{_MONTH_NAME})", "d": "([0-9]{1,2})"}
+_SPACED_PARTS = {"y": _YEAR, "m": f"({_MONTH_NAME})", "d": "([0-9]{1,2})(?:st|nd|rd|th)?"}
+_PACKED_DATE = _YEAR + "([0-9]{2})([0-9]{2})"
+# The groups are hour, minute, second, fraction and half of the day; then sign, hours and minutes.
+_LOOSE_CLOCK = (
+    r"(?:T|,? )(?=[0-9]{1,2}(?::[0-9]{2})+(?![0-9])|(?:[0-9]{2}){2,3}(?![0-9:]))"
+    r"([0-9]{1,2}+):?([0-5][0-9])(?::?([0-5][0-9])(?:[.,]([0-9]{1,6})[0-9]{0,3})?)?(?: ?([AP])M)?"
+)
+_LOOSE_ZONE = r"(?:Z|(?: ?(?:UTC|GMT))?(?: ?([+-])(0[0-9]|1[0-8])(?::?([0-5][0-9]))?)?)"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -50,25 +65,53 @@ def parse_number(text: str) -> str:
 
 def parse_time(text: str) -> str:
     """An ISO time with seconds, moved to UTC by its offset. No zone means UTC."""
-    return f"IF({matches(text, _DATE + _CLOCK + _ZONE)}, {_in_utc(text, text)}, NULL)"
+    return f"IF({matches(text, _DATE + _CLOCK + _ZONE)}, {_in_utc(text)}, NULL)"
 
 
 def parse_written_time(text: str, order: str) -> str:
-    """Like `parse_time`, for a date in one of `DATE_ORDERS`. What the clock lacks is zero."""
-    first, second, third = map(_DATE_PARTS.get, order)
-    pattern = rf"({first})([-/.])({second})\2({third})(?:({_LOOSE_CLOCK}){_ZONE})?"
-    year, month, day = ((1, 3, 4)[order.index(part)] for part in "ymd")
-    rewritten = f"regexp_replace({text}, r'{pattern}', '${year}-${month}-${day}$5')"
-    local = f"IF({matches(text, pattern)}, {rewritten}, NULL)"
+    """Like `parse_time`, for a date in one of `DATE_ORDERS`, however it is written.
+
+    `1/15/2023 9:30 PM`, `Sun, 15 Jan 2023 21:30:00 +0100` and `20230115T213000Z` are all read. What
+    the clock lacks is zero. Digits beyond microseconds are cut, and a weekday is passed over.
+    """
+    marked, spaced = ([parts[part] for part in order] for parts in (_MARKED_PARTS, _SPACED_PARTS))
+    # Each way to write the date, with its three groups. Those of the other ways stay empty.
+    dates = {r"{}([-/.]){}\2{}".format(*marked): (1, 3, 4), "[.,]? ".join(spaced): (5, 6, 7)}
     if order == "ymd":
-        local = f"IF({matches(text, _DATE + _CLOCK)}, {text}, {local})"
-    return _in_utc(local, text)
-
-
-def _in_utc(local: str, text: str) -> str:
+        dates[_PACKED_DATE] = (8, 9, 10)
+    date = f"(?:(?:{_WEEKDAY_NAME}),? )?(?:{'|'.join(dates)})"
+    pattern = f"(?i:{date}(?:{_LOOSE_CLOCK}{_LOOSE_ZONE})?)"
+    slots = ["".join(f"${own[order.index(part)]}" for own in dates.values()) for part in "ymd"]
+    slots += [f"${n + 1}" for n in range(re.compile(date).groups, re.compile(pattern).groups)]
+    parts = rf"split(regexp_replace({text}, r'\A{pattern}\z', '{','.join(slots)}'), ',')"
+    value = f"transform(array({parts}), parts -> {_from_parts('parts')})[0]"
+    written = f"IF({matches(text, pattern)}, {value}, NULL)"
+    if order != "ymd":
+        return written
+    return f"IF({matches(text, _DATE + _CLOCK)}, try_cast({text} AS TIMESTAMP_NTZ), {written})"
+
+
+def _from_parts(parts: str) -> str:
+    """The time in UTC, from an array of year, month, day and the groups of the clock and zone."""
+    year, month, day, hour, minute, second, fraction, half, sign, zone_hours, zone_minutes = (
+        f"{parts}[{place}]" for place in range(11)
+    )
+    number = "INT('0' || {})".format
+    months = ",".join(name[:3] for name in _MONTHS)
+    month = f"IF({month} < 'A', INT({month}), find_in_set(lower(left({month}, 3)), '{months}'))"
+    hour = f"""CASE WHEN {half} = '' THEN {number(hour)} WHEN {number(hour)} IN {(*range(1, 13),)}
+        THEN {number(hour)} % 12 + IF(upper({half}) = 'P', 12, 0) END"""
+    seconds = f"CAST('0' || {second} || '.' || rpad({fraction}, 6, '0') AS DECIMAL(16, 6))"
+    fields = ", ".join([number(year), month, number(day), hour, number(minute), seconds])
+    minutes = f"(60 * {number(zone_hours)} + {number(zone_minutes)})"
+    offset = f"make_dt_interval(0, 0, IF({sign} = '-', -{minutes}, {minutes}))"
+    return f"IF({minutes} <= 18 * 60, try_make_timestamp_ntz({fields}) - {offset}, NULL)"
+
+
+def _in_utc(text: str) -> str:
     has_offset = f"substr({text}, -6, 1) IN ('+', '-') AND substr({text}, -3, 1) = ':'"
     offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
-    return f"(try_cast({local} AS TIMESTAMP_NTZ) - IF({has_offset}, {offset}, INTERVAL 0 MINUTE))"
+    return f"(try_cast({text} AS TIMESTAMP_NTZ) - IF({has_offset}, {offset}, INTERVAL 0 MINUTE))"
 
 
 def _whole_part(text: str) -> str:

@@ -1,12 +1,14 @@
 """Exports whose time formats are not declared. All dates, real or impossible, are made up."""
 
-from datetime import datetime
+import csv
+import random
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
 from poolpulse.__main__ import main
 from poolpulse.functions.parsing import parse_written_time
-from poolpulse.sources.csv_exports import read_exports
+from poolpulse.sources.csv_exports import read_csv, read_exports
 from poolpulse.sources.tables import small_table
 from poolpulse.sources.time_formats import TimeFormatError, date_orders
 
@@ -18,6 +20,28 @@ WRITTEN = {
     "29.02.2024 23:59:59 UTC": {"dmy": datetime(2024, 2, 29, 23, 59, 59)},
     "1-2-2023": {"mdy": datetime(2023, 1, 2), "dmy": datetime(2023, 2, 1)},
     **dict.fromkeys(["29/02/2023", "01/02-2023", "01/02/23", "01/02/2023 24:00", " 1/2/2023"], {}),
+    "1/15/2023 12:05 AM": {"mdy": datetime(2023, 1, 15, 0, 5)},
+    "1/15/2023, 12:05:09pm": {"mdy": datetime(2023, 1, 15, 12, 5, 9)},
+    "Sept. 2nd, 2023": {"mdy": datetime(2023, 9, 2)},
+    "02-MAR-2023": {"dmy": datetime(2023, 3, 2)},
+    "Sun, 14 Mar 2021 02:30:00 GMT": {"dmy": datetime(2021, 3, 14, 2, 30)},
+    "2023-01-15 10:30:00 -0030": {"ymd": datetime(2023, 1, 15, 11)},
+    "2023-01-15 10:30:00,999999999+01": {"ymd": datetime(2023, 1, 15, 9, 30, 0, 999_999)},
+    "20230115T103000Z": {"ymd": datetime(2023, 1, 15, 10, 30)},
+    **dict.fromkeys(["1/15/2023 13:00 PM", "1/15/2023 0:30 AM", "30 Feb 2023", "Janu 2 2023"], {}),
+    **dict.fromkeys(["20231301", "2023011", "20230115T10300", "20230115 10:3000", "1 2 2023"], {}),
+    **dict.fromkeys(["2023-01-15 10:30+18:01", "2023-01-15 10:30 CET", "2023-01-15 10:30:60"], {}),
+    **dict.fromkeys(["2023-01-15 1030:00", "2023-01-15 10:30Z+01", "2023-01-15\n", ""], {}),
+}
+CONVENTIONS = {
+    "%Y-%m-%d %H:%M:%S %z": "ymd",
+    "%Y%m%dT%H%M%S.%f%z": "ymd",
+    "%Y/%b/%d %I:%M%p": "ymd",
+    "%m/%d/%Y %I:%M:%S %p": "mdy",
+    "%A, %B %d, %Y %H:%M GMT%z": "mdy",
+    "%a, %d %b %Y %H:%M:%S %z": "dmy",
+    "%d-%b-%Y": "dmy",
+    "%d.%m.%Y, %H:%M:%S,%f": "dmy",
 }
 
 
@@ -28,6 +52,27 @@ def test_each_order_reads_its_own_real_times_only(spark, order):
     assert found == {text: readings.get(order) for text, readings in WRITTEN.items()}
 
 
+def test_exports_in_many_conventions_load_as_python_reads_them(spark, tmp_path):
+    rng, rows = random.Random(5), []
+    for _ in range(400):
+        zone = timezone(timedelta(minutes=15 * rng.randint(-48, 56)))
+        time = datetime(1500, 1, 1, tzinfo=zone) + timedelta(days=rng.uniform(0, 250_000))
+        rows.append([time.strftime(convention) for convention in CONVENTIONS])
+    names = [f"time{n}_at" for n in range(len(CONVENTIONS))]
+    with open(tmp_path / "times.csv", "w", newline="") as file:
+        csv.writer(file).writerows([names, *rows])
+
+    def in_utc(text, convention):
+        time = datetime.strptime(text, convention)
+        return time.replace(tzinfo=None) - (time.utcoffset() or timedelta())
+
+    types = dict.fromkeys(names, "timestamp_ntz")
+    found = read_csv(spark, str(tmp_path), types, strict_times=True, with_orders=True).collect()
+    assert sorted(found) == sorted(
+        (*map(in_utc, row, CONVENTIONS), *CONVENTIONS.values()) for row in rows
+    )
+
+
 def test_one_value_anywhere_decides(spark):
     fields = spark.range(0, 20_000, 1, 5).selectExpr(
         "IF(id = 17777, '13/01/2023', '01/02/2023') AS `a.b`",
