@@ -9,8 +9,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +89,19 @@ class ScratchTable:
         file_system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def passing_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores rows until the block ends, and returns them as stored."""
+    with ExitStack() as tables:
+
+        def store(rows: DataFrame) -> DataFrame:
+            table = ScratchTable(rows)
+            tables.callback(table.discard)
+            return table.rows
+
+        yield store
+
+
 def all_rows(tables: Sequence[ScratchTable]) -> DataFrame:
     """The rows of some tables of one schema, in a single scan."""
     last = tables[-1].rows

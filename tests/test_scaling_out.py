@@ -99,3 +99,12 @@ def test_overlapping_overrides_restore_a_setting_when_the_last_one_ends(spark):
     assert spark.conf.get(name) == "77"
     second.close()
     assert spark.conf.get(name) == before
+
+
+def test_passing_tables_go_even_when_their_job_fails(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_root", lambda session: str(tmp_path))
+    with pytest.raises(InterruptedError), scratch.passing_tables() as store:
+        kept = scratch.ScratchTable(store(store(spark.range(5)).where("id > 1")))
+        assert len(list(tmp_path.iterdir())) == 3
+        raise InterruptedError
+    assert list(map(str, tmp_path.iterdir())) == [kept.folder] and kept.rows.count() == 3
