@@ -88,12 +88,15 @@ def with_recency(rows: DataFrame, horizon: Column, days: int = 90) -> DataFrame:
 def with_folds(rows: DataFrame, n_folds: int = 5, seed: int = 0) -> DataFrame:
     """Add `fold`: each label's training rows are shuffled by hash and dealt out in turn.
 
-    The labels are dealt from opposite ends, so that their odd rows fall into different folds.
+    The labels are dealt from opposite ends, so that their odd rows fall into different folds. Only
+    ids and labels are sorted and stored for this; test rows get no fold.
     """
     shuffled = [F.expr(f"xxhash64('fold', {seed}, user_id)"), "user_id"]
-    dealt = row_numbers(rows, ["is_test", "label"], shuffled, "turn")
+    train = rows.where("NOT is_test").select("user_id", "label")
+    dealt = row_numbers(train, ["label"], shuffled, "turn")
     fold = f"INT(pmod(IF(label = 0, turn - 1, -turn), {n_folds}))"
-    return dealt.select(*rows.columns, *named(fold=f"IF(is_test, NULL, {fold})"))
+    folds = dealt.select("user_id", *named(fold=fold))
+    return rows.join(folds, "user_id", "left").select(*rows.columns, "fold")
 
 
 def pin_layout(rows: DataFrame, n_rows: int) -> DataFrame:
