@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import bisect
 from collections import defaultdict
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
@@ -39,7 +40,7 @@ from poolpulse.llm import arrays
 from poolpulse.llm.census import Blocks, Keys, tally
 from poolpulse.llm.tasks import CHUNK_BYTES
 from poolpulse.operators.skew import skew_join
-from poolpulse.scratch import ScratchTable
+from poolpulse.scratch import ScratchTable, passing_tables
 
 # A tile compares two lanes of a pivot's sets, each of at most about this many sets and shingles.
 LANE_SETS = 512
@@ -48,6 +49,8 @@ LANE_SHINGLES = 2_000_000
 # A token is a shingle's hash under its rarity class, which is 0 for a shingle of one document.
 _HASH_BITS = 56
 
+_Store = Callable[[DataFrame], DataFrame]
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -67,29 +70,49 @@ def similarity_classes(
     shingle. A null or blank text has none and links with nothing. A similarity equal to the
     threshold links. Rows that share an id are one document with all their shingles, and rows
     without an id are left out. Other columns are ignored, and an empty table stays empty. Whole
-    texts are read, and one needs about 30 times its size in memory.
+    texts are read, and one needs about 30 times its size in memory. Shingle sets are stored only
+    until the result is.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs a word.")
     least = Fraction(threshold).limit_denominator(10**6)
     blocks = Blocks(docs, block_bytes)
-    sets = ScratchTable(
-        blocks.revisit(
-            blocks.census(lambda block: _shingles(block, shingle_words)),
-            lambda block, replies: _ordered_sets(block, replies, shingle_words, least),
-            "doc_id bigint, size bigint, digest binary, n_indexed bigint, tokens array<bigint>",
-        )
-    ).rows
+    sets = blocks.revisit(
+        blocks.census(lambda block: _shingles(block, shingle_words)),
+        lambda block, replies: _ordered_sets(block, replies, shingle_words, least),
+        "doc_id bigint, size bigint, digest binary, n_indexed bigint, tokens array<bigint>",
+    )
+    with passing_tables() as store:
+        return ScratchTable(_classes(store(sets), least, lane_sets, count_links, store)).rows
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
+) -> DataFrame:
+    """Keep, with all its columns, the document with the least id in each similarity class.
+
+    Rows that share an id, repeated rows among them, are one document and stay or go together. Null
+    and blank texts stay, and so do rows without an id.
+    """
+    classes = similarity_classes(docs, shingle_words, threshold)
+    later = classes.where("component_id != doc_id").select("doc_id")
+    return skew_join(docs, later, "doc_id", "anti")
+
+
+def _classes(
+    sets: DataFrame, least: Fraction, lane_sets: int, count_links: bool, store: _Store
+) -> DataFrame:
+    """Link the distinct `sets`, and hand each one's class on to its documents."""
     alike = {name: f"first({name})" for name in ("size", "n_indexed", "tokens")}
     union = "(2 * size - size(tokens))"
     copies_link = f"size(tokens) * {least.denominator}L >= {union} * {least.numerator}"
-    distinct = ScratchTable(
+    distinct = store(
         sets.where("digest IS NOT NULL")
         .groupBy("digest")
         .agg(*named(id="min(doc_id)", copies="count(*)", **alike))
         .select("*", *named(n_links=f"IF({copies_link}, copies - 1, 0)"))
-    ).rows
-    linked, components = _link(distinct, least, lane_sets, count_links)
+    )
+    linked, components = _link(distinct, least, lane_sets, count_links, store)
     classes = (
         distinct.selectExpr("id", "digest", "id AS least", "n_links")
         .unionByName(linked.drop("root"), allowMissingColumns=True)
@@ -105,19 +128,6 @@ def similarity_classes(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
-) -> DataFrame:
-    """Keep, with all its columns, the document with the least id in each similarity class.
-
-    Rows that share an id, repeated rows among them, are one document and stay or go together. Null
-    and blank texts stay, and so do rows without an id.
-    """
-    classes = similarity_classes(docs, shingle_words, threshold)
-    later = classes.where("component_id != doc_id").select("doc_id")
-    return skew_join(docs, later, "doc_id", "anti")
-
-
 def _shingles(block: pa.Table, width: int) -> Keys:
     vocabulary, words, offsets = arrays.split_words(pc.ascii_lower(block["text"].combine_chunks()))
     spellings = arrays.python_values(vocabulary.cast(pa.binary()))
@@ -165,21 +175,21 @@ def _ordered_sets(block: pa.Table, replies: pa.Table, width: int, least: Fractio
 
 
 def _link(
-    sets: DataFrame, least: Fraction, lane_sets: int, count_links: bool
+    sets: DataFrame, least: Fraction, lane_sets: int, count_links: bool, store: _Store
 ) -> tuple[DataFrame, DataFrame]:
     """What the tiles found (`id`, `root`, `n_links`), and each linked `node`'s `least` set."""
 
     def search(members: DataFrame, layout: DataFrame, lane: str, others: str) -> DataFrame:
-        return ScratchTable(
+        return store(
             _tiles(sets, members, layout, lane, others)
             .groupBy("pivot", "low_lane", "high_lane")
             .applyInArrow(lambda tile: _search(tile, least), "id long, root long, n_links long")
-        ).rows
+        )
 
     def n_lanes(n_sets: str, n_shingles: str) -> str:
         return f"int(ceil(greatest(({n_sets}) / {lane_sets}, ({n_shingles}) / {LANE_SHINGLES})))"
 
-    members, drawn = ScratchTable(_members(sets)).rows, "int(pmod(xxhash64(id, pivot), {}))".format
+    members, drawn = store(_members(sets)), "int(pmod(xxhash64(id, pivot), {}))".format
     layout = members.groupBy("pivot").agg(*named(n_lanes=n_lanes("count(*)", "sum(size)")))
     ring = "array_distinct(array(pmod(lane - 1, n_lanes), lane, pmod(lane + 1, n_lanes)))"
     others = "sequence(0, n_lanes - 1)" if count_links else ring
@@ -191,8 +201,8 @@ def _link(
 
     known = components.withColumnRenamed("node", "id")
     members = skew_join(members, wide, "pivot", "semi").join(known, "id", "left")
-    members = ScratchTable(members.withColumn("least", F.coalesce("least", "id"))).rows
-    layout = ScratchTable(
+    members = store(members.withColumn("least", F.coalesce("least", "id")))
+    layout = store(
         members.groupBy("pivot", "least")
         .agg(*named(n="count(*)", size="sum(size)"))
         .groupBy("pivot")
@@ -202,7 +212,7 @@ def _link(
             *named(pivot="pivot", main="main.least", n_main=n_lanes("main.n", "main.size")),
             *named(n_apart=n_lanes("n - main.n", "size - main.size")),
         )
-    ).rows
+    )
     if layout.isEmpty():
         return linked, components
     lane = f"IF(least = main, n_apart + {drawn('n_main')}, {drawn('n_apart')})"

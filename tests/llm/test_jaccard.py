@@ -4,8 +4,10 @@ from collections import defaultdict
 from fractions import Fraction
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
+from poolpulse import scratch
 from poolpulse.llm import jaccard, queries, queries_sql
 from poolpulse.llm.jaccard import drop_near_duplicates, similarity_classes
 from tests.helpers import assert_same_rows
@@ -110,3 +112,13 @@ def test_classes_of_the_sample_corpus_equal_their_sql(spark, small_dir):
         connection.execute(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
         expected = connection.execute(queries_sql.SIMILARITY_CLASSES).fetchall()
     assert_same_rows(queries.similar_documents(spark, small_dir).collect(), expected)
+
+
+def test_no_shingle_set_stays_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    scratch.shared_root(spark)
+    monkeypatch.setattr(scratch, "shared_root", lambda session: str(tmp_path))
+    text = prose(random.Random(8), 200)
+    classes = similarity_classes(documents(spark, [(1, text), (2, f"{text} more"), (3, "other")]))
+    assert sorted(classes.select("doc_id", "component_id").collect()) == [(1, 1), (2, 1), (3, 3)]
+    stored = {name for file in tmp_path.glob("*/*.parquet") for name in pq.read_schema(file).names}
+    assert "component_id" in stored and stored.isdisjoint({"tokens", "searched"})
