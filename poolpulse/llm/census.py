@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from poolpulse.llm.arrays import binary_cells, distinct, flat_bytes, offsets_of, run_offsets
-from poolpulse.llm.tasks import CHUNK_BYTES
+from poolpulse.llm.tasks import CHUNK_BYTES, released
 from poolpulse.shipping import ship_package
 
 MAX_FAN = 4096
@@ -86,7 +86,8 @@ class Blocks:
         first = _Hop(fan, n_before=0, n_after=n_hops - 1)
 
         def report(block: pa.Table) -> pa.Table:
-            return first.send(block["block"][0].as_py(), *_counted(keys_of(_in_order(block))))
+            sender = block["block"][0].as_py()
+            return released(first.send(sender, *_counted(keys_of(_in_order(block)))))
 
         return first.answer(self._rows.groupBy("block").applyInArrow(report, _REPORTS))
 
@@ -97,7 +98,7 @@ class Blocks:
         return (
             self._rows.groupBy("block")
             .cogroup(notes.groupBy("block"))
-            .applyInArrow(lambda block, own: work(_in_order(block), own), schema)
+            .applyInArrow(lambda block, own: released(work(_in_order(block), own)), schema)
         )
 
 
@@ -120,14 +121,17 @@ class _Hop:
         """The replies to the reports of this hop, by way of all later hops."""
         counters = reports.groupBy("counter")
         if not self.n_after:
-            return counters.applyInArrow(lambda own: self._reply(own, None), _REPLIES)
+            return counters.applyInArrow(lambda own: released(self._reply(own, None)), _REPLIES)
         onward = _Hop(self.fan, self.n_before + 1, self.n_after - 1)
 
         def relay(own: pa.Table) -> pa.Table:
-            return onward.send(own["counter"][0].as_py(), *self._merged(own)[1:])
+            return released(onward.send(own["counter"][0].as_py(), *self._merged(own)[1:]))
+
+        def reply(own: pa.Table, answers: pa.Table) -> pa.Table:
+            return released(self._reply(own, answers))
 
         answers = onward.answer(counters.applyInArrow(relay, _REPORTS)).groupBy("block")
-        return counters.cogroup(answers).applyInArrow(lambda a, b: self._reply(a, b), _REPLIES)
+        return counters.cogroup(answers).applyInArrow(reply, _REPLIES)
 
     def send(
         self, sender: int, keys: np.ndarray, counts: np.ndarray, homes: np.ndarray

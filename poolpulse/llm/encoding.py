@@ -14,13 +14,14 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from poolpulse.llm.arrays import binary_cells, flat_bytes, python_values, slices_by_weight
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Each Python worker remembers the ids of this many short words, in about 130 MB.
+# Each Python worker remembers the ids of this many short words, in about 35 MB of arrays.
 REMEMBERED_WORDS = 1_000_000
 REMEMBERED_WORD_BYTES = 32
 
@@ -76,7 +77,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = splits_at_spaces(json.loads(self._tokenizer.to_str()))
-        self._remembered: dict[bytes, bytes] = {}
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.StringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,25 +87,34 @@ class Encoder:
         else:
             words = texts.cast(pa.binary()).dictionary_encode()
             first_words = np.arange(len(texts) + 1)
-        encoded = pa.array(self._ids_of(python_values(words.dictionary)), pa.large_binary())
-        data, word_offsets = flat_bytes(encoded.take(words.indices))
+        data, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         offsets = word_offsets[first_words] // 4
         ids = np.insert(data.view(np.uint32), offsets[1:], end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _ids_of(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        sizes = np.array([len(words[place]) for place in new], np.int64)
+    def _ids_of(self, words: pa.BinaryArray) -> pa.LargeBinaryArray:
+        """The ids of some distinct words, from memory where possible."""
+        # This way round, the hash table is built on the smaller side.
+        places = pc.index_in(self._words, words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        found = [self._ids.filter(places.is_valid()), self._learn(words.take(new))]
+        return pa.concat_arrays(found).take(np.argsort(np.append(known, new)))
+
+    def _learn(self, words: pa.BinaryArray) -> pa.LargeBinaryArray:
+        """The ids of new words. The short ones are remembered while there is room."""
+        sizes, parts = pc.binary_length(words).to_numpy(), []
         for part in slices_by_weight(sizes, _LIBRARY_BYTES):
-            texts = [words[place].decode() for place in new[part]]
+            texts = python_values(words[part].cast(pa.string()))
             encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(new[part], encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-        short = [place for place in new if len(words[place]) <= REMEMBERED_WORD_BYTES]
-        room = REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[place], found[place]) for place in short[:room])
-        return found
+            encoded = [array("I", encoding.ids).tobytes() for encoding in encodings]
+            parts.append(pa.array(encoded, self._ids.type))
+        ids = pa.chunked_array(parts, self._ids.type).combine_chunks()
+        room = REMEMBERED_WORDS - len(self._words)
+        if len(short := np.flatnonzero(sizes <= REMEMBERED_WORD_BYTES)[:room]):
+            self._words = pa.concat_arrays([self._words, words.take(short)])
+            self._ids = pa.concat_arrays([self._ids, ids.take(short)])
+        return ids
 
 
 @functools.lru_cache(maxsize=2)

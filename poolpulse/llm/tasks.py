@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -19,16 +21,37 @@ from poolpulse.shipping import ship_package
 CHUNK_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Give the pages that this process has freed back to the operating system.
+
+    Spark keeps its Python workers for later tasks, often more than one per core. Their allocators
+    would hold on to the most that any task needed, at the cost of the executor's other stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def released(result: pa.Table) -> pa.Table:
+    """The `result` of a large group's work, after releasing the memory that the work took."""
+    release_memory()
+    return result
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column with null as empty, and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with at most `CHUNK_BYTES` in `column`, or one row."""
+    """Cut batches into runs of whole rows with at most `CHUNK_BYTES` in `column`, or one row.
+
+    The memory that the work on them took is released after the last.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         yield from (batch[part] for part in slices_by_weight(sizes, CHUNK_BYTES))
+    release_memory()
 
 
 def with_text_columns(

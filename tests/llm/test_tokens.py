@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from poolpulse.llm import queries, token_counts
+from poolpulse.llm import encoding, queries, token_counts
 from poolpulse.llm.encoding import Encoder, tokenizer_file
 from poolpulse.llm.token_files import read_token_files, write_token_files
 from tests.helpers import assert_same_rows
@@ -43,6 +43,18 @@ def test_encoding_gives_the_librarys_ids_also_from_memory(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("room", [0, 50, 10_000])
+def test_known_and_new_words_mix_whatever_the_memory_holds(encode, monkeypatch, room):
+    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", room)
+    encoder, texts = Encoder(tokenizer_file()), delicate_texts(400)
+    for part in (texts[:100], [], [""], texts[50:300], texts[::-1]):
+        ids, _ = encoder.encode(pa.array(part, pa.string()), 7)
+        assert ids.tolist() == [token for text in part for token in (*encode(text), 7)]
+    words = encoder._words.to_pylist()
+    assert len(set(words)) == len(words) <= room and bool(words) == bool(room)
+    assert all(len(word) <= encoding.REMEMBERED_WORD_BYTES for word in words)
+
+
 def test_every_prefix_count_equals_encoding_that_prefix(spark, encode):
     texts = [*delicate_texts(600), "a" * 300, "=" * 200, " " * 100 + "x"]
     counted = token_counts.with_prefix_counts(documents(spark, enumerate(texts)), keep_text=True)
