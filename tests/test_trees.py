@@ -9,11 +9,12 @@ import pytest
 from poolpulse.ml.forest import ForestSettings
 from poolpulse.ml.matrix import FEATURES
 from poolpulse.ml.scaling import Scaling
-from poolpulse.ml.trees import exact, histograms
+from poolpulse.ml.trees import exact, histograms, routing
 from poolpulse.ml.trees.bins import quantile_edges
 from poolpulse.ml.trees.growth import Block, Lot
 from poolpulse.ml.trees.histograms import BinnedRows
 from poolpulse.ml.trees.model import GrownForest, load_forest
+from poolpulse.ml.trees.nodes import Nodes
 from poolpulse.plans import models
 from poolpulse.plans.models_sql import MODEL_MATRIX
 from poolpulse.sources.tables import small_table
@@ -100,6 +101,25 @@ def test_histograms_from_many_blocks_and_lots_give_the_same_splits(spark, rows,
             assert got.threshold == pytest.approx(wanted[-1], abs=0.125)
 
 
+@pytest.mark.parametrize("bootstrap", [False, True])
+def test_rows_go_down_as_sets_to_the_nodes_that_they_reach_singly(monkeypatch, bootstrap):
+    rng, n_bins = np.random.default_rng(0), np.array([32, 32, 9, 2])
+    bins = rng.integers(0, n_bins, (3001, 4)).astype(np.int8)
+    block = Block(np.arange(3001), rng.integers(0, 2, 3001), np.arange(3001) % 3, bins)
+    router, usable = routing.Router(block, 1, 32), np.flatnonzero(block.folds != 1)
+    _, lot = Lot.forest(ForestSettings(13, 40, bootstrap, "gini", 2), 4, 20, held_out=1)
+    while len(lot.open):
+        singly = [visit for chunk in lot.visits(block) for visit in zip(*chunk)]
+        with monkeypatch.context() as patch:
+            if lot.depth <= routing.BIT_LEVELS:
+                patch.delattr(Nodes, "descend")
+            chunks = [(usable[own], at, draws) for own, at, draws in router.visits(lot)]
+            counts = histograms._histograms(lot, router, n_bins)
+        assert sorted(visit for chunk in chunks for visit in zip(*chunk)) == sorted(singly)
+        lot = lot.deeper(histograms._best_splits(lot, counts, n_bins))
+    assert lot.depth == 13
+
+
 def test_scores_and_importances_follow_from_the_rules(spark, rows, exact_forests, tmp_path):
     exact_forests[0].save(f"{tmp_path}/model")
     forest = load_forest(spark, f"{tmp_path}/model")
