@@ -31,6 +31,12 @@ from poolpulse.session import concurrently
 
 # Weights are added as decimals, so that no rank depends on the order of a sum.
 _WEIGHT = "DECIMAL(28, 24)"
+# Listing a pool costs the square of its size, so larger ones go by class on a platform of any size.
+LISTED_MEMBERS = 1_000
+# A target with more listed paths than this has its users dealt over several lanes.
+LANE_PATHS = 200_000
+# A task sums and sorts about this many paths at the most, which it can do without spilling.
+_TASK_PATHS = 1_000_000
 
 
 def suggestions(
@@ -44,7 +50,8 @@ def suggestions(
 
     `invited` names the users and pools that must not be suggested, all `members` among them. Pools
     and users with over `most_listed` memberships are large or hubs. The default is the square root
-    of all memberships, which also bounds their number. It affects only the cost and the ties.
+    of all memberships, and for pools no more than `LISTED_MEMBERS`. It affects only the cost and
+    the ties.
     """
     sized = ScratchTable(
         skew_join(with_pool_size(members), pool_counts(members), "user_id"),
@@ -52,7 +59,8 @@ def suggestions(
         most_pools="coalesce(max(n_pools), 0)",
     )
     limit = most_listed or math.isqrt(sized.measures["n"])
-    is_large, is_hub = f"pool_size > {limit}", f"n_pools > {limit}"
+    is_large = f"pool_size > {most_listed or min(limit, LISTED_MEMBERS)}"
+    is_hub = f"n_pools > {limit}"
     sources = sized.rows.withColumnRenamed("pool_id", "source")
     small = sources.where(f"NOT {is_large}")
     in_targets = skew_join(sized.rows, targets, "pool_id", "semi")
@@ -79,17 +87,15 @@ def suggestions(
         by_hubs = _through_hubs(hubs, small.where(is_hub), small)
         heads = heads.union(_best_by_hubs(by_hubs, classed, hubs, needed))
 
-    listed = skew_join(overlaps.where(f"NOT {is_large}"), small.drop("pool_size"), "source")
-    candidates = (
-        listed.select(*MEMBERSHIP, "weight")
-        .unionByName(heads, allowMissingColumns=True)
-        .unionByName(invited.withColumn("is_invited", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*MEMBERSHIP)
-        .agg(*named(affinity="DOUBLE(zeroifnull(sum(weight)))", is_invited="any(is_invited)"))
-        .where("is_invited IS NULL")
-    )
-    candidates = skew_join(candidates, classed.select("user_id", "class"), "user_id", "left")
-    candidates = _plus(candidates, by_class, "pool_id", "class")
+    def with_class(users: DataFrame) -> DataFrame:
+        return skew_join(users, classed.select("user_id", "class"), "user_id", "left")
+
+    via_small = overlaps.where(f"NOT {is_large}")
+    listed = skew_join(via_small, with_class(small.select("source", "user_id")), "source")
+    barred = invited.withColumn("is_invited", F.lit(True))
+    others = with_class(heads.unionByName(barred, allowMissingColumns=True))
+    paths = listed.select(*MEMBERSHIP, "class", "weight")
+    candidates = _summed(paths.unionByName(others, allowMissingColumns=True), by_class, via_small)
     if has_hubs:
         candidates = skew_join(candidates, hubs, "pool_id", "left")
         candidates = _plus(candidates, by_hubs, "hubs", "user_id")
@@ -97,6 +103,36 @@ def suggestions(
     return best.selectExpr("pool_id", "place AS suggestion_rank", "user_id", "affinity")
 
 
+def _summed(paths: DataFrame, by_class: DataFrame, via_small: DataFrame) -> DataFrame:
+    """Each target's uninvited users, with the `affinity` from their own paths and their class.
+
+    The paths are by far the largest table, and are shuffled once, by target and lane. A class's
+    weight goes to each of the target's lanes as a row without a user, so no join has to follow.
+    """
+    lanes = via_small.groupBy("pool_id").agg(*named(n_lanes=f"ceil(sum(pool_size) / {LANE_PATHS})"))
+    lanes = F.broadcast(ScratchTable(lanes.where("n_lanes > 1")).rows)
+    (n_paths,) = via_small.selectExpr("zeroifnull(sum(pool_size))").first()
+    least_parts = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = [n_paths // _TASK_PATHS] if n_paths > least_parts * _TASK_PATHS else []
+
+    def in_lanes(rows: DataFrame, lane: str) -> DataFrame:
+        return skew_join(rows, lanes, "pool_id", "left").select(*rows.columns, *named(lane=lane))
+
+    weights = by_class.select("pool_id", "class", "weight")
+    weights = in_lanes(weights, "explode(sequence(0L, coalesce(n_lanes, 1) - 1))")
+    of_class = "max(IF(user_id IS NULL, own, 0D)) OVER (PARTITION BY pool_id, lane, class)"
+    return (
+        in_lanes(paths, "pmod(xxhash64(user_id), coalesce(n_lanes, 1))")
+        .unionByName(weights, allowMissingColumns=True)
+        .repartition(*n_parts, "pool_id", "lane")
+        .groupBy("pool_id", "lane", "class", "user_id")
+        .agg(*named(own="DOUBLE(zeroifnull(sum(weight)))", is_invited="any(is_invited)"))
+        .where("is_invited IS NULL")
+        .select(*MEMBERSHIP, *named(affinity=f"own + {of_class}"))
+        .where("user_id IS NOT NULL")
+    )
+
+
 def _sorted(column: str) -> Column:
     return F.sort_array(F.collect_list(column))
 

@@ -95,6 +95,11 @@ def scanned(rows, metric="numFiles"):
     return sum(scan.apply(metric).value() for scan in scans if scan.contains("numFiles"))
 
 
+def plan_of(rows):
+    """The physical plan that a query starts with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def pairwise_auc(cases):
     """The share of positive-negative pairs of `(outcome, score)` in the right order, ties half."""
     positives, negatives = (np.array([s for o, s in cases if o == k]) for k in (1, 0))

@@ -13,7 +13,7 @@ from poolpulse.plans.member_lookup import MemberLookup
 from poolpulse.sources import partitioned
 from poolpulse.sources.tables import small_table
 from tests import platforms
-from tests.helpers import run_sql, scanned
+from tests.helpers import plan_of, run_sql, scanned
 
 
 def edges(spark, pairs):
@@ -84,6 +84,19 @@ def test_suggestions_equal_brute_force_with_huge_pools_and_hubs(spark, most_list
     assert_best_suggestions(found.collect(), members, targets, set(invited))
 
 
+def test_paths_are_summed_in_lanes_and_then_joined_no_more(spark, monkeypatch):
+    monkeypatch.setattr("poolpulse.graph.suggestions.LANE_PATHS", 7)
+    monkeypatch.setattr("poolpulse.graph.suggestions.LISTED_MEMBERS", 8)
+    draw = random.Random(1)
+    sizes = [60, 9, *(draw.randint(1, 8) for _ in range(40))]
+    members = [(pool, user) for pool, n in enumerate(sizes) for user in draw.sample(range(99), n)]
+    targets = small_table(spark, zip(range(42)), "pool_id bigint")
+    found = suggestions(edges(spark, members), targets, edges(spark, members))
+    after_the_sums = plan_of(found).split("Aggregate")[0]
+    assert "Join" not in after_the_sums and after_the_sums.count("Exchange") == 1
+    assert_best_suggestions(found.collect(), members, list(range(42)), set(members))
+
+
 def test_suggestions_for_messy_tables(spark, messy_dir):
     tables = platforms.messy()
     assert_best_suggestions(
