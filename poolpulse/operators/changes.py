@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
-from poolpulse.operators.skew import first_row
+from poolpulse.operators.sieve import sift
+from poolpulse.operators.skew import busy_keys, first_row
+from poolpulse.scratch import CompactTable
 from poolpulse.sources.stored_table import StoredTable
 from poolpulse.sources.tables import schema_of
 
@@ -25,7 +27,10 @@ def seed_payments(store: StoredTable, payments: DataFrame) -> None:
     """Fill an empty store from an export, one row per id. A store in use is left alone."""
     if store.next_version() == 0:
         exported = named(change_id="CAST(NULL AS BIGINT)", merge_action="'kept'")
-        store.commit(0, payments.distinct().select("*", *exported))
+        if repeated := busy_keys(payments, "id", 1):
+            copies, single = sift(payments, repeated.rows.select("id"))
+            payments = single.unionByName(CompactTable(copies.distinct()).rows)
+        store.commit(0, payments.select("*", *exported), is_stored=True)
 
 
 def winning_updates(store: StoredTable, updates: DataFrame, version: int) -> DataFrame:
@@ -34,7 +39,7 @@ def winning_updates(store: StoredTable, updates: DataFrame, version: int) -> Dat
     `replaced` holds the stored row that each displaces, and is null for a new payment.
     """
     newest = first_row(updates, ["id"], [F.desc_nulls_last(column) for column in _AGE])
-    stored = store.lookup(updates.select("id"), before=version).selectExpr(
+    stored = store.lookup(updates.select("id"), before=version, few=True).selectExpr(
         "id", "struct(*) AS replaced"
     )
     is_newer = f"struct({', '.join(_AGE)}) > struct({', '.join(f'replaced.{c}' for c in _AGE)})"
@@ -56,8 +61,8 @@ def upsert_payments(store: StoredTable, updates: DataFrame) -> DataFrame:
 def affected_users(store: StoredTable, since: int) -> DataFrame:
     """The users with a payment that changed from version `since` on, including its former payer."""
     changed = store.changed_keys(since)
-    both = store.lookup(changed).unionByName(store.lookup(changed, before=since))
-    return both.select("user_id").distinct()
+    now, then = (store.lookup(changed, before, few=True) for before in (None, since))
+    return now.unionByName(then).select("user_id").distinct()
 
 
 def refresh_labels(

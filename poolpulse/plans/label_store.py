@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from poolpulse.operators import activity, changes
 from poolpulse.operators.activity import MEMBERSHIP
+from poolpulse.operators.sieve import possible_matches
 from poolpulse.operators.skew import skew_join
 from poolpulse.plans.stages import LABELLED_COLUMNS, Stages
-from poolpulse.scratch import ScratchTable
+from poolpulse.scratch import CompactTable, ScratchTable
 from poolpulse.session import concurrently
 from poolpulse.sources.stored_table import StoredTable
 from poolpulse.sources.tables import as_ddl, small_table
 
 _PROGRESS = "source string, next_version bigint"
+# The parts of a history that no labelled column depends on.
+_UNUSED = (
+    *("pool_ids", "has_known_pool", "max_age", "second_pay_id"),
+    *("first_paid_at", "second_paid_at", "last_paid_at"),
+)
 
 
 class LabelStore:
@@ -43,38 +49,42 @@ class LabelStore:
         )
         if self._progress.next_version() == 0:
             first = [*self._parts(self._exported), (self.labelled, self._exported.labelled)]
-            concurrently(self._spark, lambda pair: pair[0].commit(0, pair[1]), first)
+            concurrently(self._spark, lambda one: one[0].commit(0, one[1], is_stored=True), first)
             self._note_progress(0, 1)
 
     def refresh(self) -> DataFrame:
         """Catch up with the payments, and return the users added, removed or relabelled by that.
 
         Only the users with a changed payment are summarised again, and only those whom that can
-        affect are labelled again. The other rows are scanned, but reach no aggregate or outer join.
+        affect are labelled again. The other rows are scanned and sifted out. The few that slip
+        through belong to whole users, pools or sign-in times, so they change no result.
         """
         version, upto = self._progress.next_version(), self._payments.next_version()
         since = self._progress.read().first().next_version
         changed = ScratchTable(changes.affected_users(self._payments, since)).rows
 
-        def theirs(rows: DataFrame) -> DataFrame:
-            return ScratchTable(skew_join(rows, changed, "user_id", "semi")).rows
-
-        def patched(part: tuple[StoredTable, DataFrame]) -> DataFrame:
-            table, rows = part
-            table.sync(version, rows, replaced=table.lookup(changed, before=version))
-            return table.read(before=version + 1)
-
-        inputs = [self._payments.read(before=upto), self._exported.invitations]
-        payments, invitations = concurrently(self._spark, theirs, inputs)
-        redone = replace(self._exported, payments=payments, invitations=invitations)
-        parts = self._parts(redone)
-        histories, members = concurrently(self._spark, patched, parts)
+        payments = self._payments.read(before=upto)
+        redone = replace(
+            self._exported,
+            users=skew_join(self._exported.users, changed.toDF("id"), "id", "semi"),
+            payments=possible_matches(payments, changed),
+            invitations=possible_matches(self._exported.invitations, changed),
+        )
+        (of_users, fresh), (of_pools, joined) = parts = self._parts(redone)
+        gone = ScratchTable(skew_join(changed, fresh.select("user_id"), "user_id", "anti")).rows
+        fresh = fresh.unionByName(gone.withColumn("is_gone", F.lit(True)), allowMissingColumns=True)
+        commits = [
+            lambda: of_users.commit(version, fresh, delete_where="is_gone", is_stored=True),
+            lambda: of_pools.sync(version, joined, of_pools.lookup(changed, version, few=True)),
+        ]
+        concurrently(self._spark, lambda commit: commit(), commits)
+        histories, members = (table.read(before=version + 1) for table, _ in parts)
 
-        stages = replace(self._exported, payments=inputs[0])
+        stages = replace(self._exported, payments=payments)
         stages.horizon = activity.horizon(histories)
-        stages.histories = _affected(*(table for table, _ in parts), changed, version)
+        stages.histories = _affected(of_users, of_pools, changed, version)
         early = stages.histories.selectExpr("explode(array(first_pool, second_pool)) AS pool_id")
-        stages.members = ScratchTable(skew_join(members, early.distinct(), "pool_id", "semi")).rows
+        stages.members = CompactTable(possible_matches(members, early)).rows
         among = changed.unionByName(stages.histories.select("user_id"))
         report = changes.refresh_labels(self.labelled, stages.labelled, version, among)
         self._note_progress(version, upto)
@@ -82,7 +92,7 @@ class LabelStore:
 
     def _parts(self, stages: Stages) -> list[tuple[StoredTable, DataFrame]]:
         parts = [
-            ("histories", ["user_id"], stages.histories.drop("pool_ids")),
+            ("histories", ["user_id"], stages.histories.drop(*_UNUSED)),
             ("members", MEMBERSHIP, stages.members),
         ]
         return [
@@ -115,4 +125,4 @@ def _affected(
     ]
     sign_ins = reduce(DataFrame.union, (users.select("date_out") for users in touched))
     sign_ins = ScratchTable(sign_ins.distinct()).rows
-    return ScratchTable(skew_join(after, sign_ins, "date_out", "semi")).rows
+    return CompactTable(possible_matches(after, sign_ins)).rows

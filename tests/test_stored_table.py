@@ -4,8 +4,9 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from poolpulse.operators import changes, network, summary
+from poolpulse.operators import changes, network, sieve, summary
 from poolpulse.plans.labels_sql import LABELLED_USERS
 from poolpulse.plans.maintenance import label_refresh, payments_upsert
 from poolpulse.plans.maintenance_sql import CURRENT_PAYMENTS, LABEL_CHANGES
@@ -178,3 +179,37 @@ def test_any_kind_and_spread_of_keys_is_partitioned_evenly(spark, tmp_path, monk
     wanted = rows.where("id IN (1, 1730, 5999)")
     near = partitioned.scan(spark, rows.schema, [str(tmp_path)], wanted.select("k")).collect()
     assert set(wanted.collect()) <= set(near) and len(near) < 2500
+
+
+def test_sifting_keeps_every_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "WORDS", 32)
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS k")
+    wanted = rows.where("k IS NULL OR k % 50 = 0").selectExpr("INT(k) AS k")
+    possible, absent = ([k for (k,) in part.collect()] for part in sieve.sift(rows, wanted))
+    assert {None, *range(50, 5000, 50)} <= set(possible) and len(possible) < 250
+    assert len(possible + absent) == len({*possible, *absent}) == 5000
+
+
+@pytest.fixture
+def written_paths(monkeypatch):
+    """Where Parquet is written during the test."""
+    paths, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *given, **options):
+        paths.append(path)
+        write(writer, path, *given, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return paths
+
+
+def test_a_large_store_is_filled_in_one_write_and_refreshed_through_a_leaky_sieve(
+    spark, messy_dir, tmp_path, monkeypatch, written_paths
+):
+    monkeypatch.setattr(partitioned, "FILE_BYTES", 3_000)
+    monkeypatch.setattr(sieve, "WORDS", 2)
+    assert_matches_sql(label_refresh(spark, messy_dir, str(tmp_path)), messy_dir, LABEL_CHANGES)
+    seeded = [path.rsplit("/", 1)[1] for path in written_paths if "payments/0000000000" in path]
+    assert seeded == ["bounds", "ranges"]
+    stored = StoredTable(spark, f"{tmp_path}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
+    assert_matches_sql(stored.read(), messy_dir, REBUILT)
