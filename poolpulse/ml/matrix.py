@@ -30,6 +30,9 @@ FEATURES = tuple(DISPLAY_NAMES)
 
 IN_MODEL = "pool_users > 0 AND dtime_pay IS NOT NULL AND abs(user_wallet) < DOUBLE('infinity')"
 
+# A forest's task reads each row's draws and node in every tree, which is over 1 kB for 100 trees.
+PARTITION_ROWS = 100_000
+
 
 def model_matrix(labelled: DataFrame, *extra: str) -> DataFrame:
     """`user_id`, `label` and `FEATURES` of users who met someone and lack no feature."""
@@ -104,7 +107,7 @@ def pin_layout(rows: DataFrame, n_rows: int) -> DataFrame:
 
     MLlib seeds its sampling per partition and draws in row order, so only this makes reruns agree
     across clusters and input files. Small tables get up to eight partitions, and large ones get
-    one per 250,000 rows.
+    one per `PARTITION_ROWS`.
     """
-    partitions = max(min(n_rows // 8_000 + 1, 8), n_rows // 250_000)
+    partitions = max(min(n_rows // 8_000 + 1, 8), -(-n_rows // PARTITION_ROWS))
     return materialize(rows.repartition(partitions, "user_id").sortWithinPartitions("user_id"))

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from poolpulse import scratch
+from poolpulse.ml.matrix import pin_layout
 from poolpulse.operators import activity, network
 from poolpulse.operators.skew import first_rows
 from poolpulse.plans import features
@@ -108,3 +109,9 @@ def test_passing_tables_go_even_when_their_job_fails(spark, tmp_path, monkeypatc
         assert len(list(tmp_path.iterdir())) == 3
         raise InterruptedError
     assert list(map(str, tmp_path.iterdir())) == [kept.folder] and kept.rows.count() == 3
+
+
+def test_the_partitions_of_a_fit_stay_small_as_the_rows_grow(spark):
+    rows = pin_layout(spark.range(1_000_000).toDF("user_id"), 1_000_000)
+    sizes = rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()
+    assert sum(n for _, n in sizes) == 1_000_000 and max(n for _, n in sizes) < 105_000
