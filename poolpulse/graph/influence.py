@@ -7,8 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from poolpulse.functions.columns import named
+from poolpulse.graph.adjacency import Adjacency, both_sides
 from poolpulse.operators.network import pool_counts
-from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import ScratchTable
 
 # How far an equation is off, less the floating-point noise of a very large value.
@@ -25,13 +25,13 @@ def influence(members: DataFrame, damping: float = 0.85, tolerance: float = 0.00
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("Damping must be at least 0 and below 1, and the tolerance positive.")
-    table = ScratchTable(pool_counts(members))
+    sides, table = both_sides(members), ScratchTable(pool_counts(members))
     users = table.rows.select("*", *named(value="1D", previous="1D"))
 
     weights = _chebyshev_weights(damping / (2 - damping))
     while True:
         ahead = f"value + {2 / (2 - damping)}D * (influence - value)"
-        moved = _receive(members, users, damping).select(
+        moved = _receive(*sides, users, damping).select(
             "user_id",
             "n_pools",
             "influence",
@@ -44,12 +44,12 @@ def influence(members: DataFrame, damping: float = 0.85, tolerance: float = 0.00
             return users.select("user_id", "n_pools", "influence")
 
 
-def _receive(members: DataFrame, users: DataFrame, damping: float) -> DataFrame:
+def _receive(by_user: Adjacency, by_pool: Adjacency, users: DataFrame, damping: float) -> DataFrame:
     """Add `influence`: what each user holds after everyone has passed on their `value`."""
     sent = users.select("user_id", *named(share="value / n_pools"))
-    pools = skew_join(members, sent, "user_id").groupBy("pool_id").agg(*named(share="avg(share)"))
+    pools = by_user.send(sent).groupBy("pool_id").agg(*named(share="avg(share)"))
     received = (
-        skew_join(members, pools, "pool_id")
+        by_pool.send(pools)
         .groupBy("user_id")
         .agg(*named(influence=f"1 + {damping}D * (sum(share) - 1)"))
     )

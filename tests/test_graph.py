@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from poolpulse.graph import adjacency
 from poolpulse.graph.communities import circles, move
 from poolpulse.graph.components import components
 from poolpulse.graph.core import core
@@ -18,7 +19,7 @@ from poolpulse.plans.activity_sql import POOL_MEMBERSHIP
 from poolpulse.plans.labels_sql import ENGAGEMENT_LABEL
 from poolpulse.scratch import ScratchTable
 from poolpulse.sources.tables import small_table
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, plan_of, run_sql
 
 MEMBERS = "user_id bigint, pool_id bigint"
 
@@ -212,3 +213,30 @@ def test_peeling_writes_only_the_degrees_that_fall(spark, rows_written):
     found = core(small_table(spark, chain(5)[1] + CROWD, MEMBERS), min_pools=2, min_members=2)
     assert_same_rows(found.collect(), [(user, pool, 3, 100) for user, pool in CROWD])
     assert rows_written[2:] == [2, 2, 2, 1, 0]
+
+
+@pytest.fixture
+def shuffles(monkeypatch, configure):
+    """The shuffles behind every scratch table of the test, when nothing can be broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts, write = [], ScratchTable.__init__
+
+    def counted(table, rows, **measures):
+        counts.append(plan_of(rows).count("Exchange"))
+        write(table, rows, **measures)
+
+    monkeypatch.setattr(ScratchTable, "__init__", counted)
+    monkeypatch.setattr(adjacency, "_PARTITION_ROWS", 40)
+    return counts
+
+
+def test_a_step_of_influence_shuffles_no_memberships(spark, edges, shuffles):
+    influence(small_table(spark, edges, MEMBERS), tolerance=0.5)
+    assert shuffles[-1] <= 5
+
+
+def test_busy_keys_get_their_values_without_a_list(spark, edges, monkeypatch):
+    monkeypatch.setattr(adjacency, "LIST_ROWS", 3)
+    by_pool = adjacency.Adjacency(small_table(spark, edges, MEMBERS), "pool_id", "user_id")
+    values = small_table(spark, [(p, -p) for p in grouped(edges)], "pool_id bigint, value bigint")
+    assert_same_rows(by_pool.send(values).collect(), [(p, -p, user) for user, p in edges])
