@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from poolpulse.functions.columns import named
@@ -13,7 +16,8 @@ from poolpulse.streaming.job import StreamJob
 
 _SCHEMA = """pay_id bigint, lb_id bigint, user_id bigint, pool_id bigint,
     pay_amount decimal(18,2), pay_created_at timestamp_ntz, lb_created_at timestamp_ntz"""
-_EVENT = (*MEMBERSHIP, "is_payment", "id")
+_DELIVERY = ("is_payment", "id")
+_EVENT = (*MEMBERSHIP, *_DELIVERY)
 
 
 class ActivityStream(StreamJob):
@@ -42,17 +46,31 @@ class ActivityStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with self.landed(batch.distinct()) as arrived:
-            known = skew_join(arrived, self._users.near(arrived.select("user_id")), "user_id")
-            seen = self._events.lookup(arrived.select(*_EVENT), before=batch_id)
-            with self.landed(skew_join(known, seen, _EVENT, "anti")) as new:
-                other_sides = new.select(*MEMBERSHIP, *named(is_payment="NOT is_payment"))
-                old = self._events.lookup(other_sides, before=batch_id)
+            old = self._events.appended(arrived.select("user_id"), before=batch_id)
+            with self._unseen(arrived, old) as new:
                 matches = _pairs(new, new.unionByName(old)).union(_pairs(old, new))
-                commits = [(self._events, new), (self._activity, matches)]
-                concurrently(self.spark, lambda pair: pair[0].commit(batch_id, pair[1]), commits)
+                commits = [
+                    lambda: self._events.commit(batch_id, new, is_stored=True),
+                    lambda: self._activity.commit(batch_id, matches),
+                ]
+                concurrently(self.spark, lambda commit: commit(), commits)
 
     def result(self) -> DataFrame:
-        return self._activity.read()
+        return self._activity.appended()
+
+    @contextmanager
+    def _unseen(self, arrived: DataFrame, old: DataFrame) -> Iterator[DataFrame]:
+        """The events of known users that are not stored yet.
+
+        The others are found from their keys alone. While they are few, no whole row is shuffled.
+        """
+        senders = arrived.select("user_id")
+        unknown = skew_join(senders.distinct(), self._users.near(senders), "user_id", "anti")
+        again = skew_join(old.select(*_EVENT), arrived.select(*_DELIVERY), _DELIVERY, "semi")
+        with self.landed(unknown) as strangers, self.landed(again) as seen:
+            known = skew_join(arrived, strangers, "user_id", "anti")
+            with self.landed(skew_join(known, seen, _EVENT, "anti")) as new:
+                yield new
 
 
 def _pairs(payments: DataFrame, invitations: DataFrame) -> DataFrame:

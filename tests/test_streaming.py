@@ -19,7 +19,7 @@ from poolpulse.streaming.early_payments import EarlyPaymentsStream
 from poolpulse.streaming.job import file_stream, replay
 from poolpulse.streaming.labels import EngagementLabelStream
 from tests import platforms
-from tests.helpers import START, assert_matches_sql, frame, scanned, write_file
+from tests.helpers import START, assert_matches_sql, frame, plan_of, scanned, write_file
 
 STREAMED = ("payments", "invitations", "payment_updates", "scored_cases")
 EXPECTED = {
@@ -193,3 +193,22 @@ def test_early_payments_live_in_the_state_store_and_only_changes_are_written(
         (1, 1, START + timedelta(10), 10, START + timedelta(10), 0.0, 5),
         (2, 2**62 + 1, START - timedelta(30_000), None, None, None, huge),
     ]
+
+
+def test_matching_a_batch_shuffles_each_side_once(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles, commit = [], StoredTable.commit
+
+    def counted(table, version, changes, **options):
+        shuffles.append(plan_of(changes).count("Exchange"))
+        commit(table, version, changes, **options)
+
+    monkeypatch.setattr(StoredTable, "commit", counted)
+    for batch_id in range(2):
+        arrived = [(n, n % 2) for n in range(2 * batch_id + 2)]
+        paid = frame(spark, "payments", [(*ids, 10, "Pool", "paid", 1, 0) for ids in arrived])
+        invited = frame(spark, "invitations", [(*ids, 10, 0, 0) for ids in arrived])
+        job = ActivityStream(frame(spark, "platform_users", [(1,)]), paid, invited, str(tmp_path))
+        job.apply(job.stream(), batch_id)
+    pairs = sorted(job.result().select("pay_id", "lb_id").collect())
+    assert pairs == [(1, 1), (1, 3), (3, 1), (3, 3)] and max(shuffles) <= 4
