@@ -96,21 +96,21 @@ class EngagementScoreStream(StreamJob):
         latest = "greatest(max(earlier), max(lb_updated_at))"
         changes = [
             features.with_accounts(merged, accounts),
-            paid_into.subtract(self._members.lookup(paid_into, before=batch_id)),
+            paid_into.subtract(self._members.appended(paid_into.select("pool_id"), batch_id)),
             times.agg(*named(id="0", earlier="max(earlier)", lb_updated_at=latest)),
         ]
         summaries, joined, horizon = concurrently(self.spark, land, changes)
 
         spans = features.with_active_span(features.with_payment_gap(summaries))
         commits = [
-            lambda: self._summaries.commit(batch_id, summaries),
-            lambda: self._members.commit(batch_id, joined),
-            lambda: self._valid.commit(batch_id, spans, delete_where=f"NOT ({labels.IS_VALID})"),
+            lambda: self._summaries.commit(batch_id, summaries, is_stored=True),
+            lambda: self._members.commit(batch_id, joined, is_stored=True),
+            lambda: self._valid.commit(batch_id, spans, f"NOT ({labels.IS_VALID})", is_stored=True),
             lambda: self._horizon.commit(batch_id, horizon),
         ]
         concurrently(self.spark, lambda commit: commit(), commits)
 
-        companions = self._members.lookup(joined.select("pool_id"), before=batch_id)
+        companions = self._members_of(joined.select("pool_id"), before=batch_id)
         affected = summaries.select("user_id").unionByName(companions.select("user_id"))
         for before in (batch_id, batch_id + 1):
             affected = affected.unionByName(self._holders(summaries, before))
@@ -119,6 +119,10 @@ class EngagementScoreStream(StreamJob):
             affected = affected.unionByName(waiting.select("user_id"))
         return affected.distinct()
 
+    def _members_of(self, pools: DataFrame, before: int) -> DataFrame:
+        """The memberships of some `pools`. Each is stored once, so no versions are compared."""
+        return skew_join(self._members.appended(pools, before), pools.distinct(), "pool_id", "semi")
+
     def _holders(self, users: DataFrame, before: int) -> DataFrame:
         """The valid user with the least id, for each last sign-in time of `users`."""
         rivals = self._valid.lookup(users.select("date_out"), before)
@@ -132,7 +136,7 @@ class EngagementScoreStream(StreamJob):
         early = features.with_invitation_gap(kept, activity.horizon(self._horizon.read(before)))
 
         pools = judged.selectExpr("explode(array(first_pool, second_pool)) AS pool_id").dropna()
-        members = land(self._members.lookup(pools, before))
+        members = land(self._members_of(pools, before))
         early = early.select("*", *named(**features.EARLY_SPEND))
         reach = land(network.with_reach(early, network.pool_sizes(members)))
         return model_matrix(network.with_overlap(reach, members))

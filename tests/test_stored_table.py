@@ -213,3 +213,10 @@ def test_a_large_store_is_filled_in_one_write_and_refreshed_through_a_leaky_siev
     assert seeded == ["bounds", "ranges"]
     stored = StoredTable(spark, f"{tmp_path}/labelled", as_ddl(LABELLED_COLUMNS), ["user_id"])
     assert_matches_sql(stored.read(), messy_dir, REBUILT)
+
+
+def test_a_large_keyed_copy_is_written_once(spark, monkeypatch, written_paths):
+    monkeypatch.setattr(partitioned, "FILE_BYTES", 3_000)
+    copy = partitioned.KeyedCopy(spark.range(5000), "id")
+    assert [path.rsplit("/", 1)[1] for path in written_paths] == ["bounds", "ranges"]
+    assert copy.near(spark.range(77, 78)).collect() == [(77,)]
