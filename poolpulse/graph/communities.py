@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from poolpulse.functions.columns import named
+from poolpulse.graph.adjacency import Adjacency, both_sides
 from poolpulse.operators.skew import skew_join
 from poolpulse.scratch import ScratchTable
 
@@ -27,9 +28,10 @@ INERTIA = 0.04
 def circles(members: DataFrame, inertia: float = INERTIA) -> DataFrame:
     """One row per user with a `circle` label, once nobody would move any more."""
     members = ScratchTable(members).rows
+    sides = both_sides(members)
     table = ScratchTable(members.selectExpr("user_id", "user_id AS circle").distinct())
     while True:
-        moved = move(members, table.rows.select("user_id", "circle"), inertia)
+        moved = _move(*sides, table.rows.select("user_id", "circle"), inertia)
         spent, table = table, ScratchTable(moved, n_moved="count_if(circle != before)")
         spent.discard()
         if not table.measures["n_moved"]:
@@ -41,9 +43,20 @@ def move(members: DataFrame, labels: DataFrame, inertia: float = INERTIA) -> Dat
 
     A move must gain something, and at least `inertia`, where 1 is the backing of a unanimous pool.
     """
-    backed = (
-        skew_join(members, labels, "user_id")
-        .groupBy("pool_id", "circle")
+    return _move(*both_sides(members), labels, inertia)
+
+
+def _move(by_user: Adjacency, by_pool: Adjacency, labels: DataFrame, inertia: float) -> DataFrame:
+    backed = by_pool.gather(by_user.send(labels).drop("user_id"), _backed_circles)
+    head_start = max(1, int(inertia * _WHOLE_POOL))
+    staying = labels.select("*", *named(backing=f"{head_start}L", before="circle"))
+    offers = by_pool.send(backed).drop("pool_id").unionByName(staying, allowMissingColumns=True)
+    return by_user.gather(offers, _chosen_circles)
+
+
+def _backed_circles(votes: DataFrame) -> DataFrame:
+    return (
+        votes.groupBy("pool_id", "circle")
         .count()
         .groupBy("pool_id")
         .agg(
@@ -54,13 +67,13 @@ def move(members: DataFrame, labels: DataFrame, inertia: float = INERTIA) -> Dat
             )
         )
         .where("is_shared")
+        .drop("is_shared")
     )
-    head_start = max(1, int(inertia * _WHOLE_POOL))
-    staying = labels.select("*", *named(backing=f"{head_start}L", before="circle"))
+
+
+def _chosen_circles(offers: DataFrame) -> DataFrame:
     return (
-        skew_join(members, backed, "pool_id")
-        .unionByName(staying, allowMissingColumns=True)
-        .groupBy("user_id", "circle")
+        offers.groupBy("user_id", "circle")
         .agg(*named(backing="sum(backing)", before="max(before)"))
         .groupBy("user_id")
         .agg(*named(circle=_strongest("backing"), before="max(before)"))

@@ -119,4 +119,4 @@ def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     columns describe the whole circle.
     """
     stages = Stages.read(spark, data_dir)
-    return circle_engagement(circles(ScratchTable(stages.members).rows), stages.judged)
+    return circle_engagement(circles(stages.members), stages.judged)

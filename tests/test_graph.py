@@ -240,3 +240,14 @@ def test_busy_keys_get_their_values_without_a_list(spark, edges, monkeypatch):
     by_pool = adjacency.Adjacency(small_table(spark, edges, MEMBERS), "pool_id", "user_id")
     values = small_table(spark, [(p, -p) for p in grouped(edges)], "pool_id bigint, value bigint")
     assert_same_rows(by_pool.send(values).collect(), [(p, -p, user) for user, p in edges])
+
+
+def test_a_move_takes_four_shuffles_and_is_the_same_with_busy_keys(
+    spark, edges, shuffles, monkeypatch
+):
+    members = small_table(spark, edges, MEMBERS)
+    start = small_table(spark, [(u, u % 7) for u in dict(edges)], "user_id bigint, circle bigint")
+    moved = ScratchTable(move(members, start)).rows.collect()
+    assert shuffles[-1] <= 4
+    monkeypatch.setattr(adjacency, "LIST_ROWS", 3)
+    assert_same_rows(move(members, start).collect(), moved)
