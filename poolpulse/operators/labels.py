@@ -14,6 +14,7 @@ from poolpulse.functions.columns import named, quoted
 from poolpulse.functions.durations import MONTH
 from poolpulse.operators.activity import addressed_invitations, pool_payments, prefixed
 from poolpulse.operators.features import LIFETIME_SPEND
+from poolpulse.operators.sieve import possible_matches
 from poolpulse.operators.skew import first_row, skew_join
 
 # Each rule's name, the condition that breaks it, and the value to report. Distinct invitation
@@ -118,10 +119,12 @@ def with_source_columns(
     pools: DataFrame,
 ) -> DataFrame:
     """Fetch the remaining source columns of each user's first featured row, by its four ids."""
+    invited = possible_matches(addressed_invitations(invitations), labelled.select("lb_id"))
+    paid = possible_matches(pool_payments(payments), labelled.select("pay_id"))
     sources = {
         "user_id": prefixed(users, "user_"),
-        "lb_id": addressed_invitations(invitations).dropDuplicates(["lb_id"]),
-        "pay_id": pool_payments(payments).dropDuplicates(["pay_id"]),
+        "lb_id": invited.dropDuplicates(["lb_id"]),
+        "pay_id": paid.dropDuplicates(["pay_id"]),
     }
     for key, source in sources.items():
         labelled = labelled.join(_new_columns(source, labelled, key), key)

@@ -103,6 +103,11 @@ def write_labels(stages: Stages, output_dir: str, *, strict: bool = False) -> Da
 
     The CSV also carries the source columns of each user's first featured row.
     """
+    _export_labels(stages, output_dir, strict)
+    return read_labels(stages.users.sparkSession, output_dir)
+
+
+def _export_labels(stages: Stages, output_dir: str, strict: bool = False) -> None:
     set_offenders_aside(stages.violations, output_dir, strict)
     labelled = stages.labelled.select(*LABELLED_COLUMNS, "lb_id")
     wide = labels.with_source_columns(
@@ -110,7 +115,6 @@ def write_labels(stages: Stages, output_dir: str, *, strict: bool = False) -> Da
     )
     wide = wide.select(*map(quoted, dict.fromkeys([*LABELLED_COLUMNS, *wide.columns])))
     write_csv(wide, f"{output_dir}/labelled.csv", mode="overwrite")
-    return read_labels(stages.users.sparkSession, output_dir)
 
 
 def read_labels(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -158,15 +162,16 @@ def run_engagement(
     `is_complete` tells whether the folder holds one run's whole result. Returns the labelled users
     with their scores, which are null outside the model.
     """
-    exports = read_exports(spark, input_dir, EXPORTED_TABLES, strict_times=strict_times)
-    *tables, pools = concurrently(spark, lambda export: ScratchTable(export).rows, exports)
+    *tables, pools = read_exports(
+        spark, input_dir, EXPORTED_TABLES, strict_times=strict_times, stored=True
+    )
     stages = Stages(*activity.cohort(*tables, cohort_bound), pools, one_per_sign_in=one_per_sign_in)
     if strict:
         labels.require_no_violations(stages.violations)
 
     run = str(len(glob(spark, f"{output_dir}/_runs/*.started"))).zfill(6)
     create_file(spark, f"{output_dir}/_runs/{run}.started")
-    write_labels(stages, output_dir)
+    _export_labels(stages, output_dir)
     report = write_evaluation(stages, output_dir, candidates, next_model_path(spark, output_dir))
     create_file(spark, f"{output_dir}/_runs/{run}.succeeded")
     scored = stages.labelled.join(report.scores.drop("label"), "user_id", "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql.types import DataType, DecimalType
 from poolpulse.functions import parsing
 from poolpulse.functions.columns import named, quoted, unused_name
 from poolpulse.operators.skew import spread
+from poolpulse.scratch import CompactTable
 from poolpulse.session import concurrently
 from poolpulse.sources import inference
 from poolpulse.sources.csv_records import CsvFiles
@@ -66,6 +68,7 @@ def read_csv(
     *,
     strict_times: bool = False,
     with_orders: bool = False,
+    stored: bool = False,
 ) -> DataFrame:
     """Read CSV files, finding the columns of `types` by name and giving them those types.
 
@@ -76,6 +79,8 @@ def read_csv(
     Each time column is read in the date order that fits all its values. An ambiguous one is read
     month first, or fails with `strict_times`. `with_orders` adds the findings as columns, such as
     `created_order` for `created_at`.
+
+    With `stored`, all rows are parsed at once into a scratch table, to be read several times.
     """
     files, places = CsvFiles.open(spark, path), {}
     for place, name in enumerate(files.header):
@@ -86,19 +91,20 @@ def read_csv(
         raise MissingColumnError(f"{path} lacks the required column(s) {', '.join(missing)}.")
 
     texts = {name: f"nullif(fields[{place}], '')" for name, place in places.items()}
-    fields = files.records().select(*named(**texts))
     kinds = {name: types.get(name, "string") for name in places}
     times = {name: places[name] for name, kind in kinds.items() if kind == "timestamp_ntz"}
-    orders = _date_orders(files, fields, times, strict_times)
-    rows = fields.selectExpr(
-        *(_typed(name, kind, name in never_null, orders.get(name)) for name, kind in kinds.items())
-    )
-    if infer_others and (others := [quoted(name) for name in kinds if name not in types]):
-        columns = inference.profile(fields.select(*others))
-        rows = inference.with_types(rows, inference.types_of(columns))
-    for name, order in orders.items() if with_orders else ():
-        rows = rows.withColumn(f"{name.removesuffix('_at')}_order", F.lit(order))
-    return rows
+    with files.passing_records() if stored else nullcontext(files.records()) as records:
+        fields = records.select(*named(**texts))
+        orders = _date_orders(files, fields, times, strict_times)
+        rows = fields.selectExpr(
+            *(_typed(name, kinds[name], name in never_null, orders.get(name)) for name in kinds)
+        )
+        if infer_others and (others := [quoted(name) for name in kinds if name not in types]):
+            columns = inference.profile(fields.select(*others))
+            rows = inference.with_types(rows, inference.types_of(columns))
+        for name, order in orders.items() if with_orders else ():
+            rows = rows.withColumn(f"{name.removesuffix('_at')}_order", F.lit(order))
+        return CompactTable(rows).rows if stored else rows
 
 
 def _date_orders(

@@ -14,7 +14,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from poolpulse.functions.columns import named
 from poolpulse.functions.parsing import matches
-from poolpulse.scratch import ScratchTable
+from poolpulse.scratch import CompactTable, ScratchTable
 from poolpulse.session import overridden
 from poolpulse.shipping import ship_package
 from poolpulse.sources.files import read_start
@@ -78,6 +78,15 @@ class CsvFiles:
 
         Another header, another number of fields or a quote that is left open fails when read.
         """
+        return self._records(self._pieces(is_lasting=True))
+
+    @contextmanager
+    def passing_records(self) -> Iterator[DataFrame]:
+        """`records` that may only be read inside the block, and need no copy of the files."""
+        with self._same_splits():
+            yield self._records(self._pieces(is_lasting=False))
+
+    def _records(self, pieces: DataFrame) -> DataFrame:
         bare = r"trim(TRAILING '\r\n' FROM text)"
         several = rf"regexp_extract_all(text, r'({_FIELD}(?:,{_FIELD})*+)[\r\n]', 1)"
         records = rf"IF(contains(bare, '\r') OR contains(bare, '\n'), {several}, array(bare))"
@@ -108,21 +117,27 @@ class CsvFiles:
             .otherwise(refusal(f"A record does not have {n_fields} fields"))
         )
         return (
-            self._pieces()
-            .withColumn("text", F.col("text").cast("string"))
+            pieces.withColumn("text", F.col("text").cast("string"))
             .select("*", *named(bare=bare))
             .select("is_first", F.posexplode(closed).alias("place", "record"))
             .select("*", *named(fields=fields))
             .select(F.explode(checked).alias("fields"))
         )
 
-    def _pieces(self) -> DataFrame:
-        """Stretches of whole lines that begin and end outside quotes."""
+    def _split_bytes(self) -> int:
         settings = self.spark._jsparkSession.sessionState().conf()
-        split_bytes = min(settings.filesMaxPartitionBytes(), _SPLIT_BYTES)
+        return min(settings.filesMaxPartitionBytes(), _SPLIT_BYTES)
+
+    def _same_splits(self) -> AbstractContextManager:
+        """All passes need the same splits, whose size otherwise follows the number of executors."""
+        sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+        return overridden(self.spark, dict.fromkeys(sizes, str(self._split_bytes())))
+
+    def _pieces(self, is_lasting: bool) -> DataFrame:
+        """Stretches of whole lines that begin and end outside quotes."""
         has_quote, reopened = """contains(text, '"')""", """('"' || text)"""
         opens = f"({has_quote} AND NOT {matches('text', _CLOSED)})"
-        if self.largest_bytes <= min(split_bytes, _WHOLE_BYTES):
+        if self.largest_bytes <= min(self._split_bytes(), _WHOLE_BYTES):
             # The line reader below drops a byte order mark by itself.
             whole = r"IF(startswith(value, '﻿'), substr(value, 2), value) || '\n'"
             files = self.spark.read.text(self.path, wholetext=True).where("value != ''")
@@ -137,20 +152,28 @@ class CsvFiles:
             *("file", "split", F.col("text").cast("binary")),
             *named(opens=opens, stays_open=f"NOT ({has_quote} AND {matches(reopened, _CLOSED)})"),
         )
-        # Both passes need the same splits, whose size otherwise follows the number of executors.
-        sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
-        with overridden(self.spark, dict.fromkeys(sizes, str(split_bytes))):
+        with self._same_splits():
             # This has at most a row per split, and Spark's own plan holds one for each.
-            inside = F.broadcast(_splits_starting_inside(lines))
-            glued = lines.join(inside, ["file", "split"], "left").mapInArrow(_glue, _PIECES)
-            pieces = ScratchTable(glued).rows
-        is_whole = "is_closed AND NOT continues"
-        mended = _mended(pieces.where(f"NOT ({is_whole})"))
-        return pieces.where(is_whole).select(*mended.columns).unionByName(mended)
+            ragged = ScratchTable(_ragged_splits(lines)).rows
+            lines = lines.join(F.broadcast(ragged), ["file", "split"], "left")
+            if is_lasting:
+                return _stored_pieces(lines)
+            even = lines.where("starts_inside IS NULL").mapInArrow(_glue, _PIECES)
+            if ragged.isEmpty():
+                return even
+            others = _stored_pieces(lines.where("starts_inside IS NOT NULL"))
+            return even.select(*others.columns).unionByName(others)
+
+
+def _stored_pieces(lines: DataFrame) -> DataFrame:
+    pieces = CompactTable(lines.mapInArrow(_glue, _PIECES)).rows
+    is_whole = "is_closed AND NOT continues"
+    mended = _mended(pieces.where(f"NOT ({is_whole})"))
+    return pieces.where(is_whole).select(*mended.columns).unionByName(mended)
 
 
-def _splits_starting_inside(lines: DataFrame) -> DataFrame:
-    """Compose the maps of each file's splits, in the way that `_states` does for lines."""
+def _ragged_splits(lines: DataFrame) -> DataFrame:
+    """The splits that start or end inside quotes, by composing their maps as `_states` does."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (file, split), parts in _by_split(batches):
@@ -167,8 +190,9 @@ def _splits_starting_inside(lines: DataFrame) -> DataFrame:
         .mapInArrow(compose, maps)
         .withColumn("n_resets", F.count_if(F.expr("opens = stays_open")).over(in_file))
         .withColumn("ends_inside", F.count_if("opens").over(since_reset) % 2 == 1)
-        .select("file", "split", F.lag("ends_inside").over(in_file).alias("starts_inside"))
-        .where("starts_inside")
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .where("starts_inside OR ends_inside")
+        .select("file", "split", "starts_inside")
     )
 
 
