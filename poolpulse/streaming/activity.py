@@ -68,7 +68,10 @@ class ActivityStream(StreamJob):
         unknown = skew_join(senders.distinct(), self._users.near(senders), "user_id", "anti")
         again = skew_join(old.select(*_EVENT), arrived.select(*_DELIVERY), _DELIVERY, "semi")
         with self.landed(unknown) as strangers, self.landed(again) as seen:
-            known = skew_join(arrived, strangers, "user_id", "anti")
+            # Spark drops a join with no rows but keeps its shuffle, and then splits no hot key.
+            known = arrived
+            if not strangers.isEmpty():
+                known = skew_join(arrived, strangers, "user_id", "anti")
             with self.landed(skew_join(known, seen, _EVENT, "anti")) as new:
                 yield new
 
